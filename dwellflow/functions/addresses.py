@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from dwellflow.functions.columns import ColumnOrName
+from dwellflow.functions.columns import ColumnOrName, as_column
 
 
 def standard_mac(mac: ColumnOrName) -> Column:
     """The address as six lower-case hex pairs joined by colons; null if it is no address."""
-    digits = F.translate(mac, " \t:-", "")
-    pairs = [F.substring(F.lower(digits), start, 2) for start in range(1, 13, 2)]
-    return F.when(digits.rlike(r"^[0-9A-Fa-f]{12}\z"), F.concat_ws(":", *pairs))
+    mac = as_column(mac)
+    digits = F.regexp_replace(mac, "[ \t:-]", "")
+    respelled = F.regexp_replace(F.lower(digits), "..(?=.)", "$0:")
+    return F.when(mac.rlike(r"^[0-9a-f]{2}(?::[0-9a-f]{2}){5}\z"), mac).when(
+        digits.rlike(r"^[0-9A-Fa-f]{12}\z"), respelled
+    )
 
 
 def is_private_mac(mac: ColumnOrName) -> Column:

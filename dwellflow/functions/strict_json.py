@@ -1,8 +1,11 @@
-"""Strict reading of JSON lines with Spark's own ``from_json``.
+"""Strict reading of JSON lines with Spark's built-in functions.
 
-Left to itself ``from_json`` ignores whatever follows the first value, passes off numbers and objects
-as strings, and keeps an earlier member when a later one of the same name is mistyped. Two changes
-to the text close these gaps without leaving the JVM:
+Nearly all lines of a log are *plain*: one flat object of simple words and integers. A pattern proves
+that, and the members are then cut out of the text, which costs less than a JSON parse.
+
+All other lines go through ``from_json``. Left to itself it ignores whatever follows the first value,
+passes off numbers and objects as strings, and keeps an earlier member when a later one of the same
+name is mistyped. Two changes to the text close these gaps without leaving the JVM:
 
 * a space is put after every quote, so that only real strings, names included, start with a space;
 * the line is put into an array and followed by an end marker, which is only reached in second place
@@ -15,13 +18,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-_OPTIONS = {
+# Up to 18 digits always fit 64 bits. Plain strings hold no quote, comma, brace, space or escape.
+_PLAIN_MEMBER = r'"\w+": ?(?:"[\w:.-]*"|-?[1-9]\d{0,17}|0|true|false|null)'
+_PLAIN_LINE = rf"^\{{{_PLAIN_MEMBER}(?:, ?{_PLAIN_MEMBER})*+\}}\z"
+
+_STRICT_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_error",
 }
-# What from_json makes of a value that was declared a string and is none.
-_NO_STRING = r'^(?:[\[{"]|true$|false$|[-+.0-9E]+$)'
 
 
 def with_members(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -29,49 +34,61 @@ def with_members(lines: DataFrame, schema: StructType) -> DataFrame:
 
     Fields are strings or 64-bit integers. One that is absent, null or of another type is null, as
     are all fields of a line that is not exactly one JSON object. Of two equal names the last counts.
-    Only lines that an ordinary read leaves in doubt pay for the strict one.
     """
-    line, quick, strict = F.col("line"), F.col("_quick"), F.col("_strict")
-    with_error = StructType([*schema, StructField("_error", StringType())])
-    as_text = ", ".join(f"` {field.name}` string" for field in schema)
-    quick_row = F.struct(
-        F.lit(True).alias("is_object"), *(quick[name].alias(name) for name in schema.names)
+    for field in schema:
+        if field.dataType not in (StringType(), LongType()):
+            raise TypeError(f"{field.name} must be a string or a bigint, not {field.dataType}")
+    line, marked = F.col("line"), F.col("_marked")
+    as_text = ", ".join(f"` {name}` string" for name in schema.names)
+    members = _sole_object(marked)
+    plain_row = F.struct(
+        F.lit(True).alias("is_object"), *(_plain_member(line, field).alias(field.name) for field in schema)
     )
-    members = _sole_object(strict)
-    strict_row = F.struct(
-        members.isNotNull().alias("is_object"),
-        *(_typed(members[f" {field.name}"], field).alias(field.name) for field in schema),
-    )
-    in_doubt = ~_is_beyond_doubt(line, quick, schema)
-    return (
-        lines.withColumn("_quick", F.from_json(line, with_error, _OPTIONS))
-        .withColumn("_strict", F.when(in_doubt, _read_marked(line, f"struct<{as_text}, end string>")))
-        # Filters are not pushed through a generator, so later ones cannot cause a second parse.
-        .select(*lines.columns, F.inline(F.array(F.when(strict.isNull(), quick_row).otherwise(strict_row))))
+    parsed_row = F.struct(
+        members.isNotNull().alias("is_object"), *(_marked_member(members, field).alias(field.name) for field in schema)
     )
+    parsed = F.when(~line.rlike(_PLAIN_LINE), _read_marked(line, f"struct<{as_text}, end string>"))
+    # Filters are not pushed through a generator, so later ones cannot cause a second parse.
+    row = F.inline(F.array(F.when(marked.isNull(), plain_row).otherwise(parsed_row)))
+    return lines.withColumn("_marked", parsed).select(*lines.columns, row)
+
+
+def line_shape(line: Column) -> Column:
+    """A line with the same members and kinds of value, and the same for most lines of a log.
+
+    The strings of a plain line are emptied and its integers cut to one digit. Other lines stay whole.
+    """
+    emptied = F.regexp_replace(line, r'("\w+": ?)(?:(")[^"]*(")|-?(\d)\d*)', "$1$2$3$4")
+    return F.when(line.rlike(_PLAIN_LINE), emptied).otherwise(line)
 
 
 def member_kinds(lines: DataFrame) -> DataFrame:
-    """Replace ``line`` by ``members``, its top-level (member, kind) pairs in the order written.
+    """Replace each ``line`` that is one JSON object by a row per top-level ``member`` with its ``kind``.
 
-    ``members`` is null for a line that is not exactly one JSON object.
+    Of two equal names the last counts.
     """
-    entries = F.map_entries(_sole_object(F.col("line")))
+    members = F.col("_members")
+
+    def is_last_of_its_name(entry: Column, position: Column) -> Column:
+        later_names = F.slice(F.map_keys(members), position + 2, F.size(members))
+        return ~F.array_contains(later_names, entry["key"])
+
+    counted = F.transform(F.filter(F.map_entries(members), is_last_of_its_name), _member_and_kind)
     return (
         lines.withColumn("line", _read_marked(F.col("line"), "map<string, string>"))
-        .withColumn("members", F.transform(entries, _member_and_kind))
-        .drop("line")
+        .withColumn("_members", _sole_object(F.col("line")))
+        .select("*", F.inline(counted))
+        .drop("line", "_members")
     )
 
 
-def _is_beyond_doubt(line: Column, quick: Column, schema: StructType) -> Column:
-    sound = (
-        quick["_error"].isNull() & line.startswith("{") & (F.instr(line, "}") == F.length(line))
-    )
-    for field in schema:
-        if field.dataType == StringType():
-            sound &= ~quick[field.name].rlike(_NO_STRING)
-    return F.coalesce(sound, F.lit(False))
+def _plain_member(line: Column, field: StructField) -> Column:
+    # If the name is absent this is the start of the line, which is neither a string nor an integer.
+    after_name = F.substring_index(line, f'"{field.name}":', -1)
+    text = F.ltrim(F.substring_index(F.substring_index(after_name, ",", 1), "}", 1))
+    if field.dataType == LongType():
+        return text.try_cast("long")
+    return F.when(text.startswith('"'), F.btrim(text, F.lit('"')))
 
 
 def _read_marked(line: Column, object_type: str) -> Column:
@@ -79,7 +96,7 @@ def _read_marked(line: Column, object_type: str) -> Column:
     for old, new in (("\\\\", "\\u005c"), ('\\"', "\\u0022"), ('"', '" ')):
         line = F.replace(line, F.lit(old), F.lit(new))
     enclosed = F.concat(F.lit('{"values":['), line, F.lit(',{"end":""}]}'))
-    return F.from_json(enclosed, f"values array<{object_type}>, _error string", _OPTIONS)
+    return F.from_json(enclosed, f"values array<{object_type}>, _error string", _STRICT_OPTIONS)
 
 
 def _sole_object(marked: Column) -> Column:
@@ -91,12 +108,11 @@ def _unmarked(text: Column) -> Column:
     return F.substr(text, F.lit(2))
 
 
-def _typed(text: Column, field: StructField) -> Column:
-    if field.dataType == StringType():
-        return F.when(text.startswith(" "), _unmarked(text))
+def _marked_member(members: Column, field: StructField) -> Column:
+    text = members[f" {field.name}"]
     if field.dataType == LongType():
         return F.when(~text.startswith(" "), text.try_cast("long"))
-    raise TypeError(f"{field.name} must be a string or a bigint, not {field.dataType}")
+    return F.when(text.startswith(" "), _unmarked(text))
 
 
 def _member_and_kind(entry: Column) -> Column:

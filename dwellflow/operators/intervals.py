@@ -6,32 +6,32 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dwellflow.functions.clock import DAY, day_start
+from dwellflow.operators.history import block_of, device_history, with_earlier
 from dwellflow.operators.running import Running, with_preceding
+from dwellflow.operators.tally import stack
 
 
 def with_earlier_reach(intervals: DataFrame) -> DataFrame:
-    """One row per (mac, in_time) with its latest ``out_time`` and its ``row_count``.
+    """The ``device_history`` of the intervals' starts, each with its latest ``out_time`` and its ``row_count``.
 
     ``reach`` is the latest out_time among the device's intervals that began earlier.
     """
-    starts = intervals.groupBy("mac", "in_time").agg(
-        F.max("out_time").alias("out_time"), F.count("*").alias("row_count")
-    )
-    return with_preceding(starts, ["mac"], "in_time", reach=Running.max("out_time"))
+    starts = device_history(intervals.withColumn("row_count", F.lit(1)), "in_time", out_time=F.max, row_count=F.sum)
+    return with_earlier(starts, "in_time", reach=Running.max("out_time"))
 
 
 def merge_intervals(intervals: DataFrame) -> DataFrame:
     """(mac, in_time, out_time, row_count) per chain of a device's overlapping or touching intervals."""
     opens_chain = F.col("reach").isNull() | (F.col("in_time") > F.col("reach"))
-    marked = with_earlier_reach(intervals).withColumns(
-        {"day": day_start("in_time"), "chain_start": F.when(opens_chain, F.col("in_time"))}
-    )
-    pieces = _join_chains(marked, "day")
-    # Only a day's first and last piece can belong to a chain that crosses midnight. These meet in a
-    # lane of their device; all other pieces are complete and keep to the lane of their day.
-    crosses_midnight = F.col("chain_start").isNull() | (F.col("out_time") >= F.col("day") + DAY)
-    lanes = pieces.withColumn("lane", F.when(~crosses_midnight, F.col("day")))
-    return _join_chains(lanes, "lane").select("mac", "in_time", "out_time", "row_count")
+    marked = with_earlier_reach(intervals).withColumn("chain_start", F.when(opens_chain, F.col("in_time")))
+    pieces = _join_chains(marked, "block")
+    # Of a busy device's pieces, only a block's first and last can belong to a longer chain. These meet
+    # in one lane; all other pieces are complete and keep to the lane of their block.
+    block = F.col("block")
+    is_complete = F.col("chain_start").isNotNull() & (block_of("out_time") == block)
+    lanes = pieces.where(block.isNotNull()).withColumn("lane", F.when(is_complete, block))
+    chains = stack(pieces.where(block.isNull()), _join_chains(lanes, "lane"))
+    return chains.select("mac", "in_time", "out_time", "row_count")
 
 
 def presence_steps(intervals: DataFrame) -> DataFrame:

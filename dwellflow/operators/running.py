@@ -1,8 +1,12 @@
-"""Running aggregates that never put a whole key, or a whole table, into one task."""
+"""Running aggregates that never put a whole key, or a whole table, into one task.
+
+The order is cut into blocks, and a window runs over each block. What earlier blocks carry into a
+block is worked out from one summary row per block and joined back.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -11,26 +15,30 @@ from pyspark.sql import functions as F
 from dwellflow.functions.clock import DAY
 from dwellflow.functions.columns import ColumnOrName, as_column, whole_quotient
 
+Aggregate = Callable[[ColumnOrName], Column]
+
 
 @dataclass(frozen=True)
 class Running:
     """An aggregate of ``value``, and how its results for two stretches of rows are combined."""
 
     value: Column
-    aggregate: Callable[[ColumnOrName], Column]
+    aggregate: Aggregate
     combine: Callable[[Column, Column], Column]
 
     @classmethod
     def sum(cls, value: ColumnOrName) -> Running:
-        """0 if there is nothing to add."""
+        """The sum so far; 0 if there is nothing to add."""
         return cls(as_column(value), F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
 
     @classmethod
     def max(cls, value: ColumnOrName) -> Running:
+        """The greatest value so far; null if there is none."""
         return cls(as_column(value), F.max, F.greatest)
 
     @classmethod
     def min(cls, value: ColumnOrName) -> Running:
+        """The least value so far; null if there is none."""
         return cls(as_column(value), F.min, F.least)
 
 
@@ -45,31 +53,42 @@ def with_preceding(
 ) -> DataFrame:
     """Add a column per measure, taken over the rows of the same key that come before in ``order``.
 
-    ``rows`` has one row per key and integer ``order``, none of them null; ``keys`` may be empty.
+    ``rows`` has one row per key and integer ``order``, none of them null; ``keys`` may be empty. No
+    window holds more than ``block_size`` values of the order on either side of zero.
+    """
+    blocked = rows.withColumn("block", whole_quotient(order, block_size))
+    return across_blocks(blocked, blocked, keys, order, measures, descending).drop("block")
+
+
+def across_blocks(
+    rows: DataFrame,
+    cut_rows: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    measures: Mapping[str, Running],
+    descending: bool = False,
+) -> DataFrame:
+    """``with_preceding`` for ``rows`` that already have a ``block``, which rises with ``order``.
 
-    The order is cut into blocks, so a window never holds more than ``block_size`` rows. What earlier
-    blocks carry into a block is worked out from one summary row per block and joined back.
+    ``cut_rows`` are those of them whose key may have several blocks. The others need no carry.
     """
 
     def before(partition: Sequence[str], position: str) -> WindowSpec:
         ordered = Window.partitionBy(*partition).orderBy(F.desc(position) if descending else position)
         return ordered.rowsBetween(Window.unboundedPreceding, -1)
 
-    block = [*keys, "_block"]
-    blocked = rows.withColumn("_block", whole_quotient(order, block_size))
-    summaries = blocked.groupBy(*block).agg(
-        *(measure.aggregate(measure.value).alias(name) for name, measure in measures.items())
+    block = [*keys, "block"]
+    carries = (
+        cut_rows.groupBy(*block)
+        .agg(*(measure.aggregate(measure.value).alias(name) for name, measure in measures.items()))
+        .withColumns({name: measure.aggregate(name).over(before(keys, "block")) for name, measure in measures.items()})
     )
-    carries = summaries.withColumns(
-        {name: measure.aggregate(name).over(before(keys, "_block")) for name, measure in measures.items()}
-    ).dropna("all", subset=list(measures))
-    return blocked.join(carries, block, "left").select(
-        *rows.columns,
-        *(
-            measure.combine(F.col(name), measure.aggregate(measure.value).over(before(block, order))).alias(name)
-            for name, measure in measures.items()
-        ),
+    results = (
+        measure.combine(F.col(name), measure.aggregate(measure.value).over(before(block, order))).alias(name)
+        for name, measure in measures.items()
     )
+    # A hash join on the window's own partitioning costs the rows neither a shuffle nor a sort.
+    return rows.join(carries.hint("shuffle_hash"), block, "left").select(*rows.columns, *results)
 
 
 def up_to_here(period: str) -> WindowSpec:

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from dwellflow.functions.addresses import device_draw, standard_mac
 from dwellflow.functions.clock import day_start, hour_of_day
 from dwellflow.functions.measures import count_distinct_small
+from dwellflow.operators.history import device_history, with_later
 from dwellflow.operators.records import sightings, with_values
-from dwellflow.operators.running import Running, with_preceding
+from dwellflow.operators.running import Running
+from dwellflow.sources.scratch import materialize
 
 
 def device_timeline(detections: DataFrame) -> DataFrame:
@@ -47,8 +49,8 @@ def next_detection(detections: DataFrame) -> DataFrame:
 
 def remaining_detections(detections: DataFrame) -> DataFrame:
     """For each distinct sighting, its rows and the device's rows at strictly later times."""
-    seconds = sightings(detections).groupBy("mac", "time").agg(F.count("*").alias("sighting_num"))
-    return with_preceding(seconds, ["mac"], "time", descending=True, later_num=Running.sum("sighting_num"))
+    seconds = device_history(sightings(detections).withColumn("sighting_num", F.lit(1)), "time", sighting_num=F.sum)
+    return with_later(seconds, "time", later_num=Running.sum("sighting_num")).drop("block")
 
 
 def resident_devices(detections: DataFrame, min_hours: int = 5, min_days: int = 5) -> DataFrame:
@@ -71,14 +73,10 @@ def resident_devices(detections: DataFrame, min_hours: int = 5, min_days: int =
 
 def mac_spellings(detections: DataFrame) -> DataFrame:
     """Each spelling of an address, its standard form, and how many spellings share that form."""
-    spellings = (
-        with_values(detections, "mac")
-        .groupBy("mac")
-        .agg(F.count("*").alias("row_count"))
-        .withColumn("standard_mac", standard_mac("mac"))
-        # What is no address stands for itself, so that all the junk does not meet under one null key.
-        .withColumn("device", F.coalesce("standard_mac", "mac"))
-    )
+    counts = with_values(detections, "mac").groupBy("mac").agg(F.count("*").alias("row_count"))
+    standardised = materialize(counts.withColumn("standard_mac", standard_mac("mac")))
+    # What is no address stands for itself, so that all the junk does not meet under one null key.
+    spellings = standardised.withColumn("device", F.coalesce("standard_mac", "mac"))
     shared = spellings.groupBy("device").count().where(F.col("count") > 1)
     spelling_num = F.when(F.col("standard_mac").isNotNull(), F.coalesce("count", F.lit(1)))
     return spellings.join(shared, "device", "left").select(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dwellflow.functions.clock import MINUTE, floor_to
 from dwellflow.functions.columns import total, whole_quotient
-from dwellflow.functions.strict_json import member_kinds
+from dwellflow.functions.strict_json import line_shape, member_kinds
 from dwellflow.operators.grid import Grid
 from dwellflow.operators.intervals import with_earlier_reach
 from dwellflow.operators.lateness import ALLOWED_LATENESS, delivery_marks, is_late
@@ -24,18 +24,13 @@ VISIT_FAULTS = ("null", "mismatch", "odd_stay", "overlap")
 
 
 def schema_profile(sources: Mapping[str, DataFrame]) -> DataFrame:
-    """For each named set of lines, how many JSON objects have each top-level member with each kind."""
+    """For each named set of lines, how many JSON objects have each top-level member with each kind.
+
+    Lines are counted by shape before the shuffle, and each shape is parsed once.
+    """
     lines = stack(*(rows.select(F.lit(name).alias("source"), "line") for name, rows in sources.items()))
-    later_names = F.slice("members.member", F.col("position") + 2, F.size("members"))
-    return (
-        member_kinds(lines)
-        .groupBy("source", "members")
-        .count()
-        .select("*", F.posexplode_outer("members").alias("position", "entry"))
-        .where(~F.array_contains(later_names, F.col("entry.member")))
-        .groupBy("source", "entry.member", "entry.kind")
-        .agg(F.sum("count").alias("line_num"))
-    )
+    shapes = lines.groupBy("source", line_shape(F.col("line")).alias("line")).count()
+    return member_kinds(shapes).groupBy("source", "member", "kind").agg(F.sum("count").alias("line_num"))
 
 
 def delivery_quality(detections: DataFrame, allowed_lateness: int = ALLOWED_LATENESS) -> DataFrame:
