@@ -38,13 +38,15 @@ def mean_stay() -> Column:
     return F.try_divide("stay_sum", "stay_num").alias("avg_stay_time")
 
 
+def stay_rates(bounce_name: str = "jump_rate", deep_name: str = "deep_rate") -> list[Column]:
+    """The bounce rate, the deep-visit rate and the mean stay, from the stay counters."""
+    bounces, deep_visits = rate("jump_num", "visit_num"), rate("deep_num", "visit_num")
+    return [bounces.alias(bounce_name), deep_visits.alias(deep_name), mean_stay()]
+
+
 def daily_rates() -> list[Column]:
-    """The daily report's bounce rate, deep-visit rate and mean stay, from the stay counters."""
-    return [
-        rate("jump_num", "visit_num").alias("jump_out_rate"),
-        rate("deep_num", "visit_num").alias("deep_in_rate"),
-        mean_stay(),
-    ]
+    """``stay_rates`` under the names that the daily report gives them."""
+    return stay_rates("jump_out_rate", "deep_in_rate")
 
 
 def count_distinct_small(value: Column) -> Column:

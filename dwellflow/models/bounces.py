@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from dwellflow.functions.clock import hour_of_day
 from dwellflow.models.holdout import holdout_start
 from dwellflow.models.regression import fit_logistic
-from dwellflow.operators.records import device_visits, distinct_device_visits
-from dwellflow.operators.running import Running, with_preceding
+from dwellflow.operators.history import device_history, with_earlier
+from dwellflow.operators.records import device_visits
+from dwellflow.operators.running import Running
 from dwellflow.rules import STAY_LIMITS, StayLimits
 from dwellflow.sources.scratch import materialize
 
@@ -24,17 +25,12 @@ def bounce_prediction(visits: DataFrame, days: int = 14, limits: StayLimits = ST
     It is trained on the visits before these days.
     """
     start = holdout_start(device_visits(visits), days) or 0
-    outcomes = distinct_device_visits(visits).select("mac", "in_time", (F.col("stay_time") <= limits.bounce).alias("bounced"))
-    bounced = F.col("bounced")
-    history = materialize(
-        with_preceding(
-            outcomes,
-            ["mac"],
-            "in_time",
-            earlier_bounces=Running.sum(bounced.cast("int")),
-            earlier_stays=Running.sum((~bounced).cast("int")),
-        )
+    outcomes = device_history(device_visits(visits), "in_time", stay_time=F.max).select(
+        "mac", "block", "in_time", (F.col("stay_time") <= limits.bounce).alias("bounced")
     )
+    bounced = F.col("bounced")
+    bounces, stays = Running.sum(bounced.cast("int")), Running.sum((~bounced).cast("int"))
+    history = materialize(with_earlier(outcomes, "in_time", earlier_bounces=bounces, earlier_stays=stays))
     probability = fit_logistic(history.where(F.col("in_time") < start), _features(), bounced)
     return history.where(F.col("in_time") >= start).select("mac", "in_time", bounced, probability.alias("probability"))
 

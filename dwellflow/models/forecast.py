@@ -46,10 +46,10 @@ def forecast_arrivals(hourly: DataFrame, hours: Grid) -> DataFrame:
         .groupBy(*in_week)
         .agg(F.sum(weight * F.col("visit_num")).alias("weighted_visits"), F.sum(weight).alias("weight"))
     )
-    pooled = by_weekday.groupBy("hour_of_day").agg(F.try_divide(F.sum("weighted_visits"), F.sum("weight")).alias("pooled"))
-    forecast = (F.zeroifnull("weighted_visits") + _POOLED_WEIGHT * F.zeroifnull("pooled")) / (
-        F.zeroifnull("weight") + _POOLED_WEIGHT
-    )
+    mean = F.try_divide(F.sum("weighted_visits"), F.sum("weight"))
+    pooled = by_weekday.groupBy("hour_of_day").agg(mean.alias("pooled"))
+    weighted_visits = F.zeroifnull("weighted_visits") + _POOLED_WEIGHT * F.zeroifnull("pooled")
+    forecast = weighted_visits / (F.zeroifnull("weight") + _POOLED_WEIGHT)
     return (
         hours.starts(hourly.sparkSession, "hour_start")
         .withColumns(in_week)

@@ -15,6 +15,7 @@ from dwellflow.sources.scratch import materialize
 
 # Passers-by, at the usual level, added to a period's readings so that a few of them cannot sway its level.
 _PRIOR_PASSERS = 20
+_FEATURES = ("usual", "at_day_level", "at_hour_level", "visit_num", "hour_visits")
 
 
 def people_flow_imputation(visits: DataFrame, people_flow: DataFrame, hold_out_every: int = 5) -> DataFrame:
@@ -26,21 +27,30 @@ def people_flow_imputation(visits: DataFrame, people_flow: DataFrame, hold_out_e
     """
     minutes = Grid.covering(visits, "in_time", MINUTE)
     arrived = count_per_bucket(visits, "in_time", minutes).withColumnRenamed("num", "visit_num")
-    same_quarter_hour = Window.partitionBy(is_weekend("time"), floor_to(F.pmod("time", F.lit(DAY)), 15 * MINUTE))
-    same_day = Window.partitionBy("day")
-    same_hour = Window.partitionBy("day", "hour")
-    reading, usual = F.col("reading"), F.col("usual")
+    held_out = floor_to("time", hold_out_every * MINUTE, minutes.origin) == F.col("time")
     described = materialize(
         tally(["time"], minutes.starts(visits.sparkSession), arrived)
         .join(flow_lookup(people_flow), "time", "left")
-        .withColumn("held_out", floor_to("time", hold_out_every * MINUTE, minutes.origin) == F.col("time"))
-        .withColumns({"reading": F.when(~F.col("held_out"), F.col("flow_num").cast("double")), "day": day_start("time"), "hour": hour_start("time")})
-        .withColumn("usual", F.zeroifnull(F.try_divide(_others(reading, same_quarter_hour), _others(F.lit(1), same_quarter_hour))))
-        .withColumns({"at_day_level": usual * _level(same_day), "at_hour_level": usual * _level(same_hour), "hour_visits": F.avg("visit_num").over(same_hour)})
+        .withColumns({"held_out": held_out, "reading": F.when(~held_out, F.col("flow_num").cast("double"))})
+        .transform(_with_features)
+    )
+    fitted = fit_linear(with_values(described, "reading"), [F.col(name) for name in _FEATURES], F.col("reading"))
+    estimate = F.greatest(fitted, F.lit(0.0))
+    return described.select("time", "visit_num", "flow_num", "held_out", estimate.alias("estimate"))
+
+
+def _with_features(minutes: DataFrame) -> DataFrame:
+    same_quarter_hour = Window.partitionBy(is_weekend("time"), floor_to(F.pmod("time", F.lit(DAY)), 15 * MINUTE))
+    same_day, same_hour = Window.partitionBy("day"), Window.partitionBy("day", "hour")
+    usual = F.try_divide(_others(F.col("reading"), same_quarter_hour), _others(F.lit(1), same_quarter_hour))
+    placed = minutes.withColumns({"usual": F.zeroifnull(usual), "day": day_start("time"), "hour": hour_start("time")})
+    return placed.withColumns(
+        {
+            "at_day_level": F.col("usual") * _level(same_day),
+            "at_hour_level": F.col("usual") * _level(same_hour),
+            "hour_visits": F.avg("visit_num").over(same_hour),
+        }
     )
-    features = [F.col(name) for name in ("usual", "at_day_level", "at_hour_level", "visit_num", "hour_visits")]
-    estimate = fit_linear(with_values(described, "reading"), features, reading)
-    return described.select("time", "visit_num", "flow_num", "held_out", F.greatest(estimate, F.lit(0.0)).alias("estimate"))
 
 
 def _others(value: Column, peers: WindowSpec) -> Column:

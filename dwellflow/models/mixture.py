@@ -46,8 +46,8 @@ def stay_mixture(
             moments = partial(_distributed_moments, histogram)
         weights, means, spreads = _fit(moments, starting_stays, iterations)
     components = np.arange(1, len(weights) + 1, dtype=np.int32)
-    fitted = pa.table({"component": components, "weight": weights, "typical_stay": np.exp(means), "log_spread": spreads})
-    return spark.createDataFrame(fitted, _SCHEMA)
+    fitted = {"component": components, "weight": weights, "typical_stay": np.exp(means), "log_spread": spreads}
+    return spark.createDataFrame(pa.table(fitted), _SCHEMA)
 
 
 def _fit(moments: Callable[[np.ndarray], np.ndarray], starting_stays: Sequence[int], iterations: int) -> np.ndarray:

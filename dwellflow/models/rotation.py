@@ -32,18 +32,20 @@ _PAUSE_SPREAD, _PACE_SPREAD = 0.45, 0.3
 _NO_HANDOVER = 0.1
 
 
-def link_rotating_addresses(detections: DataFrame, period: int | None = None, rule: VisitRule = VISIT_RULE) -> DataFrame:
+def link_rotating_addresses(
+    detections: DataFrame, period: int | None = None, rule: VisitRule = VISIT_RULE
+) -> DataFrame:
     """One row per linked address: ``device_mac``, the first address of its chain, and the chain's visit.
 
     ``period`` is the time after which phones change address; by default it is read off the log.
     """
-    life = F.col("last_time") - F.col("first_time")
-    addresses = materialize(
+    life = F.try_subtract("last_time", "first_time")
+    short_lived = (
         device_directory(detections)
-        .where(F.try_subtract("last_time", "first_time").between(_SHORTEST_LIFE, LONGEST_PERIOD + 2 * MINUTE))
-        .where(is_private_mac("mac"))
+        .where(life.between(_SHORTEST_LIFE, max(period or 0, LONGEST_PERIOD) + MINUTE))
         .select("mac", "first_time", "last_time", life.alias("life"), (life / (F.col("second_num") - 1)).alias("pace"))
     )
+    addresses = materialize(short_lived).where(is_private_mac("mac"))
     handovers = _handovers(addresses, period or _rotation_period(addresses), longest_pause=2 * rule.slot)
     members = connected_components(handovers).select("node.*", F.col("root.mac").alias("device_mac"))
     in_time = F.min("first_time")
@@ -78,7 +80,8 @@ def _handovers(addresses: DataFrame, period: int, longest_pause: int) -> DataFra
     """(old, new): the accepted handovers, each address as a (first_time, mac, last_time) struct."""
     young = addresses.where(F.col("life") <= period)
     timed_out = young.where(F.col("life") + F.least(2 * F.col("pace"), F.lit(longest_pause)) >= period)
-    rivals = _weighed_cell_pairs(_cells(timed_out, "last_time", "old"), _cells(young, "first_time", "new"), longest_pause)
+    ends, beginnings = _cells(timed_out, "last_time", "old"), _cells(young, "first_time", "new")
+    rivals = materialize(_weighed_cell_pairs(ends, beginnings, longest_pause))
     pause = F.col("new.first_time") - F.col("old.last_time")
     return (
         _clear_favourites(rivals, "old", "new")
@@ -99,7 +102,7 @@ def _cells(addresses: DataFrame, time: str, side: str) -> DataFrame:
 
 def _weighed_cell_pairs(ends: DataFrame, beginnings: DataFrame, longest_pause: int) -> DataFrame:
     block, pace_class = floor_to("old_tick", longest_pause), F.col("old_class")
-    probes = ends.withColumn("block", F.explode(F.array(block, block + 1))).withColumn(
+    probes = ends.withColumn("block", F.explode(F.array(block, block + longest_pause))).withColumn(
         "new_class", F.explode(F.sequence(pace_class - 2, pace_class + 2))
     )
     targets = beginnings.withColumn("block", floor_to("new_tick", longest_pause))
@@ -109,17 +112,18 @@ def _weighed_cell_pairs(ends: DataFrame, beginnings: DataFrame, longest_pause: i
     pace_misfit = (old_pace - new_pace) / _PACE_SPREAD
     return (
         probes.join(targets, ["block", "new_class"])
-        .where(pause.between(0, longest_pause))
-        .withColumn("weight", F.exp(-(pause_misfit**2 + pace_misfit**2) / 2))
+        .where(pause.between(0, longest_pause) & (F.least("old_num", "new_num") == 1))
+        .select("old", "old_num", "new", "new_num", F.exp(-(pause_misfit**2 + pace_misfit**2) / 2).alias("weight"))
     )
 
 
 def _clear_favourites(rivals: DataFrame, side: str, other: str) -> DataFrame:
     """For each address alone in its cell, the partner that has more than half of all the weight."""
+    all_weight = F.sum(F.col("weight") * F.col(f"{other}_num"))
     return (
         rivals.where(F.col(f"{side}_num") == 1)
         .groupBy(side)
-        .agg(F.max(F.struct("weight", other)).alias("best"), F.sum(F.col("weight") * F.col(f"{other}_num")).alias("all"))
+        .agg(F.max(F.struct("weight", other)).alias("best"), all_weight.alias("all"))
         .where(2 * F.col("best.weight") > F.col("all") + _NO_HANDOVER)
         .select(side, f"best.{other}")
     )

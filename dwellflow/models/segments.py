@@ -35,7 +35,8 @@ def device_segments(visits: DataFrame, segments: int = 5, seed: int = 0, limits:
         )
     )
     axes = [F.log("visit_num"), F.log("avg_stay_time"), F.col("jump_share"), F.col("weekend_share")]
-    devices, scale = materialize_measured(habits, means=F.array(*map(F.avg, axes)), spreads=F.array(*map(F.stddev_pop, axes)))
+    means, spreads = F.array(*map(F.avg, axes)), F.array(*map(F.stddev_pop, axes))
+    devices, scale = materialize_measured(habits, means=means, spreads=spreads)
     point = [
         (axis - mean) / spread
         for axis, mean, spread in zip(axes, scale["means"], scale["spreads"])

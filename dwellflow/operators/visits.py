@@ -70,8 +70,9 @@ def visit_spans(visits: DataFrame, rule: VisitRule) -> DataFrame:
 
 
 def latest_visits(visits: DataFrame) -> DataFrame:
-    """(mac, in_time, out_time) of each device's latest extracted visit."""
-    return visits.groupBy("mac").agg(F.max("in_time").alias("in_time"), F.max("out_time").alias("out_time"))
+    """Each device's latest extracted visit."""
+    in_time, out_time = F.max("in_time"), F.max("out_time")
+    return visits.groupBy("mac").agg(in_time, out_time, out_time - in_time).toDF(*VISIT_COLUMNS)
 
 
 def stay_length(heard_for: Column, slot: Column, back_off: Column) -> Column:

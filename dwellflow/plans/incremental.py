@@ -175,7 +175,8 @@ def _repair_visits(step: _Step, rule: VisitRule) -> None:
 
     leading_in = store.read(finished, days).where(begins_elsewhere)
     spans = stack(store.read(_HEARD_SPANS, days), visit_spans(leading_in, rule))
-    still_open = latest_visits(store.read(unfinished).join(spans, "mac", "left_semi")).where(begins_elsewhere)
+    devices = spans.select("mac").distinct()
+    still_open = latest_visits(store.read(unfinished).join(devices, "mac", "left_semi")).where(begins_elsewhere)
     extracted = visits_from_spans(stack(spans, visit_spans(still_open, rule)), rule, keep_open=True)
     visits = materialize(extracted.select(*VISIT_COLUMNS, "is_open"), step.scratch)
     store.write(finished, visits.where(~F.col("is_open")), replacing=days)

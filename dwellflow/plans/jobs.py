@@ -39,13 +39,18 @@ class JobResult:
 
 
 class Inputs(ScratchFolder):
-    """A job's JSON-lines inputs. Each is parsed once, into a typed table that lasts for the job."""
+    """A job's JSON-lines inputs. Each is parsed once, into a typed table that lasts for the job.
+
+    Parsing is the dearest step of every job. Once stored, it is repeated neither by a second pass nor
+    after the loss of an executor, which also keeps the count of rejected lines exact.
+    """
 
     def __init__(self, spark: SparkSession) -> None:
         super().__init__(spark, "inputs")
         self.rejected: dict[str, int] = {}
 
     def load(self, name: str, line_format: LineFormat, location: str) -> DataFrame:
+        """The usable lines at ``location`` as typed rows. The others are counted in ``rejected[name]``."""
         counts = Observation()
         parsed = line_format.read(self.spark, location).observe(counts, F.count_if(~is_ok()).alias("rejected"))
         rows = materialize(parsed.where(is_ok()).select(*line_format.schema.names), self)
@@ -74,14 +79,15 @@ def people_flow_job(
 def daily_kpis_job(spark: SparkSession, visits: str, output: str, limits: StayLimits = STAY_LIMITS) -> JobResult:
     """Write the daily report on the visit files to ``output/daily_kpis``."""
     with Inputs(spark) as inputs:
-        report = daily.daily_kpis(inputs.load("visits", VISIT_LINES, visits), limits=limits)
+        arrived = inputs.load("visits", VISIT_LINES.narrowed("mac", "stay_time"), visits)
+        report = daily.daily_kpis(arrived, limits=limits)
         return JobResult(Outputs(spark, output).write_report(DAILY_KPIS, report), inputs.rejected)
 
 
 def come_in_rate_job(spark: SparkSession, visits: str, people_flow: str, output: str, step: int = MINUTE) -> JobResult:
     """Write each minute's arrivals and their share of the passers-by to ``output/come_in_rate``."""
     with Inputs(spark) as inputs:
-        arrived = inputs.load("visits", VISIT_LINES, visits)
+        arrived = inputs.load("visits", VISIT_LINES.narrowed(), visits)
         report = traffic.come_in_rate(arrived, inputs.load("people_flow", READING_LINES, people_flow), step)
         return JobResult(Outputs(spark, output).write_report(COME_IN_RATE, report), inputs.rejected)
 
@@ -91,12 +97,12 @@ def bounce_rate_job(
 ) -> JobResult:
     """Write the five-minute bounce report to ``output/bounce_rate``."""
     with Inputs(spark) as inputs:
-        report = traffic.bounce_rate(inputs.load("visits", VISIT_LINES, visits), step, limits)
+        report = traffic.bounce_rate(inputs.load("visits", VISIT_LINES.narrowed("stay_time"), visits), step, limits)
         return JobResult(Outputs(spark, output).write_report(BOUNCE_RATE, report), inputs.rejected)
 
 
 def departures_job(spark: SparkSession, visits: str, output: str, step: int = FIVE_MINUTES) -> JobResult:
     """Write five-minute departures, from the first arrival's to the last's, to ``output/departures``."""
     with Inputs(spark) as inputs:
-        report = traffic.departures(inputs.load("visits", DEPARTURE_LINES, visits), step)
+        report = traffic.departures(inputs.load("visits", DEPARTURE_LINES.narrowed(), visits), step)
         return JobResult(Outputs(spark, output).write_report(DEPARTURES, report), inputs.rejected)

@@ -6,31 +6,45 @@ ends up in exactly one of the table and its quarantine, and a rerun replaces bot
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwellflow.operators.visits import VISIT_COLUMNS
+from dwellflow.plans.jobs import VISITS, JobResult
 from dwellflow.sources import schemas
-from dwellflow.sources.lines import BLANK, MALFORMED, READING_LINES, SIGHTING_LINES, VISIT_LINES, LineFormat, is_ok, read_lines
+from dwellflow.sources.lines import (
+    BLANK,
+    MALFORMED,
+    READING_LINES,
+    SIGHTING_LINES,
+    VISIT_LINES,
+    LineFormat,
+    is_ok,
+    read_lines,
+)
 from dwellflow.sources.outputs import Outputs
-from dwellflow.sources.scratch import materialize
+from dwellflow.sources.scratch import materialize_measured
+
+logger = logging.getLogger(__name__)
 
 
-def load_detection_log(lines: DataFrame, output: str) -> DataFrame:
-    """Write ``output/detections`` and its quarantine. Returns each line's members and ``status``."""
+def load_detection_log(lines: DataFrame, output: str) -> JobResult:
+    """Write ``output/detections`` and its quarantine. Gives each line's members and ``status``."""
     outputs = Outputs(lines.sparkSession, output)
-    checked = _check(lines, SIGHTING_LINES, outputs, "detections_quarantine")
-    outputs.write_table("detections", checked.where(is_ok()).drop("line", "status"))
-    return checked.drop("line")
+    checked, rejected = _check(lines, SIGHTING_LINES, outputs, "detections_quarantine")
+    outputs.write_table("detections", checked.where(is_ok()).drop("status"))
+    return JobResult(checked, {"log": rejected})
 
 
-def load_visit_files(lines: DataFrame, output: str) -> DataFrame:
-    """Write ``output/visit_table`` and its quarantine. Returns an account of each file's lines."""
+def load_visit_files(lines: DataFrame, output: str) -> JobResult:
+    """Write ``output/visit_table`` and its quarantine. Gives an account of each file's lines."""
     outputs = Outputs(lines.sparkSession, output)
-    checked = _check(lines, VISIT_LINES, outputs, "visit_table_quarantine")
-    outputs.write_table("visit_table", checked.where(is_ok()).drop("line", "status"))
+    checked, rejected = _check(lines, VISIT_LINES, outputs, "visit_table_quarantine")
+    outputs.write_table("visit_table", checked.where(is_ok()).drop("status"))
     lacks_member = F.col("mac").isNull() | F.col("out_time").isNull() | F.col("stay_time").isNull()
-    return checked.groupBy("file_name").agg(
+    account = checked.groupBy("file_name").agg(
         F.count("*").alias("line_num"),
         F.count_if(F.col("status").isin(BLANK, MALFORMED)).alias("malformed_num"),
         F.count_if(F.col("status") == "bad_in_time").alias("no_time_num"),
@@ -39,30 +53,37 @@ def load_visit_files(lines: DataFrame, output: str) -> DataFrame:
         F.min("in_time").alias("first_in"),
         F.max("in_time").alias("last_in"),
     )
+    return JobResult(account, {"visits": rejected})
 
 
-def load_people_flow(lines: DataFrame, output: str) -> DataFrame:
-    """Write and return ``output/flow_lookup``, the least reading per time, and write its quarantine."""
+def load_people_flow(lines: DataFrame, output: str) -> JobResult:
+    """Write and give ``output/flow_lookup``, the least reading per time, and write its quarantine."""
     outputs = Outputs(lines.sparkSession, output)
-    readings = _check(lines, READING_LINES, outputs, "flow_lookup_quarantine").where(is_ok())
-    lookup = readings.groupBy("time").agg(
-        F.min("num").alias("num"),
-        F.count("*").alias("reading_num"),
-        (F.min("num") != F.max("num")).alias("conflicting"),
+    checked, rejected = _check(lines, READING_LINES, outputs, "flow_lookup_quarantine")
+    lookup = (
+        checked.where(is_ok())
+        .groupBy("time")
+        .agg(
+            F.min("num").alias("num"),
+            F.count("*").alias("reading_num"),
+            (F.min("num") != F.max("num")).alias("conflicting"),
+        )
     )
-    return outputs.write_table("flow_lookup", lookup)
+    return JobResult(outputs.write_table("flow_lookup", lookup), {"people_flow": rejected})
 
 
 def export_visits_json(visits: DataFrame, output: str) -> DataFrame:
     """Write every visit row to ``output/visits`` as JSON. Returns each ``line`` and what it reads back as."""
     outputs = Outputs(visits.sparkSession, output)
-    outputs.write_json_lines("visits", visits.select(*VISIT_COLUMNS))
-    lines = read_lines(visits.sparkSession, outputs.path("visits"))
+    outputs.write_json_lines(VISITS, visits.select(*VISIT_COLUMNS))
+    lines = read_lines(visits.sparkSession, outputs.path(VISITS))
     return lines.select(F.inline(F.array(F.from_json("line", schemas.VISIT))), "line")
 
 
-def _check(lines: DataFrame, line_format: LineFormat, outputs: Outputs, quarantine: str) -> DataFrame:
-    """Parse the lines once and publish the rejected ones, which alone keep their text."""
-    checked = materialize(line_format.parse(lines).withColumn("line", F.when(~is_ok(), F.col("line"))))
+def _check(lines: DataFrame, line_format: LineFormat, outputs: Outputs, quarantine: str) -> tuple[DataFrame, int]:
+    """Parse the lines once and publish the rejected ones. Returns all lines without their text, and that number."""
+    parsed = line_format.parse(lines).withColumn("line", F.when(~is_ok(), F.col("line")))
+    checked, counts = materialize_measured(parsed, rejected=F.count_if(~is_ok()))
     outputs.write_table(quarantine, checked.where(~is_ok()).select(*lines.columns, "status"))
-    return checked
+    logger.info("set %d lines aside in %s", counts["rejected"], outputs.path(quarantine))
+    return checked.drop("line"), counts["rejected"]

@@ -3,3 +3,24 @@
 Jobs that write outputs put them in a new scratch folder and return what they stored. Beside each
 module, a ``*_sql`` module defines the same results in plain DuckDB SQL, for the tests to compare.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from dwellflow.queries import customers, estimates, files, footfall, health, replays, sightings
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def archive_queries() -> dict[str, Query]:
+    """The queries of all modules of this package, by name."""
+    return {
+        name: function
+        for module in (replays, files, customers, sightings, footfall, health, estimates)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

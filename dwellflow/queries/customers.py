@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dwellflow.reports import companions, loyalty
+from dwellflow.reports import companions, loyalty, people
 from dwellflow.sources.archive import read_table
 
 
@@ -51,3 +51,8 @@ def companion_pairs(spark: SparkSession, archive: str) -> DataFrame:
 def companion_groups(spark: SparkSession, archive: str) -> DataFrame:
     """Households or parties: devices linked by chains of companions."""
     return companions.companion_groups(read_table(spark, archive, "visits"))
+
+
+def daily_parties(spark: SparkSession, archive: str) -> DataFrame:
+    """Daily visits and devices, beside the same with companions counted once."""
+    return people.daily_parties(read_table(spark, archive, "visits"))

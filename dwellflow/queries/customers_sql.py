@@ -55,7 +55,8 @@ QUALIFY place <= 20"""
 
 RETURN_CURVE = f"""
 WITH devices AS (
-    SELECT list(day_no ORDER BY day_no) AS visited, max(max(day_no)) OVER () AS last_day FROM {_DEVICE_DAYS} GROUP BY mac),
+    SELECT list(day_no ORDER BY day_no) AS visited, max(max(day_no)) OVER () AS last_day
+    FROM {_DEVICE_DAYS} GROUP BY mac),
 waits AS (SELECT len(visited) > 1 AS returned, coalesce(visited[2], last_day) - visited[1] AS wait FROM devices),
 counts AS (
     SELECT wait_days, count(*) AS waiting_num, count(*) FILTER (returned AND wait = wait_days) AS return_num
@@ -76,3 +77,9 @@ reached AS (
     UNION
     SELECT mac, mac_b FROM reached JOIN links ON mac_a = other)
 SELECT mac, min(other) AS group_mac, count(*) AS group_size FROM reached GROUP BY mac"""
+
+DAILY_PARTIES = f"""
+SELECT {day("in_time")} AS day_start, count(*) AS visit_num,
+       count(DISTINCT (coalesce(group_mac, mac), in_time, out_time)) AS party_num,
+       count(DISTINCT mac) AS device_num, count(DISTINCT coalesce(group_mac, mac)) AS household_num
+FROM (SELECT DISTINCT * FROM {INTERVALS}) LEFT JOIN ({COMPANION_GROUPS}) USING (mac) GROUP BY day_start"""

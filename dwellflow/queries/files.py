@@ -52,19 +52,20 @@ def log_to_reports_job(spark: SparkSession, archive: str) -> DataFrame:
 
 def load_detection_log(spark: SparkSession, archive: str) -> DataFrame:
     """Every line of the sighting log with its typed members and its status."""
-    checked = loads.load_detection_log(read_table(spark, archive, "detection_lines"), ScratchFolder(spark, "output").uri)
-    return checked.select("line_id", "mac", "time", "status")
+    loaded = loads.load_detection_log(read_table(spark, archive, "detection_lines"), ScratchFolder(spark, "output").uri)
+    return loaded.rows.select("line_id", "mac", "time", "status")
 
 
 def load_visit_files(spark: SparkSession, archive: str) -> DataFrame:
     """Load the visit files into a typed table and account for each file's lines."""
     with restored_files(read_table(spark, archive, "visit_lines")) as folder:
-        return loads.load_visit_files(read_lines(spark, folder, VISIT_LINES.suffix), ScratchFolder(spark, "output").uri)
+        lines = read_lines(spark, folder, VISIT_LINES.suffix)
+        return loads.load_visit_files(lines, ScratchFolder(spark, "output").uri).rows
 
 
 def load_people_flow(spark: SparkSession, archive: str) -> DataFrame:
     """The people-flow file as a lookup table with one reading per time."""
-    return loads.load_people_flow(read_table(spark, archive, "flow_lines"), ScratchFolder(spark, "output").uri)
+    return loads.load_people_flow(read_table(spark, archive, "flow_lines"), ScratchFolder(spark, "output").uri).rows
 
 
 def log_schema_profile(spark: SparkSession, archive: str) -> DataFrame:

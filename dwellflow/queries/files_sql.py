@@ -1,6 +1,15 @@
 """What the file jobs return, in DuckDB SQL."""
 
-from dwellflow.queries.shared_sql import JUMPS, LOGGED, daily_report, finished, in_buckets, members, parsed, rate
+from dwellflow.queries.shared_sql import (
+    LOGGED,
+    bounce_report,
+    come_in_report,
+    daily_report,
+    finished,
+    in_buckets,
+    members,
+    parsed,
+)
 
 _VISIT_FILES = f"""(
     SELECT * FROM {parsed("visit_lines", "in_time", "out_time", "stay_time")} WHERE ends_with(file_name, '.txt'))"""
@@ -13,15 +22,9 @@ LOAD_PEOPLE_FLOW = f"""
 SELECT time, min(num) AS num, count(*) AS reading_num, count(DISTINCT num) > 1 AS conflicting
 FROM {parsed("flow_lines", "time", "num")} WHERE time IS NOT NULL AND num >= 0 GROUP BY time"""
 
-COME_IN_RATE_JOB = f"""
-WITH v AS {_VISIT_FILES}, arrived AS (SELECT time, count(*) AS num FROM {in_buckets("v", "in_time", 60)} GROUP BY time)
-SELECT time, arrived.num, {rate("arrived.num", "flow.num")} AS in_rate
-FROM arrived LEFT JOIN ({LOAD_PEOPLE_FLOW}) flow USING (time)"""
+COME_IN_RATE_JOB = f"WITH v AS {_VISIT_FILES} {come_in_report('v', parsed('flow_lines', 'time', 'num'))}"
 
-BOUNCE_RATE_JOB = f"""
-WITH v AS {_VISIT_FILES}
-SELECT time, {rate(JUMPS, "count(*)")} AS jump_rate, {JUMPS} AS jump_num, count(*) AS visit_num
-FROM {in_buckets("v", "in_time", 300)} GROUP BY time"""
+BOUNCE_RATE_JOB = f"WITH v AS {_VISIT_FILES} {bounce_report(in_buckets('v', 'in_time', 300))}"
 
 DEPARTURES_JOB = f"""
 WITH v AS (SELECT * FROM {_VISIT_FILES} WHERE in_time IS NOT NULL AND out_time IS NOT NULL),

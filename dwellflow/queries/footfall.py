@@ -18,6 +18,16 @@ def cumulative_devices(spark: SparkSession, archive: str) -> DataFrame:
     return daily.cumulative_devices(read_table(spark, archive, "visits"))
 
 
+def archived_come_in_rate(spark: SparkSession, archive: str) -> DataFrame:
+    """Each minute's arrivals and their share of the passers-by, over the typed visits and readings."""
+    return traffic.come_in_rate(read_table(spark, archive, "visits"), read_table(spark, archive, "people_flow"))
+
+
+def archived_bounce_rate(spark: SparkSession, archive: str) -> DataFrame:
+    """The five-minute bounce report over the typed visits."""
+    return traffic.bounce_rate(read_table(spark, archive, "visits"))
+
+
 def departures_all_visits(spark: SparkSession, archive: str) -> DataFrame:
     """Departures per five minutes over the full range of departure times."""
     return traffic.departures(read_table(spark, archive, "visits"), anchor="min_out")
@@ -58,6 +68,11 @@ def daily_peak_occupancy(spark: SparkSession, archive: str) -> DataFrame:
     return occupancy.daily_peak_occupancy(read_table(spark, archive, "visits"))
 
 
+def stay_by_crowding(spark: SparkSession, archive: str) -> DataFrame:
+    """Bounces and stays by how many devices were inside on arrival."""
+    return occupancy.stay_by_crowding(read_table(spark, archive, "visits"))
+
+
 def merge_overlapping_visits(spark: SparkSession, archive: str) -> DataFrame:
     """One record per unbroken stay."""
     return occupancy.merge_overlapping_visits(read_table(spark, archive, "visits"))

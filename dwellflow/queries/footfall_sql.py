@@ -1,6 +1,19 @@
 """What the footfall reports return, in DuckDB SQL."""
 
-from dwellflow.queries.shared_sql import ARRIVALS, DEEPS, INTERVALS, JUMPS, daily_report, day, floor, in_buckets, rate, series
+from dwellflow.queries.shared_sql import (
+    ARRIVALS,
+    DEEPS,
+    INTERVALS,
+    JUMPS,
+    bounce_report,
+    come_in_report,
+    daily_report,
+    day,
+    floor,
+    in_buckets,
+    rate,
+    series,
+)
 
 _ARRIVAL_DATE = "make_timestamp(in_time * 1000000)"
 
@@ -13,6 +26,10 @@ SELECT time, count(DISTINCT mac) FILTER (in_time >= time) AS device_num, count(D
 FROM {series("visits", "in_time", 86400)} LEFT JOIN (FROM visits WHERE stay_time > 0) ON in_time <= time + 86400
 GROUP BY time"""
 
+ARCHIVED_COME_IN_RATE = come_in_report("visits", "people_flow")
+
+ARCHIVED_BOUNCE_RATE = bounce_report(in_buckets("visits", "in_time", 300))
+
 DEPARTURES_ALL_VISITS = f"SELECT time, count(*) AS num FROM {in_buckets('visits', 'out_time', 300)} GROUP BY time"
 
 CALENDAR_KPI_ROLLUP = " UNION ALL ".join(
@@ -55,7 +72,8 @@ FROM usual"""
 DAILY_KPIS_WITHOUT_RESIDENTS = f"""
 WITH marked AS (
     SELECT {day("in_time")} AS day_start, stay_time AS any_stay,
-           mac IS NOT NULL AND count(DISTINCT day_start) FILTER (stay_time >= 14400) OVER (PARTITION BY mac) >= 5 AS resident
+           mac IS NOT NULL
+               AND count(DISTINCT day_start) FILTER (stay_time >= 14400) OVER (PARTITION BY mac) >= 5 AS resident
     FROM {ARRIVALS})
 SELECT day_start, count(*) FILTER (resident) AS resident_num, count(*) FILTER (NOT resident) AS customer_num,
        {rate(JUMPS, "customer_num")} AS jump_out_rate, {rate(DEEPS, "customer_num")} AS deep_in_rate,
@@ -67,6 +85,11 @@ SELECT time, count(DISTINCT mac) AS device_num
 FROM (SELECT mac, in_time, unnest(range({floor("in_time", 60)}, out_time, 60)) AS time FROM {INTERVALS})
 WHERE time >= in_time GROUP BY time"""
 
+STAY_BY_CROWDING = f"""
+SELECT coalesce(o.device_num, 0) AS device_num, count(*) AS visit_num, {rate(JUMPS, "count(*)")} AS jump_rate,
+       {rate(DEEPS, "count(*)")} AS deep_rate, avg(stay_time) AS avg_stay_time
+FROM {ARRIVALS} LEFT JOIN ({OCCUPANCY_BY_MINUTE}) o ON time = {floor("(in_time - 1)", 60)} GROUP BY 1"""
+
 DAILY_PEAK_OCCUPANCY = f"""
 WITH seconds AS (
     SELECT time, count(DISTINCT mac) AS device_num
@@ -83,7 +106,8 @@ SELECT s.mac, s.in_time, max(out_time) AS out_time, max(out_time) - s.in_time AS
 FROM {INTERVALS} v ASOF JOIN starts s ON v.mac = s.mac AND v.in_time >= s.in_time GROUP BY s.mac, s.in_time"""
 
 STAY_DISTRIBUTION = """
-SELECT greatest(ceil(stay_time / 60), 0)::BIGINT AS stay_minutes, count(*) AS visit_num, count(DISTINCT mac) AS device_num,
+SELECT greatest(ceil(stay_time / 60), 0)::BIGINT AS stay_minutes, count(*) AS visit_num,
+       count(DISTINCT mac) AS device_num,
        sum(count(*)) OVER (ORDER BY stay_minutes) / sum(count(*)) OVER () AS cumulative_share
 FROM visits WHERE stay_time IS NOT NULL GROUP BY stay_minutes"""
 

@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dwellflow.plans import derived
-from dwellflow.reports import devices, quality, views
+from dwellflow.reports import devices, probes, quality, views
 from dwellflow.sources.archive import read_table
+from dwellflow.sources.lines import PROBE_LINES, SIGHTING_LINES
 from dwellflow.sources.scratch import ScratchFolder
 
 
 def sql_views_overview(spark: SparkSession, archive: str) -> DataFrame:
     """Offer the three inputs as SQL views, and give each one's size, devices and time bounds."""
-    views.register_views(*(read_table(spark, archive, name) for name in ("detections", "visits", "people_flow")))
+    views.register_archive_views(spark, archive)
     return views.views_overview(spark)
 
 
@@ -39,3 +40,13 @@ def visit_audit(spark: SparkSession, archive: str) -> DataFrame:
 def flow_coverage_gaps(spark: SparkSession, archive: str) -> DataFrame:
     """Stretches in which visitors arrived but the passer-by counter gave nothing usable."""
     return quality.flow_coverage_gaps(read_table(spark, archive, "visits"), read_table(spark, archive, "people_flow"))
+
+
+def probe_activity(spark: SparkSession, archive: str) -> DataFrame:
+    """What each probe heard each day, for how many hours and how strongly."""
+    return probes.probe_activity(PROBE_LINES.parse(read_table(spark, archive, "detection_lines")))
+
+
+def log_clock_faults(spark: SparkSession, archive: str) -> DataFrame:
+    """The sightings of each log file that were stamped by an unset clock or in milliseconds."""
+    return probes.clock_faults(SIGHTING_LINES.parse(read_table(spark, archive, "detection_lines")))

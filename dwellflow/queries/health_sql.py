@@ -1,6 +1,6 @@
 """What the checks on the archive return, in DuckDB SQL."""
 
-from dwellflow.queries.shared_sql import HEARD, MARKS, series
+from dwellflow.queries.shared_sql import HEARD, MARKS, day, floor, parsed, series
 
 SQL_VIEWS_OVERVIEW = " UNION ALL ".join(
     f"""SELECT '{view}' AS view_name, count(*) AS row_count, count(*) - count({clock}) AS no_time_num,
@@ -48,7 +48,8 @@ checked AS (
     SELECT batch_no, complete, complete AND stay_time <> out_time - in_time AS mismatch,
            complete AND (stay_time < 60 OR stay_time % 120 <> 60) AS odd_stay,
            complete AND EXISTS (
-               FROM v e WHERE e.complete AND e.mac = v.mac AND e.in_time < v.in_time AND v.in_time < e.out_time) AS overlap
+               FROM v e WHERE e.complete AND e.mac = v.mac AND e.in_time < v.in_time AND v.in_time < e.out_time
+           ) AS overlap
     FROM v)
 SELECT batch_no, count(*) AS row_count, count(*) FILTER (NOT complete) AS null_num,
        count(*) FILTER (mismatch) AS mismatch_num, count(*) FILTER (odd_stay) AS odd_stay_num,
@@ -65,3 +66,19 @@ gaps AS (
     FROM (SELECT time, time - 60 * row_number() OVER (ORDER BY time) AS run FROM uncovered) GROUP BY run)
 SELECT first_time, last_time, minute_num, count(*) AS visit_num
 FROM gaps JOIN visits ON in_time BETWEEN first_time AND last_time + 60 GROUP BY ALL"""
+
+_LOG = f"""(
+    FROM {parsed("detection_lines", "time", "rssi", strings=("mac", "probe"))}
+    WHERE mac IS NOT NULL AND time IS NOT NULL)"""
+
+PROBE_ACTIVITY = f"""
+SELECT probe, {day("time")} AS day_start, count(*) AS sighting_num, count(DISTINCT mac) AS device_num,
+       count(DISTINCT {floor("time", 3600)}) AS hour_num, avg(rssi) AS avg_rssi
+FROM {_LOG} GROUP BY probe, day_start"""
+
+LOG_CLOCK_FAULTS = f"""
+SELECT file_name, count(*) AS sighting_num, count(*) FILTER (time < 1e9) AS unset_num,
+       count(*) FILTER (time >= 1e12) AS millisecond_num,
+       min(time) FILTER (time >= 1e9 AND time < 1e12) AS first_time,
+       max(time) FILTER (time >= 1e9 AND time < 1e12) AS last_time
+FROM {_LOG} GROUP BY file_name"""

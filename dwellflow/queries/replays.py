@@ -6,6 +6,7 @@ Each run starts the job anew from what the previous one stored.
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -13,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from dwellflow.plans import incremental
 from dwellflow.plans.jobs import JobResult
 from dwellflow.sources.archive import read_table
-from dwellflow.sources.replay import instalments
+from dwellflow.sources.replay import REPLAY_RUNS, Landing, instalments
 from dwellflow.sources.scratch import ScratchFolder
 from dwellflow.sources.store import Store
 from dwellflow.streaming import boards, ingest, new_returning, people_flow, visits
@@ -40,10 +41,10 @@ def incremental_daily_kpis(spark: SparkSession, archive: str) -> DataFrame:
 def stream_log_ingest(spark: SparkSession, archive: str) -> DataFrame:
     """Every valid sighting of the streamed log files, once."""
     location = ScratchFolder(spark, "store").uri
-    with ScratchFolder(spark, "landing") as landing:
-        for lines in instalments(read_table(spark, archive, "detection_lines"), "line_id"):
-            lines.select("line").write.mode("append").text(landing.uri)
-            ingest.start_log_ingest(spark, landing.uri, location).awaitTermination()
+    with Landing(read_table(spark, archive, "detection_lines"), "line_id", line="line") as landing:
+        for number in range(REPLAY_RUNS):
+            landing.land(number)
+            ingest.start_log_ingest(spark, landing.folder.uri, location).awaitTermination()
     return Store(spark, location).read(ingest.SIGHTINGS)
 
 
@@ -76,7 +77,7 @@ def stream_come_in_rate(spark: SparkSession, archive: str) -> DataFrame:
 def stream_arrivals_departures(spark: SparkSession, archive: str) -> DataFrame:
     """The five-minute board of arrivals, departures and visits in progress."""
     location = _stream_in_instalments(boards.start_arrivals_departures, spark, archive, "visits")
-    return boards.with_visits_in_progress(Store(spark, location).read(boards.MOVEMENTS))
+    return Store(spark, location).read(boards.MOVEMENTS)
 
 
 def stream_new_returning(spark: SparkSession, archive: str) -> DataFrame:
@@ -94,12 +95,13 @@ def _run_in_instalments(job: Callable[[DataFrame, str], JobResult], deliveries:
 def _stream_in_instalments(start: Callable[..., StreamingQuery], spark: SparkSession, archive: str, *names: str) -> str:
     """Land the tables piece by piece, running the stream after each. Returns the location of its store."""
     location = ScratchFolder(spark, "store").uri
-    tables = [instalments(read_table(spark, archive, name), _ORDER_OF_ARRIVAL[name]) for name in names]
-    with ScratchFolder(spark, "landing") as landing:
-        for pieces in zip(*tables):
-            streams = []
-            for name, piece in zip(names, pieces):
-                piece.write.mode("append").parquet((landing / name).uri)
-                streams.append(read_landing(spark, (landing / name).uri, piece.schema))
+    with ExitStack() as stack:
+        landings = [
+            stack.enter_context(Landing(read_table(spark, archive, name), _ORDER_OF_ARRIVAL[name])) for name in names
+        ]
+        streams = [read_landing(spark, landing.folder.uri, landing.schema) for landing in landings]
+        for number in range(REPLAY_RUNS):
+            for landing in landings:
+                landing.land(number)
             start(*streams, location).awaitTermination()
     return location

@@ -1,6 +1,18 @@
 """What the incremental and streaming jobs have stored in the end, in DuckDB SQL."""
 
-from dwellflow.queries.shared_sql import ARRIVALS, HEARD, JUMPS, LOGGED, MARKS, closed_buckets, daily_report, day, finished, floor, rate
+from dwellflow.queries.shared_sql import (
+    ARRIVALS,
+    HEARD,
+    LOGGED,
+    MARKS,
+    bounce_report,
+    closed_buckets,
+    daily_report,
+    day,
+    finished,
+    floor,
+    rate,
+)
 
 _KEYED = "(SELECT * FROM visits WHERE mac IS NOT NULL AND in_time IS NOT NULL)"
 _ON_TIME = f"(SELECT mac, time FROM {HEARD} JOIN {MARKS} USING (batch_no) WHERE mark IS NULL OR mark - time <= 3600)"
@@ -26,9 +38,7 @@ SELECT heard_in + delay AS time, count(DISTINCT mac) FILTER (delay = 0) AS num,
 FROM (SELECT mac, {floor("time", 60)} AS heard_in, unnest([0, 60, 120, 180, 240]) AS delay FROM {_ON_TIME})
 GROUP BY heard_in + delay"""
 
-STREAM_BOUNCE_RATE = f"""
-SELECT {floor("in_time", 300)} AS time, {rate(JUMPS, "count(*)")} AS jump_rate, {JUMPS} AS jump_num, count(*) AS visit_num
-FROM {ARRIVALS} GROUP BY time"""
+STREAM_BOUNCE_RATE = bounce_report(f"(SELECT *, {floor('in_time', 300)} AS time FROM {ARRIVALS})")
 
 STREAM_COME_IN_RATE = f"""
 WITH readings AS (SELECT time, min(num) AS flow_num FROM people_flow WHERE num >= 0 GROUP BY time)

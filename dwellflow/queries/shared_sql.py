@@ -53,15 +53,13 @@ def members(lines: str) -> str:
     QUALIFY place = max(place) OVER (PARTITION BY line_id, member))"""
 
 
-def parsed(lines: str, *integers: str) -> str:
-    """The lines with ``is_object``, the string ``mac`` and the named integers."""
-    columns = ", ".join(
-        f"max(text) FILTER (member = '{name}' AND kind = 'integer')::BIGINT AS {name}" for name in integers
-    )
+def parsed(lines: str, *integers: str, strings: tuple[str, ...] = ("mac",)) -> str:
+    """The lines with ``is_object`` and the named members."""
+    columns = [f"max(text) FILTER (member = '{name}' AND kind = 'string') AS {name}" for name in strings]
+    columns += [f"max(text) FILTER (member = '{name}' AND kind = 'integer')::BIGINT AS {name}" for name in integers]
     return f"""(
-    SELECT *, {IS_OBJECT} AS is_object FROM {lines} LEFT JOIN (
-        SELECT line_id, max(text) FILTER (member = 'mac' AND kind = 'string') AS mac, {columns}
-        FROM {members(lines)} GROUP BY line_id) USING (line_id))"""
+    SELECT *, {IS_OBJECT} AS is_object FROM {lines}
+    LEFT JOIN (SELECT line_id, {", ".join(columns)} FROM {members(lines)} GROUP BY line_id) USING (line_id))"""
 
 
 def extracted(sightings: str, slot: int = 120) -> str:
@@ -125,4 +123,19 @@ def in_buckets(rows: str, time: str, step: int, bounds: str | None = None) -> st
     WHERE time BETWEEN {first} AND {last} AND {time} BETWEEN time AND time + {step})"""
 
 
+def bounce_report(placed: str) -> str:
+    """The bounce report from visits that carry their bucket as ``time``."""
+    return f"""
+    SELECT time, {rate(JUMPS, "count(*)")} AS jump_rate, {JUMPS} AS jump_num, count(*) AS visit_num
+    FROM {placed} GROUP BY time"""
+
+
+def come_in_report(visits: str, people_flow: str) -> str:
+    """Arrivals per closed minute, over the least usable reading at its start."""
+    return f"""
+    SELECT time, num, {rate("num", "flow_num")} AS in_rate
+    FROM (SELECT time, count(*) AS num FROM {in_buckets(visits, "in_time", 60)} GROUP BY time)
+    LEFT JOIN (SELECT time, min(num) AS flow_num FROM {people_flow} WHERE num >= 0 GROUP BY time) USING (time)"""
+
+
 LOGGED = f"(SELECT mac, time FROM {parsed('detection_lines', 'time')} WHERE mac IS NOT NULL AND time IS NOT NULL)"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dwellflow.operators.visits import extract_visits_with_open
+from dwellflow.operators.visits import extract_visits, extract_visits_with_open
 from dwellflow.plans import derived
 from dwellflow.reports import devices, entries
 from dwellflow.sources.archive import read_table
@@ -26,6 +26,11 @@ def next_detection(spark: SparkSession, archive: str) -> DataFrame:
     return devices.next_detection(read_table(spark, archive, "detections"))
 
 
+def sighting_gaps(spark: SparkSession, archive: str) -> DataFrame:
+    """How long devices pause between sightings, which the slot length has to bridge."""
+    return devices.sighting_gaps(read_table(spark, archive, "detections"))
+
+
 def remaining_detections(spark: SparkSession, archive: str) -> DataFrame:
     """For every sighting, how many of the same device still follow."""
     return devices.remaining_detections(read_table(spark, archive, "detections"))
@@ -41,6 +46,11 @@ def sample_devices(spark: SparkSession, archive: str) -> DataFrame:
     return derived.sample_devices_job(read_table(spark, archive, "detections"), ScratchFolder(spark, "output").uri)
 
 
+def finished_visits(spark: SparkSession, archive: str) -> DataFrame:
+    """The finished visits of the typed sightings."""
+    return extract_visits(read_table(spark, archive, "detections"))
+
+
 def visits_with_open(spark: SparkSession, archive: str) -> DataFrame:
     """Visits including each device's last, unfinished one."""
     return extract_visits_with_open(read_table(spark, archive, "detections"))

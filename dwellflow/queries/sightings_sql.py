@@ -1,6 +1,17 @@
 """What the reports on sightings return, in DuckDB SQL."""
 
-from dwellflow.queries.shared_sql import DEEPS, DEVICE_VISITS, HEARD, JUMPS, closed_buckets, day, extracted, finished, in_buckets, rate
+from dwellflow.queries.shared_sql import (
+    DEEPS,
+    DEVICE_VISITS,
+    HEARD,
+    JUMPS,
+    closed_buckets,
+    day,
+    extracted,
+    finished,
+    in_buckets,
+    rate,
+)
 
 DEVICE_DIRECTORY = f"""
 SELECT mac, min(time) AS first_time, max(time) AS last_time, count(*) AS sighting_num,
@@ -14,6 +25,11 @@ NEXT_DETECTION = f"""
 SELECT mac, time, lead(time) OVER (PARTITION BY mac ORDER BY time) AS next_time, next_time - time AS gap
 FROM (SELECT DISTINCT mac, time FROM {HEARD})"""
 
+SIGHTING_GAPS = f"""
+SELECT ceil(gap / 60)::BIGINT AS gap_minutes, count(*) AS gap_num, count(DISTINCT mac) AS device_num,
+       sum(count(*)) OVER (ORDER BY gap_minutes) / sum(count(*)) OVER () AS cumulative_share
+FROM ({NEXT_DETECTION}) WHERE gap IS NOT NULL GROUP BY gap_minutes"""
+
 REMAINING_DETECTIONS = f"""
 SELECT mac, time, count(*) AS sighting_num,
        (sum(count(*)) OVER (PARTITION BY mac ORDER BY time DESC) - count(*))::BIGINT AS later_num
@@ -27,11 +43,14 @@ SELECT mac, count(*) FILTER (hour_num >= 5) AS long_day_num, count(*) AS day_num
        sum(row_count)::BIGINT AS sighting_num, sum(row_count) / (SELECT count(*) FROM {HEARD}) AS sighting_share
 FROM days GROUP BY mac HAVING long_day_num >= 5"""
 
+FINISHED_VISITS = f"FROM {finished(HEARD)}"
+
 VISITS_WITH_OPEN = f"""
 SELECT mac, in_time, out_time, stay_time, second_num, is_open FROM {extracted(HEARD)} WHERE NOT once_seen"""
 
 MEASURED_COME_IN_RATE = f"""
-WITH v AS {finished(HEARD)}, arrived AS (SELECT time, count(*) AS num FROM {in_buckets("v", "in_time", 60)} GROUP BY time)
+WITH v AS {finished(HEARD)},
+arrived AS (SELECT time, count(*) AS num FROM {in_buckets("v", "in_time", 60)} GROUP BY time)
 SELECT a.time, num, count(DISTINCT mac) AS flow_num, {rate("num", "flow_num")} AS in_rate
 FROM {closed_buckets("arrived", 60)} a JOIN {HEARD} h ON h.time = a.instant GROUP BY a.time, num"""
 
@@ -58,5 +77,6 @@ judged AS (
            EXISTS (FROM {DEVICE_VISITS} a WHERE a.mac = f.mac AND {day("a.in_time")} < f.day_start) AS in_archive
     FROM fresh f)
 SELECT day_start, count(*) FILTER (NOT in_log AND NOT in_archive) AS new_num,
-       count(*) FILTER (in_log OR in_archive) AS old_num, count(*) FILTER (in_archive AND NOT in_log) AS archive_only_num
+       count(*) FILTER (in_log OR in_archive) AS old_num,
+       count(*) FILTER (in_archive AND NOT in_log) AS archive_only_num
 FROM judged GROUP BY day_start"""

@@ -11,6 +11,7 @@ from dwellflow.functions.measures import count_distinct_small
 from dwellflow.operators.history import device_history, with_later
 from dwellflow.operators.records import sightings, with_values
 from dwellflow.operators.running import Running
+from dwellflow.reports.stays import length_distribution
 from dwellflow.sources.scratch import materialize
 
 
@@ -47,6 +48,15 @@ def next_detection(detections: DataFrame) -> DataFrame:
     )
 
 
+def sighting_gaps(detections: DataFrame) -> DataFrame:
+    """The pauses between a device's successive sightings, by minutes rounded up.
+
+    ``cumulative_share`` is the share of pauses that can never end a visit under a slot of that length.
+    """
+    gaps = length_distribution(next_detection(detections), "gap")
+    return gaps.withColumnsRenamed({"minutes": "gap_minutes", "num": "gap_num"})
+
+
 def remaining_detections(detections: DataFrame) -> DataFrame:
     """For each distinct sighting, its rows and the device's rows at strictly later times."""
     seconds = device_history(sightings(detections).withColumn("sighting_num", F.lit(1)), "time", sighting_num=F.sum)

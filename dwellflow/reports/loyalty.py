@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from dwellflow.functions.clock import DAY, WEEK, day_start, week_start, weekday
 from dwellflow.functions.columns import whole_quotient
-from dwellflow.functions.measures import STAY_COUNTERS, count_distinct_small, mean_stay, rate, stay_counters
+from dwellflow.functions.measures import STAY_COUNTERS, count_distinct_small, stay_counters, stay_rates
 from dwellflow.operators.grid import Grid
 from dwellflow.operators.records import active_periods, device_visits, distinct_device_visits
 from dwellflow.operators.running import up_to_here
@@ -70,14 +70,7 @@ def first_versus_repeat_visits(visits: DataFrame, limits: StayLimits = STAY_LIMI
     return (
         tally(["week_start", "is_first"], weekly(firsts, True), weekly(distinct, False), less_firsts)
         .where(F.col("visit_num") > 0)
-        .select(
-            "week_start",
-            "is_first",
-            "visit_num",
-            rate("jump_num", "visit_num").alias("jump_rate"),
-            rate("deep_num", "visit_num").alias("deep_rate"),
-            mean_stay(),
-        )
+        .select("week_start", "is_first", "visit_num", *stay_rates())
     )
 
 
@@ -94,7 +87,8 @@ def weekly_cohort_retention(visits: DataFrame) -> DataFrame:
         active.groupBy("cohort_week")
         .agg(F.max("active_num").alias("cohort_num"))
         .withColumn("last_week", last_week)
-        .select("cohort_week", "cohort_num", F.explode(F.sequence("cohort_week", "last_week", F.lit(WEEK))).alias("week"))
+        .withColumn("week", F.explode(F.sequence("cohort_week", "last_week", F.lit(WEEK))))
+        .drop("last_week")
     )
     return tally(["cohort_week", "week"], cohorts, active).select(
         "cohort_week",

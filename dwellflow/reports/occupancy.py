@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwellflow.functions.clock import MINUTE, ceil_to, day_start
+from dwellflow.functions.measures import stay_counters, stay_rates
 from dwellflow.operators.intervals import merge_intervals, presence_steps
-from dwellflow.operators.records import visit_intervals
+from dwellflow.operators.records import arrivals, visit_intervals
+from dwellflow.operators.tally import tally
+from dwellflow.rules import STAY_LIMITS, StayLimits
 
 
 def occupancy_by_minute(visits: DataFrame) -> DataFrame:
@@ -30,6 +33,17 @@ def daily_peak_occupancy(visits: DataFrame) -> DataFrame:
     )
 
 
+def stay_by_crowding(visits: DataFrame, limits: StayLimits = STAY_LIMITS) -> DataFrame:
+    """Whether a crowd drives visitors away: rates and mean stay by how full the venue was on arrival.
+
+    ``device_num`` is the occupancy at the last full minute before the visit began.
+    """
+    minute_before = ceil_to("in_time", MINUTE) - MINUTE
+    arrived = arrivals(visits).groupBy(minute_before.alias("time")).agg(*stay_counters(limits))
+    minutes = tally(["time"], arrived, occupancy_by_minute(visits)).where(F.col("visit_num") > 0)
+    return tally(["device_num"], minutes.drop("time")).select("device_num", "visit_num", *stay_rates())
+
+
 def merge_overlapping_visits(visits: DataFrame) -> DataFrame:
     """One record per unbroken stay, with the number of records that it replaces."""
     stay_time = F.col("out_time") - F.col("in_time")

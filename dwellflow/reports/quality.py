@@ -64,9 +64,11 @@ def log_outages(detections: DataFrame, longest_pause: int = 15 * MINUTE, rule: V
     heard = sightings(detections)
 
     # Two times in a cell of this length are too close for an outage, so only a cell's ends matter.
-    cells = heard.groupBy(floor_to("time", longest_pause)).agg(
-        F.min("time").alias("next_time"), F.max("time").alias("latest")
-    ).select("next_time", "latest")
+    cells = (
+        heard.groupBy(floor_to("time", longest_pause))
+        .agg(F.min("time").alias("next_time"), F.max("time").alias("latest"))
+        .select("next_time", "latest")
+    )
     last_time, slot_start = F.col("last_time"), F.col("last_time") - rule.slot
     slot_cells = F.array(floor_to(slot_start, rule.slot), floor_to(last_time, rule.slot))
     outages = (
@@ -137,6 +139,7 @@ def flow_coverage_gaps(visits: DataFrame, people_flow: DataFrame, step: int = MI
     is_covered = F.col("flow_num") > 0
     covered_time = F.when(is_covered, F.col("time"))
     first_time, last_time = F.col("first_time"), F.col("last_time")
+    minute_num = whole_quotient(last_time - first_time, step) + 1
     return (
         with_preceding(tally(["time"], covered, arrived), [], "time", opened_after=Running.max(covered_time))
         .groupBy(F.coalesce(F.col("opened_after") + step, F.lit(minutes.origin)).alias("first_time"))
@@ -145,5 +148,5 @@ def flow_coverage_gaps(visits: DataFrame, people_flow: DataFrame, step: int = MI
             total(F.when(is_covered, F.col("edge_num")).otherwise(F.col("arrival_num"))).alias("visit_num"),
         )
         .where((first_time <= last_time) & (F.col("visit_num") > 0))
-        .select(first_time, last_time, (whole_quotient(last_time - first_time, step) + 1).alias("minute_num"), "visit_num")
+        .select(first_time, last_time, minute_num.alias("minute_num"), "visit_num")
     )

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwellflow.functions.clock import MINUTE, day_start
-from dwellflow.functions.columns import whole_quotient
+from dwellflow.functions.columns import total, whole_quotient
 from dwellflow.operators.records import with_values
 from dwellflow.operators.running import Running, with_preceding
+from dwellflow.sources.scratch import materialize_measured
 
 PERCENTS = (50, 90, 99)
 
@@ -20,14 +21,22 @@ def stay_distribution(visits: DataFrame) -> DataFrame:
 
     ``cumulative_share`` is the bounce rate that a threshold of that many minutes would give.
     """
-    stays, stay = with_values(visits, "stay_time"), F.col("stay_time")
-    minutes = F.when(stay > 0, whole_quotient(stay - 1, MINUTE) + 1).otherwise(0)
-    histogram = stays.groupBy(minutes.alias("stay_minutes")).agg(
-        F.count("*").alias("visit_num"), F.count_distinct("mac").alias("device_num")
+    return length_distribution(visits, "stay_time").withColumnsRenamed({"minutes": "stay_minutes", "num": "visit_num"})
+
+
+def length_distribution(rows: DataFrame, seconds: str) -> DataFrame:
+    """(minutes, num, device_num, cumulative_share): the rows by their ``seconds`` rounded up to minutes, at least 0."""
+    length = F.col(seconds)
+    minutes = F.when(length > 0, whole_quotient(length - 1, MINUTE) + 1).otherwise(0)
+    histogram, counts = materialize_measured(
+        with_values(rows, seconds)
+        .groupBy(minutes.alias("minutes"))
+        .agg(F.count("*").alias("num"), F.count_distinct("mac").alias("device_num")),
+        row_num=total("num"),
     )
-    share = (F.col("shorter_num") + F.col("visit_num")) / stays.agg(F.count("*")).scalar()
-    return with_preceding(histogram, [], "stay_minutes", shorter_num=Running.sum("visit_num")).select(
-        "stay_minutes", "visit_num", "device_num", share.alias("cumulative_share")
+    share = (F.col("shorter_num") + F.col("num")) / counts["row_num"]
+    return with_preceding(histogram, [], "minutes", shorter_num=Running.sum("num")).select(
+        *histogram.columns, share.alias("cumulative_share")
     )
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from dwellflow.functions.clock import FIVE_MINUTES, MINUTE
 from dwellflow.functions.measures import rate, stay_counters
 from dwellflow.operators.grid import Grid
+from dwellflow.operators.presence import bucket_masks, devices_per_bucket
 from dwellflow.operators.records import flow_lookup, sightings, with_values
 from dwellflow.rules import STAY_LIMITS, StayLimits
 
@@ -77,7 +78,7 @@ def departures(
 def passer_flow(detections: DataFrame, buckets: Grid) -> DataFrame:
     """(time, num): the distinct devices heard in each bucket, a measured people flow."""
     heard = buckets.assign(sightings(detections), "time")
-    return heard.groupBy("time").agg(F.count_distinct("mac").alias("num"))
+    return devices_per_bucket(bucket_masks(heard, buckets.step, buckets.origin, num=1), buckets.step)
 
 
 def passer_flow_for(detections: DataFrame, visits: DataFrame, step: int = MINUTE) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dwellflow.sources.archive import read_table
+
 _OVERVIEW = """
 SELECT 'data' AS view_name, count(*) AS row_count, count_if(time IS NULL) AS no_time_num,
        min(time) AS first_time, max(time) AS last_time, count(DISTINCT mac) AS device_num
@@ -30,6 +32,11 @@ def register_views(
             rows.createOrReplaceGlobalTempView(name)
 
 
+def register_archive_views(spark: SparkSession, archive: str) -> None:
+    """``register_views`` for the tables of an archive."""
+    register_views(*(read_table(spark, archive, name) for name in ("detections", "visits", "people_flow")))
+
+
 def views_overview(spark: SparkSession) -> DataFrame:
     """Size, time bounds and distinct devices of each registered view."""
     return spark.sql(_OVERVIEW)

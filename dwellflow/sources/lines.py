@@ -31,6 +31,11 @@ class LineFormat:
     counts: tuple[str, ...] = ()
     suffix: str = ""
 
+    def narrowed(self, *optional: str) -> LineFormat:
+        """This format with only its required members and the ``optional`` ones. It accepts the same lines."""
+        kept = [field for field in self.schema if field.name in (*self.required, *self.counts, *optional)]
+        return replace(self, schema=StructType(kept))
+
     def read(self, spark: SparkSession, location: str) -> DataFrame:
         """``parse`` the lines of the files at ``location``."""
         return self.parse(read_lines(spark, location, self.suffix))
@@ -47,6 +52,7 @@ class LineFormat:
 
 
 SIGHTING_LINES = LineFormat(schemas.SIGHTING, required=("mac", "time"))
+PROBE_LINES = replace(SIGHTING_LINES, schema=schemas.PROBE_SIGHTING)
 VISIT_LINES = LineFormat(schemas.VISIT, required=("in_time",), suffix=".txt")
 DEPARTURE_LINES = replace(VISIT_LINES, required=("in_time", "out_time"))
 READING_LINES = LineFormat(schemas.READING, required=("time", "num"), counts=("num",))

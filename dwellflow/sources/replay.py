@@ -1,16 +1,23 @@
-"""Feeding archived rows, unchanged, to jobs that expect files, successive deliveries or a stream."""
+"""Feeding archived rows, unchanged, to jobs that expect files, successive deliveries or a stream.
+
+This is how a job's outputs are rebuilt from the archive, for example after a change of its rules.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dwellflow.sources.location import Location
 from dwellflow.sources.scratch import ScratchFolder
 
 REPLAY_RUNS = 3
+# These rows compress to a few bytes each. A row group of the default size would be too much for one task.
+_ROWS_PER_ROW_GROUP = 250_000
 
 
 @contextmanager
@@ -25,11 +32,40 @@ def restored_files(lines: DataFrame) -> Iterator[str]:
         yield folder
 
 
-def instalments(rows: DataFrame, order: str = "batch_no", count: int = REPLAY_RUNS) -> list[DataFrame]:
-    """All of ``rows`` as ``count`` successive ranges of the integer column ``order``, nulls first."""
-    least, greatest = rows.agg(F.min(order), F.max(order)).first()
-    least, greatest = least or 0, greatest or 0
-    cuts = [least + (greatest - least + 1) * part // count for part in range(count + 1)]
-    ranges = [F.col(order).between(start, end - 1) for start, end in zip(cuts, cuts[1:])]
+def instalments(rows: DataFrame, order: str = "batch_no") -> list[DataFrame]:
+    """All of ``rows`` as ``REPLAY_RUNS`` successive ranges of the integer column ``order``, nulls first."""
+    return [rows.where(in_range) for in_range in _ranges(rows, order)]
+
+
+class Landing(ScratchFolder):
+    """A ``folder`` for a stream to watch, in which the ``instalments`` of a table land one at a time.
+
+    All are written beforehand, in one pass, as Parquet or, given a ``line`` column, as text.
+    """
+
+    def __init__(self, rows: DataFrame, order: str, line: str | None = None) -> None:
+        super().__init__(rows.sparkSession, "landing")
+        self.folder = self / "landed"
+        self.folder.make_folder()
+        self.schema = rows.schema
+        number = F.coalesce(*(F.when(in_range, number) for number, in_range in enumerate(_ranges(rows, order))))
+        (
+            rows.select(line or "*", number.alias("instalment"))
+            .write.partitionBy("instalment")
+            .option("parquet.block.row.count.limit", _ROWS_PER_ROW_GROUP)
+            .save((self / "waiting").uri, "text" if line else "parquet")
+        )
+
+    def land(self, number: int) -> None:
+        """Move an instalment into ``folder``, all of it at once."""
+        instalment = self / f"waiting/instalment={number}"
+        if instalment.exists():
+            instalment.move_to(self.folder / str(number))
+
+
+def _ranges(rows: DataFrame, order: str) -> list[Column]:
+    least, greatest = (bound or 0 for bound in rows.agg(F.min(order), F.max(order)).first())
+    cuts = [least + (greatest - least + 1) * part // REPLAY_RUNS for part in range(REPLAY_RUNS + 1)]
+    ranges = [F.col(order).between(start, end - 1) for start, end in pairwise(cuts)]
     ranges[0] |= F.col(order).isNull()
-    return [rows.where(in_range) for in_range in ranges]
+    return ranges

@@ -14,6 +14,9 @@ SIGHTING = _schema("time", text=("mac",))
 VISIT = _schema("in_time", "out_time", "stay_time", text=("mac",))
 READING = _schema("time", "num")
 
+# Some log lines also name the probe that heard the device, and the signal strength in dBm.
+PROBE_SIGHTING = _schema("time", "rssi", text=("mac", "probe"))
+
 # ``batch_no`` numbers the delivery that brought a row; a higher number is a later delivery.
 DELIVERED_SIGHTING = _schema("time", "batch_no", text=("mac",))
 DELIVERED_VISIT = _schema("in_time", "out_time", "stay_time", "batch_no", text=("mac",))

@@ -83,8 +83,7 @@ class Store:
     def write(self, table: Table, rows: DataFrame, replacing: Collection[int] = ()) -> set[int]:
         """Empty the partitions ``replacing`` and add ``rows``. Returns the partitions that got rows."""
         target = (self._root / table.name).unique_child("step")
-        partitioned = rows.select(*table.columns, table.partition().alias("part"))
-        partitioned.hint("rebalance", "part").write.partitionBy("part").parquet(target.uri)
+        rows.select(*table.columns, table.partition().alias("part")).write.partitionBy("part").parquet(target.uri)
         step = target.uri.rpartition("/")[2]
         added = [(int(name[5:]), f"{table.name}/{step}/{name}") for name in target.names() if name.startswith("part=")]
         kept = [entry for entry in self._folders(table) if entry[0] not in replacing]

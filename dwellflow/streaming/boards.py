@@ -2,25 +2,28 @@
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Mapping
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dwellflow.functions.clock import FIVE_MINUTES, MINUTE, WEEK, floor_to
+from dwellflow.functions.columns import total
 from dwellflow.functions.measures import rate
 from dwellflow.operators.records import arrivals, is_reading, with_values
 from dwellflow.operators.running import Running, with_preceding
 from dwellflow.operators.tally import stack
 from dwellflow.reports.traffic import bounces_by
+from dwellflow.rules import STAY_LIMITS, StayLimits
 from dwellflow.session import session_settings
 from dwellflow.sources.scratch import ScratchFolder
 from dwellflow.sources.store import Store, Table
-from dwellflow.streaming.runner import AVAILABLE_NOW, Trigger, start_stream, with_partitions
+from dwellflow.streaming.runner import AVAILABLE_NOW, ApplyBatch, Trigger, start_stream, with_partitions
 
 BOUNCE_RATE = Table("bounce_rate", "time long, jump_rate double, jump_num long, visit_num long", "time", 4 * WEEK)
-MOVEMENTS = Table("movements", "time long, in_num long, out_num long", "time", 4 * WEEK)
+MOVEMENTS = Table("movements", "time long, in_num long, out_num long, inside_num long", "time", 4 * WEEK)
 COME_IN_RATE = Table("come_in_rate", "time long, num long, flow_num long, in_rate double", "time")
 _SECONDS = Table("seconds", "time long, arrival_num long, flow_num long", "time")
 
@@ -28,28 +31,23 @@ _SECONDS = Table("seconds", "time long, arrival_num long, flow_num long", "time"
 _STATE_PARTITIONS = 2
 
 
-def start_bounce_rate(visits: DataFrame, location: str, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
+def start_bounce_rate(
+    visits: DataFrame, location: str, limits: StayLimits = STAY_LIMITS, trigger: Trigger = AVAILABLE_NOW
+) -> StreamingQuery:
     """Keep ``BOUNCE_RATE`` current, with one row per five minutes of the clock."""
-    report = bounces_by(arrivals(visits), floor_to("in_time", FIVE_MINUTES))
-    return _start_board(report, BOUNCE_RATE, location, trigger)
+    report = bounces_by(arrivals(visits), floor_to("in_time", FIVE_MINUTES), limits)
+    return _start_board(report, location, _revise_bounces, trigger, asdict(limits))
 
 
 def start_arrivals_departures(visits: DataFrame, location: str, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
-    """Keep ``MOVEMENTS`` current: the arrivals and departures in each five minutes of the clock."""
+    """Keep ``MOVEMENTS`` current: per five minutes, arrivals, departures and the visits going on at the end."""
     movements = (
         visits.where(F.col("out_time") >= F.col("in_time"))
         .select(F.posexplode(F.array("in_time", "out_time")).alias("leaves", "time"))
         .groupBy(floor_to("time", FIVE_MINUTES).alias("time"))
         .agg(F.count_if(F.col("leaves") == 0).alias("in_num"), F.count_if(F.col("leaves") == 1).alias("out_num"))
     )
-    return _start_board(movements, MOVEMENTS, location, trigger)
-
-
-def with_visits_in_progress(movements: DataFrame) -> DataFrame:
-    """Add ``inside_num``, the visits going on at each bucket's end, to the stored ``MOVEMENTS``."""
-    change = F.col("in_num") - F.col("out_num")
-    board = with_preceding(movements, [], "time", inside_num=Running.sum(change))
-    return board.withColumn("inside_num", F.col("inside_num") + change)
+    return _start_board(movements, location, _revise_movements, trigger)
 
 
 def start_come_in_rate(
@@ -65,15 +63,34 @@ def start_come_in_rate(
     return start_stream(stack(arrived, read), location, _match_readings, trigger)
 
 
-def _start_board(counts: DataFrame, table: Table, location: str, trigger: Trigger) -> StreamingQuery:
+def _start_board(
+    counts: DataFrame, location: str, revise: ApplyBatch, trigger: Trigger, settings: Mapping[str, int] | None = None
+) -> StreamingQuery:
+    """Let Spark keep the running ``counts``, and hand those that changed to ``revise``."""
     with session_settings(counts.sparkSession, {"spark.sql.shuffle.partitions": str(_STATE_PARTITIONS)}):
-        return start_stream(counts, location, partial(_upsert_buckets, table=table), trigger, "update")
+        return start_stream(counts, location, revise, trigger, "update", settings)
+
+
+def _revise_bounces(batch: DataFrame, store: Store, scratch: ScratchFolder) -> None:
+    changed, partitions = with_partitions(batch, BOUNCE_RATE, scratch)
+    store.write(BOUNCE_RATE, _updated(store.read(BOUNCE_RATE, partitions), changed), replacing=partitions)
+
+
+def _revise_movements(batch: DataFrame, store: Store, scratch: ScratchFolder) -> None:
+    """A visit is in progress from the bucket of its arrival to that of its departure, and changes no other."""
+    changed, touched = with_partitions(batch, MOVEMENTS, scratch)
+    if not touched:
+        return
+    partitions = range(min(touched), max(touched) + 1)
+    change = F.col("in_num") - F.col("out_num")
+    already_inside = store.read(MOVEMENTS, range(partitions.start)).agg(total(change)).scalar()
+    board = _updated(store.read(MOVEMENTS, partitions).drop("inside_num"), changed)
+    board = with_preceding(board, [], "time", came_since=Running.sum(change))
+    store.write(MOVEMENTS, board.withColumn("inside_num", already_inside + F.col("came_since") + change), partitions)
 
 
-def _upsert_buckets(batch: DataFrame, store: Store, scratch: ScratchFolder, table: Table) -> None:
-    changed, partitions = with_partitions(batch, table, scratch)
-    unchanged = store.read(table, partitions).join(changed, "time", "left_anti")
-    store.write(table, stack(unchanged, changed), replacing=partitions)
+def _updated(stored: DataFrame, changed: DataFrame) -> DataFrame:
+    return stack(stored.join(changed, "time", "left_anti"), changed)
 
 
 def _match_readings(batch: DataFrame, store: Store, scratch: ScratchFolder) -> None:

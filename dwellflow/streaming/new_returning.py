@@ -38,7 +38,8 @@ def _announce(batch: DataFrame, store: Store, scratch: ScratchFolder) -> None:
     seen_before = F.col("known_day").isNotNull() | (F.col("earlier_batch") <= batch_no)
     announcements = (
         stack(known.select("mac", day, day.alias("known_day")), fresh)
-        .withColumns({"known_day": F.max("known_day").over(by_day), "earlier_batch": F.min(batch_no).over(earlier_days)})
+        .withColumn("known_day", F.max("known_day").over(by_day))
+        .withColumn("earlier_batch", F.min(batch_no).over(earlier_days))
         .where(~F.col("known_day").eqNullSafe(day))
         .withColumn("is_new", ~F.coalesce(seen_before, F.lit(False)))
     )

@@ -4,21 +4,23 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dwellflow.functions.clock import FIVE_MINUTES, MINUTE, floor_to
-from dwellflow.functions.columns import total
+from dwellflow.functions.clock import MINUTE
 from dwellflow.operators.lateness import ALLOWED_LATENESS
+from dwellflow.operators.presence import PAGE_BUCKETS, bucket_masks, devices_per_bucket, merge_masks
+from dwellflow.operators.tally import stack
 from dwellflow.sources.scratch import ScratchFolder
 from dwellflow.sources.store import Store, Table
 from dwellflow.streaming.horizon import admit
 from dwellflow.streaming.runner import AVAILABLE_NOW, Trigger, start_stream
 
 MINUTES = Table("minutes", "time long, num long, recent_num long", time="time")
-# Who was heard in the minutes that unpublished rows still depend on.
-_RECENT = Table("recent", "mac string, minute long")
+RECENT_MINUTES = 5
+# The devices' masks for the pages that have unpublished minutes.
+_OPEN_PAGES = Table("open_pages", "mac string, page long, num long, recent_num long")
 
 
 def start_people_flow(
@@ -36,7 +38,7 @@ def drain_people_flow(spark: SparkSession, location: str) -> None:
     """Once the stream has ended and stopped, append the minutes that were still open."""
     store = Store(spark, location)
     if store.settings and not store.progress.get("drained"):
-        store.write(MINUTES, _unpublished_minutes(store.read(_RECENT), store))
+        store.write(MINUTES, _unpublished_minutes(store.read(_OPEN_PAGES), store))
         store.commit(drained=True)
 
 
@@ -45,23 +47,12 @@ def _count(batch: DataFrame, store: Store, scratch: ScratchFolder, allowed_laten
     if horizon is None:
         return
     first_open = horizon - horizon % MINUTE
-    presence = store.read(_RECENT).union(heard.select("mac", floor_to("time", MINUTE))).distinct()
-    store.write(MINUTES, _unpublished_minutes(presence, store).where(F.col("time") < first_open))
-    store.rewrite(_RECENT, presence.where(F.col("minute") > first_open - FIVE_MINUTES))
+    masks = stack(store.read(_OPEN_PAGES), bucket_masks(heard, MINUTE, num=1, recent_num=RECENT_MINUTES))
+    store.write(MINUTES, _unpublished_minutes(masks, store).where(F.col("time") < first_open))
+    store.rewrite(_OPEN_PAGES, merge_masks(masks.where(F.col("page") > first_open - PAGE_BUCKETS * MINUTE)))
     store.progress["first_open"] = first_open
 
 
-def _unpublished_minutes(presence: DataFrame, store: Store) -> DataFrame:
-    """A device counts as recent through the last minute in which it was heard, and so only once."""
-    minute = F.col("minute")
-    heard_again = F.lead(minute).over(Window.partitionBy("mac").orderBy(minute))
-    minutes = (
-        presence.withColumn("until", F.least(heard_again, minute + FIVE_MINUTES))
-        .groupBy("minute", "until")
-        .count()
-        .withColumn("time", F.explode(F.sequence(minute, F.col("until") - 1, F.lit(MINUTE))))
-        .groupBy("time")
-        .agg(total(F.when(minute == F.col("time"), F.col("count"))).alias("num"), F.sum("count").alias("recent_num"))
-    )
-    first_open = store.progress.get("first_open")
+def _unpublished_minutes(masks: DataFrame, store: Store) -> DataFrame:
+    minutes, first_open = devices_per_bucket(masks, MINUTE), store.progress.get("first_open")
     return minutes if first_open is None else minutes.where(F.col("time") >= first_open)

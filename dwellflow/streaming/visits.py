@@ -63,15 +63,18 @@ def _extract(batch: DataFrame, store: Store, scratch: ScratchFolder, rule: Visit
     if horizon is None:
         return
     unsettled = store.read(_UNSETTLED)
-    spans = materialize(stack(unsettled, heard_spans(heard, rule.slot)), scratch)
-    # A device with unsettled spans came back in an earlier trigger, which emitted its parked visit.
-    woken = store.read(_PARKED).join(spans, "mac", "left_semi").join(unsettled, "mac", "left_anti")
-    extracted = visits_from_spans(stack(spans, visit_spans(latest_visits(woken), rule)), rule, keep_open=True)
-    visits = materialize(extracted.select(*VISIT_COLUMNS, "is_open"), scratch)
-
+    extracted = visits_from_spans(stack(unsettled, heard_spans(heard, rule.slot)), rule, keep_open=True)
+    visits = materialize(extracted.select(*VISIT_COLUMNS, "is_first", "is_open"), scratch)
     settled, is_open = closing_time(rule) < horizon, F.col("is_open")
-    store.write(VISITS, visits.where(settled & ~is_open))
+
+    # A device with unsettled spans came back in an earlier trigger, which emitted its parked visit.
+    came_back = visits.where("is_first").join(unsettled, "mac", "left_anti")
+    released = latest_visits(store.read(_PARKED).join(came_back, "mac", "left_semi"))
+    store.write(VISITS, stack(released, visits.where(settled & ~is_open)))
     store.write(_PARKED, visits.where(settled & is_open))
+
     # A start before the horizon is certain. A later one may still move, so its spans are kept apart.
     under_way = visit_spans(visits.where(~settled & (F.col("in_time") < horizon)), rule)
-    store.rewrite(_UNSETTLED, stack(under_way, spans.where(F.col("first_time") >= horizon)))
+    still_recent = unsettled.where(F.col("first_time") >= horizon)
+    newly_recent = heard_spans(heard.where(F.col("time") >= horizon), rule.slot)
+    store.rewrite(_UNSETTLED, stack(under_way, still_recent, newly_recent))

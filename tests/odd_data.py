@@ -78,12 +78,14 @@ def visits(random: Random) -> list[tuple]:
 def people_flow(random: Random, visit_rows: list[tuple]) -> list[tuple]:
     starts = [row[1] for row in visit_rows if row[1] is not None]
     minutes = [start - (start - min(starts)) % 60 for start in random.choices(starts, k=300)]
-    readings = [(minute + random.choice([0, 0, 0, -60, 60, 7]), random.choice([-1, 0, 1, 3, 8, 200])) for minute in minutes]
+    offsets, counts = [0, 0, 0, -60, 60, 7], [-1, 0, 1, 3, 8, 200]
+    readings = [(minute + random.choice(offsets), random.choice(counts)) for minute in minutes]
     return [_with_holes(random, reading) for reading in readings]
 
 
 def _near_midnight(random: Random, days: int) -> int:
-    return random.randrange(-2, days - 2) * DAY + random.choice([0, 0, 0, -1, 1, -60, 60, -300, 300, -3600, random.randrange(-2000, 2000)])
+    midnight = random.randrange(-2, days - 2) * DAY
+    return midnight + random.choice([0, 0, 0, -1, 1, -60, 60, -300, 300, -3600, random.randrange(-2000, 2000)])
 
 
 def _with_holes(random: Random, row: tuple) -> tuple:

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import json
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -64,6 +67,17 @@ def sql_rows(archive: str, sql: str) -> list[tuple]:
         return in_order(connection.sql(sql).fetchall())
 
 
+def assert_matches_sql(columns: list[str], actual: list[tuple], archive: str, sql: str) -> None:
+    with connect(archive) as connection:
+        relation = connection.sql(sql)
+        assert columns == relation.columns
+        expected = in_order(relation.fetchall())
+    assert actual == [
+        tuple(pytest.approx(value, rel=1e-12, abs=1e-12) if isinstance(value, float) else value for value in row)
+        for row in expected
+    ]
+
+
 def in_order(data: Iterable[Sequence]) -> list[tuple]:
     return sorted(map(tuple, data), key=lambda row: [(value is not None, value) for value in row])
 
@@ -72,6 +86,27 @@ def rows(frame: DataFrame) -> list[tuple]:
     return in_order(frame.collect())
 
 
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
+@contextmanager
+def stopped_at(owner: object, name: str, after_call: bool = False) -> Iterator[None]:
+    """Expect the block to be cut short, as if killed, just before or after it calls ``owner.name``."""
+    original = getattr(owner, name)
+
+    def stop(*arguments, **options):
+        if after_call:
+            original(*arguments, **options)
+        raise RuntimeError("stopped on purpose")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+        patch.setattr(owner, name, stop)
+        yield
+
+
 def write_lines(path: Path, lines: Iterable[str | dict]) -> str:
     path.parent.mkdir(parents=True, exist_ok=True)
     texts = (line if isinstance(line, str) else json.dumps(line) for line in lines)

@@ -5,10 +5,14 @@ from itertools import pairwise
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
+from dwellflow.operators import history
 from dwellflow.operators.components import connected_components
 from dwellflow.operators.intervals import merge_intervals, presence_steps
+from dwellflow.operators.presence import bucket_masks, devices_per_bucket
 from dwellflow.operators.running import Running, with_preceding
+from dwellflow.session import session_settings
 from tests.support import rows
 
 DAY = 86400
@@ -17,12 +21,11 @@ INTERVAL = "mac string, in_time long, out_time long"
 
 @pytest.mark.parametrize("descending", [False, True])
 def test_running_aggregates_carry_across_blocks(frames, descending):
-    random = Random(0)
-    data = sorted((key, at, random.choice([None, -5, 0, 3, 9])) for key in "ab" for at in random.sample(range(-90, 90), 60))
+    random, values = Random(0), [None, -5, 0, 3, 9]
+    data = sorted((key, at, random.choice(values)) for key in "ab" for at in random.sample(range(-90, 90), 60))
     measures = {"total": Running.sum("value"), "most": Running.max("value"), "least": Running.min("value")}
-    actual = with_preceding(
-        frames.of(data, "key string, at long, value long"), ["key"], "at", descending=descending, block_size=7, **measures
-    )
+    table = frames.of(data, "key string, at long, value long")
+    actual = with_preceding(table, ["key"], "at", descending=descending, block_size=7, **measures)
 
     def by_hand(key: str, at: int) -> tuple:
         before = [v for k, a, v in data if k == key and v is not None and (a > at if descending else a < at)]
@@ -31,6 +34,42 @@ def test_running_aggregates_carry_across_blocks(frames, descending):
     assert rows(actual) == [(key, at, value, *by_hand(key, at)) for key, at, value in data]
 
 
+@pytest.fixture(params=[0, 50, 1000], ids=["all_busy", "some_busy", "none_busy"])
+def any_busy_limit(request, spark):
+    with session_settings(spark, {history.BUSY_ROWS_SETTING: str(request.param)}):
+        yield
+
+
+@pytest.mark.parametrize("nameable, cut_devices", [(5, {"busy", "beacon"}), (1, {"busy", "beacon", "quiet"})])
+def test_busy_histories_are_cut_into_days_and_all_are_if_too_many_are_busy(
+    spark, frames, monkeypatch, nameable, cut_devices
+):
+    monkeypatch.setattr(history, "MAX_NAMED_DEVICES", nameable)
+    times = {"busy": [-DAY, 5, 5, 5, DAY, 9 * DAY], "beacon": [1, 1, 1, 1], "quiet": [1, 1, 2 * DAY]}
+    table = frames.of([(mac, time, 1) for mac in times for time in times[mac]], "mac string, time long, num long")
+    with session_settings(spark, {history.BUSY_ROWS_SETTING: "3"}):
+        seconds = history.device_history(table, "time", num=F.sum)
+    assert rows(history.with_later(seconds, "time", later=Running.sum("num"))) == [
+        (mac, time // DAY if mac in cut_devices else None, time, own.count(time), sum(other > time for other in own))
+        for mac, own in sorted(times.items())
+        for time in sorted(set(own))
+    ]
+
+
+@pytest.mark.parametrize("step, origin", [(60, 0), (7, -3)])
+def test_masks_count_each_device_once_per_bucket_across_pages(frames, step, origin):
+    random = Random(step)
+    heard = [(random.choice("abcde"), random.randrange(-130 * step, 130 * step)) for _ in range(300)]
+
+    def by_hand(length: int) -> Counter:
+        marks = {(mac, time - (time - origin) % step + later * step) for mac, time in heard for later in range(length)}
+        return Counter(bucket for _, bucket in marks)
+
+    now, lately = by_hand(1), by_hand(5)
+    masks = bucket_masks(frames.detections(heard), step, origin, now=1, lately=5)
+    assert rows(devices_per_bucket(masks, step)) == [(time, now[time], lately[time]) for time in sorted(lately)]
+
+
 @pytest.fixture(scope="module")
 def intervals() -> list[tuple]:
     """On a six-hour raster, so that many touch each other and midnight, and some last for weeks."""
@@ -39,7 +78,7 @@ def intervals() -> list[tuple]:
     return [(mac, start, start + unit * random.choice([1] * 20 + [2, 2, 3, 4, 9, 70])) for mac, start in starts]
 
 
-def test_merged_intervals(frames, intervals):
+def test_merged_intervals(frames, intervals, any_busy_limit):
     expected = []
     for mac, start, end in sorted(intervals):
         if expected and expected[-1][0] == mac and start <= expected[-1][2]:
@@ -50,12 +89,12 @@ def test_merged_intervals(frames, intervals):
     assert rows(merge_intervals(frames.of(intervals, INTERVAL))) == expected
 
 
-def test_an_open_ended_interval_absorbs_all_later_ones(frames):
+def test_an_open_ended_interval_absorbs_all_later_ones(frames, any_busy_limit):
     data = [("a", 5, 2**63 - 1), ("a", 10**9, 10**9 + 1), ("a", 10**12, 10**12 + 1), ("a", 0, 4)]
     assert rows(merge_intervals(frames.of(data, INTERVAL))) == [("a", 0, 4, 1), ("a", 5, 2**63 - 1, 3)]
 
 
-def test_presence_counts_each_device_once_and_is_cut_at_midnight(frames, intervals):
+def test_presence_counts_each_device_once_and_is_cut_at_midnight(frames, intervals, any_busy_limit):
     present = Counter(time for _, time in {(mac, t) for mac, start, end in intervals for t in range(start, end, 3600)})
     steps = rows(presence_steps(frames.of(intervals, INTERVAL)))
     assert [(t, count) for since, until, count in steps for t in range(since, until, 3600)] == sorted(present.items())

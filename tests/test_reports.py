@@ -12,6 +12,7 @@ from dwellflow import Grid, StayLimits, bounce_rate, come_in_rate, daily_kpis, d
 from dwellflow.functions import clock
 from dwellflow.functions.addresses import is_private_mac, standard_mac
 from dwellflow.functions.measures import rate
+from dwellflow.reports.probes import with_repaired_clocks
 from dwellflow.reports.traffic import arrival_counts
 from tests.support import rows
 
@@ -101,6 +102,12 @@ def test_address_forms(frames):
     assert rows(frames.of(cases, "mac string").select("mac", standard_mac("mac"), is_private_mac("mac"))) == cases
 
 
+def test_clocks_are_repaired(frames):
+    heard = frames.heard(milliseconds=[1_747_000_000_999], sound=[1_747_000_000], unset=[33])
+    repaired = [("milliseconds", 1_747_000_000), ("sound", 1_747_000_000), ("unset", None)]
+    assert rows(with_repaired_clocks(heard)) == repaired
+
+
 def test_views_are_replaced_and_can_be_shared(spark, frames, three_arrivals):
     register_views(frames.heard(old=[1]), three_arrivals, frames.flow([]))
     register_views(frames.heard(new=[2]), three_arrivals, frames.flow([]), across_sessions=True)

@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
-import inspect
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
-from tests.support import connect, in_order, rows
+from dwellflow.operators.history import BUSY_ROWS_SETTING
+from dwellflow.queries import Query, archive_queries
+from dwellflow.session import session_settings
+from tests.support import assert_matches_sql, rows
 
-AREAS = ("replays", "files", "customers", "sightings", "footfall", "health")
-DEFINED = {
-    name: (query, sql)
-    for area in AREAS
-    for name, query in inspect.getmembers(import_module(f"dwellflow.queries.{area}"), inspect.isfunction)
-    if (sql := getattr(import_module(f"dwellflow.queries.{area}_sql"), name.upper(), None))
-}
+
+def definition_of(query: Query) -> str | None:
+    module = f"{query.__module__}_sql"
+    return getattr(import_module(module), query.__name__.upper(), None) if find_spec(module) else None
+
+
+DEFINED = {name: query for name, query in archive_queries().items() if definition_of(query)}
 
 
 @pytest.fixture(scope="module", params=["small_archive", "odd_archive", "empty_archive"])
@@ -29,24 +32,18 @@ def archive(request) -> str:
 def results(request, spark, archive) -> Iterator[dict[str, Future]]:
     """The selected queries, run a few at a time since none of them fills the machine on so little data."""
 
-    def run(query: Callable) -> tuple[list[str], list[tuple]]:
+    def run(query: Query) -> tuple[list[str], list[tuple]]:
         result = query(spark, archive)
         return result.columns, rows(result)
 
     selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
-    pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(run, query) for name, (query, _) in DEFINED.items() if name in selected}
-    pool.shutdown(cancel_futures=True)
+    # Low enough for the devices with the most rows to be treated as busy ones.
+    with session_settings(spark, {BUSY_ROWS_SETTING: "30"}):
+        pool = ThreadPoolExecutor(4)
+        yield {name: pool.submit(run, query) for name, query in DEFINED.items() if name in selected}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", DEFINED)
 def test_query_matches_its_definition(results, archive, name):
-    columns, actual = results[name].result()
-    with connect(archive) as connection:
-        relation = connection.sql(DEFINED[name][1])
-        assert columns == relation.columns
-        expected = in_order(relation.fetchall())
-    assert actual == [
-        tuple(pytest.approx(value, rel=1e-12, abs=1e-12) if isinstance(value, float) else value for value in row)
-        for row in expected
-    ]
+    assert_matches_sql(*results[name].result(), archive, definition_of(DEFINED[name]))
