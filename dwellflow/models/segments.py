@@ -16,6 +16,8 @@ from dwellflow.sources.scratch import ScratchFolder, materialize, materialize_me
 _CELL_SIDE = 0.1
 # A coordinate that varies less than this is constant but for rounding errors.
 _NO_SPREAD = 1e-9
+# Now and then k-means settles on poor centres, so the best of several starts is taken.
+_STARTS = 3
 
 
 def device_segments(visits: DataFrame, segments: int = 5, seed: int = 0, limits: StayLimits = STAY_LIMITS) -> DataFrame:
@@ -54,9 +56,11 @@ def _centres(devices: DataFrame, point: list[Column], segments: int, seed: int)
         .select("features", "device_num")
     )
     with ScratchFolder(devices.sparkSession, "cells") as scratch:
-        learner = KMeans(k=segments, weightCol="device_num", seed=seed, maxIter=50, tol=0.01)
-        model = learner.fit(materialize(cells, scratch))
-    return sorted(centre.tolist() for centre in model.clusterCenters())
+        stored = materialize(cells, scratch)
+        learner = KMeans(k=segments, weightCol="device_num", maxIter=50, tol=0.01)
+        models = [learner.setSeed(seed + start).fit(stored) for start in range(_STARTS)]
+        best = min(models, key=lambda model: model.summary.trainingCost)
+    return sorted(centre.tolist() for centre in best.clusterCenters())
 
 
 def _nearest(point: list[Column], centres: list[list[float]]) -> Column:

@@ -78,16 +78,19 @@ def _running_max(values: np.ndarray, restarts: np.ndarray) -> np.ndarray:
 
 
 def _starts_visit(first: np.ndarray, heard_until: np.ndarray, new_device: np.ndarray, slot: int) -> np.ndarray:
+    """Which spans begin a visit. Only the gaps of between one and two slots are taken one by one."""
     previous = np.roll(heard_until, 1)
     # Read as unsigned, the difference is right even for times at opposite ends of the 64-bit range.
     gap = (first - np.minimum(previous, first)).view(np.uint64)
     starts = new_device | (gap >= 2 * slot)
     doubtful = np.flatnonzero(~starts & (gap > slot))
-    last_sure_start = np.maximum.accumulate(np.where(starts, np.arange(len(first)), 0))
-    first_times, previous_times, anchor = first.tolist(), previous.tolist(), 0
-    for row, sure_start in zip(doubtful.tolist(), last_sure_start[doubtful].tolist()):
-        anchor = max(anchor, sure_start)
-        rest_of_slot = (first_times[anchor] - previous_times[row]) % slot
-        if first_times[row] > previous_times[row] + rest_of_slot + slot:
-            starts[row], anchor = True, row
+    last_sure = np.maximum.accumulate(np.where(starts, np.arange(len(first)), 0))[doubtful]
+    columns = (doubtful, previous[doubtful], first[doubtful], last_sure, first[last_sure])
+    start_row, in_time = -1, 0
+    for row, silent_from, heard_again, sure_row, sure_time in zip(*(column.tolist() for column in columns)):
+        if sure_row > start_row:
+            start_row, in_time = sure_row, sure_time
+        end_of_slot = silent_from + (in_time - silent_from) % slot
+        if heard_again > end_of_slot + slot:
+            starts[row], start_row, in_time = True, row, heard_again
     return starts

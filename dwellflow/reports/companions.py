@@ -4,10 +4,10 @@ Two devices are companions if they share at least ``min_shared`` visits and thes
 of each one's visits. Pairing up everybody who shares a visit would be quadratic in a crowd, so
 candidates come from prefix filtering (Chaudhuri et al., 2006), which misses no pair:
 
-* With visits ordered from least to most crowded, the first visit that two companions share is
+* With visits ordered from least to most crowded, the first two visits that companions share are
   followed, in each one's list, by all the others they share. A device's most crowded visits therefore
-  need not be matched at all.
-* Where even that first visit is crowded, it is matched only together with a second one.
+  need not be matched at all, and a pair that matches only once is a coincidence.
+* Where even the second of these visits is crowded, it is matched only together with the first.
 
 Every candidate is then counted exactly.
 """
@@ -64,7 +64,7 @@ def _shared_visits(visits: DataFrame, min_shared: int) -> DataFrame:
     """
     if min_shared < 2:
         raise ValueError(f"min_shared must be at least 2, got {min_shared}")
-    distinct = visit_intervals(visits).distinct()
+    distinct = materialize(visit_intervals(visits).distinct())
     crowds = distinct.groupBy(*_VISIT).agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
     regulars = distinct.groupBy("mac").agg(F.count("*").alias("visit_num")).where(F.col("visit_num") >= min_shared)
     needed = F.greatest(F.lit(min_shared), whole_quotient(F.col("visit_num") + 1, 2))
@@ -75,13 +75,16 @@ def _shared_visits(visits: DataFrame, min_shared: int) -> DataFrame:
 
 def _matches(shared: DataFrame) -> DataFrame:
     keys = materialize(_match_keys(shared))
-    one, other = keys.toDF("key", "mac_a", "a_num", "a_needs"), keys.toDF("key", "mac_b", "b_num", "b_needs")
+    one = keys.toDF("key", "visits_in_key", "mac_a", "a_num", "a_needs")
+    other = keys.toDF("key", "visits_in_key", "mac_b", "b_num", "b_needs")
     needed = F.greatest("a_needs", "b_needs")
     candidates = (
-        one.join(other, "key")
+        one.join(other, ["key", "visits_in_key"])
         .where((F.col("mac_a") < F.col("mac_b")) & (F.least("a_num", "b_num") >= needed))
-        .drop("key")
-        .distinct()
+        .groupBy("mac_a", "a_num", "a_needs", "mac_b", "b_num", "b_needs")
+        .agg(F.sum("visits_in_key").alias("matched_num"))
+        .where(F.col("matched_num") >= 2)
+        .drop("matched_num")
     )
     made = shared.select("mac", *_VISIT)
     return (
@@ -95,20 +98,22 @@ def _matches(shared: DataFrame) -> DataFrame:
 
 
 def _match_keys(shared: DataFrame) -> DataFrame:
-    """(key, mac, visit_num, needed), such that any two companions have a key in common."""
+    """(key, visits_in_key, mac, visit_num, needed), such that companions have keys for two visits in common."""
     tie_break = F.pmod(F.xxhash64(*_VISIT), F.lit(_RANKS_PER_CROWD_SIZE))
     ranked = shared.withColumn("rank", F.col("crowd") * _RANKS_PER_CROWD_SIZE + tie_break)
     ranked = ranked.join(_rank_limits(ranked), "mac").withColumn("visit", F.struct("rank", *_VISIT))
-    firsts = ranked.where(F.col("rank") <= F.col("first_limit"))
-    seconds = ranked.where(F.col("rank") <= F.col("second_limit")).select("mac", F.col("visit").alias("second"))
+    firsts = ranked.where(F.col("rank") <= F.col("first_limit")).select("mac", F.col("visit").alias("first"))
+    seconds = ranked.where(F.col("rank") <= F.col("second_limit"))
 
     def keyed(rows: DataFrame, *visits: str) -> DataFrame:
-        return rows.select(F.xxhash64(*visits).alias("key"), "mac", "visit_num", "needed")
+        key, size = F.xxhash64(*visits).alias("key"), F.lit(len(visits)).alias("visits_in_key")
+        return rows.select(key, size, "mac", "visit_num", "needed")
 
     # Companions' visit counts differ by a factor of two at most, so one of these holds for both.
-    alone = firsts.where(F.col("crowd") <= 2 * F.col("visit_num"))
-    with_second = firsts.where(F.col("crowd") > F.col("visit_num")).join(seconds, "mac")
-    return keyed(alone, "visit").union(keyed(with_second.where(F.col("visit") < F.col("second")), "visit", "second"))
+    uncrowded = seconds.where(F.col("crowd") <= 2 * F.col("visit_num"))
+    crowded = seconds.where(F.col("crowd") > F.col("visit_num"))
+    with_first = crowded.join(firsts, "mac").where(F.col("first") < F.col("visit"))
+    return keyed(uncrowded, "visit").union(keyed(with_first, "first", "visit"))
 
 
 def _rank_limits(ranked: DataFrame) -> DataFrame:

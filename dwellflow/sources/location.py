@@ -23,6 +23,10 @@ class Location:
     def __str__(self) -> str:
         return self.uri
 
+    @property
+    def name(self) -> str:
+        return self.uri.rstrip("/").rpartition("/")[2]
+
     @cached_property
     def _path(self) -> Any:
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)

@@ -7,6 +7,7 @@ changed nothing, and readers never see half of one.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from typing import Any
@@ -20,6 +21,8 @@ from dwellflow.sources.location import Location
 
 # Times before 1970 or after 2106 come from faulty clocks, and share the first or the last partition.
 _LAST_PLAUSIBLE_TIME = 2**32
+# Every append adds a folder to its partitions. Beyond this many, a partition's folders are merged.
+MAX_FOLDERS_PER_PARTITION = 64
 
 
 @dataclass(frozen=True)
@@ -82,13 +85,11 @@ class Store:
 
     def write(self, table: Table, rows: DataFrame, replacing: Collection[int] = ()) -> set[int]:
         """Empty the partitions ``replacing`` and add ``rows``. Returns the partitions that got rows."""
-        target = (self._root / table.name).unique_child("step")
-        rows.select(*table.columns, table.partition().alias("part")).write.partitionBy("part").parquet(target.uri)
-        step = target.uri.rpartition("/")[2]
-        added = [(int(name[5:]), f"{table.name}/{step}/{name}") for name in target.names() if name.startswith("part=")]
-        kept = [entry for entry in self._folders(table) if entry[0] not in replacing]
-        self._state["tables"][table.name] = kept + added
-        return {partition for partition, _ in added}
+        written = self._add_folders(table, rows, replacing)
+        folder_counts = Counter(partition for partition, _ in self._folders(table))
+        if fragmented := {partition for partition in written if folder_counts[partition] > MAX_FOLDERS_PER_PARTITION}:
+            self._add_folders(table, self.read(table, fragmented).hint("rebalance"), replacing=fragmented)
+        return written
 
     def rewrite(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. Given the table's own rows, this compacts it."""
@@ -107,5 +108,17 @@ class Store:
         folders = [f"{step}/{name}" for step in steps for name in (self._root / step).names() if name != "_SUCCESS"]
         return [(self._root / folder).uri for folder in folders if folder not in used]
 
+    def _add_folders(self, table: Table, rows: DataFrame, replacing: Collection[int]) -> set[int]:
+        target = (self._root / table.name).unique_child("step")
+        rows.select(*table.columns, table.partition().alias("part")).write.partitionBy("part").parquet(target.uri)
+        added = {
+            int(name.removeprefix("part=")): f"{table.name}/{target.name}/{name}"
+            for name in target.names()
+            if name.startswith("part=")
+        }
+        kept = [(partition, folder) for partition, folder in self._folders(table) if partition not in replacing]
+        self._state["tables"][table.name] = [*kept, *added.items()]
+        return set(added)
+
     def _folders(self, table: Table) -> list[tuple[int, str]]:
         return self._state["tables"].get(table.name, [])

@@ -86,9 +86,9 @@ def rows(frame: DataFrame) -> list[tuple]:
     return in_order(frame.collect())
 
 
-def plan_of(frame: DataFrame) -> str:
+def plan_of(frame: DataFrame, mode: str = "simple") -> str:
     with redirect_stdout(StringIO()) as printed:
-        frame.explain()
+        frame.explain(mode)
     return printed.getvalue()
 
 

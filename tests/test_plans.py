@@ -44,8 +44,9 @@ def test_filters_on_parsed_lines_do_not_parse_them_again(spark, small_archive):
 
 
 def test_the_schema_profile_parses_shapes_and_not_lines(spark, small_archive):
-    plan = plan_of(files.log_schema_profile(spark, small_archive))
-    assert plan.count("from_json(") == 1 and plan.index("from_json(") < plan.rindex("Exchange")
+    plan = plan_of(files.log_schema_profile(spark, small_archive), "formatted")
+    before_shuffle, _, after_shuffle = plan.partition("hashpartitioning")
+    assert (before_shuffle.count("from_json("), after_shuffle.count("from_json(")) == (0, 1)
 
 
 @pytest.mark.parametrize(

@@ -27,6 +27,15 @@ def test_writes_show_only_once_committed_and_replace_only_the_named_partitions(s
     assert sorted(Path(folder).name for folder in reopened.unused_folders()) == ["part=1", "part=2"]
 
 
+def test_appends_are_merged_before_a_partition_has_too_many_folders(spark, frames, tmp_path, monkeypatch):
+    monkeypatch.setattr("dwellflow.sources.store.MAX_FOLDERS_PER_PARTITION", 2)
+    store = Store(spark, str(tmp_path))
+    for time in (1, 2, 15, 3):
+        store.write(TABLE, frames.of([(time, 1)], TABLE.schema))
+    assert len(store.read(TABLE).inputFiles()) == 2
+    assert rows(store.read(TABLE)) == [(1, 1), (2, 1), (3, 1), (15, 1)]
+
+
 def test_the_second_of_two_writers_is_refused(spark, tmp_path):
     one, other = Store(spark, str(tmp_path)), Store(spark, str(tmp_path))
     one.commit()
