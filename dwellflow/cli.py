@@ -82,6 +82,11 @@ def _drain(drain: Callable[[SparkSession, str], None], spark: SparkSession, stor
     return Store(spark, store).progress
 
 
+def _status(spark: SparkSession, location: str) -> Summary:
+    store = Store(spark, location)
+    return {"settings": store.settings, "progress": store.progress, "unused_folders": store.unused_folders()}
+
+
 def _query(spark: SparkSession, name: str, archive: str, output: str) -> Summary:
     outputs = Outputs(spark, output)
     outputs.write_table(name, archive_queries()[name](spark, archive))
@@ -210,6 +215,7 @@ COMMANDS = {
     "drain-people-flow": Command(
         "close stream-people-flow for good", partial(_drain, people_flow.drain_people_flow), ["store"]
     ),
+    "status": Command("show a store's settings and progress, and the folders that may be expired", _status, ["store"]),
     "query": Command("run a named query on an archive and write it as Parquet", _query, ["name", "archive", "output"]),
     "sql": Command("answer SQL over the views data, visit and people_flow", _sql, ["statement", "archive", "output"]),
 }

@@ -38,18 +38,22 @@ def ceil_to(time: ColumnOrName, step: int) -> Column:
 
 
 def hour_start(time: ColumnOrName) -> Column:
+    """The first second of the clock hour."""
     return floor_to(time, HOUR)
 
 
 def day_start(time: ColumnOrName) -> Column:
+    """The first second of the day."""
     return floor_to(time, DAY)
 
 
 def week_start(time: ColumnOrName) -> Column:
+    """The first second of the week, on Monday."""
     return floor_to(time, WEEK, FIRST_MONDAY)
 
 
 def month_start(time: ColumnOrName) -> Column:
+    """The first second of the month, also in years that no date type can hold."""
     day_in_cycle = F.pmod(whole_quotient(day_start(time), DAY), F.lit(_DAYS_IN_CALENDAR_CYCLE))
     day_of_month = F.dayofmonth(F.date_from_unix_date(day_in_cycle.cast("int")))
     return day_start(time) - (day_of_month - 1) * DAY
@@ -66,4 +70,5 @@ def weekday(time: ColumnOrName) -> Column:
 
 
 def is_weekend(time: ColumnOrName) -> Column:
+    """Whether ``time`` is on a Saturday or Sunday."""
     return weekday(time) >= 6

@@ -87,7 +87,8 @@ def _plain_member(line: Column, field: StructField) -> Column:
     after_name = F.substring_index(line, f'"{field.name}":', -1)
     text = F.ltrim(F.substring_index(F.substring_index(after_name, ",", 1), "}", 1))
     if field.dataType == LongType():
-        return text.try_cast("long")
+        # Only numbers sort between these two. A cast that fails would cost an exception per line.
+        return F.when(text.between("-", ":"), text.try_cast("long"))
     return F.when(text.startswith('"'), F.btrim(text, F.lit('"')))
 
 

@@ -15,12 +15,15 @@ from pyspark.sql import functions as F
 from dwellflow.functions.addresses import is_private_mac
 from dwellflow.functions.clock import MINUTE, floor_to
 from dwellflow.operators.components import connected_components
+from dwellflow.operators.joins import as_lookup
 from dwellflow.operators.visits import stay_length
 from dwellflow.reports.devices import device_directory
 from dwellflow.rules import VISIT_RULE, VisitRule
-from dwellflow.sources.scratch import as_lookup, materialize
+from dwellflow.sources.scratch import materialize
 
-SHORTEST_PERIOD, LONGEST_PERIOD = 3 * MINUTE, 30 * MINUTE
+SHORTEST_PERIOD, USUAL_PERIOD, LONGEST_PERIOD = 3 * MINUTE, 10 * MINUTE, 30 * MINUTE
+# A drop in lifetimes must be this many standard deviations to be taken for the period.
+_CLEAR_DROP = 3
 
 # Passers-by send a burst of a few seconds; an address must last this long to show a pace.
 _SHORTEST_LIFE = 30
@@ -37,7 +40,8 @@ def link_rotating_addresses(
 ) -> DataFrame:
     """One row per linked address: ``device_mac``, the first address of its chain, and the chain's visit.
 
-    ``period`` is the time after which phones change address; by default it is read off the log.
+    ``period`` is the time after which phones change address. By default it is read off the log, or
+    taken to be ten minutes if the log is too small to tell.
     """
     life = F.try_subtract("last_time", "first_time")
     short_lived = (
@@ -66,14 +70,15 @@ def with_linked_addresses(detections: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _rotation_period(addresses: DataFrame) -> int:
-    """The whole minute at which the number of addresses by lifetime drops most clearly."""
+    """The whole minute at which the number of addresses by lifetime drops most clearly, if it does at all."""
     by_minute = dict(addresses.groupBy(floor_to("life", MINUTE)).count().collect())
 
     def drop_at(period: int) -> float:
         before, after = by_minute.get(period - MINUTE, 0), by_minute.get(period, 0)
         return (before - after) / (before + after + 1) ** 0.5
 
-    return max(range(SHORTEST_PERIOD, LONGEST_PERIOD + 1, MINUTE), key=drop_at)
+    clearest = max(range(SHORTEST_PERIOD, LONGEST_PERIOD + 1, MINUTE), key=drop_at)
+    return clearest if drop_at(clearest) >= _CLEAR_DROP else USUAL_PERIOD
 
 
 def _handovers(addresses: DataFrame, period: int, longest_pause: int) -> DataFrame:

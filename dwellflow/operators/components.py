@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dwellflow.operators.joins import join_back
 from dwellflow.sources.scratch import ScratchFolder, materialize
 
 
@@ -31,13 +32,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to the least node around it."""
     lowest = links.groupBy(F.col("node").alias("other")).agg(F.min("other").alias("lowest"))
-    return _proper(links.join(lowest, "other", "left").select("node", F.coalesce("lowest", "other").alias("other")))
+    relinked = join_back(links, lowest, "other", "left").select("node", F.coalesce("lowest", "other"))
+    return _proper(relinked.toDF("node", "other"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
     lowest = links.groupBy("node").agg(F.min("other").alias("lowest"))
-    relinked = links.join(lowest, "node").select(F.explode(F.array("node", "other")), "lowest")
+    relinked = join_back(links, lowest, "node").select(F.explode(F.array("node", "other")), "lowest")
     return _proper(relinked.toDF("node", "other"))
 
 

@@ -43,6 +43,7 @@ class Grid:
 
     @property
     def last_start(self) -> int:
+        """The start of the last bucket; before ``origin`` if there is none."""
         return self.origin + (self.size - 1) * self.step
 
     def start_of(self, time: ColumnOrName) -> Column:
@@ -50,6 +51,7 @@ class Grid:
         return floor_to(time, self.step, self.origin)
 
     def is_start(self, time: ColumnOrName) -> Column:
+        """Whether one of the buckets starts at ``time``."""
         time = as_column(time)
         return time.between(self.origin, self.last_start) & (self.start_of(time) == time)
 

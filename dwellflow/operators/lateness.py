@@ -1,4 +1,4 @@
-"""Which sightings came late, judged by what earlier deliveries had already brought."""
+"""Which sightings came late, going by what earlier deliveries had already brought."""
 
 from __future__ import annotations
 

@@ -90,9 +90,10 @@ def visits_from_spans(
 ) -> DataFrame:
     """Merge spans, which may overlap or repeat, into visits under one rule or several at once.
 
-    Besides the visit's times the result has the rule's ``slot_size``, whether the visit ``is_first``
-    or ``is_open`` (last) of its device, ``once_seen`` (the device has no other instant) and, if the
-    spans have it, ``second_num``. Open visits are left out unless ``keep_open`` is set.
+    Besides the visit's times the result has the ``last_time`` of its spans, the rule's ``slot_size``,
+    whether the visit ``is_first`` or ``is_open`` (last) of its device, ``once_seen`` (the device has no
+    other instant) and, if the spans have it, ``second_num``. Open visits are left out unless
+    ``keep_open`` is set.
     """
     rules = [rules] if isinstance(rules, VisitRule) else rules
     slots = [rule.slot for rule in rules]
@@ -115,6 +116,7 @@ def visits_from_spans(
         in_time.alias("in_time"),
         (in_time + stay_time).alias("out_time"),
         stay_time.alias("stay_time"),
+        "last_time",
         "slot_size",
         "is_first",
         "is_open",

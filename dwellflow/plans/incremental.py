@@ -24,7 +24,7 @@ from dwellflow.operators.visits import VISIT_COLUMNS, heard_spans, latest_visits
 from dwellflow.plans.jobs import JobResult
 from dwellflow.reports.daily import as_daily_report
 from dwellflow.rules import STAY_LIMITS, VISIT_RULE, StayLimits, VisitRule
-from dwellflow.sources.scratch import ScratchFolder, as_lookup, materialize
+from dwellflow.sources.scratch import ScratchFolder, materialize
 from dwellflow.sources.store import Store, Table
 
 logger = logging.getLogger(__name__)
@@ -38,7 +38,9 @@ DAILY_REPORT = Table(
     "daily_report",
     "time long, jump_out_rate double, deep_in_rate double, avg_stay_time double, "
     "new_num long, old_num long, customer_num long",
+    time="time",
 )
+_FIRST_DAYS = Table("first_days", "mac string, time long", time="time")
 _CURRENT_STAYS = Table("current_stays", "mac string, in_time long, stay_time long, batch_no long", time="in_time")
 _HEARD_SPANS = Table("heard_spans", "mac string, first_time long, last_time long", time="first_time", period=DAY)
 
@@ -72,8 +74,7 @@ def incremental_daily_kpis(deliveries: DataFrame, location: str, limits: StayLim
 
 def incremental_visit_extraction(deliveries: DataFrame, location: str, rule: VisitRule = VISIT_RULE) -> JobResult:
     """Keep the finished visits equal to an extraction from all sightings so far, however late they came."""
-    if 2 * rule.slot > DAY:
-        raise ValueError(f"the slot must not be longer than half a day, got {rule.slot}")
+    rule.require_daily_breaks()
     store = Store(deliveries.sparkSession, location, asdict(rule))
     rejected = _apply_new(deliveries, "time", store, _HEARD_SPANS, partial(_repair_visits, rule=rule))
     return JobResult(store.read(finished_visits_table(rule)), rejected)
@@ -88,18 +89,21 @@ def finished_visits_table(rule: VisitRule = VISIT_RULE) -> Table:
 def _apply_new(
     deliveries: DataFrame, time: str, store: Store, table: Table, apply: Callable[[_Step], None]
 ) -> dict[str, int]:
+    """Run ``apply`` on the deliveries that are new to the store, and commit. Returns their rows without a key."""
     applied = store.progress.get("deliveries", [])
     new = deliveries.where(~F.col("batch_no").isin(applied))
     has_key = F.col("mac").isNotNull() & F.col(time).isNotNull()
-    numbers, partitions, keyless = new.agg(
-        F.collect_set("batch_no"), F.collect_set(F.when(has_key, table.partition(time))), F.count_if(~has_key)
-    ).first()
+    # One row per delivery and stored day or week; the rows without a key have no partition.
+    contents = new.groupBy("batch_no", F.when(has_key, table.partition(time))).count().collect()
+    numbers = sorted({number for number, _, _ in contents})
+    partitions = {partition for _, partition, _ in contents if partition is not None}
+    keyless = sum(count for _, partition, count in contents if partition is None)
     if partitions:
         with ScratchFolder(store.spark, "step") as scratch:
-            apply(_Step(store, scratch, new.where(has_key), set(partitions)))
+            apply(_Step(store, scratch, new.where(has_key), partitions))
     if numbers:
         store.commit(deliveries=sorted(applied + numbers), keyless_rows=store.progress.get("keyless_rows", 0) + keyless)
-    logger.info("applied deliveries %s, ignoring %d rows without mac or %s", sorted(numbers), keyless, time)
+    logger.info("applied deliveries %s, ignoring %d rows without mac or %s", numbers, keyless, time)
     return {"deliveries": keyless}
 
 
@@ -117,51 +121,34 @@ def _merge_visits(step: _Step) -> None:
 
 
 def _revise_days(step: _Step, limits: StayLimits) -> None:
-    """Recount the weeks that got rows, and move devices between new and old on any day."""
-    store, weeks = step.store, step.partitions
-    before = store.read(_CURRENT_STAYS, weeks)
-    winner = F.max(F.struct("batch_no", "stay_time")).alias("winner")
-    merged = stack(before, step.rows).groupBy("mac", "in_time").agg(winner).select("mac", "in_time", "winner.*")
-    store.write(_CURRENT_STAYS, merged, replacing=weeks)
-    after = store.read(_CURRENT_STAYS, weeks)
-
-    stored = store.read(DAILY_REPORT)
-    recounted = after.groupBy(day_start("in_time").alias("time")).agg(
-        *stay_counters(limits),
-        F.count_distinct(F.when(F.col("stay_time") > 0, F.col("mac"))).alias("device_num"),
-        F.lit(0).alias("new_num"),
-    )
-    first_days = tally(["time"], stored.select("time", "new_num"), _moved_first_days(step, before, after))
-    new_num = F.zeroifnull("first_num")
-    report = (
-        stack(stored.where(~_CURRENT_STAYS.partition("time").isin(weeks)), as_daily_report(recounted))
-        .join(first_days.toDF("time", "first_num"), "time", "left")
-        .withColumns({"new_num": new_num, "old_num": F.col("new_num") + F.col("old_num") - new_num})
-    )
-    store.rewrite(DAILY_REPORT, report)
-
+    """Merge the visits into their weeks, and revise the report from the earliest of these on.
 
-def _moved_first_days(step: _Step, before: DataFrame, after: DataFrame) -> DataFrame:
-    """(time, new_num): -1 on each delivered device's former first day and +1 on its present one."""
-    store, day = step.store, day_start("in_time")
-    unchanged = store.read(_CURRENT_STAYS, store.partitions(_CURRENT_STAYS) - step.partitions)
-    history = stack(
-        before.withColumn("former", day),
-        after.withColumn("present", day),
-        unchanged.withColumns({"former": day, "present": day}),
+    A late or corrected visit can turn its device from new to old, or back, on any later day. Earlier
+    days stand, and all that is read of them is each device's first day.
+    """
+    store, first_week = step.store, min(step.partitions)
+    merged = (
+        stack(store.read(_CURRENT_STAYS, step.partitions), step.rows)
+        .groupBy("mac", "in_time")
+        .agg(F.max(F.struct("batch_no", "stay_time")).alias("winner"))
+        .select("mac", "in_time", "winner.*")
     )
-    moves = [
-        F.struct(F.min(name).alias("time"), F.lit(change).alias("new_num"))
-        for name, change in (("former", -1), ("present", 1))
-    ]
-    return (
-        device_visits(history)
-        .join(as_lookup(step.rows.select("mac").distinct(), step.scratch), "mac", "left_semi")
-        .groupBy("mac")
-        .agg(F.array(*moves).alias("moves"))
-        .select(F.inline("moves"))
-        .where(F.col("time").isNotNull())
+    store.write(_CURRENT_STAYS, merged, replacing=step.partitions)
+
+    weeks = {week for week in store.partitions(_CURRENT_STAYS) if week >= first_week}
+    visits = store.read(_CURRENT_STAYS, weeks).withColumn("time", day_start("in_time"))
+    device_days = device_visits(visits).select("mac", "time")
+    known = store.read(_FIRST_DAYS, range(first_week))
+    first_days = stack(known, device_days).groupBy("mac").agg(F.min("time").alias("time"))
+    store.write(_FIRST_DAYS, first_days.where(_FIRST_DAYS.partition() >= first_week), replacing=weeks)
+
+    counters = tally(
+        ["time"],
+        visits.groupBy("time").agg(*stay_counters(limits)),
+        device_days.groupBy("time").agg(F.count_distinct("mac").alias("device_num")),
+        store.read(_FIRST_DAYS, weeks).groupBy("time").agg(F.count("*").alias("new_num")),
     )
+    store.write(DAILY_REPORT, as_daily_report(counters), replacing=weeks)
 
 
 def _repair_visits(step: _Step, rule: VisitRule) -> None:

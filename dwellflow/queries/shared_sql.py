@@ -20,18 +20,22 @@ IS_OBJECT = r"""CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' AND N
 
 
 def floor(time: str, step: int, origin: int = 0) -> str:
+    """``time`` rounded down to ``origin`` plus a multiple of ``step``."""
     return f"({time} - (({time} - {origin}) % {step} + {step}) % {step})"
 
 
 def day(time: str) -> str:
+    """The first second of the UTC day."""
     return floor(time, 86400)
 
 
 def week(time: str) -> str:
+    """The first second of the week, on Monday."""
     return floor(time, 604800, origin=345600)
 
 
 def rate(part: str, whole: str) -> str:
+    """``part / whole`` rounded half-up to two decimals."""
     return f"((200 * ({part})::HUGEINT + {whole}) // nullif(2 * ({whole})::HUGEINT, 0))::DOUBLE / 100"
 
 
@@ -87,6 +91,7 @@ def extracted(sightings: str, slot: int = 120) -> str:
 
 
 def finished(sightings: str, slot: int = 120) -> str:
+    """The visits of ``sightings`` without each device's last."""
     return f"(SELECT mac, in_time, out_time, stay_time FROM {extracted(sightings, slot)} WHERE NOT is_open)"
 
 

@@ -72,6 +72,6 @@ def daily_entry_funnel(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def new_returning_with_history(spark: SparkSession, archive: str) -> DataFrame:
-    """New and returning devices of the fresh log, judged against all archived visits."""
+    """New and returning devices of the fresh log, checked against all archived visits."""
     detections, visits = read_table(spark, archive, "detections"), read_table(spark, archive, "visits")
     return entries.new_returning_with_history(detections, visits)

@@ -71,7 +71,7 @@ FROM heard LEFT JOIN v USING (day_start) GROUP BY day_start, heard_num"""
 
 NEW_RETURNING_WITH_HISTORY = f"""
 WITH fresh AS (SELECT DISTINCT mac, {day("in_time")} AS day_start FROM {finished(HEARD)}),
-judged AS (
+looked_up AS (
     SELECT day_start,
            EXISTS (FROM fresh e WHERE e.mac = f.mac AND e.day_start < f.day_start) AS in_log,
            EXISTS (FROM {DEVICE_VISITS} a WHERE a.mac = f.mac AND {day("a.in_time")} < f.day_start) AS in_archive
@@ -79,4 +79,4 @@ judged AS (
 SELECT day_start, count(*) FILTER (NOT in_log AND NOT in_archive) AS new_num,
        count(*) FILTER (in_log OR in_archive) AS old_num,
        count(*) FILTER (in_archive AND NOT in_log) AS archive_only_num
-FROM judged GROUP BY day_start"""
+FROM looked_up GROUP BY day_start"""

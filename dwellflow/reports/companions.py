@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from dwellflow.functions.columns import whole_quotient
 from dwellflow.operators.components import connected_components
+from dwellflow.operators.joins import join_back
 from dwellflow.operators.records import visit_intervals
 from dwellflow.sources.scratch import materialize
 
@@ -49,11 +50,11 @@ def companion_groups(visits: DataFrame, min_shared: int = MIN_SHARED) -> DataFra
     )
     # The member that needs the fewest shared visits has every companion that the others have.
     delegates = devices.groupBy("fingerprint").agg(F.min(F.struct("needed", "mac"))["mac"].alias("delegate"))
-    members = materialize(devices.join(delegates, "fingerprint").select("mac", "delegate"))
+    members = materialize(join_back(devices, delegates, "fingerprint").select("mac", "delegate"))
     delegate_visits = shared.join(members.where(F.col("mac") == F.col("delegate")), "mac", "left_semi")
     groups = connected_components(members.union(_matches(delegate_visits).select("mac_a", "mac_b")))
     sizes = groups.groupBy("root").agg(F.count("*").alias("group_size"))
-    return groups.join(sizes, "root").select("node", "root", "group_size").toDF("mac", "group_mac", "group_size")
+    return join_back(groups, sizes, "root").select("node", "root", "group_size").toDF("mac", "group_mac", "group_size")
 
 
 def _shared_visits(visits: DataFrame, min_shared: int) -> DataFrame:
@@ -74,7 +75,7 @@ def _shared_visits(visits: DataFrame, min_shared: int) -> DataFrame:
 
 
 def _matches(shared: DataFrame) -> DataFrame:
-    keys = materialize(_match_keys(shared))
+    keys = _match_keys(shared)
     one = keys.toDF("key", "visits_in_key", "mac_a", "a_num", "a_needs")
     other = keys.toDF("key", "visits_in_key", "mac_b", "b_num", "b_needs")
     needed = F.greatest("a_needs", "b_needs")
@@ -101,9 +102,9 @@ def _match_keys(shared: DataFrame) -> DataFrame:
     """(key, visits_in_key, mac, visit_num, needed), such that companions have keys for two visits in common."""
     tie_break = F.pmod(F.xxhash64(*_VISIT), F.lit(_RANKS_PER_CROWD_SIZE))
     ranked = shared.withColumn("rank", F.col("crowd") * _RANKS_PER_CROWD_SIZE + tie_break)
-    ranked = ranked.join(_rank_limits(ranked), "mac").withColumn("visit", F.struct("rank", *_VISIT))
-    firsts = ranked.where(F.col("rank") <= F.col("first_limit")).select("mac", F.col("visit").alias("first"))
-    seconds = ranked.where(F.col("rank") <= F.col("second_limit"))
+    limited = join_back(ranked, _rank_limits(ranked), "mac").where(F.col("rank") <= F.col("second_limit"))
+    seconds = materialize(limited).withColumn("visit", F.struct("rank", *_VISIT))
+    firsts = seconds.where(F.col("rank") <= F.col("first_limit")).select("mac", F.col("visit").alias("first"))
 
     def keyed(rows: DataFrame, *visits: str) -> DataFrame:
         key, size = F.xxhash64(*visits).alias("key"), F.lit(len(visits)).alias("visits_in_key")

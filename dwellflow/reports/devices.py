@@ -9,6 +9,7 @@ from dwellflow.functions.addresses import device_draw, standard_mac
 from dwellflow.functions.clock import day_start, hour_of_day
 from dwellflow.functions.measures import count_distinct_small
 from dwellflow.operators.history import device_history, with_later
+from dwellflow.operators.joins import join_back
 from dwellflow.operators.records import sightings, with_values
 from dwellflow.operators.running import Running
 from dwellflow.reports.stays import length_distribution
@@ -89,7 +90,7 @@ def mac_spellings(detections: DataFrame) -> DataFrame:
     spellings = standardised.withColumn("device", F.coalesce("standard_mac", "mac"))
     shared = spellings.groupBy("device").count().where(F.col("count") > 1)
     spelling_num = F.when(F.col("standard_mac").isNotNull(), F.coalesce("count", F.lit(1)))
-    return spellings.join(shared, "device", "left").select(
+    return join_back(spellings, shared, "device", "left").select(
         "mac", "standard_mac", "row_count", spelling_num.alias("spelling_num")
     )
 

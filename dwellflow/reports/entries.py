@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dwellflow.functions.clock import MINUTE, day_start
+from dwellflow.functions.clock import DAY, MINUTE, day_start
 from dwellflow.functions.measures import mean_stay, rate, stay_counters
 from dwellflow.operators.grid import Grid
-from dwellflow.operators.records import device_visits, sightings
+from dwellflow.operators.records import device_visits
 from dwellflow.operators.tally import stack, tally
 from dwellflow.operators.visits import extract_visits, heard_spans, visits_from_spans
 from dwellflow.reports.traffic import count_per_bucket, passer_flow
@@ -52,16 +52,15 @@ def daily_entry_funnel(
     detections: DataFrame, rule: VisitRule = VISIT_RULE, limits: StayLimits = STAY_LIMITS
 ) -> DataFrame:
     """Per UTC day, the devices that were heard, began a visit, did not bounce, and visited deeply."""
-    spans = heard_spans(detections, rule.slot)
-    visits = visits_from_spans(spans, rule, keep_open=True).where(~F.col("once_seen"))
+    rule.require_daily_breaks()
+    days_heard = F.sequence(day_start("in_time"), "last_time", F.lit(DAY))
+    entered = ~F.col("once_seen") & (F.col("in_time") >= F.col("day_start"))
     longest_stay = F.col("longest_stay")
     return (
-        stack(
-            sightings(detections).select("mac", day_start("time").alias("day_start")),
-            visits.select("mac", day_start("in_time").alias("day_start"), "stay_time"),
-        )
+        visits_from_spans(heard_spans(detections, rule.slot), rule, keep_open=True)
+        .withColumn("day_start", F.explode(days_heard))
         .groupBy("mac", "day_start")
-        .agg(F.max("stay_time").alias("longest_stay"))
+        .agg(F.max(F.when(entered, F.col("stay_time"))).alias("longest_stay"))
         .groupBy("day_start")
         .agg(
             F.count("*").alias("heard_num"),
@@ -75,7 +74,7 @@ def daily_entry_funnel(
 def new_returning_with_history(
     detections: DataFrame, archived_visits: DataFrame, rule: VisitRule = VISIT_RULE
 ) -> DataFrame:
-    """New and returning devices per UTC day of a fresh log, judged against the visit archive too.
+    """New and returning devices per UTC day of a fresh log, checked against the visit archive too.
 
     ``archive_only_num`` counts the returning devices that the log alone would have called new.
     """

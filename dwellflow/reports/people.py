@@ -9,12 +9,13 @@ from dwellflow.functions.addresses import standard_mac
 from dwellflow.functions.clock import day_start
 from dwellflow.functions.measures import stay_counters, stay_rates
 from dwellflow.models.rotation import link_rotating_addresses, with_linked_addresses
+from dwellflow.operators.joins import as_lookup
 from dwellflow.operators.records import sightings, visit_intervals
 from dwellflow.operators.tally import stack
 from dwellflow.operators.visits import extract_visits_with_open
 from dwellflow.reports.companions import companion_groups
 from dwellflow.rules import STAY_LIMITS, VISIT_RULE, StayLimits, VisitRule
-from dwellflow.sources.scratch import as_lookup, materialize
+from dwellflow.sources.scratch import materialize
 
 
 def daily_parties(visits: DataFrame) -> DataFrame:

@@ -20,10 +20,10 @@ from dwellflow.functions.clock import (
 )
 from dwellflow.functions.measures import STAY_COUNTERS, daily_rates, mean_stay, rate, stay_counters
 from dwellflow.operators.grid import Grid
+from dwellflow.operators.joins import as_lookup
 from dwellflow.operators.records import active_periods, arrivals, device_visits, with_values
 from dwellflow.operators.tally import tally
 from dwellflow.rules import STAY_LIMITS, StayLimits
-from dwellflow.sources.scratch import as_lookup
 
 GRAINS = {"hour": hour_start, "day": day_start, "week": week_start, "month": month_start}
 TRAILING_SPANS = (1, 7, 28)

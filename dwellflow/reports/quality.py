@@ -12,13 +12,13 @@ from dwellflow.functions.columns import total, whole_quotient
 from dwellflow.functions.strict_json import line_shape, member_kinds
 from dwellflow.operators.grid import Grid
 from dwellflow.operators.intervals import with_earlier_reach
+from dwellflow.operators.joins import as_lookup
 from dwellflow.operators.lateness import ALLOWED_LATENESS, delivery_marks, is_late
 from dwellflow.operators.records import arrivals, flow_lookup, sightings, with_values
 from dwellflow.operators.running import Running, with_preceding
 from dwellflow.operators.tally import stack, tally
 from dwellflow.operators.visits import VISIT_COLUMNS
 from dwellflow.rules import VISIT_RULE, VisitRule
-from dwellflow.sources.scratch import as_lookup
 
 VISIT_FAULTS = ("null", "mismatch", "odd_stay", "overlap")
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dwellflow.functions.clock import MINUTE, day_start
 from dwellflow.functions.columns import total, whole_quotient
+from dwellflow.operators.joins import join_back
 from dwellflow.operators.records import with_values
 from dwellflow.operators.running import Running, with_preceding
 from dwellflow.sources.scratch import materialize_measured
@@ -51,7 +52,7 @@ def daily_stay_percentiles(visits: DataFrame, percents: Sequence[int] = PERCENTS
     rank = F.col("shorter_num") + F.col("equal_num")
     return (
         with_preceding(histogram, ["day_start"], "stay_time", shorter_num=Running.sum("equal_num"))
-        .join(totals, "day_start")
+        .transform(join_back, totals, "day_start")
         .groupBy("day_start", "visit_num")
         .agg(
             *(

@@ -87,4 +87,5 @@ def passer_flow_for(detections: DataFrame, visits: DataFrame, step: int = MINUTE
 
 
 def count_per_bucket(rows: DataFrame, time: str, buckets: Grid) -> DataFrame:
+    """(time, num): the rows whose ``time`` falls into each bucket."""
     return buckets.assign(rows, time).groupBy("time").agg(F.count("*").alias("num"))

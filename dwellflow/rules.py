@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from dwellflow.functions.clock import DAY
+
 
 @dataclass(frozen=True)
 class VisitRule:
@@ -26,6 +28,11 @@ class VisitRule:
         """The rule that puts the departure in the middle of the silent slot."""
         return cls(slot, slot // 2)
 
+    def require_daily_breaks(self) -> None:
+        """Refuse a rule under which a visit can outlast a whole day without a sighting."""
+        if 2 * self.slot > DAY:
+            raise ValueError(f"the slot must not be longer than half a day, got {self.slot}")
+
 
 @dataclass(frozen=True)
 class StayLimits:

@@ -11,6 +11,9 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording a call site for every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Let the triggers and restarts of a stream share their generated code instead of compiling it anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

@@ -59,6 +59,7 @@ READING_LINES = LineFormat(schemas.READING, required=("time", "num"), counts=("n
 
 
 def is_ok() -> Column:
+    """Whether a parsed line is usable."""
     return F.col("status") == OK
 
 

@@ -25,6 +25,7 @@ class Location:
 
     @property
     def name(self) -> str:
+        """The last part of the path."""
         return self.uri.rstrip("/").rpartition("/")[2]
 
     @cached_property
@@ -40,9 +41,11 @@ class Location:
         return self / f"{prefix}-{uuid.uuid4().hex}"
 
     def exists(self) -> bool:
+        """Whether there is a file or folder here."""
         return self._fs.exists(self._path)
 
     def is_folder(self) -> bool:
+        """Whether this is a folder; a glob is none."""
         return self._fs.isDirectory(self._path)
 
     def names(self) -> list[str]:
@@ -52,6 +55,7 @@ class Location:
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
     def make_folder(self) -> None:
+        """Create this folder and those above it."""
         self._fs.mkdirs(self._path)
 
     def move_to(self, target: Location) -> None:
@@ -63,6 +67,7 @@ class Location:
             raise OSError(f"could not move {self} to {target}")
 
     def read_json(self) -> Any:
+        """The value that ``write_json`` put into this file."""
         stream = self._fs.open(self._path)
         try:
             return json.loads(bytes(stream.readAllBytes()))

@@ -26,6 +26,7 @@ class Outputs:
         self.root = Location(spark, location)
 
     def path(self, name: str) -> str:
+        """The folder of an output."""
         return (self.root / name).uri
 
     def write_table(self, name: str, rows: DataFrame) -> DataFrame:
@@ -46,6 +47,7 @@ class Outputs:
         return self.write_json_lines(name, report.orderBy("time"))
 
     def read_json_lines(self, name: str, schema: StructType | str) -> DataFrame:
+        """Read back what ``write_json_lines`` published, failing on any damaged line."""
         reader = self.spark.read.schema(schema).options(encoding="UTF-8", mode="FAILFAST")
         return reader.json(self.path(name))
 

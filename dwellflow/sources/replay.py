@@ -12,7 +12,6 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dwellflow.sources.location import Location
 from dwellflow.sources.scratch import ScratchFolder
 
 REPLAY_RUNS = 3

@@ -5,14 +5,10 @@ from __future__ import annotations
 import tempfile
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, NumericType, StringType, StructField
 
-from dwellflow.functions.columns import total
 from dwellflow.sources.location import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 
 
 class ScratchFolder(Location):
@@ -61,21 +57,3 @@ def materialize_measured(
     observation = Observation()
     observed = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
     return materialize(observed, folder), observation.get
-
-
-def as_lookup(rows: DataFrame, folder: Location | None = None, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Prepare the usually small side of a join: store it, measure it and broadcast it if it fits.
-
-    That spares the large side its shuffle. Beyond the limit the join is an ordinary shuffled one,
-    whose hot keys adaptive execution splits.
-    """
-    stored, size = materialize_measured(rows, folder, bytes=total(sum(map(_bytes_in_memory, rows.schema))))
-    return F.broadcast(stored) if size["bytes"] <= limit_bytes else stored.hint("merge")
-
-
-def _bytes_in_memory(field: StructField) -> Column:
-    if isinstance(field.dataType, StringType):
-        return 8 + F.zeroifnull(F.octet_length(field.name))
-    if isinstance(field.dataType, (NumericType, BooleanType)):
-        return F.lit(8)
-    raise TypeError(f"cannot tell the size of {field.name}, which is {field.dataType}")

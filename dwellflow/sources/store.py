@@ -36,6 +36,7 @@ class Table:
 
     @property
     def columns(self) -> dict[str, str]:
+        """The type of each column, by name."""
         return dict(column.split() for column in self.schema.split(","))
 
     def partition(self, time: str | None = None) -> Column:
@@ -62,13 +63,16 @@ class Store:
 
     @property
     def settings(self) -> Mapping[str, int] | None:
+        """The settings that the store was built with."""
         return self._state["settings"]
 
     @property
     def progress(self) -> dict[str, Any]:
+        """What the job has recorded of how far it has come. Changes are saved by the next commit."""
         return self._state["progress"]
 
     def partitions(self, table: Table) -> set[int]:
+        """The partitions of ``table`` that have rows."""
         return {partition for partition, _ in self._folders(table)}
 
     def read(self, table: Table, partitions: Collection[int] | None = None) -> DataFrame:

@@ -12,9 +12,10 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dwellflow.operators.joins import as_lookup
 from dwellflow.operators.lateness import delivery_marks, is_late
 from dwellflow.operators.records import sightings
-from dwellflow.sources.scratch import ScratchFolder, as_lookup
+from dwellflow.sources.scratch import ScratchFolder
 from dwellflow.sources.store import Store
 
 logger = logging.getLogger(__name__)

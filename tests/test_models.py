@@ -1,4 +1,4 @@
-"""Models are judged on held-out data, and must not change when only that data does."""
+"""Models are scored on held-out data, and must not change when only that data does."""
 
 from __future__ import annotations
 

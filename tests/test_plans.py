@@ -5,8 +5,10 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from dwellflow.operators.history import BUSY_ROWS_SETTING
+from dwellflow.operators.joins import as_lookup, join_back
 from dwellflow.queries import files, footfall, sightings
 from dwellflow.session import session_settings
 from dwellflow.sources.archive import read_table
@@ -54,3 +56,24 @@ def test_the_schema_profile_parses_shapes_and_not_lines(spark, small_archive):
 )
 def test_time_ranges_are_matched_without_nested_loops_or_python(spark, small_archive, query):
     assert not re.search("CartesianProduct|NestedLoop|EvalPython|MapInArrow", plan_of(query(spark, small_archive)))
+
+
+@pytest.mark.parametrize("limit, strategy", [(2000, "BroadcastHashJoin"), (1000, "SortMergeJoin")])
+def test_a_lookup_is_broadcast_only_within_its_limit(frames, limit, strategy):
+    heard = frames.detections([("x" * 1000, 1)])
+    joined = heard.join(as_lookup(heard, limit_bytes=limit), "mac")
+    assert strategy in plan_of(joined) and joined.count() == 1
+
+
+def test_a_hot_key_is_split_when_its_summary_is_joined_back(spark):
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    }
+    number = F.col("id")
+    table = spark.range(100_000, numPartitions=8).withColumn("key", F.when(number % 10 == 0, number).otherwise(-1))
+    with session_settings(spark, as_if_large):
+        joined = join_back(table, table.groupBy("key").count(), "key")
+        assert joined.toArrow().num_rows == 100_000
+        assert "skew=true" in plan_of(joined)

@@ -1,4 +1,4 @@
-"""Stored tables, scratch folders and size-checked lookups."""
+"""Stored tables and scratch folders."""
 
 from __future__ import annotations
 
@@ -7,9 +7,9 @@ from types import SimpleNamespace
 
 import pytest
 
-from dwellflow.sources.scratch import CHECKPOINT_SETTING, ScratchFolder, as_lookup, shared_folder
+from dwellflow.sources.scratch import CHECKPOINT_SETTING, ScratchFolder, shared_folder
 from dwellflow.sources.store import Store, Table
-from tests.support import plan_of, rows
+from tests.support import rows
 
 TABLE = Table("counts", "time long, num long", time="time", period=10)
 
@@ -60,10 +60,3 @@ def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_folder(cluster)
-
-
-@pytest.mark.parametrize("limit, strategy", [(2000, "BroadcastHashJoin"), (1000, "SortMergeJoin")])
-def test_a_lookup_is_broadcast_only_within_its_limit(frames, limit, strategy):
-    heard = frames.detections([("x" * 1000, 1)])
-    joined = heard.join(as_lookup(heard, limit_bytes=limit), "mac")
-    assert strategy in plan_of(joined) and joined.count() == 1
