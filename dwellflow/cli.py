@@ -84,7 +84,7 @@ def _drain(drain: Callable[[SparkSession, str], None], spark: SparkSession, stor
 
 def _status(spark: SparkSession, location: str) -> Summary:
     store = Store(spark, location)
-    return {"settings": store.settings, "progress": store.progress, "unused_folders": store.unused_folders()}
+    return {"settings": store.settings, "progress": store.progress, "unused_paths": store.unused_paths()}
 
 
 def _query(spark: SparkSession, name: str, archive: str, output: str) -> Summary:
@@ -105,41 +105,43 @@ COMMANDS = {
         "turn the sighting log into finished visits",
         partial(_file_job, jobs.extract_visits_job),
         ["log", "output"],
-        ["rule"],
+        ["rule", "repair_clocks"],
     ),
     "people-flow": Command(
         "count the devices heard per minute",
         partial(_file_job, jobs.people_flow_job),
         ["log", "output"],
-        ["rule"],
+        ["rule", "step", "repair_clocks"],
     ),
     "daily-kpis": Command(
         "write the daily report",
         partial(_file_job, jobs.daily_kpis_job),
         ["visits", "output"],
-        ["limits"],
+        ["step", "limits"],
     ),
     "come-in-rate": Command(
         "write arrivals per minute and their share of the passers-by",
         partial(_file_job, jobs.come_in_rate_job),
         ["visits", "people_flow", "output"],
+        ["step"],
     ),
     "bounce-rate": Command(
         "write the five-minute bounce report",
         partial(_file_job, jobs.bounce_rate_job),
         ["visits", "output"],
-        ["limits"],
+        ["step", "limits"],
     ),
     "departures": Command(
         "write departures per five minutes",
         partial(_file_job, jobs.departures_job),
         ["visits", "output"],
+        ["step"],
     ),
     "log-to-reports": Command(
         "run all of the above, keeping outputs that are already finished",
         partial(_file_job, chain.log_to_reports_job),
         ["log", "output"],
-        ["rule", "limits"],
+        ["rule", "limits", "repair_clocks"],
     ),
     "load-log": Command(
         "load the sighting log into a typed table and a quarantine",
@@ -215,7 +217,7 @@ COMMANDS = {
     "drain-people-flow": Command(
         "close stream-people-flow for good", partial(_drain, people_flow.drain_people_flow), ["store"]
     ),
-    "status": Command("show a store's settings and progress, and the folders that may be expired", _status, ["store"]),
+    "status": Command("show a store's settings and progress, and the paths that may be expired", _status, ["store"]),
     "query": Command("run a named query on an archive and write it as Parquet", _query, ["name", "archive", "output"]),
     "sql": Command("answer SQL over the views data, visit and people_flow", _sql, ["statement", "archive", "output"]),
 }
@@ -235,9 +237,13 @@ def build_parser() -> argparse.ArgumentParser:
         if "rule" in command.options:
             add("--slot", type=int, default=VISIT_RULE.slot, help="seconds per slot of a visit (%(default)s)")
             add("--back-off", type=int, help="seconds from the departure to the end of the silent slot (half a slot)")
+        if "step" in command.options:
+            add("--step", type=int, help="seconds per bucket, instead of the report's usual length")
         if "limits" in command.options:
             add("--bounce", type=int, default=STAY_LIMITS.bounce, help="longest stay of a bounce (%(default)s)")
             add("--deep", type=int, default=STAY_LIMITS.deep, help="shortest stay of a deep visit (%(default)s)")
+        if "repair_clocks" in command.options:
+            add("--repair-clocks", action="store_true", help="convert milliseconds and ignore times from unset clocks")
         if "trigger" in command.options:
             add("--every", help="keep running at this interval, such as '1 minute', instead of stopping when caught up")
     return parser
@@ -248,8 +254,14 @@ def _options(command: Command, given: argparse.Namespace) -> dict[str, Any]:
     if "rule" in command.options:
         centred = given.back_off is None
         options["rule"] = VisitRule.centred(given.slot) if centred else VisitRule(given.slot, given.back_off)
+    if "step" in command.options and given.step is not None:
+        if given.step < 1:
+            raise ValueError(f"step must be at least 1, got {given.step}")
+        options["step"] = given.step
     if "limits" in command.options:
         options["limits"] = StayLimits(given.bounce, given.deep)
+    if "repair_clocks" in command.options:
+        options["repair_clocks"] = given.repair_clocks
     if "trigger" in command.options:
         options["trigger"] = {"processingTime": given.every} if given.every else AVAILABLE_NOW
     return options

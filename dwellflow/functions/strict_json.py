@@ -20,7 +20,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 # Up to 18 digits always fit 64 bits. Plain strings hold no quote, comma, brace, space or escape.
 _PLAIN_MEMBER = r'"\w+": ?(?:"[\w:.-]*"|-?[1-9]\d{0,17}|0|true|false|null)'
-_PLAIN_LINE = rf"^\{{{_PLAIN_MEMBER}(?:, ?{_PLAIN_MEMBER})*+\}}\z"
+_PLAIN_LINE = rf"^\{{{_PLAIN_MEMBER}(?:, ?{_PLAIN_MEMBER})*+\}}\r?\z"
 
 _STRICT_OPTIONS = {
     "allowSingleQuotes": "false",

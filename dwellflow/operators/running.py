@@ -82,6 +82,7 @@ def across_blocks(
         cut_rows.groupBy(*block)
         .agg(*(measure.aggregate(measure.value).alias(name) for name, measure in measures.items()))
         .withColumns({name: measure.aggregate(name).over(before(keys, "block")) for name, measure in measures.items()})
+        .dropna("all", subset=list(measures))
     )
     results = (
         measure.combine(F.col(name), measure.aggregate(measure.value).over(before(block, order))).alias(name)

@@ -14,7 +14,6 @@ from dwellflow.operators.visits import extract_visits
 from dwellflow.plans import jobs
 from dwellflow.reports import daily, traffic
 from dwellflow.rules import STAY_LIMITS, VISIT_RULE, StayLimits, VisitRule
-from dwellflow.sources.lines import SIGHTING_LINES
 from dwellflow.sources.outputs import Outputs
 from dwellflow.sources.scratch import materialize
 
@@ -24,7 +23,12 @@ _RECEIPT = "_made_from.json"
 
 
 def log_to_reports_job(
-    spark: SparkSession, log: str, output: str, rule: VisitRule = VISIT_RULE, limits: StayLimits = STAY_LIMITS
+    spark: SparkSession,
+    log: str,
+    output: str,
+    rule: VisitRule = VISIT_RULE,
+    limits: StayLimits = STAY_LIMITS,
+    repair_clocks: bool = False,
 ) -> jobs.JobResult:
     """Publish the outputs of all six single jobs under ``output``, and return the daily report.
 
@@ -33,7 +37,7 @@ def log_to_reports_job(
     only reports rejected lines, if an output needs that.
     """
     outputs = Outputs(spark, output)
-    source = {"log": _fingerprint(spark, log), **asdict(rule), **asdict(limits)}
+    source = {"log": _fingerprint(spark, log), "repair_clocks": repair_clocks, **asdict(rule), **asdict(limits)}
 
     def step(name: str, build: Callable[[], DataFrame]) -> DataFrame:
         receipt = outputs.root / name / _RECEIPT
@@ -47,7 +51,7 @@ def log_to_reports_job(
         return rows
 
     with jobs.Inputs(spark) as inputs:
-        detections = cache(lambda: inputs.load("log", SIGHTING_LINES, log))
+        detections = cache(lambda: inputs.load_log(log, repair_clocks))
         visit_lines = step(jobs.VISITS, lambda: extract_visits(detections(), rule))
         visits = cache(lambda: materialize(visit_lines, inputs))
         flow = step(jobs.PEOPLE_FLOW, lambda: traffic.passer_flow_for(detections(), visits()))

@@ -152,19 +152,27 @@ def _revise_days(step: _Step, limits: StayLimits) -> None:
 
 
 def _repair_visits(step: _Step, rule: VisitRule) -> None:
-    """Extract the affected days again, going on from the stored visits that lead into them."""
+    """Extract the affected days again, going on from the stored visits that lead into them.
+
+    The sightings are kept as spans, which is all that extraction needs of them. Other days are neither
+    extracted again nor rewritten.
+    """
     store, finished = step.store, finished_visits_table(rule)
     # Visits that were their device's last when written. Only a device's latest is still open.
     unfinished = replace(finished, name="unfinished_visits")
+    # Cells that divide a day keep each span within the partition in which it is filed.
     store.write(_HEARD_SPANS, heard_spans(step.rows, math.gcd(rule.slot, DAY)))
     days = _affected_days(step.partitions, store.partitions(_HEARD_SPANS))
     begins_elsewhere = ~finished.partition("in_time").isin(days)
 
     leading_in = store.read(finished, days).where(begins_elsewhere)
     spans = stack(store.read(_HEARD_SPANS, days), visit_spans(leading_in, rule))
+    # A device's open visit of another day takes part too. If earlier, it is now extended or finished;
+    # if later, it shows that the visits of these days are not the device's last.
     devices = spans.select("mac").distinct()
     still_open = latest_visits(store.read(unfinished).join(devices, "mac", "left_semi")).where(begins_elsewhere)
     extracted = visits_from_spans(stack(spans, visit_spans(still_open, rule)), rule, keep_open=True)
+
     visits = materialize(extracted.select(*VISIT_COLUMNS, "is_open"), step.scratch)
     store.write(finished, visits.where(~F.col("is_open")), replacing=days)
     store.write(unfinished, visits.where(F.col("is_open") & finished.partition().isin(days)), replacing=days)

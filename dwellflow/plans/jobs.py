@@ -12,9 +12,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from dwellflow.functions.clock import FIVE_MINUTES, MINUTE
+from dwellflow.functions.clock import DAY, FIVE_MINUTES, MINUTE
 from dwellflow.operators.visits import extract_visits
 from dwellflow.reports import daily, traffic
+from dwellflow.reports.probes import with_repaired_clocks
 from dwellflow.rules import STAY_LIMITS, VISIT_RULE, StayLimits, VisitRule
 from dwellflow.sources.lines import DEPARTURE_LINES, READING_LINES, SIGHTING_LINES, VISIT_LINES, LineFormat, is_ok
 from dwellflow.sources.outputs import Outputs
@@ -58,29 +59,43 @@ class Inputs(ScratchFolder):
         logger.info("rejected %d lines of %s at %s", self.rejected[name], name, location)
         return rows
 
+    def load_log(self, log: str, repair_clocks: bool) -> DataFrame:
+        """``load`` the sighting log. Its times are taken as they stand, unless ``repair_clocks`` is set."""
+        detections = self.load("log", SIGHTING_LINES, log)
+        return with_repaired_clocks(detections) if repair_clocks else detections
 
-def extract_visits_job(spark: SparkSession, log: str, output: str, rule: VisitRule = VISIT_RULE) -> JobResult:
+
+def extract_visits_job(
+    spark: SparkSession, log: str, output: str, rule: VisitRule = VISIT_RULE, repair_clocks: bool = False
+) -> JobResult:
     """Turn the sighting log into finished visits, in ``output/visits``."""
     with Inputs(spark) as inputs:
-        visits = extract_visits(inputs.load("log", SIGHTING_LINES, log), rule)
+        visits = extract_visits(inputs.load_log(log, repair_clocks), rule)
         return JobResult(Outputs(spark, output).write_json_lines(VISITS, visits), inputs.rejected)
 
 
 def people_flow_job(
-    spark: SparkSession, log: str, output: str, rule: VisitRule = VISIT_RULE, step: int = MINUTE
+    spark: SparkSession,
+    log: str,
+    output: str,
+    rule: VisitRule = VISIT_RULE,
+    step: int = MINUTE,
+    repair_clocks: bool = False,
 ) -> JobResult:
     """Count the devices heard in each minute of the come-in report, in ``output/people_flow``."""
     with Inputs(spark) as inputs:
-        detections = inputs.load("log", SIGHTING_LINES, log)
+        detections = inputs.load_log(log, repair_clocks)
         flow = traffic.passer_flow_for(detections, extract_visits(detections, rule), step)
         return JobResult(Outputs(spark, output).write_report(PEOPLE_FLOW, flow), inputs.rejected)
 
 
-def daily_kpis_job(spark: SparkSession, visits: str, output: str, limits: StayLimits = STAY_LIMITS) -> JobResult:
+def daily_kpis_job(
+    spark: SparkSession, visits: str, output: str, step: int = DAY, limits: StayLimits = STAY_LIMITS
+) -> JobResult:
     """Write the daily report on the visit files to ``output/daily_kpis``."""
     with Inputs(spark) as inputs:
         arrived = inputs.load("visits", VISIT_LINES.narrowed("mac", "stay_time"), visits)
-        report = daily.daily_kpis(arrived, limits=limits)
+        report = daily.daily_kpis(arrived, step, limits)
         return JobResult(Outputs(spark, output).write_report(DAILY_KPIS, report), inputs.rejected)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from dwellflow.plans import incremental
 from dwellflow.plans.jobs import JobResult
 from dwellflow.sources.archive import read_table
-from dwellflow.sources.replay import REPLAY_RUNS, Landing, instalments
+from dwellflow.sources.replay import REPLAY_RUNS, instalments, landing_for
 from dwellflow.sources.scratch import ScratchFolder
 from dwellflow.sources.store import Store
 from dwellflow.streaming import boards, ingest, new_returning, people_flow, visits
@@ -41,7 +41,7 @@ def incremental_daily_kpis(spark: SparkSession, archive: str) -> DataFrame:
 def stream_log_ingest(spark: SparkSession, archive: str) -> DataFrame:
     """Every valid sighting of the streamed log files, once."""
     location = ScratchFolder(spark, "store").uri
-    with Landing(read_table(spark, archive, "detection_lines"), "line_id", line="line") as landing:
+    with landing_for(read_table(spark, archive, "detection_lines"), "line_id", as_text="line") as landing:
         for number in range(REPLAY_RUNS):
             landing.land(number)
             ingest.start_log_ingest(spark, landing.folder.uri, location).awaitTermination()
@@ -96,10 +96,11 @@ def _stream_in_instalments(start: Callable[..., StreamingQuery], spark: SparkSes
     """Land the tables piece by piece, running the stream after each. Returns the location of its store."""
     location = ScratchFolder(spark, "store").uri
     with ExitStack() as stack:
-        landings = [
-            stack.enter_context(Landing(read_table(spark, archive, name), _ORDER_OF_ARRIVAL[name])) for name in names
-        ]
-        streams = [read_landing(spark, landing.folder.uri, landing.schema) for landing in landings]
+        landings, streams = [], []
+        for name in names:
+            table = read_table(spark, archive, name)
+            landings.append(stack.enter_context(landing_for(table, _ORDER_OF_ARRIVAL[name])))
+            streams.append(read_landing(spark, landings[-1].folder.uri, table.schema))
         for number in range(REPLAY_RUNS):
             for landing in landings:
                 landing.land(number)

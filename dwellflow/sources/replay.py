@@ -7,11 +7,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dwellflow.sources.location import Location
 from dwellflow.sources.scratch import ScratchFolder
 
 REPLAY_RUNS = 3
@@ -36,32 +38,39 @@ def instalments(rows: DataFrame, order: str = "batch_no") -> list[DataFrame]:
     return [rows.where(in_range) for in_range in _ranges(rows, order)]
 
 
-class Landing(ScratchFolder):
-    """A ``folder`` for a stream to watch, in which the ``instalments`` of a table land one at a time.
+@dataclass(frozen=True)
+class Landing:
+    """A ``folder`` for a stream to watch, and the instalments that are ``waiting`` to land in it."""
 
-    All are written beforehand, in one pass, as Parquet or, given a ``line`` column, as text.
-    """
-
-    def __init__(self, rows: DataFrame, order: str, line: str | None = None) -> None:
-        super().__init__(rows.sparkSession, "landing")
-        self.folder = self / "landed"
-        self.folder.make_folder()
-        self.schema = rows.schema
-        number = F.coalesce(*(F.when(in_range, number) for number, in_range in enumerate(_ranges(rows, order))))
-        (
-            rows.select(line or "*", number.alias("instalment"))
-            .write.partitionBy("instalment")
-            .option("parquet.block.row.count.limit", _ROWS_PER_ROW_GROUP)
-            .save((self / "waiting").uri, "text" if line else "parquet")
-        )
+    folder: Location
+    waiting: Location
 
     def land(self, number: int) -> None:
         """Move an instalment into ``folder``, all of it at once."""
-        instalment = self / f"waiting/instalment={number}"
+        instalment = self.waiting / f"instalment={number}"
         if instalment.exists():
             instalment.move_to(self.folder / str(number))
 
 
+@contextmanager
+def landing_for(rows: DataFrame, order: str, as_text: str | None = None) -> Iterator[Landing]:
+    """A scratch ``Landing`` for the ``instalments`` of ``rows``, for the length of the block.
+
+    All are written beforehand, in one pass: as Parquet, or the column ``as_text`` as text files.
+    """
+    number = F.coalesce(*(F.when(in_range, place) for place, in_range in enumerate(_ranges(rows, order))))
+    with ScratchFolder(rows.sparkSession, "landing") as scratch:
+        landing = Landing(scratch / "landed", scratch / "waiting")
+        landing.folder.make_folder()
+        (
+            rows.select(as_text or "*", number.alias("instalment"))
+            .write.partitionBy("instalment")
+            .option("parquet.block.row.count.limit", _ROWS_PER_ROW_GROUP)
+            .save(landing.waiting.uri, "text" if as_text else "parquet")
+        )
+        yield landing
+
+
 def _ranges(rows: DataFrame, order: str) -> list[Column]:
     least, greatest = (bound or 0 for bound in rows.agg(F.min(order), F.max(order)).first())
     cuts = [least + (greatest - least + 1) * part // REPLAY_RUNS for part in range(REPLAY_RUNS + 1)]

@@ -55,9 +55,9 @@ class Store:
         self.spark = spark
         self._root = Location(spark, location)
         self._commits = self._root / "commits"
-        names = [name for name in self._commits.names() if name.endswith(".json")]
+        commits = self._commit_files()
         empty = {"number": 0, "settings": settings, "progress": {}, "tables": {}}
-        self._state = (self._commits / names[-1]).read_json() if names else empty
+        self._state = commits[-1].read_json() if commits else empty
         if settings is not None and settings != self.settings:
             raise ValueError(f"{location} was built with {self.settings}, not {settings}")
 
@@ -96,7 +96,7 @@ class Store:
         return written
 
     def rewrite(self, table: Table, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table. Given the table's own rows, this compacts it."""
+        """Make ``rows`` the whole table."""
         self.write(table, rows, replacing=self.partitions(table))
 
     def commit(self, **progress: Any) -> None:
@@ -105,12 +105,19 @@ class Store:
         self._state["number"] += 1
         (self._commits / f"{self._state['number']:012d}.json").write_json(self._state)
 
-    def unused_folders(self) -> list[str]:
-        """Data folders that are superseded or were never committed, to expire while no job runs."""
+    def unused_paths(self) -> list[str]:
+        """Old commit files, and data folders that are superseded or were never committed.
+
+        They may be expired while no job runs.
+        """
         used = {folder for folders in self._state["tables"].values() for _, folder in folders}
         steps = [f"{table}/{step}" for table in self._state["tables"] for step in (self._root / table).names()]
         folders = [f"{step}/{name}" for step in steps for name in (self._root / step).names() if name != "_SUCCESS"]
-        return [(self._root / folder).uri for folder in folders if folder not in used]
+        unused = [self._root / folder for folder in folders if folder not in used] + self._commit_files()[:-1]
+        return [path.uri for path in unused]
+
+    def _commit_files(self) -> list[Location]:
+        return [self._commits / name for name in self._commits.names() if name.endswith(".json")]
 
     def _add_folders(self, table: Table, rows: DataFrame, replacing: Collection[int]) -> set[int]:
         target = (self._root / table.name).unique_child("step")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from dataclasses import asdict
 
@@ -27,8 +28,9 @@ MOVEMENTS = Table("movements", "time long, in_num long, out_num long, inside_num
 COME_IN_RATE = Table("come_in_rate", "time long, num long, flow_num long, in_rate double", "time")
 _SECONDS = Table("seconds", "time long, arrival_num long, flow_num long", "time")
 
-# The state has one row per five minutes, about 100,000 a year, whatever the number of visits.
-_STATE_PARTITIONS = 2
+# The state has one row per five minutes, about 100,000 a year, whatever the number of visits. Each of its
+# partitions writes a file per trigger, so it gets fewer of them than a shuffle of the visits would.
+_CORES_PER_STATE_PARTITION = 4
 
 
 def start_bounce_rate(
@@ -67,7 +69,9 @@ def _start_board(
     counts: DataFrame, location: str, revise: ApplyBatch, trigger: Trigger, settings: Mapping[str, int] | None = None
 ) -> StreamingQuery:
     """Let Spark keep the running ``counts``, and hand those that changed to ``revise``."""
-    with session_settings(counts.sparkSession, {"spark.sql.shuffle.partitions": str(_STATE_PARTITIONS)}):
+    spark = counts.sparkSession
+    state_partitions = math.ceil(spark.sparkContext.defaultParallelism / _CORES_PER_STATE_PARTITION)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(state_partitions)}):
         return start_stream(counts, location, revise, trigger, "update", settings)
 
 

@@ -70,7 +70,9 @@ def test_sighting_streams_can_be_drained(run, inputs, tmp_path, job):
     assert run("status", tmp_path)["settings"]["allowed_lateness"] == 3600
 
 
-def test_the_rule_can_be_changed(run, inputs, tmp_path):
+def test_the_rules_can_be_changed(run, inputs, tmp_path):
+    run("bounce-rate", inputs / "visits.txt", tmp_path, "--step", 3, "--bounce", 59)
+    assert [(line["time"], line["jump_num"]) for line in published_lines(tmp_path / "bounce_rate")] == [(0, 0), (3, 0)]
     run("extract-visits", inputs / "detections.txt", tmp_path, "--slot", 300)
     assert published_lines(tmp_path / "visits") == [{"mac": "a", "in_time": 0, "out_time": 450, "stay_time": 450}]
 

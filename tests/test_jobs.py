@@ -92,6 +92,14 @@ def test_a_rerun_replaces_the_output_and_a_stop_leaves_it(spark, tmp_path):
     assert published_lines(report) == [{"time": 69, "num": 1}]
 
 
+@pytest.mark.parametrize("repair_clocks, starts", [(False, [33, 1_747_000_900]), (True, [1_747_000_000])])
+def test_faulty_clocks_are_repaired_only_on_request(spark, tmp_path, repair_clocks, starts):
+    lines = [{"mac": "a", "time": time} for time in (33, 1_747_000_000_500, 1_747_000_900)]
+    log = write_lines(tmp_path / "a.log", lines)
+    visits = jobs.extract_visits_job(spark, log, str(tmp_path), repair_clocks=repair_clocks).rows
+    assert [row[1] for row in rows(visits)] == starts
+
+
 def test_of_a_folder_only_the_visit_files_are_read_but_a_glob_is_taken_as_given(spark, tmp_path):
     for name in ("a b+%.txt", "a.txt.bak", "b.tmp", "C.TXT"):
         write_lines(tmp_path / name, [visit(0)])

@@ -24,7 +24,7 @@ def test_writes_show_only_once_committed_and_replace_only_the_named_partitions(s
     store.commit(step=2)
     reopened = Store(spark, str(tmp_path))
     assert (rows(reopened.read(TABLE)), reopened.progress) == ([(-50, 1), (5, 1), (16, 2)], {"step": 2})
-    assert sorted(Path(folder).name for folder in reopened.unused_folders()) == ["part=1", "part=2"]
+    assert [Path(path).name for path in reopened.unused_paths()] == ["part=1", "part=2", "000000000001.json"]
 
 
 def test_appends_are_merged_before_a_partition_has_too_many_folders(spark, frames, tmp_path, monkeypatch):
