@@ -8,7 +8,7 @@ from __future__ import annotations
 import argparse
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from dwellflow.functions.clock import DAY, FIVE_MINUTES, MINUTE
 from dwellflow.plans import chain, incremental, jobs, loads
 from dwellflow.queries import archive_queries
 from dwellflow.reports.views import register_archive_views
@@ -32,14 +33,64 @@ from dwellflow.streaming.runner import AVAILABLE_NOW, read_landing
 Summary = dict[str, Any]
 
 
+@dataclass(frozen=True)
+class Option:
+    """A job's keyword argument ``name``: the ``flags`` that set it, and how to ``read`` it from their values."""
+
+    name: str
+    flags: Mapping[str, Mapping[str, Any]]
+    read: Callable[[argparse.Namespace], Any]
+
+
 @dataclass(frozen=True)
 class Command:
-    """``run`` takes the session and the ``arguments`` in order, and by name the ``options`` listed here."""
+    """``run`` takes the session, the ``arguments`` in order and the ``options`` by name."""
 
     help: str
     run: Callable[..., Summary]
     arguments: Sequence[str]
-    options: Sequence[str] = ()
+    options: Sequence[Option] = ()
+
+
+def _seconds(meaning: str, default: int | None = None) -> dict[str, Any]:
+    usual = "" if default is None else f" ({default})"
+    return {"type": int, "default": default, "metavar": "SECONDS", "help": meaning + usual}
+
+
+def _read_rule(given: argparse.Namespace) -> VisitRule:
+    return VisitRule.centred(given.slot) if given.back_off is None else VisitRule(given.slot, given.back_off)
+
+
+def _step(default: int) -> Option:
+    return Option("step", {"--step": _seconds("length of a bucket", default)}, lambda given: given.step)
+
+
+_RULE = Option(
+    "rule",
+    {
+        "--slot": _seconds("length of a visit's slots", VISIT_RULE.slot),
+        "--back-off": _seconds("from the departure to the end of the silent slot (half a slot)"),
+    },
+    _read_rule,
+)
+_LIMITS = Option(
+    "limits",
+    {
+        "--bounce": _seconds("longest stay of a bounce", STAY_LIMITS.bounce),
+        "--deep": _seconds("shortest stay of a deep visit", STAY_LIMITS.deep),
+    },
+    lambda given: StayLimits(given.bounce, given.deep),
+)
+_CLOCKS = Option(
+    "repair_clocks",
+    {"--repair-clocks": {"action": "store_true", "help": "convert milliseconds and ignore times from unset clocks"}},
+    lambda given: given.repair_clocks,
+)
+_TRIGGER = Option(
+    "trigger",
+    {"--every": {"help": "keep running at this interval, such as '1 minute', instead of stopping when caught up"}},
+    lambda given: {"processingTime": given.every} if given.every else AVAILABLE_NOW,
+)
 
 
 def _file_job(job: Callable[..., jobs.JobResult], spark: SparkSession, *locations: str, **options: Any) -> Summary:
@@ -105,43 +156,43 @@ COMMANDS = {
         "turn the sighting log into finished visits",
         partial(_file_job, jobs.extract_visits_job),
         ["log", "output"],
-        ["rule", "repair_clocks"],
+        [_RULE, _CLOCKS],
     ),
     "people-flow": Command(
         "count the devices heard per minute",
         partial(_file_job, jobs.people_flow_job),
         ["log", "output"],
-        ["rule", "step", "repair_clocks"],
+        [_RULE, _step(MINUTE), _CLOCKS],
     ),
     "daily-kpis": Command(
         "write the daily report",
         partial(_file_job, jobs.daily_kpis_job),
         ["visits", "output"],
-        ["step", "limits"],
+        [_step(DAY), _LIMITS],
     ),
     "come-in-rate": Command(
         "write arrivals per minute and their share of the passers-by",
         partial(_file_job, jobs.come_in_rate_job),
         ["visits", "people_flow", "output"],
-        ["step"],
+        [_step(MINUTE)],
     ),
     "bounce-rate": Command(
         "write the five-minute bounce report",
         partial(_file_job, jobs.bounce_rate_job),
         ["visits", "output"],
-        ["step", "limits"],
+        [_step(FIVE_MINUTES), _LIMITS],
     ),
     "departures": Command(
         "write departures per five minutes",
         partial(_file_job, jobs.departures_job),
         ["visits", "output"],
-        ["step"],
+        [_step(FIVE_MINUTES)],
     ),
     "log-to-reports": Command(
         "run all of the above, keeping outputs that are already finished",
         partial(_file_job, chain.log_to_reports_job),
         ["log", "output"],
-        ["rule", "limits", "repair_clocks"],
+        [_RULE, _LIMITS, _CLOCKS],
     ),
     "load-log": Command(
         "load the sighting log into a typed table and a quarantine",
@@ -168,50 +219,50 @@ COMMANDS = {
         "apply new deliveries of sightings to the extracted visits",
         partial(_update, incremental.incremental_visit_extraction, DELIVERED_SIGHTING),
         ["deliveries", "store"],
-        ["rule"],
+        [_RULE],
     ),
     "update-daily-kpis": Command(
         "apply new deliveries of visits to the stored daily report",
         partial(_update, incremental.incremental_daily_kpis, DELIVERED_VISIT),
         ["deliveries", "store"],
-        ["limits"],
+        [_LIMITS],
     ),
-    "stream-log": Command("keep each valid sighting of landing log files once", _ingest, ["log", "store"], ["trigger"]),
+    "stream-log": Command("keep each valid sighting of landing log files once", _ingest, ["log", "store"], [_TRIGGER]),
     "stream-visits": Command(
         "extract visits from a stream of sightings",
         partial(_stream, visits.start_visits, [DELIVERED_SIGHTING]),
         ["detections", "store"],
-        ["rule", "trigger"],
+        [_RULE, _TRIGGER],
     ),
     "stream-people-flow": Command(
         "count the devices heard per minute in a stream of sightings",
         partial(_stream, people_flow.start_people_flow, [DELIVERED_SIGHTING]),
         ["detections", "store"],
-        ["trigger"],
+        [_TRIGGER],
     ),
     "stream-bounce-rate": Command(
         "keep the bounce report current from a stream of visits",
         partial(_stream, boards.start_bounce_rate, [VISIT]),
         ["visits", "store"],
-        ["limits", "trigger"],
+        [_LIMITS, _TRIGGER],
     ),
     "stream-come-in-rate": Command(
         "keep the come-in rate current from streams of visits and readings",
         partial(_stream, boards.start_come_in_rate, [VISIT, READING]),
         ["visits", "people_flow", "store"],
-        ["trigger"],
+        [_TRIGGER],
     ),
     "stream-arrivals-departures": Command(
         "keep the board of arrivals, departures and visits in progress current",
         partial(_stream, boards.start_arrivals_departures, [VISIT]),
         ["visits", "store"],
-        ["trigger"],
+        [_TRIGGER],
     ),
     "stream-new-returning": Command(
         "announce each day's devices as new or returning",
         partial(_stream, new_returning.start_new_returning, [DELIVERED_VISIT]),
         ["visits", "store"],
-        ["trigger"],
+        [_TRIGGER],
     ),
     "drain-visits": Command("close stream-visits for good", partial(_drain, visits.drain_visits), ["store"]),
     "drain-people-flow": Command(
@@ -234,46 +285,19 @@ def build_parser() -> argparse.ArgumentParser:
                 add(argument, choices=sorted(archive_queries()), metavar=argument, help="one of %(choices)s")
             else:
                 add(argument)
-        if "rule" in command.options:
-            add("--slot", type=int, default=VISIT_RULE.slot, help="seconds per slot of a visit (%(default)s)")
-            add("--back-off", type=int, help="seconds from the departure to the end of the silent slot (half a slot)")
-        if "step" in command.options:
-            add("--step", type=int, help="seconds per bucket, instead of the report's usual length")
-        if "limits" in command.options:
-            add("--bounce", type=int, default=STAY_LIMITS.bounce, help="longest stay of a bounce (%(default)s)")
-            add("--deep", type=int, default=STAY_LIMITS.deep, help="shortest stay of a deep visit (%(default)s)")
-        if "repair_clocks" in command.options:
-            add("--repair-clocks", action="store_true", help="convert milliseconds and ignore times from unset clocks")
-        if "trigger" in command.options:
-            add("--every", help="keep running at this interval, such as '1 minute', instead of stopping when caught up")
+        for option in command.options:
+            for flag, details in option.flags.items():
+                add(flag, **details)
     return parser
 
 
-def _options(command: Command, given: argparse.Namespace) -> dict[str, Any]:
-    options: dict[str, Any] = {}
-    if "rule" in command.options:
-        centred = given.back_off is None
-        options["rule"] = VisitRule.centred(given.slot) if centred else VisitRule(given.slot, given.back_off)
-    if "step" in command.options and given.step is not None:
-        if given.step < 1:
-            raise ValueError(f"step must be at least 1, got {given.step}")
-        options["step"] = given.step
-    if "limits" in command.options:
-        options["limits"] = StayLimits(given.bounce, given.deep)
-    if "repair_clocks" in command.options:
-        options["repair_clocks"] = given.repair_clocks
-    if "trigger" in command.options:
-        options["trigger"] = {"processingTime": given.every} if given.every else AVAILABLE_NOW
-    return options
-
-
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command in the session that spark-submit provides, or else in a local one."""
     parser = build_parser()
     given = parser.parse_args(argv)
     command = COMMANDS[given.command]
     try:
-        options = _options(command, given)
+        options = {option.name: option.read(given) for option in command.options}
     except ValueError as error:
         parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")

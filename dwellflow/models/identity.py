@@ -1,4 +1,4 @@
-"""Footfall in people rather than addresses: by how much companions and changing addresses inflate it."""
+"""Footfall in devices rather than addresses: by how much respelled and rotating addresses distort it."""
 
 from __future__ import annotations
 
@@ -9,36 +9,13 @@ from dwellflow.functions.addresses import standard_mac
 from dwellflow.functions.clock import day_start
 from dwellflow.functions.measures import stay_counters, stay_rates
 from dwellflow.models.rotation import link_rotating_addresses, with_linked_addresses
-from dwellflow.operators.joins import as_lookup
-from dwellflow.operators.records import sightings, visit_intervals
+from dwellflow.operators.records import sightings
 from dwellflow.operators.tally import stack
 from dwellflow.operators.visits import extract_visits_with_open
-from dwellflow.reports.companions import companion_groups
 from dwellflow.rules import STAY_LIMITS, VISIT_RULE, StayLimits, VisitRule
 from dwellflow.sources.scratch import materialize
 
 
-def daily_parties(visits: DataFrame) -> DataFrame:
-    """Per UTC day, distinct visits and devices, and the same with each group of companions counted once.
-
-    ``party_num`` counts once the visits that members of a group began and ended together.
-    ``household_num`` counts groups, and the devices that belong to none.
-    """
-    groups = as_lookup(companion_groups(visits).select("mac", "group_mac"))
-    return (
-        visit_intervals(visits)
-        .join(groups, "mac", "left")
-        .withColumn("household", F.coalesce("group_mac", "mac"))
-        .groupBy(day_start("in_time").alias("day_start"))
-        .agg(
-            F.count_distinct("mac", "in_time", "out_time").alias("visit_num"),
-            F.count_distinct("household", "in_time", "out_time").alias("party_num"),
-            F.count_distinct("mac").alias("device_num"),
-            F.count_distinct("household").alias("household_num"),
-        )
-    )
-
-
 def daily_resolved_visits(
     detections: DataFrame, rule: VisitRule = VISIT_RULE, limits: StayLimits = STAY_LIMITS
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dwellflow.reports import companions, loyalty, people
+from dwellflow.reports import companions, loyalty
 from dwellflow.sources.archive import read_table
 
 
@@ -55,4 +55,4 @@ def companion_groups(spark: SparkSession, archive: str) -> DataFrame:
 
 def daily_parties(spark: SparkSession, archive: str) -> DataFrame:
     """Daily visits and devices, beside the same with companions counted once."""
-    return people.daily_parties(read_table(spark, archive, "visits"))
+    return companions.daily_parties(read_table(spark, archive, "visits"))

@@ -8,8 +8,8 @@ from random import Random
 
 import pytest
 
+from dwellflow.models.identity import daily_resolved_visits
 from dwellflow.models.rotation import link_rotating_addresses
-from dwellflow.reports.people import daily_resolved_visits
 from tests.support import rows
 
 DAY = 86400
