@@ -42,15 +42,17 @@ def with_members(lines: DataFrame, schema: StructType) -> DataFrame:
     as_text = ", ".join(f"` {name}` string" for name in schema.names)
     members = _sole_object(marked)
     plain_row = F.struct(
-        F.lit(True).alias("is_object"), *(_plain_member(line, field).alias(field.name) for field in schema)
+        F.lit(True).alias("is_object"),
+        *(_plain_member(F.col(f"_plain_{field.name}"), field).alias(field.name) for field in schema),
     )
     parsed_row = F.struct(
         members.isNotNull().alias("is_object"), *(_marked_member(members, field).alias(field.name) for field in schema)
     )
     parsed = F.when(~line.rlike(_PLAIN_LINE), _read_marked(line, f"struct<{as_text}, end string>"))
+    plain_texts = {f"_plain_{name}": _plain_text(line, name) for name in schema.names}
     # Filters are not pushed through a generator, so later ones cannot cause a second parse.
     row = F.inline(F.array(F.when(marked.isNull(), plain_row).otherwise(parsed_row)))
-    return lines.withColumn("_marked", parsed).select(*lines.columns, row)
+    return lines.withColumns({"_marked": parsed, **plain_texts}).select(*lines.columns, row)
 
 
 def line_shape(line: Column) -> Column:
@@ -82,14 +84,17 @@ def member_kinds(lines: DataFrame) -> DataFrame:
     )
 
 
-def _plain_member(line: Column, field: StructField) -> Column:
-    # If the name is absent this is the start of the line, which is neither a string nor an integer.
-    after_name = F.substring_index(line, f'"{field.name}":', -1)
-    text = F.ltrim(F.substring_index(F.substring_index(after_name, ",", 1), "}", 1))
+def _plain_text(line: Column, name: str) -> Column:
+    """The value of a plain line's last member ``name``, as written. Without one, it starts with a brace."""
+    after_name = F.substring_index(line, f'"{name}":', -1)
+    return F.ltrim(F.substring_index(F.substring_index(after_name, ",", 1), "}", 1))
+
+
+def _plain_member(text: Column, field: StructField) -> Column:
     if field.dataType == LongType():
         # Only numbers sort between these two. A cast that fails would cost an exception per line.
         return F.when(text.between("-", ":"), text.try_cast("long"))
-    return F.when(text.startswith('"'), F.btrim(text, F.lit('"')))
+    return F.when(text.startswith('"'), F.substr(text, F.lit(2), F.octet_length(text) - 2))
 
 
 def _read_marked(line: Column, object_type: str) -> Column:

@@ -1,6 +1,6 @@
-"""Exact counts of the distinct devices heard in each time bucket, from bit masks.
+"""Exact counts of the distinct devices present in each time bucket, from bit masks.
 
-A device that stays is heard in many successive buckets. These are gathered before the shuffle into
+A device that stays is present in many successive buckets. These are gathered before the shuffle into
 one 64-bit mask per *page* of 64 buckets, so a stay costs one shuffled row and not one per bucket.
 Masks are grouped by device and page, which spreads a busy device and a crowded bucket alike.
 """
@@ -16,22 +16,23 @@ from dwellflow.functions.columns import whole_quotient
 PAGE_BUCKETS = 64
 
 
-def bucket_masks(heard: DataFrame, step: int, origin: int = 0, **lengths: int) -> DataFrame:
-    """(mac, page, ...): the sightings as masks over buckets of ``step`` seconds, one of which starts at ``origin``.
+def bucket_masks(rows: DataFrame, first: Column, step: int, origin: int = 0, **lasts: Column) -> DataFrame:
+    """(mac, page, ...): the rows as masks over buckets of ``step`` seconds, one of which starts at ``origin``.
 
-    ``lengths`` names the masks. In each, a sighting marks that many buckets, starting with its own.
-    ``page`` is the start of a mask's first bucket.
+    ``lasts`` names the masks. In each, a row marks the buckets from the one that starts at ``first``
+    to the one that starts at that last time, which must not be earlier. ``page`` is the start of a
+    mask's first bucket.
     """
-    if not all(1 <= length < PAGE_BUCKETS for length in lengths.values()):
-        raise ValueError(f"a sighting can mark 1 to {PAGE_BUCKETS - 1} buckets, got {lengths}")
-    page_length, reach = PAGE_BUCKETS * step, (max(lengths.values()) - 1) * step
-    bucket = floor_to("time", step, origin)
-    page, last_page = floor_to("time", page_length, origin), floor_to(bucket + reach, page_length, origin)
-    if reach:
-        page = F.explode(F.when(page == last_page, F.array(page)).otherwise(F.array(page, last_page)))
-    position = whole_quotient(bucket - F.col("page"), step).cast("int")
-    masks = (_run_of_bits(position, length).alias(name) for name, length in lengths.items())
-    return heard.withColumn("page", page).select("mac", "page", *masks)
+    page, page_length = F.col("page"), PAGE_BUCKETS * step
+    pages = F.sequence(floor_to(first, page_length, origin), F.greatest(first, *lasts.values()), F.lit(page_length))
+
+    def mask_up_to(last: Column) -> Column:
+        lowest = F.greatest(whole_quotient(first - page, step), F.lit(0))
+        highest = F.least(whole_quotient(last - page, step), F.lit(PAGE_BUCKETS - 1))
+        return F.when(last >= page, _bits_between(lowest, highest)).otherwise(0)
+
+    masks = (mask_up_to(last).alias(name) for name, last in lasts.items())
+    return rows.withColumn("page", F.explode(pages)).select("mac", "page", *masks)
 
 
 def merge_masks(masks: DataFrame) -> DataFrame:
@@ -55,8 +56,8 @@ def _mask_names(masks: DataFrame) -> list[str]:
     return [name for name in masks.columns if name not in ("mac", "page")]
 
 
-def _run_of_bits(position: Column, length: int) -> Column:
-    """``length`` bits set from ``position`` upwards, less those that fall off either end of the mask."""
-    run = F.lit((1 << length) - 1).cast("long")
-    shifted_left = F.call_function("shiftleft", run, position)
-    return F.when(position >= 0, shifted_left).otherwise(F.call_function("shiftright", run, -position))
+def _bits_between(lowest: Column, highest: Column) -> Column:
+    all_bits = F.lit(-1).cast("long")
+    from_lowest = F.call_function("shiftleft", all_bits, lowest.cast("int"))
+    up_to_highest = F.call_function("shiftrightunsigned", all_bits, (PAGE_BUCKETS - 1 - highest).cast("int"))
+    return from_lowest.bitwiseAND(up_to_highest)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dwellflow.functions.clock import MINUTE, ceil_to, day_start
 from dwellflow.functions.measures import stay_counters, stay_rates
 from dwellflow.operators.intervals import merge_intervals, presence_steps
+from dwellflow.operators.presence import bucket_masks, devices_per_bucket
 from dwellflow.operators.records import arrivals, visit_intervals
 from dwellflow.operators.tally import tally
 from dwellflow.rules import STAY_LIMITS, StayLimits
@@ -16,8 +17,8 @@ from dwellflow.rules import STAY_LIMITS, StayLimits
 def occupancy_by_minute(visits: DataFrame) -> DataFrame:
     """(time, device_num) at each full minute at which somebody is present."""
     on_minutes = visits.withColumns({name: ceil_to(name, MINUTE) for name in ("in_time", "out_time")})
-    minutes = F.sequence("since", F.col("until") - 1, F.lit(MINUTE))
-    return presence_steps(visit_intervals(on_minutes)).select(F.explode(minutes).alias("time"), "device_num")
+    masks = bucket_masks(visit_intervals(on_minutes), F.col("in_time"), MINUTE, device_num=F.col("out_time") - MINUTE)
+    return devices_per_bucket(masks, MINUTE)
 
 
 def daily_peak_occupancy(visits: DataFrame) -> DataFrame:

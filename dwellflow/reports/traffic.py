@@ -77,8 +77,8 @@ def departures(
 
 def passer_flow(detections: DataFrame, buckets: Grid) -> DataFrame:
     """(time, num): the distinct devices heard in each bucket, a measured people flow."""
-    heard = buckets.assign(sightings(detections), "time")
-    return devices_per_bucket(bucket_masks(heard, buckets.step, buckets.origin, num=1), buckets.step)
+    heard, bucket = buckets.assign(sightings(detections), "time"), F.col("time")
+    return devices_per_bucket(bucket_masks(heard, bucket, buckets.step, buckets.origin, num=bucket), buckets.step)
 
 
 def passer_flow_for(detections: DataFrame, visits: DataFrame, step: int = MINUTE) -> DataFrame:

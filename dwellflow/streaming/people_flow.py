@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dwellflow.functions.clock import MINUTE
+from dwellflow.functions.clock import MINUTE, floor_to
 from dwellflow.operators.lateness import ALLOWED_LATENESS
 from dwellflow.operators.presence import PAGE_BUCKETS, bucket_masks, devices_per_bucket, merge_masks
 from dwellflow.operators.tally import stack
@@ -47,7 +47,9 @@ def _count(batch: DataFrame, store: Store, scratch: ScratchFolder, allowed_laten
     if horizon is None:
         return
     first_open = horizon - horizon % MINUTE
-    masks = stack(store.read(_OPEN_PAGES), bucket_masks(heard, MINUTE, num=1, recent_num=RECENT_MINUTES))
+    minute = floor_to("time", MINUTE)
+    fresh = bucket_masks(heard, minute, MINUTE, num=minute, recent_num=minute + (RECENT_MINUTES - 1) * MINUTE)
+    masks = stack(store.read(_OPEN_PAGES), fresh)
     store.write(MINUTES, _unpublished_minutes(masks, store).where(F.col("time") < first_open))
     store.rewrite(_OPEN_PAGES, merge_masks(masks.where(F.col("page") > first_open - PAGE_BUCKETS * MINUTE)))
     store.progress["first_open"] = first_open

@@ -7,6 +7,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from dwellflow.functions.clock import floor_to
 from dwellflow.operators import history
 from dwellflow.operators.components import connected_components
 from dwellflow.operators.intervals import merge_intervals, presence_steps
@@ -56,8 +57,8 @@ def test_busy_histories_are_cut_into_days_and_all_are_if_too_many_are_busy(
     ]
 
 
-@pytest.mark.parametrize("step, origin", [(60, 0), (7, -3)])
-def test_masks_count_each_device_once_per_bucket_across_pages(frames, step, origin):
+@pytest.mark.parametrize("step, origin, length", [(60, 0, 5), (7, -3, 5), (60, 0, 150)])
+def test_masks_count_each_device_once_per_bucket_across_pages(frames, step, origin, length):
     random = Random(step)
     heard = [(random.choice("abcde"), random.randrange(-130 * step, 130 * step)) for _ in range(300)]
 
@@ -65,8 +66,10 @@ def test_masks_count_each_device_once_per_bucket_across_pages(frames, step, orig
         marks = {(mac, time - (time - origin) % step + later * step) for mac, time in heard for later in range(length)}
         return Counter(bucket for _, bucket in marks)
 
-    now, lately = by_hand(1), by_hand(5)
-    masks = bucket_masks(frames.detections(heard), step, origin, now=1, lately=5)
+    now, lately = by_hand(1), by_hand(length)
+    bucket = floor_to("time", step, origin)
+    last = bucket + (length - 1) * step
+    masks = bucket_masks(frames.detections(heard), bucket, step, origin, now=bucket, lately=last)
     assert rows(devices_per_bucket(masks, step)) == [(time, now[time], lately[time]) for time in sorted(lately)]
 
 
