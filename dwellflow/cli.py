@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from dwellflow.functions.clock import DAY, FIVE_MINUTES, MINUTE
+from dwellflow.operators.lateness import ALLOWED_LATENESS
 from dwellflow.plans import chain, incremental, jobs, loads
 from dwellflow.queries import archive_queries
 from dwellflow.reports.views import register_archive_views
@@ -86,6 +87,11 @@ _CLOCKS = Option(
     {"--repair-clocks": {"action": "store_true", "help": "convert milliseconds and ignore times from unset clocks"}},
     lambda given: given.repair_clocks,
 )
+_LATENESS = Option(
+    "allowed_lateness",
+    {"--allowed-lateness": _seconds("how far a sighting may lie behind earlier deliveries", ALLOWED_LATENESS)},
+    lambda given: given.allowed_lateness,
+)
 _TRIGGER = Option(
     "trigger",
     {"--every": {"help": "keep running at this interval, such as '1 minute', instead of stopping when caught up"}},
@@ -232,13 +238,13 @@ COMMANDS = {
         "extract visits from a stream of sightings",
         partial(_stream, visits.start_visits, [DELIVERED_SIGHTING]),
         ["detections", "store"],
-        [_RULE, _TRIGGER],
+        [_RULE, _LATENESS, _TRIGGER],
     ),
     "stream-people-flow": Command(
         "count the devices heard per minute in a stream of sightings",
         partial(_stream, people_flow.start_people_flow, [DELIVERED_SIGHTING]),
         ["detections", "store"],
-        [_TRIGGER],
+        [_LATENESS, _TRIGGER],
     ),
     "stream-bounce-rate": Command(
         "keep the bounce report current from a stream of visits",

@@ -4,7 +4,8 @@ The log holds nothing but addresses and times, so the evidence is circumstantial
 falls silent just as its timer runs out, and a new one takes up the same pace of transmissions. Each
 possible handover is weighed against all its rivals, and against the phone having simply left. It is
 accepted only if it outweighs them all together, seen from the old address and from the new. In a
-crowd, phones therefore stay unlinked rather than being linked at random.
+throng, phones therefore stay unlinked rather than being linked at random. In a merely busy venue a
+good share of the links are still coincidences, so use them for counting and not to follow anyone.
 """
 
 from __future__ import annotations

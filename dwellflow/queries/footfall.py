@@ -43,6 +43,11 @@ def trailing_period_kpis(spark: SparkSession, archive: str) -> DataFrame:
     return periods.trailing_period_kpis(read_table(spark, archive, "visits"))
 
 
+def daily_activity_levels(spark: SparkSession, archive: str) -> DataFrame:
+    """The customer base as of each day, split into active, cooling, fading and dormant devices."""
+    return periods.daily_activity_levels(read_table(spark, archive, "visits"))
+
+
 def weekday_hour_profile(spark: SparkSession, archive: str) -> DataFrame:
     """The typical week: arrivals, bounce rate and mean stay by weekday and hour."""
     return periods.weekday_hour_profile(read_table(spark, archive, "visits"))

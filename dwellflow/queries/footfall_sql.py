@@ -3,6 +3,7 @@
 from dwellflow.queries.shared_sql import (
     ARRIVALS,
     DEEPS,
+    DEVICE_VISITS,
     INTERVALS,
     JUMPS,
     bounce_report,
@@ -50,6 +51,14 @@ TRAILING_PERIOD_KPIS = " UNION ALL ".join(
     for span in (1, 7, 28)
 )
 
+DAILY_ACTIVITY_LEVELS = f"""
+SELECT day_start, count(*) FILTER (idle < 7) AS active_num, count(*) FILTER (idle BETWEEN 7 AND 13) AS cooling_num,
+       count(*) FILTER (idle BETWEEN 14 AND 27) AS fading_num, count(*) FILTER (idle >= 28) AS dormant_num
+FROM (SELECT time AS day_start, (time - {day("max(in_time)")}) // 86400 AS idle
+      FROM {series(DEVICE_VISITS, day("in_time"), 86400)} JOIN {DEVICE_VISITS} ON in_time < time + 86400
+      GROUP BY time, mac)
+GROUP BY day_start"""
+
 WEEKDAY_HOUR_PROFILE = f"""
 WITH v AS (
     SELECT stay_time, isodow({_ARRIVAL_DATE})::INT AS weekday, hour({_ARRIVAL_DATE})::INT AS hour_of_day,

@@ -22,6 +22,11 @@ def delivery_quality(spark: SparkSession, archive: str) -> DataFrame:
     return quality.delivery_quality(read_table(spark, archive, "detections"))
 
 
+def sighting_lateness(spark: SparkSession, archive: str) -> DataFrame:
+    """How late sightings come, and so what any allowed lateness would cost a stream."""
+    return quality.sighting_lateness(read_table(spark, archive, "detections"))
+
+
 def log_outages(spark: SparkSession, archive: str) -> DataFrame:
     """Stretches in which no device at all was heard."""
     return quality.log_outages(read_table(spark, archive, "detections"))

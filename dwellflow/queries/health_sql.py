@@ -23,6 +23,12 @@ SELECT batch_no, count(*) AS row_count, count(*) FILTER (NOT complete) AS null_n
        row_count - null_num - fresh_num AS repeat_num, count(*) FILTER (complete AND mark - time > 3600) AS late_num
 FROM marked GROUP BY batch_no"""
 
+SIGHTING_LATENESS = f"""
+SELECT greatest(ceil((mark - time) / 60), 0)::BIGINT AS late_minutes, count(*) AS sighting_num,
+       count(DISTINCT mac) AS device_num,
+       sum(count(*)) OVER (ORDER BY late_minutes) / sum(count(*)) OVER () AS cumulative_share
+FROM {HEARD} JOIN {MARKS} USING (batch_no) GROUP BY late_minutes"""
+
 LOG_OUTAGES = f"""
 WITH outages AS (
     SELECT time AS last_time, lead(time) OVER (ORDER BY time) AS next_time, next_time - time AS gap

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from dwellflow.functions.addresses import device_draw, standard_mac
 from dwellflow.functions.clock import day_start, hour_of_day
 from dwellflow.functions.measures import count_distinct_small
+from dwellflow.operators.histogram import length_distribution
 from dwellflow.operators.history import device_history, with_later
 from dwellflow.operators.joins import join_back
 from dwellflow.operators.records import sightings, with_values
 from dwellflow.operators.running import Running
-from dwellflow.reports.stays import length_distribution
 from dwellflow.sources.scratch import materialize
 
 

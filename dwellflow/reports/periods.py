@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,6 +19,7 @@ from dwellflow.functions.clock import (
     week_start,
     weekday,
 )
+from dwellflow.functions.columns import total
 from dwellflow.functions.measures import STAY_COUNTERS, daily_rates, mean_stay, rate, stay_counters
 from dwellflow.operators.grid import Grid
 from dwellflow.operators.joins import as_lookup
@@ -27,6 +29,8 @@ from dwellflow.rules import STAY_LIMITS, StayLimits
 
 GRAINS = {"hour": hour_start, "day": day_start, "week": week_start, "month": month_start}
 TRAILING_SPANS = (1, 7, 28)
+# The least and the most days since a device's latest visit.
+ACTIVITY_LEVELS = {"active": (0, 6), "cooling": (7, 13), "fading": (14, 27), "dormant": (28, math.inf)}
 
 
 def calendar_kpi_rollup(visits: DataFrame, limits: StayLimits = STAY_LIMITS) -> DataFrame:
@@ -58,22 +62,31 @@ def trailing_period_kpis(visits: DataFrame, spans: Sequence[int] = TRAILING_SPAN
         return per_span(rows).select(as_of.alias("day_start"), "span_days", count)
 
     daily = arrivals(visits).groupBy(day_start("in_time").alias("day_start")).agg(F.count("*").alias("visit_num"))
-    comes_again = F.least(F.get("periods", F.col("position") + 1), day + max(spans) * DAY)
-    absences = (
-        active_periods(device_visits(visits), day_start("in_time"))
-        .select("periods", F.posexplode("periods").alias("position", "day_start"))
-        .groupBy("day_start", comes_again.alias("comes_again"))
-        .agg(F.count("*").alias("device_num"))
-    )
     return tally(
         ["day_start", "span_days"],
         per_span(days.starts(visits.sparkSession, "day_start")),
         counted_during(daily, day, day + span, "visit_num"),
-        counted_during(absences, day, F.least("comes_again", day + span), "device_num"),
+        counted_during(_absences(visits), day, F.least("comes_again", day + span), "device_num"),
         counted_during(daily, day + span, day + 2 * span, F.col("visit_num").alias("previous_visit_num")),
     ).where(day <= days.last_start)
 
 
+def daily_activity_levels(visits: DataFrame) -> DataFrame:
+    """As of each day, all devices that have visited so far, by the days since their latest visit.
+
+    Each of the ``ACTIVITY_LEVELS`` is a column, and together they add up to the customer base.
+    """
+    days = Grid.covering(device_visits(visits), day_start("in_time"), DAY)
+    last_day_away = F.coalesce(F.col("comes_again") - DAY, F.lit(days.last_start))
+    idle_days = F.col("idle_days")
+    levels = (
+        total(F.when(idle_days.between(least, most), F.col("device_num"))).alias(f"{level}_num")
+        for level, (least, most) in ACTIVITY_LEVELS.items()
+    )
+    days_away = F.posexplode(F.sequence("day_start", last_day_away, F.lit(DAY))).alias("idle_days", "day_start")
+    return _absences(visits).select(days_away, "device_num").groupBy("day_start").agg(*levels)
+
+
 def weekday_hour_profile(visits: DataFrame, limits: StayLimits = STAY_LIMITS) -> DataFrame:
     """The typical week. ``avg_visit_num`` is per date of that weekday that has any visit."""
     hourly = _hourly_counters(visits, limits).withColumns(
@@ -140,6 +153,16 @@ def daily_kpis_without_residents(
     )
 
 
+def _absences(visits: DataFrame) -> DataFrame:
+    """(day_start, comes_again, device_num): each day's devices by their next visiting day, null if there is none."""
+    return (
+        active_periods(device_visits(visits), day_start("in_time"))
+        .select("periods", F.posexplode("periods").alias("position", "day_start"))
+        .groupBy("day_start", F.get("periods", F.col("position") + 1).alias("comes_again"))
+        .agg(F.count("*").alias("device_num"))
+    )
+
+
 def _hourly_counters(visits: DataFrame, limits: StayLimits) -> DataFrame:
     return arrivals(visits).groupBy(hour_start("in_time").alias("hour_start")).agg(*stay_counters(limits))
 

@@ -11,6 +11,7 @@ from dwellflow.functions.clock import MINUTE, floor_to
 from dwellflow.functions.columns import total, whole_quotient
 from dwellflow.functions.strict_json import line_shape, member_kinds
 from dwellflow.operators.grid import Grid
+from dwellflow.operators.histogram import length_distribution
 from dwellflow.operators.intervals import with_earlier_reach
 from dwellflow.operators.joins import as_lookup
 from dwellflow.operators.lateness import ALLOWED_LATENESS, delivery_marks, is_late
@@ -59,6 +60,17 @@ def delivery_quality(detections: DataFrame, allowed_lateness: int = ALLOWED_LATE
     )
 
 
+def sighting_lateness(detections: DataFrame) -> DataFrame:
+    """Sightings by the minutes, rounded up, that they lay behind the newest of all earlier deliveries.
+
+    ``cumulative_share`` is the share that a stream would keep if it allowed that much lateness.
+    """
+    heard = sightings(detections)
+    marked = heard.join(as_lookup(delivery_marks(heard)), "batch_no")
+    lateness = length_distribution(marked.withColumn("behind", F.zeroifnull(F.col("mark") - F.col("time"))), "behind")
+    return lateness.withColumnsRenamed({"minutes": "late_minutes", "num": "sighting_num"})
+
+
 def log_outages(detections: DataFrame, longest_pause: int = 15 * MINUTE, rule: VisitRule = VISIT_RULE) -> DataFrame:
     """Silences of the whole log beyond ``longest_pause``, with the devices heard in the slot before."""
     heard = sightings(detections)

@@ -7,12 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dwellflow.functions.clock import MINUTE, day_start
-from dwellflow.functions.columns import total, whole_quotient
+from dwellflow.functions.clock import day_start
+from dwellflow.operators.histogram import length_distribution
 from dwellflow.operators.joins import join_back
 from dwellflow.operators.records import with_values
 from dwellflow.operators.running import Running, with_preceding
-from dwellflow.sources.scratch import materialize_measured
 
 PERCENTS = (50, 90, 99)
 
@@ -25,22 +24,6 @@ def stay_distribution(visits: DataFrame) -> DataFrame:
     return length_distribution(visits, "stay_time").withColumnsRenamed({"minutes": "stay_minutes", "num": "visit_num"})
 
 
-def length_distribution(rows: DataFrame, seconds: str) -> DataFrame:
-    """(minutes, num, device_num, cumulative_share): the rows by their ``seconds`` rounded up to minutes, at least 0."""
-    length = F.col(seconds)
-    minutes = F.when(length > 0, whole_quotient(length - 1, MINUTE) + 1).otherwise(0)
-    histogram, counts = materialize_measured(
-        with_values(rows, seconds)
-        .groupBy(minutes.alias("minutes"))
-        .agg(F.count("*").alias("num"), F.count_distinct("mac").alias("device_num")),
-        row_num=total("num"),
-    )
-    share = (F.col("shorter_num") + F.col("num")) / counts["row_num"]
-    return with_preceding(histogram, [], "minutes", shorter_num=Running.sum("num")).select(
-        *histogram.columns, share.alias("cumulative_share")
-    )
-
-
 def daily_stay_percentiles(visits: DataFrame, percents: Sequence[int] = PERCENTS) -> DataFrame:
     """Each UTC day's nearest-rank percentiles of ``stay_time``, as columns ``p50`` and so on."""
     histogram = (

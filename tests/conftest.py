@@ -22,7 +22,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         # Far from UTC and off the hour, so that any use of the session's calendar shows.
         "spark.sql.session.timeZone": "Pacific/Chatham",
     }
-    session = build_session("dwellflow-tests", "local[*]", settings)
+    # A failed task is tried a second time, as it would be on a cluster.
+    session = build_session("dwellflow-tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -65,9 +65,9 @@ def test_job_commands_report_what_they_did(run, inputs, tmp_path, command):
 
 @pytest.mark.parametrize("job", ["visits", "people-flow"])
 def test_sighting_streams_can_be_drained(run, inputs, tmp_path, job):
-    assert run(f"stream-{job}", inputs / "detections.parquet", tmp_path)["late_rows"] == 0
+    assert run(f"stream-{job}", inputs / "detections.parquet", tmp_path, "--allowed-lateness", 9)["late_rows"] == 0
     assert run(f"drain-{job}", tmp_path)["drained"]
-    assert run("status", tmp_path)["settings"]["allowed_lateness"] == 3600
+    assert run("status", tmp_path)["settings"]["allowed_lateness"] == 9
 
 
 def test_the_rules_can_be_changed(run, inputs, tmp_path):

@@ -6,8 +6,10 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
-from dwellflow.sources.scratch import CHECKPOINT_SETTING, ScratchFolder, shared_folder
+from dwellflow.sources.scratch import CHECKPOINT_SETTING, ScratchFolder, materialize_measured, shared_folder
 from dwellflow.sources.store import Store, Table
 from tests.support import rows
 
@@ -49,6 +51,20 @@ def test_a_store_refuses_other_settings_than_it_was_built_with(spark, tmp_path):
         Store(spark, str(tmp_path), {"slot": 60})
 
 
+def test_a_task_that_fails_halfway_doubles_neither_rows_nor_measures(spark, tmp_path):
+    def failing_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost on purpose")
+
+    table = spark.range(100_000, numPartitions=2).selectExpr("id % 20 AS time", "id AS num")
+    flaky = table.mapInArrow(failing_at_first, TABLE.schema)
+    stored, measures = materialize_measured(flaky, count=F.count("*"))
+    store = Store(spark, str(tmp_path))
+    store.write(TABLE, flaky)
+    assert stored.count() == measures["count"] == store.read(TABLE).count() == 100_000
+
+
 def test_scratch_folders_lie_in_the_shared_folder_and_remove_only_themselves(spark):
     with ScratchFolder(spark, "test") as scratch:
         folder = Path(scratch.uri)
