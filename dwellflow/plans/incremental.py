@@ -60,14 +60,14 @@ def upsert_visits(deliveries: DataFrame, location: str) -> JobResult:
 
     The latest delivery wins, and within it the greatest out_time, then the greatest stay_time.
     """
-    store = Store(deliveries.sparkSession, location)
+    store = Store(deliveries.sparkSession, location, {"job": "upsert_visits"})
     rejected = _apply_new(deliveries, "in_time", store, CURRENT_VISITS, _merge_visits)
     return JobResult(store.read(CURRENT_VISITS), rejected)
 
 
 def incremental_daily_kpis(deliveries: DataFrame, location: str, limits: StayLimits = STAY_LIMITS) -> JobResult:
     """Keep ``DAILY_REPORT``, by UTC day, true to the latest version of each delivered visit."""
-    store = Store(deliveries.sparkSession, location, asdict(limits))
+    store = Store(deliveries.sparkSession, location, {"job": "incremental_daily_kpis", **asdict(limits)})
     rejected = _apply_new(deliveries, "in_time", store, _CURRENT_STAYS, partial(_revise_days, limits=limits))
     return JobResult(store.read(DAILY_REPORT), rejected)
 
@@ -75,7 +75,7 @@ def incremental_daily_kpis(deliveries: DataFrame, location: str, limits: StayLim
 def incremental_visit_extraction(deliveries: DataFrame, location: str, rule: VisitRule = VISIT_RULE) -> JobResult:
     """Keep the finished visits equal to an extraction from all sightings so far, however late they came."""
     rule.require_daily_breaks()
-    store = Store(deliveries.sparkSession, location, asdict(rule))
+    store = Store(deliveries.sparkSession, location, {"job": "incremental_visit_extraction", **asdict(rule)})
     rejected = _apply_new(deliveries, "time", store, _HEARD_SPANS, partial(_repair_visits, rule=rule))
     return JobResult(store.read(finished_visits_table(rule)), rejected)
 

@@ -24,6 +24,8 @@ _LAST_PLAUSIBLE_TIME = 2**32
 # Every append adds a folder to its partitions. Beyond this many, a partition's folders are merged.
 MAX_FOLDERS_PER_PARTITION = 64
 
+Settings = Mapping[str, str | int]
+
 
 @dataclass(frozen=True)
 class Table:
@@ -48,10 +50,11 @@ class Table:
 class Store:
     """The tables and ``progress`` under one location, as of the latest commit. One writer at a time.
 
-    ``settings`` are those that the stored data depends on; a store refuses to go on with others.
+    A writer gives its ``settings``: the name of its ``job`` and whatever else the stored data depends
+    on. A store refuses to go on with others than it was built with. Readers give none.
     """
 
-    def __init__(self, spark: SparkSession, location: str, settings: Mapping[str, int] | None = None) -> None:
+    def __init__(self, spark: SparkSession, location: str, settings: Settings | None = None) -> None:
         self.spark = spark
         self._root = Location(spark, location)
         self._commits = self._root / "commits"
@@ -62,7 +65,7 @@ class Store:
             raise ValueError(f"{location} was built with {self.settings}, not {settings}")
 
     @property
-    def settings(self) -> Mapping[str, int] | None:
+    def settings(self) -> Settings | None:
         """The settings that the store was built with."""
         return self._state["settings"]
 

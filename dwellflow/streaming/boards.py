@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame
@@ -20,7 +19,7 @@ from dwellflow.reports.traffic import bounces_by
 from dwellflow.rules import STAY_LIMITS, StayLimits
 from dwellflow.session import session_settings
 from dwellflow.sources.scratch import ScratchFolder
-from dwellflow.sources.store import Store, Table
+from dwellflow.sources.store import Settings, Store, Table
 from dwellflow.streaming.runner import AVAILABLE_NOW, ApplyBatch, Trigger, start_stream, with_partitions
 
 BOUNCE_RATE = Table("bounce_rate", "time long, jump_rate double, jump_num long, visit_num long", "time", 4 * WEEK)
@@ -38,7 +37,7 @@ def start_bounce_rate(
 ) -> StreamingQuery:
     """Keep ``BOUNCE_RATE`` current, with one row per five minutes of the clock."""
     report = bounces_by(arrivals(visits), floor_to("in_time", FIVE_MINUTES), limits)
-    return _start_board(report, location, _revise_bounces, trigger, asdict(limits))
+    return _start_board(report, location, {"job": "stream_bounce_rate", **asdict(limits)}, _revise_bounces, trigger)
 
 
 def start_arrivals_departures(visits: DataFrame, location: str, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
@@ -49,7 +48,7 @@ def start_arrivals_departures(visits: DataFrame, location: str, trigger: Trigger
         .groupBy(floor_to("time", FIVE_MINUTES).alias("time"))
         .agg(F.count_if(F.col("leaves") == 0).alias("in_num"), F.count_if(F.col("leaves") == 1).alias("out_num"))
     )
-    return _start_board(movements, location, _revise_movements, trigger)
+    return _start_board(movements, location, {"job": "stream_arrivals_departures"}, _revise_movements, trigger)
 
 
 def start_come_in_rate(
@@ -62,17 +61,17 @@ def start_come_in_rate(
     """
     arrived = arrivals(visits).select(F.col("in_time").alias("time"), F.lit(1).alias("arrival_num"))
     read = people_flow.where(is_reading()).select("time", F.col("num").alias("flow_num"))
-    return start_stream(stack(arrived, read), location, _match_readings, trigger)
+    return start_stream(stack(arrived, read), location, {"job": "stream_come_in_rate"}, _match_readings, trigger)
 
 
 def _start_board(
-    counts: DataFrame, location: str, revise: ApplyBatch, trigger: Trigger, settings: Mapping[str, int] | None = None
+    counts: DataFrame, location: str, settings: Settings, revise: ApplyBatch, trigger: Trigger
 ) -> StreamingQuery:
     """Let Spark keep the running ``counts``, and hand those that changed to ``revise``."""
     spark = counts.sparkSession
     state_partitions = math.ceil(spark.sparkContext.defaultParallelism / _CORES_PER_STATE_PARTITION)
     with session_settings(spark, {"spark.sql.shuffle.partitions": str(state_partitions)}):
-        return start_stream(counts, location, revise, trigger, "update", settings)
+        return start_stream(counts, location, settings, revise, trigger, "update")
 
 
 def _revise_bounces(batch: DataFrame, store: Store, scratch: ScratchFolder) -> None:

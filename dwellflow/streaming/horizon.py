@@ -8,8 +8,9 @@ gives the same result as the live stream. Deliveries must land in ascending ``ba
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellflow.operators.joins import as_lookup
@@ -37,3 +38,15 @@ def admit(batch: DataFrame, store: Store, scratch: ScratchFolder, allowed: int)
     logger.info("dropped %d late sightings, %d since the start", late_rows, progress["late_rows"])
     horizon = None if progress["newest"] is None else progress["newest"] - allowed
     return marked.where(~is_late(allowed)).select("mac", "time"), horizon
+
+
+def drain(spark: SparkSession, location: str, job: str, publish_rest: Callable[[Store], None]) -> None:
+    """End the stopped stream of ``job`` for good, letting it first publish what the horizon held back."""
+    store = Store(spark, location)
+    if store.settings is None:
+        return
+    if store.settings["job"] != job:
+        raise ValueError(f"{location} belongs to {store.settings['job']}, not {job}")
+    if not store.progress.get("drained"):
+        publish_rest(store)
+        store.commit(drained=True)

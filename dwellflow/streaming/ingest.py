@@ -24,7 +24,8 @@ def start_log_ingest(spark: SparkSession, log: str, location: str, trigger: Trig
     """
     text = spark.readStream.text(log, lineSep="\n", recursiveFileLookup=True)
     parsed = SIGHTING_LINES.parse(text.select("_metadata.file_path", F.col("value").alias("line")))
-    return start_stream(parsed.withColumn("line", F.when(~is_ok(), F.col("line"))), location, _ingest, trigger)
+    lines = parsed.withColumn("line", F.when(~is_ok(), F.col("line")))
+    return start_stream(lines, location, {"job": "stream_log_ingest"}, _ingest, trigger)
 
 
 def _ingest(batch: DataFrame, store: Store, scratch: ScratchFolder) -> None:

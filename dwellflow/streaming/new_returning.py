@@ -22,7 +22,7 @@ def start_new_returning(visits: DataFrame, location: str, trigger: Trigger = AVA
     The device is new unless that delivery or an earlier one shows it on an earlier day. Rows are never
     revised, so a late visit can make a device new twice. Deliveries must land in ascending ``batch_no``.
     """
-    return start_stream(device_visits(visits), location, _announce, trigger)
+    return start_stream(device_visits(visits), location, {"job": "stream_new_returning"}, _announce, trigger)
 
 
 def _announce(batch: DataFrame, store: Store, scratch: ScratchFolder) -> None:

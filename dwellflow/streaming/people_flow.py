@@ -14,13 +14,14 @@ from dwellflow.operators.presence import PAGE_BUCKETS, bucket_masks, devices_per
 from dwellflow.operators.tally import stack
 from dwellflow.sources.scratch import ScratchFolder
 from dwellflow.sources.store import Store, Table
-from dwellflow.streaming.horizon import admit
+from dwellflow.streaming.horizon import admit, drain
 from dwellflow.streaming.runner import AVAILABLE_NOW, Trigger, start_stream
 
 MINUTES = Table("minutes", "time long, num long, recent_num long", time="time")
 RECENT_MINUTES = 5
 # The devices' masks for the pages that have unpublished minutes.
 _OPEN_PAGES = Table("open_pages", "mac string, page long, num long, recent_num long")
+_JOB = "stream_people_flow"
 
 
 def start_people_flow(
@@ -31,15 +32,16 @@ def start_people_flow(
     ``num`` counts the devices heard in the minute, ``recent_num`` those of it and the four before.
     """
     apply = partial(_count, allowed_lateness=allowed_lateness)
-    return start_stream(detections, location, apply, trigger, settings={"allowed_lateness": allowed_lateness})
+    return start_stream(detections, location, {"job": _JOB, "allowed_lateness": allowed_lateness}, apply, trigger)
 
 
 def drain_people_flow(spark: SparkSession, location: str) -> None:
     """Once the stream has ended and stopped, append the minutes that were still open."""
-    store = Store(spark, location)
-    if store.settings and not store.progress.get("drained"):
-        store.write(MINUTES, _unpublished_minutes(store.read(_OPEN_PAGES), store))
-        store.commit(drained=True)
+    drain(spark, location, _JOB, _publish_open_minutes)
+
+
+def _publish_open_minutes(store: Store) -> None:
+    store.write(MINUTES, _unpublished_minutes(store.read(_OPEN_PAGES), store))
 
 
 def _count(batch: DataFrame, store: Store, scratch: ScratchFolder, allowed_lateness: int) -> None:

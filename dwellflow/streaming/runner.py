@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from dwellflow.sources.location import Location
 from dwellflow.sources.scratch import ScratchFolder, materialize_measured
-from dwellflow.sources.store import Store, Table
+from dwellflow.sources.store import Settings, Store, Table
 
 Trigger = Mapping[str, Any]
 AVAILABLE_NOW: Trigger = {"availableNow": True}
@@ -32,10 +32,10 @@ def read_landing(spark: SparkSession, folder: str, schema: StructType) -> DataFr
 def start_stream(
     stream: DataFrame,
     location: str,
+    settings: Settings,
     apply: ApplyBatch,
     trigger: Trigger,
     output_mode: str = "append",
-    settings: Mapping[str, int] | None = None,
 ) -> StreamingQuery:
     """Run ``apply`` on each micro-batch, against the store at ``location``.
 

@@ -28,12 +28,13 @@ from dwellflow.operators.visits import (
 from dwellflow.rules import VISIT_RULE, VisitRule
 from dwellflow.sources.scratch import ScratchFolder, materialize
 from dwellflow.sources.store import Store, Table
-from dwellflow.streaming.horizon import admit
+from dwellflow.streaming.horizon import admit, drain
 from dwellflow.streaming.runner import AVAILABLE_NOW, Trigger, start_stream
 
 VISITS = Table("visits", "mac string, in_time long, out_time long, stay_time long", time="in_time")
 _PARKED = Table("parked", "mac string, in_time long, out_time long")
 _UNSETTLED = Table("unsettled", "mac string, first_time long, last_time long")
+_JOB = "stream_visits"
 
 
 def start_visits(
@@ -45,17 +46,18 @@ def start_visits(
 ) -> StreamingQuery:
     """Append each finished visit of the stream ``detections`` to ``VISITS``, once and for good."""
     apply = partial(_extract, rule=rule, allowed_lateness=allowed_lateness)
-    settings = {**asdict(rule), "allowed_lateness": allowed_lateness}
-    return start_stream(detections, location, apply, trigger, settings=settings)
+    settings = {"job": _JOB, "allowed_lateness": allowed_lateness, **asdict(rule)}
+    return start_stream(detections, location, settings, apply, trigger)
 
 
 def drain_visits(spark: SparkSession, location: str) -> None:
     """Once the stream has ended and stopped, append the finished visits that were not yet settled."""
-    store = Store(spark, location)
-    if store.settings and not store.progress.get("drained"):
-        rule = VisitRule(store.settings["slot"], store.settings["back_off"])
-        store.write(VISITS, visits_from_spans(store.read(_UNSETTLED), rule))
-        store.commit(drained=True)
+    drain(spark, location, _JOB, _publish_unsettled)
+
+
+def _publish_unsettled(store: Store) -> None:
+    rule = VisitRule(store.settings["slot"], store.settings["back_off"])
+    store.write(VISITS, visits_from_spans(store.read(_UNSETTLED), rule))
 
 
 def _extract(batch: DataFrame, store: Store, scratch: ScratchFolder, rule: VisitRule, allowed_lateness: int) -> None:

@@ -70,6 +70,13 @@ def test_sighting_streams_can_be_drained(run, inputs, tmp_path, job):
     assert run("status", tmp_path)["settings"]["allowed_lateness"] == 9
 
 
+def test_a_store_is_refused_to_any_job_but_its_own(run, inputs, tmp_path):
+    run("stream-visits", inputs / "detections.parquet", tmp_path)
+    for other in (["drain-people-flow"], ["upsert-visits", inputs / "visits.parquet"]):
+        with pytest.raises(ValueError, match="stream_visits"):
+            run(*other, tmp_path)
+
+
 def test_the_rules_can_be_changed(run, inputs, tmp_path):
     run("bounce-rate", inputs / "visits.txt", tmp_path, "--step", 3, "--bounce", 59)
     assert [(line["time"], line["jump_num"]) for line in published_lines(tmp_path / "bounce_rate")] == [(0, 0), (3, 0)]
