@@ -13,13 +13,13 @@ from dwellflow.operators.joins import join_back
 from dwellflow.sources.scratch import ScratchFolder, materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, folder: ScratchFolder | None = None) -> DataFrame:
     """(node, root) for every node with an edge to another, ``root`` being the least of its component.
 
-    ``edges`` has two columns of the same type. Each pass is written to shared storage, so a lost
-    executor costs part of one pass only.
+    ``edges`` has two columns of the same type. Each pass is written to the scratch ``folder``, so a lost
+    executor costs part of one pass only. The result reads from there.
     """
-    folder = ScratchFolder(edges.sparkSession, "components")
+    folder = folder or ScratchFolder(edges.sparkSession, "components")
     ends = edges.columns
     downward = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("other"))
     links = materialize(_proper(downward), folder)
