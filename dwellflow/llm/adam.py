@@ -24,7 +24,7 @@ class Adam:
         self._steps += 1
         step = self.learning_rate * (1 - _SQUARE_DECAY**self._steps) ** 0.5 / (1 - _MEAN_DECAY**self._steps)
         for name, (mean, square) in self._moments.items():
-            gradient = gradients[name].astype(mean.dtype) + _GRADIENT_FLOOR
+            gradient = gradients[name].astype(mean.dtype, copy=False) + _GRADIENT_FLOOR
             mean += (1 - _MEAN_DECAY) * (gradient - mean)
             square += (1 - _SQUARE_DECAY) * (gradient * gradient - square)
             self.weights[name] -= step * mean / (np.sqrt(square) + _EPSILON)

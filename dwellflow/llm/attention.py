@@ -21,7 +21,7 @@ class _Activations(NamedTuple):
     queries: np.ndarray
     attention: np.ndarray
     features: np.ndarray
-    probabilities: np.ndarray
+    odds: np.ndarray
 
 
 class CausalAttention:
@@ -43,61 +43,78 @@ class CausalAttention:
             "embedding": random.normal(0, 0.3, (rows, width)),
             "query": random.normal(0, 0.1, (width, width)),
             "distance": -np.abs(np.arange(window) - 1.0).clip(max=4),
-            "output": np.zeros((2 * width, len(class_shares))),
+            "output": np.zeros((len(class_shares), 2 * width)),
             "bias": np.log(class_shares),
         }
         return cls({name: value.astype(np.float32) for name, value in weights.items()}, stride)
 
-    def predict(self, contexts: np.ndarray) -> np.ndarray:
-        """From embedding rows (windows, window) to class probabilities (windows * stride, classes)."""
-        return self._forward(contexts).probabilities
+    def probabilities(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """The probability of each of the ``stride`` target classes per window, from embedding rows (windows, window)."""
+        odds, prior = self._forward(contexts).odds, np.exp(self.weights["bias"])
+        return odds.take(_cells_of(targets)) * prior.take(targets) / (prior @ odds)
 
     def gradients(self, contexts: np.ndarray, targets: np.ndarray, counted: np.ndarray) -> Weights:
         """The gradients of the mean negative log-probability of those ``targets`` that are ``counted``."""
-        tokens, queries, attention, features, d_logits = self._forward(contexts)
-        rows, width = self.weights["embedding"].shape
-        d_logits[np.arange(len(targets)), targets] -= 1
-        d_logits[~counted] = 0
-        d_own, d_attended = (d_logits @ half.T for half in np.split(self.weights["output"], 2))
-        d_attended = d_attended.reshape(queries.shape)
+        tokens, queries, attention, features, errors = self._forward(contexts)
+        width, prior = tokens.shape[2], np.exp(self.weights["bias"])
+        # From the odds to the gradient of the logits, but for the prior, which is applied to smaller arrays below.
+        totals = prior @ errors
+        np.subtract.at(errors.ravel(), _cells_of(targets), totals / prior.take(targets))
+        errors *= counted / (totals * int(counted.sum()))
+        d_features = errors.T @ (self.weights["output"] * prior[:, None])
+        d_own, d_attended = np.split(d_features.reshape(len(tokens), self.stride, -1), 2, axis=2)
 
         d_scores = d_attended @ tokens.swapaxes(1, 2)
         d_scores -= _row_sums(d_scores * attention)
         d_scores *= attention
         d_queries = (d_scores @ tokens).reshape(-1, width)
-        d_tokens = attention.swapaxes(1, 2) @ d_attended + d_scores.swapaxes(1, 2) @ queries
-        d_tokens[:, -self.stride :] += (d_own + d_queries @ self.weights["query"].T).reshape(queries.shape)
-
-        visible, used = self._distances >= 0, contexts.ravel()
-        sums = {
-            "embedding": np.stack([np.bincount(used, d, rows) for d in d_tokens.reshape(-1, width).T], axis=1),
+        d_tokens = attention.swapaxes(1, 2) @ d_attended
+        d_tokens += d_scores.swapaxes(1, 2) @ queries
+        d_tokens[:, -self.stride :] += d_own + (d_queries @ self.weights["query"].T).reshape(d_own.shape)
+
+        d_embedding = np.zeros_like(self.weights["embedding"])
+        for column, d_column in zip(d_embedding.T, d_tokens.reshape(-1, width).T):
+            np.add.at(column, contexts.ravel(), d_column)
+        visible = self._distances >= 0
+        return {
+            "embedding": d_embedding,
             "query": features[:, :width].T @ d_queries,
             "distance": np.bincount(self._distances[visible], d_scores.sum(axis=0)[visible], self.window),
-            "output": features.T @ d_logits,
-            "bias": np.ones(len(d_logits), d_logits.dtype) @ d_logits,
+            "output": errors @ features * prior[:, None],
+            "bias": _row_sums(errors).ravel() * prior,
         }
-        return {name: total / np.count_nonzero(counted) for name, total in sums.items()}
 
     def _forward(self, contexts: np.ndarray) -> _Activations:
-        tokens = self.weights["embedding"].take(contexts, axis=0)
-        own = tokens[:, -self.stride :].reshape(-1, tokens.shape[2])
-        queries = (own @ self.weights["query"]).reshape(len(tokens), self.stride, -1)
-        by_distance = np.where(self._distances >= 0, np.exp(self.weights["distance"][self._distances]), 0)
-        attention = _softmax(queries @ tokens.swapaxes(1, 2), by_distance)
-        features = np.hstack([own, (attention @ tokens).reshape(own.shape)])
-        probabilities = _softmax(features @ self.weights["output"], np.exp(self.weights["bias"]))
-        return _Activations(tokens, queries, attention, features, probabilities)
+        """The ``odds`` are by (class, prediction), and still to be weighted by the classes' priors and normalised.
+
+        They are the largest array, so they get the long rows along which NumPy is fast, and as few passes as possible.
+        """
+        embedding = self.weights["embedding"]
+        tokens, width = embedding.take(contexts, axis=0), embedding.shape[1]
+        # Each predicting token's embedding twice. The second one is overwritten by what the token attends to.
+        features = embedding.take(contexts[:, -self.stride :].repeat(2), axis=0).reshape(-1, 2 * width)
+        queries = (features[:, :width] @ self.weights["query"]).reshape(len(tokens), self.stride, width)
+
+        attention = _exponentials(queries @ tokens.swapaxes(1, 2))
+        attention *= np.where(self._distances >= 0, np.exp(self.weights["distance"][self._distances]), 0)
+        attention *= 1 / _row_sums(attention)
+        np.matmul(attention, tokens, out=features.reshape(len(tokens), self.stride, -1)[:, :, width:])
+        return _Activations(tokens, queries, attention, features, _exponentials(self.weights["output"] @ features.T))
+
+
+def _exponentials(scores: np.ndarray) -> np.ndarray:
+    """Replace ``scores`` by their exponentials. Looking for one beyond the limit is cheaper than clipping all."""
+    if max(scores.max(), -scores.min()) > _SCORE_LIMIT:
+        scores.clip(-_SCORE_LIMIT, _SCORE_LIMIT, out=scores)
+    return np.exp(scores, out=scores)
 
 
-def _softmax(scores: np.ndarray, prior: np.ndarray) -> np.ndarray:
-    """The softmax of ``scores + log(prior)`` along the last axis, computed in place. A prior of 0 masks its place."""
-    np.exp(scores.clip(-_SCORE_LIMIT, _SCORE_LIMIT, out=scores), out=scores)
-    scores *= prior
-    scores /= _row_sums(scores)
-    return scores
+def _cells_of(targets: np.ndarray) -> np.ndarray:
+    """Where each prediction's target class lies in the flattened odds."""
+    return targets * len(targets) + np.arange(len(targets))
 
 
 def _row_sums(values: np.ndarray) -> np.ndarray:
-    """Sums along a short last axis, which a matrix product makes much faster than ``sum``."""
+    """Sums along the last axis, which a matrix product makes much faster than ``sum``."""
     length = values.shape[-1]
     return (values.reshape(-1, length) @ np.ones(length, values.dtype)).reshape(*values.shape[:-1], 1)

@@ -11,8 +11,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Splitting a text takes some tens of times its size, so a task never works on much more than this at once.
-CHUNK_BYTES = 4 * 1024 * 1024
+# Splitting a text takes ten to twenty times its size, so a task never works on much more than this at once.
+CHUNK_BYTES = 8 * 1024 * 1024
 
 
 def chunks(values: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.Array]:

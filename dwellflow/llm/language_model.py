@@ -26,7 +26,7 @@ from dwellflow.llm.corpus import document_identity, whole_text
 from dwellflow.llm.subwords import Subwords
 from dwellflow.sources.scratch import ScratchFolder, materialize
 
-_WINDOWS_SCORED_AT_ONCE = 256
+_WINDOWS_SCORED_AT_ONCE = 512
 _SMOOTHING = 0.1
 
 
@@ -52,17 +52,12 @@ class Architecture:
 class _Phase(NamedTuple):
     """A share of the training texts after which the copies are averaged. Early ones are short, to keep them alike."""
 
-    parts: range
+    share: int
     batch_windows: int
     learning_rate: float
 
 
-_PHASES = (
-    _Phase(range(0, 1), 32, 0.02),
-    _Phase(range(1, 4), 64, 0.02),
-    _Phase(range(4, 16), 256, 0.015),
-    _Phase(range(16, 64), 512, 0.008),
-)
+_PHASES = (_Phase(1, 32, 0.02), _Phase(3, 64, 0.02), _Phase(12, 256, 0.015), _Phase(48, 512, 0.008))
 
 
 @dataclass(frozen=True)
@@ -73,16 +68,16 @@ class LanguageModel:
     id_type: np.dtype
     row_of: np.ndarray
     class_of: np.ndarray
-    share_of: np.ndarray
+    log_share_of: np.ndarray
 
     def score(self, texts: pa.Array) -> pa.Array:
         """The log10 probability of each encoded text, every token of it predicted exactly once."""
         scores = np.zeros(len(texts))
         for owners, contexts, targets, counted in self._batches(texts, _WINDOWS_SCORED_AT_ONCE):
-            of_class = self.network.predict(contexts)[np.arange(len(targets)), self.class_of[targets]]
-            logs = np.log10(of_class * self.share_of[targets]) * counted
-            np.add.at(scores, owners, logs.reshape(len(owners), -1).sum(axis=1))
-        return pa.array(scores)
+            of_class = self.network.probabilities(contexts, self.class_of.take(targets))
+            logs = (np.log(of_class) + self.log_share_of.take(targets)) * counted
+            np.add.at(scores, owners, logs.reshape(len(owners), -1) @ np.ones(self.network.stride))
+        return pa.array(scores / np.log(10))
 
     def learn(self, texts: pa.Array, optimiser: Adam, batch_windows: int) -> None:
         """Train on every token of the encoded texts once, taking their windows in random order."""
@@ -109,17 +104,18 @@ class LanguageModel:
         lengths = pc.binary_length(texts).to_numpy() // self.id_type.itemsize
         lead, n_windows = window - stride + 1, -(-lengths // stride)
         origins = offsets_of(lead + n_windows * stride)
-        padded = np.full(origins[-1], end, self.id_type)
-        padded[ranges(origins[:-1] + lead, lengths)] = _ids(texts, self.id_type)
-
-        owners = np.repeat(np.arange(len(texts)), n_windows)
-        advance = ranges(0, n_windows) * stride
+        padding = np.array(end, self.id_type).tobytes()
+        rests = (n_windows * stride - lengths).tolist()
+        padded = b"".join(padding * lead + ids + padding * rest for ids, rest in zip(texts.to_pylist(), rests))
+
+        owners, advance = np.repeat(np.arange(len(texts)), n_windows), ranges(0, n_windows) * stride
+        windows = sliding_window_view(np.frombuffer(padded, self.id_type), window + 1)[origins[owners] + advance]
+        n_targets = np.minimum(lengths[owners] - advance, stride)
+        first_places = np.tri(stride + 1, stride, -1, dtype=bool)
         order = np.random.default_rng(0).permutation(len(owners)) if shuffled else np.arange(len(owners))
-        all_windows = sliding_window_view(padded, window + 1)
         for batch in np.split(order, range(size, len(order), size)):
-            windows = all_windows[origins[owners[batch]] + advance[batch]].astype(np.intp)
-            counted = np.arange(stride) < (lengths[owners[batch]] - advance[batch])[:, None]
-            yield owners[batch], self.row_of.take(windows[:, :-1]), windows[:, -stride:].ravel(), counted.ravel()
+            ids, counted = windows.take(batch, axis=0).astype(np.intp), first_places.take(n_targets[batch], axis=0)
+            yield owners[batch], self.row_of.take(ids[:, :-1]), ids[:, -stride:].ravel(), counted.ravel()
 
 
 def score_documents(
@@ -133,9 +129,12 @@ def score_documents(
     """
     identity = document_identity()
     with ScratchFolder(docs.sparkSession, "language-model") as scratch:
-        columns = docs.select(*identity.values(), is_training, encode(whole_text(), subwords))
-        encoded = materialize(columns.toDF(*identity, "is_training", "ids"), scratch)
-        model = train_model(encoded.where("is_training"), subwords, architecture)
+        phase = F.when(is_training, training_phase(identity["text_hash"]))
+        encoded = docs.select(*identity.values(), encode(whole_text(), subwords), phase).toDF(*identity, "ids", "phase")
+        table = (scratch / "encoded").uri
+        encoded.write.partitionBy("phase").parquet(table)
+        encoded = docs.sparkSession.read.schema(encoded.schema).parquet(table)
+        model = train_model(encoded.where(F.col("phase").isNotNull()), subwords, architecture)
         return materialize(encoded.select(*identity, log_probability(F.col("ids"), model).alias("score")))
 
 
@@ -149,14 +148,19 @@ def log_probability(ids: Column, model: LanguageModel) -> Column:
     return by_chunk(model.score, ids, "double")
 
 
+def training_phase(draw: Column) -> Column:
+    """The phase of training in which a text is learnt from, chosen by a hash of it."""
+    phases = [number for number, phase in enumerate(_PHASES) for _ in range(phase.share)]
+    return F.get(F.lit(phases), F.pmod(draw, len(phases)).cast("int"))
+
+
 def train_model(
     encoded: DataFrame, subwords: Subwords, architecture: Architecture = Architecture(), epochs: int = 1
 ) -> LanguageModel:
-    """Train on the column ``ids`` of all rows of ``encoded``, which is read five times and should be stored."""
+    """Train on all rows (ids, phase) of ``encoded``, which is best stored partitioned by its ``training_phase``."""
     model = _untrained(_count_pieces(encoded, subwords) + _SMOOTHING, subwords, architecture)
-    part = F.pmod(F.xxhash64("ids"), _PHASES[-1].parts.stop)
-    for phase in _PHASES * epochs:
-        model = _train_copies(model, encoded.where(part.between(phase.parts[0], phase.parts[-1])), phase)
+    for number, phase in list(enumerate(_PHASES)) * epochs:
+        model = _train_copies(model, encoded.where(F.col("phase") == number), phase)
     return model
 
 
@@ -218,7 +222,7 @@ def _untrained(counts: np.ndarray, subwords: Subwords, architecture: Architectur
     totals = np.bincount(class_of, counts)
     shape = (rows, architecture.width, architecture.window, architecture.stride)
     network = CausalAttention.untrained(*shape, class_shares=totals / totals.sum())
-    return LanguageModel(network, subwords.id_type, row_of, class_of, counts / totals[class_of])
+    return LanguageModel(network, subwords.id_type, row_of, class_of, np.log(counts / totals[class_of]))
 
 
 def _ids(texts: pa.Array, id_type: np.dtype) -> np.ndarray:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from dwellflow.llm import queries
 from dwellflow.llm.attention import CausalAttention
 from dwellflow.llm.corpus import tokenizer_file
-from dwellflow.llm.language_model import Architecture, LanguageModel, score_documents, train_model
+from dwellflow.llm.language_model import Architecture, LanguageModel, score_documents, train_model, training_phase
 from dwellflow.llm.subwords import Subwords
 from dwellflow.llm.unigram import unigram_scores
 from tests.llm.support import DOCS, ODD_DOCS, prose, with_extras, write_corpus
@@ -49,7 +49,8 @@ def subwords() -> Subwords:
 @pytest.fixture(scope="module")
 def model(frames, subwords) -> LanguageModel:
     encoded = subwords.encode(pa.array([rhyme(seed) for seed in range(15_000)]))
-    return train_model(frames.of([(ids,) for ids in encoded.to_pylist()], "ids binary"), subwords)
+    table = frames.of([(ids,) for ids in encoded.to_pylist()], "ids binary")
+    return train_model(table.withColumn("phase", training_phase(F.xxhash64("ids"))), subwords)
 
 
 def test_gradients_match_finite_differences():
@@ -59,7 +60,7 @@ def test_gradients_match_finite_differences():
     contexts, targets, counted = draw.integers(0, 6, (4, 5)), draw.integers(0, 4, 8), np.arange(8) < 7
 
     def loss() -> float:
-        return -np.log(network.predict(contexts)[np.arange(8), targets][counted]).mean()
+        return -np.log(network.probabilities(contexts, targets)[counted]).mean()
 
     for name, gradient in network.gradients(contexts, targets, counted).items():
         for place in np.ndindex(gradient.shape):
