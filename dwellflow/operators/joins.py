@@ -19,8 +19,16 @@ def as_lookup(rows: DataFrame, folder: Location | None = None, limit_bytes: int
     That spares the large side its shuffle. Beyond the limit the join is an ordinary shuffled one,
     whose hot keys adaptive execution splits.
     """
-    stored, size = materialize_measured(rows, folder, bytes=total(sum(map(_bytes_in_memory, rows.schema))))
-    return F.broadcast(stored) if size["bytes"] <= limit_bytes else stored.hint("merge")
+    return as_measured_lookup(rows, folder, limit_bytes)[0]
+
+
+def as_measured_lookup(
+    rows: DataFrame, folder: Location | None = None, limit_bytes: int = BROADCAST_LIMIT_BYTES, **measures: Column
+) -> tuple[DataFrame, dict]:
+    """``as_lookup``, and the values of some aggregates, which are taken during the same pass."""
+    size = total(sum(map(_bytes_in_memory, rows.schema)))
+    stored, measured = materialize_measured(rows, folder, bytes=size, **measures)
+    return F.broadcast(stored) if measured["bytes"] <= limit_bytes else stored.hint("merge"), measured
 
 
 def join_back(rows: DataFrame, summaries: DataFrame, key: str, how: str = "inner") -> DataFrame:

@@ -39,13 +39,18 @@ class Table:
     @property
     def columns(self) -> dict[str, str]:
         """The type of each column, by name."""
-        return dict(column.split() for column in self.schema.split(","))
+        return dict(column.split() for column in self.schema.split(", "))
 
     def partition(self, time: str | None = None) -> Column:
         """The number of the partition for the table's own time, or for another column."""
         clamped = F.least(F.greatest(F.expr(time or self.time), F.lit(0)), F.lit(_LAST_PLAUSIBLE_TIME))
         return whole_quotient(clamped, self.period)
 
+    def filed(self, rows: DataFrame) -> DataFrame:
+        """The table's columns of ``rows``, and the ``part`` in which each belongs."""
+        columns = (F.col(name).cast(kind) for name, kind in self.columns.items())
+        return rows.select(*columns, self.partition().alias("part"))
+
 
 class Store:
     """The tables and ``progress`` under one location, as of the latest commit. One writer at a time.
@@ -90,12 +95,25 @@ class Store:
             return self.spark.range(1).select(*nulls).limit(0)
         return self.spark.read.schema(table.schema).parquet(*paths)
 
-    def write(self, table: Table, rows: DataFrame, replacing: Collection[int] = ()) -> set[int]:
-        """Empty the partitions ``replacing`` and add ``rows``. Returns the partitions that got rows."""
-        written = self._add_folders(table, rows, replacing)
+    def take(self, table: Table) -> DataFrame:
+        """Empty the table, and return the rows that it had."""
+        rows = self.read(table)
+        self._state["tables"][table.name] = []
+        return rows
+
+    def write(
+        self, table: Table, rows: DataFrame, replacing: Collection[int] = (), keeping: DataFrame | None = None
+    ) -> set[int]:
+        """Empty the partitions ``replacing``, but for their rows ``keeping``, and add ``rows``.
+
+        New rows are brought together by partition, so that not every task writes a file to each. Returns the
+        partitions that got rows.
+        """
+        filed = table.filed(rows).hint("rebalance", "part")
+        written = self._add_folders(table, filed if keeping is None else filed.union(table.filed(keeping)), replacing)
         folder_counts = Counter(partition for partition, _ in self._folders(table))
         if fragmented := {partition for partition in written if folder_counts[partition] > MAX_FOLDERS_PER_PARTITION}:
-            self._add_folders(table, self.read(table, fragmented).hint("rebalance"), replacing=fragmented)
+            self._add_folders(table, table.filed(self.read(table, fragmented)).hint("rebalance", "part"), fragmented)
         return written
 
     def rewrite(self, table: Table, rows: DataFrame) -> None:
@@ -122,9 +140,9 @@ class Store:
     def _commit_files(self) -> list[Location]:
         return [self._commits / name for name in self._commits.names() if name.endswith(".json")]
 
-    def _add_folders(self, table: Table, rows: DataFrame, replacing: Collection[int]) -> set[int]:
+    def _add_folders(self, table: Table, filed: DataFrame, replacing: Collection[int]) -> set[int]:
         target = (self._root / table.name).unique_child("step")
-        rows.select(*table.columns, table.partition().alias("part")).write.partitionBy("part").parquet(target.uri)
+        filed.write.partitionBy("part").parquet(target.uri)
         added = {
             int(name.removeprefix("part=")): f"{table.name}/{target.name}/{name}"
             for name in target.names()
