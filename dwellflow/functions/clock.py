@@ -32,6 +32,12 @@ def floor_to(time: ColumnOrName, step: int, origin: int = 0) -> Column:
     return time - excess
 
 
+def cell_number(time: ColumnOrName, step: int) -> Column:
+    """``time / step`` rounded down. Unlike the start of that cell, it exists for every 64-bit time."""
+    time = as_column(time)
+    return whole_quotient(time, step) - (time % step < 0).cast("int")
+
+
 def ceil_to(time: ColumnOrName, step: int) -> Column:
     """The least multiple of ``step`` that is not before ``time``."""
     return -floor_to(-as_column(time), step)

@@ -22,20 +22,20 @@ def rate(part: ColumnOrName, whole: ColumnOrName) -> Column:
 
 
 def stay_counters(limits: StayLimits = STAY_LIMITS) -> list[Column]:
-    """Aggregates of ``stay_time`` that add up across groups, named as in ``STAY_COUNTERS``."""
+    """Aggregates of ``stay_time`` that add up, and subtract, exactly across groups, named as in ``STAY_COUNTERS``."""
     stay = F.col("stay_time")
     return [
         F.count("*").alias("visit_num"),
         F.count_if(stay <= limits.bounce).alias("jump_num"),
         F.count_if(stay >= limits.deep).alias("deep_num"),
-        total(stay.cast("double")).alias("stay_sum"),
+        total(stay.cast("decimal(20, 0)")).alias("stay_sum"),
         F.count(stay).alias("stay_num"),
     ]
 
 
 def mean_stay() -> Column:
     """``avg_stay_time`` from the stay counters; null if no stay is known."""
-    return F.try_divide("stay_sum", "stay_num").alias("avg_stay_time")
+    return F.try_divide(F.col("stay_sum").cast("double"), "stay_num").alias("avg_stay_time")
 
 
 def stay_rates(bounce_name: str = "jump_rate", deep_name: str = "deep_rate") -> list[Column]:
