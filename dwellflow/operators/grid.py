@@ -12,6 +12,9 @@ from dwellflow.functions.columns import ColumnOrName, as_column
 
 _LATEST_TIME = 2**63 - 1
 
+# The first and the last time that a grid is to cover; None where there are no rows.
+Span = tuple[int | None, int | None]
+
 
 @dataclass(frozen=True)
 class Grid:
@@ -36,9 +39,11 @@ class Grid:
         return cls(first, (last - first) // step + 1, step, closed)
 
     @classmethod
-    def covering(cls, rows: DataFrame, time: ColumnOrName, step: int, closed: bool = True) -> Grid:
-        """The grid from the least to the greatest ``time`` of ``rows``. Runs one aggregate."""
-        first, last = rows.agg(F.min(time), F.max(time)).first()
+    def covering(
+        cls, rows: DataFrame, time: ColumnOrName, step: int, closed: bool = True, span: Span | None = None
+    ) -> Grid:
+        """The grid from the least to the greatest ``time`` of ``rows``. Without that ``span``, runs one aggregate."""
+        first, last = span or rows.agg(F.min(time), F.max(time)).first()
         return cls.spanning(first, last, step, closed)
 
     @property

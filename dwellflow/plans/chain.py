@@ -10,18 +10,31 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dwellflow.functions.clock import MINUTE
+from dwellflow.operators.grid import Grid, Span
 from dwellflow.operators.visits import extract_visits
 from dwellflow.plans import jobs
 from dwellflow.reports import daily, traffic
 from dwellflow.rules import STAY_LIMITS, VISIT_RULE, StayLimits, VisitRule
 from dwellflow.sources.outputs import Outputs
-from dwellflow.sources.scratch import materialize
+from dwellflow.sources.scratch import ScratchFolder, materialize_measured
 
 logger = logging.getLogger(__name__)
 
 _RECEIPT = "_made_from.json"
 
 
+class _Visits:
+    """Visits stored as Parquet ``rows``, with the spans of all reports' buckets, which are measured on the way."""
+
+    def __init__(self, visits: DataFrame, scratch: ScratchFolder) -> None:
+        visit = F.struct("in_time", "out_time")
+        self.rows, ends = materialize_measured(visits, scratch, first=F.min(visit), last=F.max(visit))
+        first, last = (ends[end] or (None, None) for end in ("first", "last"))
+        self.arrivals: Span = (first[0], last[0])
+        self.departures: Span = (first[1], last[1])
+
+
 def log_to_reports_job(
     spark: SparkSession,
     log: str,
@@ -39,30 +52,34 @@ def log_to_reports_job(
     outputs = Outputs(spark, output)
     source = {"log": _fingerprint(spark, log), "repair_clocks": repair_clocks, **asdict(rule), **asdict(limits)}
 
-    def step(name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    def kept(name: str) -> DataFrame | None:
         receipt = outputs.root / name / _RECEIPT
         made = receipt.read_json() if receipt.exists() else {}
-        if made.get("source") == source:
-            logger.info("keeping finished output %s", outputs.path(name))
-            return outputs.read_json_lines(name, made["schema"])
-        write = outputs.write_json_lines if name == jobs.VISITS else outputs.write_report
-        rows = write(name, build())
-        receipt.write_json({"source": source, "schema": rows.schema.toDDL()})
-        return rows
+        return outputs.read_json_lines(name, made["schema"]) if made.get("source") == source else None
 
     with jobs.Inputs(spark) as inputs:
         detections = cache(lambda: inputs.load_log(log, repair_clocks))
-        visit_lines = step(jobs.VISITS, lambda: extract_visits(detections(), rule))
-        visits = cache(lambda: materialize(visit_lines, inputs))
-        flow = step(jobs.PEOPLE_FLOW, lambda: traffic.passer_flow_for(detections(), visits()))
-        report = step(jobs.DAILY_KPIS, lambda: daily.daily_kpis(visits(), limits=limits))
-        step(jobs.COME_IN_RATE, lambda: traffic.come_in_rate(visits(), flow))
-        step(jobs.BOUNCE_RATE, lambda: traffic.bounce_rate(visits(), limits=limits))
-        step(jobs.DEPARTURES, lambda: traffic.departures(visits()))
-        return jobs.JobResult(report, inputs.rejected)
+        visits = cache(lambda: _Visits(kept(jobs.VISITS) or extract_visits(detections(), rule), inputs))
+
+        def step(name: str, build: Callable[[_Visits], DataFrame]) -> DataFrame:
+            if rows := kept(name):
+                logger.info("keeping finished output %s", outputs.path(name))
+                return rows
+            write = outputs.write_json_lines if name == jobs.VISITS else outputs.write_report
+            rows = write(name, build(visits()))
+            (outputs.root / name / _RECEIPT).write_json({"source": source, "schema": rows.schema.toDDL()})
+            return rows
+
+        step(jobs.VISITS, lambda v: v.rows)
+        flow = step(jobs.PEOPLE_FLOW, lambda v: traffic.passer_flow(detections(), Grid.spanning(*v.arrivals, MINUTE)))
+        kpis = step(jobs.DAILY_KPIS, lambda v: daily.daily_kpis(v.rows, limits=limits, span=v.arrivals))
+        step(jobs.COME_IN_RATE, lambda v: traffic.come_in_rate(v.rows, flow, span=v.arrivals))
+        step(jobs.BOUNCE_RATE, lambda v: traffic.bounce_rate(v.rows, limits=limits, span=v.arrivals))
+        step(jobs.DEPARTURES, lambda v: traffic.departures(v.rows, span=v.departures))
+        return jobs.JobResult(kpis, inputs.rejected)
 
 
 def _fingerprint(spark: SparkSession, location: str) -> int | None:
     """A hash of the files' names, sizes and times, taken without reading their content."""
-    files = spark.read.format("binaryFile").load(location)
+    files = spark.read.format("binaryFile").load(location, recursiveFileLookup=True)
     return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]

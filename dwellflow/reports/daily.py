@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from dwellflow.functions.clock import DAY
 from dwellflow.functions.measures import daily_rates, stay_counters
-from dwellflow.operators.grid import Grid
+from dwellflow.operators.grid import Grid, Span
 from dwellflow.operators.records import active_periods, device_visits
 from dwellflow.operators.running import up_to_here
 from dwellflow.operators.tally import tally
@@ -23,16 +23,17 @@ def daily_kpis(
     limits: StayLimits = STAY_LIMITS,
     closed: bool = True,
     emit_empty: bool = False,
+    span: Span | None = None,
 ) -> DataFrame:
     """One row per day with visits, or per day of the whole span with ``emit_empty``.
 
     ``customer_num`` counts visits, not devices. A device is new on the first day on which it has a
     visit of positive length, and old on every later one.
     """
-    days = Grid.covering(visits, "in_time", step, closed)
+    days = Grid.covering(visits, "in_time", step, closed, span)
     parts = [
         days.assign(visits, "in_time").groupBy("time").agg(*stay_counters(limits)),
-        _device_counts(visits, days),
+        _devices_by_day(visits, days),
     ]
     if emit_empty:
         parts.append(days.starts(visits.sparkSession))
@@ -53,14 +54,18 @@ def as_daily_report(counters: DataFrame) -> DataFrame:
 def cumulative_devices(visits: DataFrame, step: int = DAY, closed: bool = True) -> DataFrame:
     """For every day, the distinct devices of that day and of all days up to its end."""
     days = Grid.covering(visits, "in_time", step, closed)
-    counts = tally(["time"], _device_counts(visits, days), days.starts(visits.sparkSession))
+    counts = tally(["time"], _devices_by_day(visits, days), days.starts(visits.sparkSession))
     return counts.select("time", "device_num", F.sum("new_num").over(up_to_here("time")).alias("total_num"))
 
 
-def _device_counts(visits: DataFrame, days: Grid) -> DataFrame:
+def device_counts(visiting_days: DataFrame) -> DataFrame:
+    """(time, device_num, new_num) for each day, from the devices' ``active_periods``."""
     return (
-        active_periods(days.assign(device_visits(visits), "in_time"), F.col("time"))
-        .select(F.posexplode("periods").alias("earlier_days", "time"))
+        visiting_days.select(F.posexplode("periods").alias("earlier_days", "time"))
         .groupBy("time")
         .agg(F.count("*").alias("device_num"), F.count_if(F.col("earlier_days") == 0).alias("new_num"))
     )
+
+
+def _devices_by_day(visits: DataFrame, days: Grid) -> DataFrame:
+    return device_counts(active_periods(days.assign(device_visits(visits), "in_time"), F.col("time")))

@@ -1,7 +1,7 @@
 """Minute and five-minute reports on people passing, coming in, bouncing and leaving.
 
 Buckets are counted from the start of the data and by default include both their ends. Empty buckets
-are left out.
+are left out. A caller that knows the ``span`` of the buckets already can give it, and save a pass.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from dwellflow.functions.clock import FIVE_MINUTES, MINUTE
 from dwellflow.functions.measures import rate, stay_counters
-from dwellflow.operators.grid import Grid
+from dwellflow.operators.grid import Grid, Span
 from dwellflow.operators.presence import bucket_masks, devices_per_bucket
 from dwellflow.operators.records import flow_lookup, sightings, with_values
 from dwellflow.rules import STAY_LIMITS, StayLimits
@@ -21,28 +21,34 @@ from dwellflow.rules import STAY_LIMITS, StayLimits
 DepartureAnchor = Literal["first_in", "min_out"]
 
 
-def arrival_counts(visits: DataFrame, step: int = MINUTE, closed: bool = True) -> DataFrame:
+def arrival_counts(visits: DataFrame, step: int = MINUTE, closed: bool = True, span: Span | None = None) -> DataFrame:
     """(time, num): the visits that begin in each bucket."""
-    return count_per_bucket(visits, "in_time", Grid.covering(visits, "in_time", step, closed))
+    return count_per_bucket(visits, "in_time", Grid.covering(visits, "in_time", step, closed, span))
 
 
-def come_in_rate(visits: DataFrame, people_flow: DataFrame, step: int = MINUTE, closed: bool = True) -> DataFrame:
+def come_in_rate(
+    visits: DataFrame, people_flow: DataFrame, step: int = MINUTE, closed: bool = True, span: Span | None = None
+) -> DataFrame:
     """Arrivals, and ``in_rate``, their share of the people counted passing at the bucket's start.
 
     The rate is null where the counter gave no reading or read 0.
     """
     return (
-        arrival_counts(visits, step, closed)
+        arrival_counts(visits, step, closed, span)
         .join(flow_lookup(people_flow), "time", "left")
         .select("time", "num", rate("num", "flow_num").alias("in_rate"))
     )
 
 
 def bounce_rate(
-    visits: DataFrame, step: int = FIVE_MINUTES, limits: StayLimits = STAY_LIMITS, closed: bool = True
+    visits: DataFrame,
+    step: int = FIVE_MINUTES,
+    limits: StayLimits = STAY_LIMITS,
+    closed: bool = True,
+    span: Span | None = None,
 ) -> DataFrame:
     """The visits that begin in each bucket, and how many of them are bounces."""
-    buckets = Grid.covering(visits, "in_time", step, closed)
+    buckets = Grid.covering(visits, "in_time", step, closed, span)
     return bounces_by(buckets.assign(visits, "in_time"), F.col("time"), limits)
 
 
@@ -56,7 +62,11 @@ def bounces_by(visits: DataFrame, bucket: Column, limits: StayLimits = STAY_LIMI
 
 
 def departures(
-    visits: DataFrame, step: int = FIVE_MINUTES, anchor: DepartureAnchor = "first_in", closed: bool = True
+    visits: DataFrame,
+    step: int = FIVE_MINUTES,
+    anchor: DepartureAnchor = "first_in",
+    closed: bool = True,
+    span: Span | None = None,
 ) -> DataFrame:
     """(time, num): the visits that end in each bucket.
 
@@ -66,10 +76,10 @@ def departures(
     if anchor == "first_in":
         visits = with_values(visits, "in_time", "out_time")
         visit = F.struct("in_time", "out_time")
-        first, last = visits.agg(F.min(visit)["out_time"], F.max(visit)["out_time"]).first()
+        first, last = span or visits.agg(F.min(visit)["out_time"], F.max(visit)["out_time"]).first()
         buckets = Grid.spanning(first, last, step, closed)
     elif anchor == "min_out":
-        buckets = Grid.covering(visits, "out_time", step, closed)
+        buckets = Grid.covering(visits, "out_time", step, closed, span)
     else:
         raise ValueError(f"anchor must be 'first_in' or 'min_out', got {anchor!r}")
     return count_per_bucket(visits, "out_time", buckets)
