@@ -63,19 +63,27 @@ def is_ok() -> Column:
     return F.col("status") == OK
 
 
+def line_of(column: str) -> Column:
+    """``line``: what was read up to a line feed, without the carriage return of a Windows line end."""
+    text = F.col(column)
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text).alias("line")
+
+
 def read_lines(spark: SparkSession, location: str, suffix: str = "") -> DataFrame:
-    """(file_name, line) for a file, a glob, or those files of a folder whose names end in ``suffix``.
+    """(file_name, line) for a file, a glob, or those files in and below a folder whose names end in ``suffix``.
 
     A folder ``file_name=NAME`` stands for one file NAME that is stored in several parts. Files with
-    other endings are left out when the folder is listed, and never opened.
+    other endings are left out when the folder is listed, and never opened. As everywhere in Spark, and in
+    the streams too, a name that begins with ``_`` or ``.`` marks a file as no data.
     """
-    text = spark.read.text(location, lineSep="\n")
+    in_parts = Location(spark, location).is_folder() and (Location(spark, location) / "file_name=*").matches_any()
+    text = spark.read.text(location, lineSep="\n", recursiveFileLookup=not in_parts)
     if "file_name" in text.columns:
         name = F.col("file_name").cast("string")
     else:
         # The name comes percent-encoded as in a URI, where a plus sign is not a space.
         name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    lines = text.select(name.alias("file_name"), F.col("value").alias("line"))
+    lines = text.select(name.alias("file_name"), line_of("value"))
     if suffix and Location(spark, location).is_folder():
         lines = lines.where(F.col("file_name").endswith(suffix))
     return lines

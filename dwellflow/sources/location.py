@@ -48,6 +48,10 @@ class Location:
         """Whether this is a folder; a glob is none."""
         return self._fs.isDirectory(self._path)
 
+    def matches_any(self) -> bool:
+        """Whether this, taken as a glob, matches a file or folder."""
+        return len(self._fs.globStatus(self._path) or ()) > 0
+
     def names(self) -> list[str]:
         """The entries of this folder in order; none if it does not exist."""
         if not self.exists():

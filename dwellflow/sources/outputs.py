@@ -16,14 +16,18 @@ from dwellflow.sources.location import Location
 class Outputs:
     """The named outputs of a job, each a plain folder under the job's output location.
 
-    An output is written aside, under ``_unfinished``, and moved into place when complete. A run that
-    stops therefore leaves the previous output as it was. Nothing is ever deleted: the output that a
-    rerun replaces is kept under ``_replaced``, to roll back to or to expire.
+    An output is written aside, under ``_unfinished``, and moved into place by way of ``_ready`` when complete.
+    A run that stops before that leaves the previous output as it was. One that stops during the moves may
+    leave none in place, but the next job on this location first completes them. Nothing is ever deleted:
+    the output that a rerun replaces is kept under ``_replaced``, to roll back to or to expire.
     """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
         self.root = Location(spark, location)
+        self._ready = self.root / "_ready"
+        for name in self._ready.names():
+            self._move_into_place(name)
 
     def path(self, name: str) -> str:
         """The folder of an output."""
@@ -53,9 +57,14 @@ class Outputs:
 
     @contextmanager
     def _publishing(self, name: str) -> Iterator[Location]:
-        draft, target = (self.root / "_unfinished").unique_child(name), self.root / name
+        draft = (self.root / "_unfinished").unique_child(name)
         yield draft
+        draft.move_to(self._ready / name)
+        self._move_into_place(name)
+
+    def _move_into_place(self, name: str) -> None:
+        target = self.root / name
         if target.exists():
             replaced_at = time.strftime("%Y%m%dT%H%M%SZ", time.gmtime())
             target.move_to((self.root / "_replaced").unique_child(f"{name}-{replaced_at}"))
-        draft.move_to(target)
+        (self._ready / name).move_to(target)
