@@ -83,6 +83,7 @@ def stream_arrivals_departures(spark: SparkSession, archive: str) -> DataFrame:
 def stream_new_returning(spark: SparkSession, archive: str) -> DataFrame:
     """Each device once per day it visits, as new or returning by what had been delivered."""
     location = _stream_in_instalments(new_returning.start_new_returning, spark, archive, "visits")
+    new_returning.drain_new_returning(spark, location)
     return Store(spark, location).read(new_returning.ANNOUNCEMENTS)
 
 

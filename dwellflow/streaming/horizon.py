@@ -1,52 +1,36 @@
 """Event-time progress of a stream of sighting deliveries.
 
 Spark's own watermark moves once per trigger, so what it drops depends on how files happen to fall
-into triggers. Here lateness is decided from delivery to delivery: a backlog worked off in one trigger
-gives the same result as the live stream. Deliveries must land in ascending ``batch_no``.
+into triggers. Here lateness is decided from one whole delivery to the next: a backlog worked off in one
+trigger gives the same result as the live stream.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwellflow.operators.joins import as_lookup
 from dwellflow.operators.lateness import delivery_marks, is_late
-from dwellflow.operators.records import sightings
 from dwellflow.sources.scratch import ScratchFolder
-from dwellflow.sources.store import Store
+from dwellflow.sources.store import Store, Table
 
 logger = logging.getLogger(__name__)
 
+OPEN_DELIVERY = Table("open_delivery", "mac string, time long, batch_no long")
 
-def admit(batch: DataFrame, store: Store, scratch: ScratchFolder, allowed: int) -> tuple[DataFrame, int | None]:
-    """The batch's sightings that are not late, and the time before which no more will be admitted.
 
-    That time is null until there has been a sighting. The store's progress keeps count of ``late_rows``.
+def admit(heard: DataFrame, store: Store, scratch: ScratchFolder) -> tuple[DataFrame, int]:
+    """Of some whole deliveries, the sightings that are not late, and the time before which no more will be admitted.
+
+    The store's settings have the ``allowed_lateness``, and its progress keeps count of ``late_rows``.
     """
-    progress = store.progress
-    if progress.get("drained"):
-        raise RuntimeError("this stream has been drained; start a new one in another location")
-    heard = sightings(batch)
+    progress, allowed = store.progress, store.settings["allowed_lateness"]
     marked = heard.join(as_lookup(delivery_marks(heard, progress.get("newest")), scratch), "batch_no")
     newest = F.greatest(F.max("time"), F.lit(progress.get("newest")).cast("long"))
     late_rows, progress["newest"] = marked.agg(F.count_if(is_late(allowed)), newest).first()
     progress["late_rows"] = progress.get("late_rows", 0) + late_rows
     logger.info("dropped %d late sightings, %d since the start", late_rows, progress["late_rows"])
-    horizon = None if progress["newest"] is None else progress["newest"] - allowed
-    return marked.where(~is_late(allowed)).select("mac", "time"), horizon
-
-
-def drain(spark: SparkSession, location: str, job: str, publish_rest: Callable[[Store], None]) -> None:
-    """End the stopped stream of ``job`` for good, letting it first publish what the horizon held back."""
-    store = Store(spark, location)
-    if store.settings is None:
-        return
-    if store.settings["job"] != job:
-        raise ValueError(f"{location} belongs to {store.settings['job']}, not {job}")
-    if not store.progress.get("drained"):
-        publish_rest(store)
-        store.commit(drained=True)
+    return marked.where(~is_late(allowed)).select("mac", "time"), progress["newest"] - allowed

@@ -6,34 +6,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dwellflow.functions.clock import DAY
-from dwellflow.sources.lines import SIGHTING_LINES, is_ok
+from dwellflow.functions.clock import HOUR
+from dwellflow.operators.joins import as_lookup
+from dwellflow.sources.lines import SIGHTING_LINES, is_ok, line_of
 from dwellflow.sources.scratch import ScratchFolder
 from dwellflow.sources.store import Store, Table
-from dwellflow.streaming.runner import AVAILABLE_NOW, Trigger, start_stream, with_partitions
+from dwellflow.streaming.runner import AVAILABLE_NOW, LANDING_OPTIONS, Trigger, start_stream, with_partitions
 
-SIGHTINGS = Table("sightings", "mac string, time long", time="time", period=DAY)
+SIGHTINGS = Table("sightings", "mac string, time long", time="time", period=HOUR)
 QUARANTINE = Table("quarantine", "file_path string, line string, status string")
 
 
 def start_log_ingest(spark: SparkSession, log: str, location: str, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
     """Keep each distinct sighting of the folder ``log`` once in ``SIGHTINGS``, other lines in ``QUARANTINE``.
 
-    Repeats are looked up in the stored days that a trigger touches. Unlike streaming state, that
-    needs no watermark, so no sighting is ever too late, and it does not grow in the executors.
+    Repeats are looked up in the stored hours that a trigger touches, of which only the seconds that it touches are
+    shuffled. Unlike streaming state, that needs no watermark, so no sighting is ever too late, and it does not
+    grow in the executors.
     """
-    text = spark.readStream.text(log, lineSep="\n", recursiveFileLookup=True)
-    parsed = SIGHTING_LINES.parse(text.select("_metadata.file_path", F.col("value").alias("line")))
+    text = spark.readStream.options(**LANDING_OPTIONS).text(log, lineSep="\n")
+    parsed = SIGHTING_LINES.parse(text.select("_metadata.file_path", line_of("value")))
     lines = parsed.withColumn("line", F.when(~is_ok(), F.col("line")))
     return start_stream(lines, location, {"job": "stream_log_ingest"}, _ingest, trigger)
 
 
 def _ingest(batch: DataFrame, store: Store, scratch: ScratchFolder) -> None:
-    lines, days = with_partitions(batch, SIGHTINGS, scratch)
+    lines, hours = with_partitions(batch, SIGHTINGS, scratch)
+    seconds = as_lookup(lines.select("time").distinct(), scratch)
+    stored = store.read(SIGHTINGS, hours).join(seconds, "time", "left_semi")
     unseen = (
         lines.where(is_ok())
         .select("mac", "time", F.lit(False).alias("stored"))
-        .union(store.read(SIGHTINGS, days).withColumn("stored", F.lit(True)))
+        .unionByName(stored.withColumn("stored", F.lit(True)))
         .groupBy("mac", "time")
         .agg(F.bool_or("stored").alias("stored"))
         .where(~F.col("stored"))

@@ -2,37 +2,51 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dwellflow.functions.clock import day_start
 from dwellflow.operators.records import device_visits
 from dwellflow.operators.tally import stack
+from dwellflow.plans.touched import TouchedDevices, device_table
 from dwellflow.sources.scratch import ScratchFolder
 from dwellflow.sources.store import Store, Table
+from dwellflow.streaming.deliveries import by_whole_deliveries, drain
 from dwellflow.streaming.runner import AVAILABLE_NOW, Trigger, start_stream, with_partitions
 
 ANNOUNCEMENTS = Table("announcements", "mac string, day_start long, batch_no long, is_new boolean", time="day_start")
+EARLIEST_DAYS = device_table("earliest_days", "mac string, day_start long")
+_OPEN_DELIVERY = Table("open_delivery", "mac string, in_time long, batch_no long")
+_JOB = "stream_new_returning"
 
 
-def start_new_returning(visits: DataFrame, location: str, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
-    """Append a row to ``ANNOUNCEMENTS`` when a delivery first shows a device on a UTC day.
+def start_new_returning(
+    visits: DataFrame, location: str, trigger: Trigger = AVAILABLE_NOW, land_whole: bool = False
+) -> StreamingQuery:
+    """Append a row to ``ANNOUNCEMENTS`` when a delivery, once closed, first shows a device on a UTC day.
 
     The device is new unless that delivery or an earlier one shows it on an earlier day. Rows are never
-    revised, so a late visit can make a device new twice. Deliveries must land in ascending ``batch_no``.
+    revised, so a late visit can make a device new twice.
     """
-    return start_stream(device_visits(visits), location, {"job": "stream_new_returning"}, _announce, trigger)
+    apply = by_whole_deliveries(_announce, _OPEN_DELIVERY, land_whole)
+    return start_stream(device_visits(visits), location, {"job": _JOB}, apply, trigger)
 
 
-def _announce(batch: DataFrame, store: Store, scratch: ScratchFolder) -> None:
-    device_days = batch.groupBy("mac", day_start("in_time").alias("day_start")).agg(F.min("batch_no").alias("batch_no"))
-    fresh, weeks = with_partitions(device_days, ANNOUNCEMENTS, scratch)
-    # Of other weeks only a device's earliest day matters, and that was announced as new.
-    earliest = store.read(ANNOUNCEMENTS, store.partitions(ANNOUNCEMENTS) - weeks).where("is_new")
-    known = stack(store.read(ANNOUNCEMENTS, weeks), earliest).join(fresh, "mac", "left_semi")
+def drain_new_returning(spark: SparkSession, location: str) -> None:
+    """Once the stream has ended and stopped, announce the devices of its last delivery."""
+    drain(spark, location, _JOB, _announce, _OPEN_DELIVERY)
+
 
+def _announce(visits: DataFrame, store: Store, scratch: ScratchFolder) -> None:
     day, batch_no = F.col("day_start"), F.col("batch_no")
+    device_days = visits.groupBy("mac", day_start("in_time").alias("day_start")).agg(F.min(batch_no).alias("batch_no"))
+    fresh, weeks = with_partitions(device_days, ANNOUNCEMENTS, scratch)
+    touched = TouchedDevices(store, fresh.select("mac").distinct(), scratch)
+    # Of the weeks that these deliveries do not touch, only a device's earliest day matters.
+    earliest = touched.read(EARLIEST_DAYS)
+    known = stack(touched.read(ANNOUNCEMENTS, weeks), earliest)
+
     by_day = Window.partitionBy("mac").orderBy(day)
     earlier_days = by_day.rangeBetween(Window.unboundedPreceding, -1)
     seen_before = F.col("known_day").isNotNull() | (F.col("earlier_batch") <= batch_no)
@@ -44,3 +58,4 @@ def _announce(batch: DataFrame, store: Store, scratch: ScratchFolder) -> None:
         .withColumn("is_new", ~F.coalesce(seen_before, F.lit(False)))
     )
     store.write(ANNOUNCEMENTS, announcements)
+    touched.replace(EARLIEST_DAYS, stack(earliest, fresh).groupBy("mac").agg(F.min(day).alias("day_start")))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,10 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 from dwellflow.functions.clock import MINUTE, floor_to
 from dwellflow.operators.lateness import ALLOWED_LATENESS
 from dwellflow.operators.presence import PAGE_BUCKETS, bucket_masks, devices_per_bucket, merge_masks
+from dwellflow.operators.records import sightings
 from dwellflow.operators.tally import stack
 from dwellflow.sources.scratch import ScratchFolder
 from dwellflow.sources.store import Store, Table
-from dwellflow.streaming.horizon import admit, drain
+from dwellflow.streaming.deliveries import by_whole_deliveries, drain
+from dwellflow.streaming.horizon import OPEN_DELIVERY, admit
 from dwellflow.streaming.runner import AVAILABLE_NOW, Trigger, start_stream
 
 MINUTES = Table("minutes", "time long, num long, recent_num long", time="time")
@@ -25,29 +25,32 @@ _JOB = "stream_people_flow"
 
 
 def start_people_flow(
-    detections: DataFrame, location: str, allowed_lateness: int = ALLOWED_LATENESS, trigger: Trigger = AVAILABLE_NOW
+    detections: DataFrame,
+    location: str,
+    allowed_lateness: int = ALLOWED_LATENESS,
+    trigger: Trigger = AVAILABLE_NOW,
+    land_whole: bool = False,
 ) -> StreamingQuery:
     """Append each minute to ``MINUTES`` as soon as no admissible sighting can fall into it.
 
     ``num`` counts the devices heard in the minute, ``recent_num`` those of it and the four before.
     """
-    apply = partial(_count, allowed_lateness=allowed_lateness)
-    return start_stream(detections, location, {"job": _JOB, "allowed_lateness": allowed_lateness}, apply, trigger)
+    apply = by_whole_deliveries(_count, OPEN_DELIVERY, land_whole)
+    settings = {"job": _JOB, "allowed_lateness": allowed_lateness}
+    return start_stream(sightings(detections), location, settings, apply, trigger)
 
 
 def drain_people_flow(spark: SparkSession, location: str) -> None:
     """Once the stream has ended and stopped, append the minutes that were still open."""
-    drain(spark, location, _JOB, _publish_open_minutes)
+    drain(spark, location, _JOB, _count, OPEN_DELIVERY, _publish_open_minutes)
 
 
 def _publish_open_minutes(store: Store) -> None:
     store.write(MINUTES, _unpublished_minutes(store.read(_OPEN_PAGES), store))
 
 
-def _count(batch: DataFrame, store: Store, scratch: ScratchFolder, allowed_lateness: int) -> None:
-    heard, horizon = admit(batch, store, scratch, allowed_lateness)
-    if horizon is None:
-        return
+def _count(deliveries: DataFrame, store: Store, scratch: ScratchFolder) -> None:
+    heard, horizon = admit(deliveries, store, scratch)
     first_open = horizon - horizon % MINUTE
     minute = floor_to("time", MINUTE)
     fresh = bucket_masks(heard, minute, MINUTE, num=minute, recent_num=minute + (RECENT_MINUTES - 1) * MINUTE)

@@ -17,16 +17,15 @@ from dwellflow.sources.store import Settings, Store, Table
 Trigger = Mapping[str, Any]
 AVAILABLE_NOW: Trigger = {"availableNow": True}
 
+# By default Spark passes over a file that is a week older than the newest one, as a file that is moved in may well be.
+LANDING_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
 ApplyBatch = Callable[[DataFrame, Store, ScratchFolder], None]
 
 
 def read_landing(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Stream the Parquet files that land in ``folder`` or below.
-
-    A delivery of several files should be moved in as one finished folder, so that a trigger sees all
-    of it or none.
-    """
-    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(folder)
+    """Stream the Parquet files that land in ``folder`` or below, whatever their modification times."""
+    return spark.readStream.schema(schema).options(**LANDING_OPTIONS).parquet(folder)
 
 
 def start_stream(

@@ -2,37 +2,32 @@
 
 A visit is *settled* once no admissible sighting can change it. It is appended to ``VISITS`` when it is
 settled and its device has been heard again. Between triggers, ``_UNSETTLED`` holds the spans of the
-last hour or so, and ``_PARKED`` the settled visits that were waiting for their device to come back.
+last hour or so, and ``PARKED`` each absent device's last visit, which waits for it to come back.
 The state is in tables rather than per key, so a trigger runs the same plan as the batch job.
 """
 
 from __future__ import annotations
 
 from dataclasses import asdict
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dwellflow.operators.lateness import ALLOWED_LATENESS
+from dwellflow.operators.records import sightings
 from dwellflow.operators.tally import stack
-from dwellflow.operators.visits import (
-    VISIT_COLUMNS,
-    closing_time,
-    heard_spans,
-    latest_visits,
-    visit_spans,
-    visits_from_spans,
-)
+from dwellflow.operators.visits import VISIT_COLUMNS, closing_time, heard_spans, visit_spans, visits_from_spans
+from dwellflow.plans.touched import TouchedDevices, device_table
 from dwellflow.rules import VISIT_RULE, VisitRule
 from dwellflow.sources.scratch import ScratchFolder, materialize
 from dwellflow.sources.store import Store, Table
-from dwellflow.streaming.horizon import admit, drain
+from dwellflow.streaming.deliveries import by_whole_deliveries, drain
+from dwellflow.streaming.horizon import OPEN_DELIVERY, admit
 from dwellflow.streaming.runner import AVAILABLE_NOW, Trigger, start_stream
 
 VISITS = Table("visits", "mac string, in_time long, out_time long, stay_time long", time="in_time")
-_PARKED = Table("parked", "mac string, in_time long, out_time long")
+PARKED = device_table("parked", VISITS.schema)
 _UNSETTLED = Table("unsettled", "mac string, first_time long, last_time long")
 _JOB = "stream_visits"
 
@@ -43,37 +38,38 @@ def start_visits(
     rule: VisitRule = VISIT_RULE,
     allowed_lateness: int = ALLOWED_LATENESS,
     trigger: Trigger = AVAILABLE_NOW,
+    land_whole: bool = False,
 ) -> StreamingQuery:
     """Append each finished visit of the stream ``detections`` to ``VISITS``, once and for good."""
-    apply = partial(_extract, rule=rule, allowed_lateness=allowed_lateness)
+    apply = by_whole_deliveries(_extract, OPEN_DELIVERY, land_whole)
     settings = {"job": _JOB, "allowed_lateness": allowed_lateness, **asdict(rule)}
-    return start_stream(detections, location, settings, apply, trigger)
+    return start_stream(sightings(detections), location, settings, apply, trigger)
 
 
 def drain_visits(spark: SparkSession, location: str) -> None:
     """Once the stream has ended and stopped, append the finished visits that were not yet settled."""
-    drain(spark, location, _JOB, _publish_unsettled)
+    drain(spark, location, _JOB, _extract, OPEN_DELIVERY, _publish_unsettled)
+
+
+def _rule_of(store: Store) -> VisitRule:
+    return VisitRule(store.settings["slot"], store.settings["back_off"])
 
 
 def _publish_unsettled(store: Store) -> None:
-    rule = VisitRule(store.settings["slot"], store.settings["back_off"])
-    store.write(VISITS, visits_from_spans(store.read(_UNSETTLED), rule))
+    store.write(VISITS, visits_from_spans(store.read(_UNSETTLED), _rule_of(store)))
 
 
-def _extract(batch: DataFrame, store: Store, scratch: ScratchFolder, rule: VisitRule, allowed_lateness: int) -> None:
-    heard, horizon = admit(batch, store, scratch, allowed_lateness)
-    if horizon is None:
-        return
+def _extract(deliveries: DataFrame, store: Store, scratch: ScratchFolder) -> None:
+    rule = _rule_of(store)
+    heard, horizon = admit(deliveries, store, scratch)
     unsettled = store.read(_UNSETTLED)
     extracted = visits_from_spans(stack(unsettled, heard_spans(heard, rule.slot)), rule, keep_open=True)
-    visits = materialize(extracted.select(*VISIT_COLUMNS, "is_first", "is_open"), scratch)
+    visits = materialize(extracted.select(*VISIT_COLUMNS, "is_open"), scratch)
     settled, is_open = closing_time(rule) < horizon, F.col("is_open")
 
-    # A device with unsettled spans came back in an earlier trigger, which emitted its parked visit.
-    came_back = visits.where("is_first").join(unsettled, "mac", "left_anti")
-    released = latest_visits(store.read(_PARKED).join(came_back, "mac", "left_semi"))
-    store.write(VISITS, stack(released, visits.where(settled & ~is_open)))
-    store.write(_PARKED, visits.where(settled & is_open))
+    present = TouchedDevices(store, visits.where(is_open).select("mac"), scratch)
+    store.write(VISITS, stack(present.read(PARKED), visits.where(settled & ~is_open)))
+    present.replace(PARKED, visits.where(settled & is_open))
 
     # A start before the horizon is certain. A later one may still move, so its spans are kept apart.
     under_way = visit_spans(visits.where(~settled & (F.col("in_time") < horizon)), rule)

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import os
+import time
 from collections.abc import Iterable, Sequence
 from pathlib import Path
+from random import Random
 from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
 
+from dwellflow.functions.clock import DAY, HOUR
 from dwellflow.queries import replays_sql as sql
 from dwellflow.sources.archive import TABLE_SCHEMAS
 from dwellflow.sources.store import Store
@@ -25,7 +29,11 @@ STREAMS = {
     "come_in": (boards.start_come_in_rate, ["visits", "people_flow"], boards.COME_IN_RATE, sql.STREAM_COME_IN_RATE),
     "new": (new_returning.start_new_returning, ["visits"], new_returning.ANNOUNCEMENTS, sql.STREAM_NEW_RETURNING),
 }
-DRAINS = {"visits": visits.drain_visits, "people_flow": people_flow.drain_people_flow}
+DRAINS = {
+    "visits": visits.drain_visits,
+    "people_flow": people_flow.drain_people_flow,
+    "new": new_returning.drain_new_returning,
+}
 
 
 class Feed:
@@ -36,28 +44,50 @@ class Feed:
         self.folder.mkdir()
         self.stream = read_landing(spark, str(self.folder), self.schema)
 
-    def land(self, data: Iterable[Sequence]) -> None:
-        pq.write_table(arrow_table(data, self.schema), self.folder / f"{uuid4().hex}.parquet")
+    def land(self, data: Iterable[Sequence], days_old: int = 0) -> None:
+        path = self.folder / f"{uuid4().hex}.parquet"
+        pq.write_table(arrow_table(data, self.schema), path)
+        backdate(path, days_old)
+
+
+def backdate(path: Path | str, days: int) -> None:
+    then = time.time() - days * DAY
+    os.utime(path, (then, then))
+
+
+@pytest.fixture
+def partitions_read(monkeypatch) -> dict[str, set[int]]:
+    """For each stored table, the partitions that its latest read took in."""
+    seen, read = {}, Store.read
+
+    def recorded(store, table, partitions=None):
+        seen[table.name] = store.partitions(table) if partitions is None else set(partitions)
+        return read(store, table, partitions)
+
+    monkeypatch.setattr(Store, "read", recorded)
+    return seen
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_a_stop_before_or_after_a_commit_neither_loses_nor_doubles_rows(spark, tmp_path, name):
+def test_stops_split_deliveries_and_old_files_neither_lose_nor_double_rows(spark, tmp_path, name):
+    """Rows come in random order within a delivery, triggers end in mid-delivery, and each file is 30 days older."""
     start, inputs, table, definition = STREAMS[name]
     tables, store = odd_data.tables(seed=2), str(tmp_path / "store")
     feeds = {source: Feed(spark, tmp_path, source) for source in inputs}
+    cuts = [0, *sorted(Random(name).sample(range(10, 90), 3)), 100]
 
-    def land_and_run(piece: int, deliveries: range) -> None:
+    def land_and_run(piece: int) -> None:
         for source, feed in feeds.items():
-            data = tables[source]
-            feed.land(data[piece::4] if source == "people_flow" else [row for row in data if row[-1] in deliveries])
+            data = tables[source] if source == "people_flow" else sorted(tables[source], key=lambda row: row[-1])
+            feed.land(data[len(data) * cuts[piece] // 100 : len(data) * cuts[piece + 1] // 100], days_old=30 * piece)
         start(*(feed.stream for feed in feeds.values()), store).awaitTermination()
 
-    land_and_run(0, range(-9, 0))
+    land_and_run(0)
     with stopped_at(Store, "commit"):
-        land_and_run(1, range(0, 1))
+        land_and_run(1)
     with stopped_at(Store, "commit", after_call=True):
-        land_and_run(2, range(1, 3))
-    land_and_run(3, range(3, 99))
+        land_and_run(2)
+    land_and_run(3)
     if name in DRAINS:
         for _ in range(2):
             DRAINS[name](spark, store)
@@ -69,14 +99,16 @@ def test_visits_are_appended_once_no_admissible_sighting_can_change_them(spark,
     feed, store = Feed(spark, tmp_path, "detections"), str(tmp_path / "store")
 
     def emitted_after(batch_no: int, **times: list[int]) -> list[tuple]:
-        feed.land((mac, time, batch_no) for mac in times for time in times[mac])
-        visits.start_visits(feed.stream, store).awaitTermination()
+        feed.land((mac, second, batch_no) for mac in times for second in times[mac])
+        visits.start_visits(feed.stream, store, land_whole=True).awaitTermination()
         return rows(Store(spark, store).read(visits.VISITS))
 
     joined, parked = ("a", 950, 1370, 420), ("a", 3000, 3060, 60)
     assert emitted_after(1, a=[1000, 1300, 3000]) == []
     assert emitted_after(2, a=[950, 1150], b=[10_000]) == [joined]
+    assert rows(Store(spark, store).read(visits.PARKED)) == [parked]
     assert emitted_after(3, a=[3010, 6399, 6400]) == [joined, parked]
+    assert rows(Store(spark, store).read(visits.PARKED)) == []
     assert emitted_after(4, a=[6410]) == [joined, parked]
     assert Store(spark, store).progress["late_rows"] == 2
 
@@ -85,9 +117,34 @@ def test_visits_are_appended_once_no_admissible_sighting_can_change_them(spark,
         emitted_after(5, a=[20_000])
 
 
+def test_a_sighting_is_not_late_because_of_its_own_delivery(spark, tmp_path):
+    feed, store = Feed(spark, tmp_path, "detections"), str(tmp_path / "store")
+    for part in ([("x", 50_000, 1)], [("a", 1000, 1), ("a", 5000, 1)]):
+        feed.land(part)
+        visits.start_visits(feed.stream, store).awaitTermination()
+    visits.drain_visits(spark, store)
+    assert rows(Store(spark, store).read(visits.VISITS)) == [("a", 1000, 1060, 60)]
+    assert Store(spark, store).progress["late_rows"] == 0
+
+
+def test_announcements_wait_for_the_whole_delivery_and_do_not_read_other_weeks(spark, tmp_path, partitions_read):
+    feed, store = Feed(spark, tmp_path, "visits"), str(tmp_path / "store")
+    for day, batch_no in ((2, 1), (0, 1), (70, 2), (35, 1)):
+        feed.land([("a", day * DAY, None, 60, batch_no)])
+        new_returning.start_new_returning(feed.stream, store).awaitTermination()
+    new_returning.drain_new_returning(spark, store)
+    assert partitions_read[new_returning.ANNOUNCEMENTS.name] == {10}
+
+    stored = Store(spark, store)
+    announced = [("a", 0, 1, True), ("a", 2 * DAY, 1, False), ("a", 35 * DAY, 1, False), ("a", 70 * DAY, 2, False)]
+    assert rows(stored.read(new_returning.ANNOUNCEMENTS)) == announced
+    assert rows(stored.read(new_returning.EARLIEST_DAYS)) == [("a", 0)]
+    assert stored.progress["out_of_order_rows"] == 1
+
+
 def test_minutes_are_published_while_the_stream_runs(spark, tmp_path):
     feed, store = Feed(spark, tmp_path, "detections"), str(tmp_path / "store")
-    query = people_flow.start_people_flow(feed.stream, store, trigger={"processingTime": "0 seconds"})
+    query = people_flow.start_people_flow(feed.stream, store, trigger={"processingTime": "0 seconds"}, land_whole=True)
 
     def published_after(*delivery: tuple) -> list[tuple]:
         feed.land(delivery)
@@ -111,11 +168,11 @@ def test_a_visit_in_progress_is_carried_into_months_that_are_revised_later(spark
     assert rows(Store(spark, store).read(boards.MOVEMENTS)) == board
 
 
-def test_log_ingest_keeps_each_sighting_once_and_every_other_line(spark, tmp_path):
+def test_log_ingest_keeps_each_sighting_once_and_every_other_line(spark, tmp_path, partitions_read):
     log, store = tmp_path / "log", str(tmp_path / "store")
 
     def land_and_run(name: str, *lines: str) -> None:
-        write_lines(log / name, lines)
+        backdate(write_lines(log / name, lines), days=30 * int(name[0]))
         ingest.start_log_ingest(spark, str(log), store).awaitTermination()
 
     # The lines are made up for the test; one is cut off on purpose.
@@ -124,7 +181,8 @@ def test_log_ingest_keeps_each_sighting_once_and_every_other_line(spark, tmp_pat
         land_and_run("2.log", '{"time": 1, "mac": "\\u0061", "rssi": -3}', '{"mac":"b","time":1}', '{"mac":')
     with stopped_at(Store, "commit", after_call=True):
         land_and_run("3.log", '{"mac":"b","time":1}')
-    land_and_run("4.log", '{"mac":"b"}')
+    land_and_run("4.log", '{"mac":"b"}', '{"mac":"a","time":900000}')
+    assert partitions_read[ingest.SIGHTINGS.name] == {0, 900000 // HOUR}
     stored = Store(spark, store)
     assert rows(stored.read(ingest.SIGHTINGS)) == [("a", 1), ("a", 900000), ("b", 1)]
     quarantined = [(Path(path).name, status) for path, _, status in rows(stored.read(ingest.QUARANTINE))]
