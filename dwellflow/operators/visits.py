@@ -6,7 +6,7 @@ always does, but in between it depends on where the gap falls among the visit's
 The work is done on *spans*: (mac, first_time, last_time) rows whose two times are known to belong
 to the same visit. Sightings are first reduced to one span per device and slot-long cell of the
 clock, by an aggregate that combines before the shuffle and spreads a busy device over all tasks.
-However many rows a device has, at most ``86400 / slot`` spans per day are left of it, and these are
+However many rows a device has, at most one span per cell is left of it, and these are
 streamed through the fold rather than collected.
 """
 
@@ -18,7 +18,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dwellflow.functions.clock import MINUTE, floor_to
+from dwellflow.functions.clock import MINUTE, cell_number
 from dwellflow.functions.measures import count_distinct_small
 from dwellflow.operators.records import sightings
 from dwellflow.operators.slot_fold import FOLDED_SCHEMA, SPAN_COLUMNS, fold_spans
@@ -58,7 +58,7 @@ def heard_spans(detections: DataFrame, cell: int, count_seconds: bool = False) -
         if cell > MINUTE:
             raise ValueError(f"seconds can only be counted in cells of up to {MINUTE}, got {cell}")
         measures.append(count_distinct_small(F.pmod("time", F.lit(cell))).alias("second_num"))
-    cells = sightings(detections).groupBy("mac", floor_to("time", cell).alias("cell"))
+    cells = sightings(detections).groupBy("mac", cell_number("time", cell).alias("cell"))
     return cells.agg(*measures).drop("cell")
 
 
@@ -69,12 +69,6 @@ def visit_spans(visits: DataFrame, rule: VisitRule) -> DataFrame:
     )
 
 
-def latest_visits(visits: DataFrame) -> DataFrame:
-    """Each device's latest extracted visit."""
-    in_time, out_time = F.max("in_time"), F.max("out_time")
-    return visits.groupBy("mac").agg(in_time, out_time, out_time - in_time).toDF(*VISIT_COLUMNS)
-
-
 def stay_length(heard_for: Column, slot: Column, back_off: Column) -> Column:
     """The stay of a visit whose sightings span ``heard_for``: whole slots, and part of the silent one."""
     return heard_for + F.pmod(-heard_for, slot) + slot - back_off

@@ -1,8 +1,9 @@
 """Jobs that keep stored tables current as numbered deliveries arrive.
 
 A job is given delivered rows and a store location. It takes the deliveries that it has not applied
-before, each of which must be complete, rewrites only the partitions that they affect, and commits
-tables and delivery numbers together. Running it again, also after a stop, changes nothing.
+before, works on the devices that they mention, and commits tables and deliveries together. Running it
+again, also after a stop, changes nothing. A delivery is recognised by its number and a checksum of its rows,
+so rows that join one later are merged too. That takes one scan of whatever is given.
 """
 
 from __future__ import annotations
@@ -10,19 +11,20 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Callable
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dwellflow.functions.clock import DAY, day_start
-from dwellflow.functions.measures import stay_counters
-from dwellflow.operators.records import device_visits
+from dwellflow.functions.measures import STAY_COUNTERS, stay_counters
+from dwellflow.operators.records import active_periods, device_visits
 from dwellflow.operators.tally import stack, tally
-from dwellflow.operators.visits import VISIT_COLUMNS, heard_spans, latest_visits, visit_spans, visits_from_spans
+from dwellflow.operators.visits import VISIT_COLUMNS, heard_spans, visit_spans, visits_from_spans
 from dwellflow.plans.jobs import JobResult
-from dwellflow.reports.daily import as_daily_report
+from dwellflow.plans.touched import TouchedDevices, device_table
+from dwellflow.reports.daily import as_daily_report, device_counts
 from dwellflow.rules import STAY_LIMITS, VISIT_RULE, StayLimits, VisitRule
 from dwellflow.sources.scratch import ScratchFolder, materialize
 from dwellflow.sources.store import Store, Table
@@ -38,9 +40,14 @@ DAILY_REPORT = Table(
     "daily_report",
     "time long, jump_out_rate double, deep_in_rate double, avg_stay_time double, "
     "new_num long, old_num long, customer_num long",
-    time="time",
 )
-_FIRST_DAYS = Table("first_days", "mac string, time long", time="time")
+UNFINISHED_VISITS = device_table("unfinished_visits", "mac string, in_time long, out_time long")
+_DAY_COUNTERS = Table(
+    "day_counters",
+    "time long, visit_num long, jump_num long, deep_num long, stay_sum decimal(38,0), stay_num long, "
+    "device_num long, new_num long",
+)
+_VISITING_DAYS = device_table("visiting_days", "mac string, periods array<long>")
 _CURRENT_STAYS = Table("current_stays", "mac string, in_time long, stay_time long, batch_no long", time="in_time")
 _HEARD_SPANS = Table("heard_spans", "mac string, first_time long, last_time long", time="first_time", period=DAY)
 
@@ -91,18 +98,20 @@ def _apply_new(
 ) -> dict[str, int]:
     """Run ``apply`` on the deliveries that are new to the store, and commit. Returns their rows without a key."""
     applied = store.progress.get("deliveries", [])
-    new = deliveries.where(~F.col("batch_no").isin(applied))
     has_key = F.col("mac").isNotNull() & F.col(time).isNotNull()
-    # One row per delivery and stored day or week; the rows without a key have no partition.
-    contents = new.groupBy("batch_no", F.when(has_key, table.partition(time))).count().collect()
-    numbers = sorted({number for number, _, _ in contents})
-    partitions = {partition for _, partition, _ in contents if partition is not None}
-    keyless = sum(count for _, partition, count in contents if partition is None)
-    if partitions:
+    given = deliveries.groupBy("batch_no").agg(
+        F.sum(F.xxhash64(*sorted(deliveries.columns)).cast("decimal(20, 0)")).cast("string").alias("checksum"),
+        F.collect_set(F.when(has_key, table.partition(time))).alias("partitions"),
+        F.count_if(~has_key).alias("keyless"),
+    )
+    new = [row for row in given.collect() if [row.batch_no, row.checksum] not in applied]
+    numbers, keyless = sorted(row.batch_no for row in new), sum(row.keyless for row in new)
+    if partitions := {partition for row in new for partition in row.partitions}:
         with ScratchFolder(store.spark, "step") as scratch:
-            apply(_Step(store, scratch, new.where(has_key), partitions))
-    if numbers:
-        store.commit(deliveries=sorted(applied + numbers), keyless_rows=store.progress.get("keyless_rows", 0) + keyless)
+            apply(_Step(store, scratch, deliveries.where(F.col("batch_no").isin(numbers) & has_key), partitions))
+    if new:
+        applied = sorted(applied + [[row.batch_no, row.checksum] for row in new])
+        store.commit(deliveries=applied, keyless_rows=store.progress.get("keyless_rows", 0) + keyless)
     logger.info("applied deliveries %s, ignoring %d rows without mac or %s", numbers, keyless, time)
     return {"deliveries": keyless}
 
@@ -121,61 +130,64 @@ def _merge_visits(step: _Step) -> None:
 
 
 def _revise_days(step: _Step, limits: StayLimits) -> None:
-    """Merge the visits into their weeks, and revise the report from the earliest of these on.
+    """Merge the visits of the delivered devices, and add to each day's counters the difference that it makes.
 
-    A late or corrected visit can turn its device from new to old, or back, on any later day. Earlier
-    days stand, and all that is read of them is each device's first day.
+    A late or corrected visit can turn its device from new to old, or back, on any later day. The device's
+    list of visiting days tells on which, so no other week's visits are read.
     """
-    store, first_week = step.store, min(step.partitions)
+    store, weeks = step.store, step.partitions
+    touched = TouchedDevices(store, step.rows.select("mac").distinct(), step.scratch)
+    old_stays, old_days = touched.read(_CURRENT_STAYS, weeks), touched.read(_VISITING_DAYS)
     merged = (
-        stack(store.read(_CURRENT_STAYS, step.partitions), step.rows)
+        stack(old_stays, step.rows)
         .groupBy("mac", "in_time")
         .agg(F.max(F.struct("batch_no", "stay_time")).alias("winner"))
         .select("mac", "in_time", "winner.*")
     )
-    store.write(_CURRENT_STAYS, merged, replacing=step.partitions)
-
-    weeks = {week for week in store.partitions(_CURRENT_STAYS) if week >= first_week}
-    visits = store.read(_CURRENT_STAYS, weeks).withColumn("time", day_start("in_time"))
-    device_days = device_visits(visits).select("mac", "time")
-    known = store.read(_FIRST_DAYS, range(first_week))
-    first_days = stack(known, device_days).groupBy("mac").agg(F.min("time").alias("time"))
-    store.write(_FIRST_DAYS, first_days.where(_FIRST_DAYS.partition() >= first_week), replacing=weeks)
-
-    counters = tally(
-        ["time"],
-        visits.groupBy("time").agg(*stay_counters(limits)),
-        device_days.groupBy("time").agg(F.count_distinct("mac").alias("device_num")),
-        store.read(_FIRST_DAYS, weeks).groupBy("time").agg(F.count("*").alias("new_num")),
-    )
-    store.write(DAILY_REPORT, as_daily_report(counters), replacing=weeks)
+    stays = materialize(merged, step.scratch)
+    other_weeks = old_days.select("mac", F.explode("periods").alias("in_time"))
+    other_weeks = other_weeks.where(~_CURRENT_STAYS.partition().isin(weeks))
+    days = materialize(active_periods(stack(other_weeks, device_visits(stays)), day_start("in_time")), step.scratch)
+
+    def counters_of(visits: DataFrame, visiting_days: DataFrame) -> DataFrame:
+        by_day = visits.groupBy(day_start("in_time").alias("time")).agg(*stay_counters(limits))
+        return stack(by_day, device_counts(visiting_days))
+
+    negated = {name: -F.col(name) for name in (*STAY_COUNTERS, "device_num", "new_num")}
+    changes = (counters_of(stays, days), counters_of(old_stays, old_days).withColumns(negated))
+    store.rewrite(_DAY_COUNTERS, tally(["time"], store.read(_DAY_COUNTERS), *changes))
+    store.rewrite(DAILY_REPORT, as_daily_report(store.read(_DAY_COUNTERS)))
+    touched.replace(_CURRENT_STAYS, stays, weeks)
+    touched.replace(_VISITING_DAYS, days)
 
 
 def _repair_visits(step: _Step, rule: VisitRule) -> None:
-    """Extract the affected days again, going on from the stored visits that lead into them.
+    """Extract each delivered device again from its earliest delivered day, going on from the visit that leads into it.
 
-    The sightings are kept as spans, which is all that extraction needs of them. Other days are neither
-    extracted again nor rewritten.
+    The sightings are kept as spans, which is all that extraction needs of them. Other devices and earlier
+    days are not extracted again.
     """
     store, finished = step.store, finished_visits_table(rule)
-    # Visits that were their device's last when written. Only a device's latest is still open.
-    unfinished = replace(finished, name="unfinished_visits")
     # Cells that divide a day keep each span within the partition in which it is filed.
     store.write(_HEARD_SPANS, heard_spans(step.rows, math.gcd(rule.slot, DAY)))
     days = _affected_days(step.partitions, store.partitions(_HEARD_SPANS))
-    begins_elsewhere = ~finished.partition("in_time").isin(days)
+    first_days = step.rows.groupBy("mac").agg(F.min(finished.partition("time")).alias("first_day"))
+    touched = TouchedDevices(store, first_days, step.scratch)
+
+    def is_redone(time: str | None = None) -> Column:
+        day = finished.partition(time)
+        return day.isin(days) & (day >= F.col("first_day"))
 
-    leading_in = store.read(finished, days).where(begins_elsewhere)
-    spans = stack(store.read(_HEARD_SPANS, days), visit_spans(leading_in, rule))
     # A device's open visit of another day takes part too. If earlier, it is now extended or finished;
     # if later, it shows that the visits of these days are not the device's last.
-    devices = spans.select("mac").distinct()
-    still_open = latest_visits(store.read(unfinished).join(devices, "mac", "left_semi")).where(begins_elsewhere)
-    extracted = visits_from_spans(stack(spans, visit_spans(still_open, rule)), rule, keep_open=True)
-
-    visits = materialize(extracted.select(*VISIT_COLUMNS, "is_open"), step.scratch)
-    store.write(finished, visits.where(~F.col("is_open")), replacing=days)
-    store.write(unfinished, visits.where(F.col("is_open") & finished.partition().isin(days)), replacing=days)
+    carried = stack(touched.read(finished, days).where(is_redone()), touched.read(UNFINISHED_VISITS))
+    spans = stack(
+        touched.read(_HEARD_SPANS, days).where(is_redone("first_time")),
+        visit_spans(carried.where(~is_redone("in_time")), rule),
+    )
+    visits = materialize(visits_from_spans(spans, rule, keep_open=True).select(*VISIT_COLUMNS, "is_open"), step.scratch)
+    touched.replace(finished, visits.where(~F.col("is_open")), days, where=is_redone())
+    touched.replace(UNFINISHED_VISITS, visits.where("is_open"))
 
 
 def _affected_days(delivered: set[int], heard: set[int]) -> set[int]:

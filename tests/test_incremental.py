@@ -42,6 +42,23 @@ def test_late_sightings_shift_join_and_reopen_visits_across_midnights(frames, tm
         assert rows(incremental.incremental_visit_extraction(delivered, str(tmp_path)).rows) == finished_by_hand(so_far)
 
 
+def test_one_late_row_refolds_one_device_even_if_it_joins_an_applied_delivery(frames, tmp_path, monkeypatch):
+    heard, late = [(mac, day * DAY + 7, 1) for mac in "abc" for day in range(4)], ("b", 2 * DAY + 100, 1)
+    incremental.incremental_visit_extraction(frames.of(heard, schemas.DELIVERED_SIGHTING), str(tmp_path))
+    refolded, fold = [], incremental.visits_from_spans
+
+    def recorded(spans, *arguments, **options):
+        refolded.extend(rows(spans.select("mac", "first_time")))
+        return fold(spans, *arguments, **options)
+
+    monkeypatch.setattr(incremental, "visits_from_spans", recorded)
+    for _ in range(2):
+        stored = incremental.incremental_visit_extraction(frames.of([late], schemas.DELIVERED_SIGHTING), str(tmp_path))
+    assert refolded == [("b", 2 * DAY + 7), ("b", 2 * DAY + 100), ("b", 3 * DAY + 7)]
+    assert rows(stored.rows) == finished_by_hand([*heard, late])
+    assert Store(frames.spark, str(tmp_path)).read(incremental.UNFINISHED_VISITS).count() == 3
+
+
 @pytest.mark.parametrize(
     "job, table, definition",
     [

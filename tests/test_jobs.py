@@ -18,6 +18,7 @@ from dwellflow.reports import traffic
 from dwellflow.sources import schemas
 from dwellflow.sources.lines import read_lines
 from dwellflow.sources.location import Location
+from dwellflow.sources.outputs import Outputs
 from tests import odd_data
 from tests.support import finished_by_hand, in_order, published_lines, rows, stopped_at, write_lines
 
@@ -92,6 +93,31 @@ def test_a_rerun_replaces_the_output_and_a_stop_leaves_it(spark, tmp_path):
     assert published_lines(report) == [{"time": 69, "num": 1}]
 
 
+def test_a_stop_between_setting_an_output_aside_and_moving_in_the_new_one_is_made_good(spark, tmp_path, monkeypatch):
+    move_to = Location.move_to
+
+    def all_but_into_place(source: Location, target: Location) -> None:
+        if target.uri == str(tmp_path / "numbers"):
+            raise RuntimeError("stopped on purpose")
+        move_to(source, target)
+
+    Outputs(spark, str(tmp_path)).write_json_lines("numbers", spark.range(1))
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="on purpose"):
+        patch.setattr(Location, "move_to", all_but_into_place)
+        Outputs(spark, str(tmp_path)).write_json_lines("numbers", spark.range(2))
+    assert rows(Outputs(spark, str(tmp_path)).read_json_lines("numbers", "id long")) == [(0,), (1,)]
+
+
+def test_subfolders_windows_line_ends_and_the_least_possible_time(spark, tmp_path):
+    least = -(2**63)
+    write_lines(tmp_path / "log/a.log", [json.dumps({"mac": "a", "time": least}) + "\r", "\r"])
+    write_lines(tmp_path / "log/late/b.log", [{"mac": "a", "time": 0}])
+    log, output = str(tmp_path / "log"), str(tmp_path / "out")
+    assert rows(jobs.extract_visits_job(spark, log, output).rows) == [("a", least, least + 60, 60)]
+    statuses = loads.load_detection_log(read_lines(spark, log), output).rows.select("file_name", "status")
+    assert rows(statuses) == [("a.log", "blank"), ("a.log", "ok"), ("b.log", "ok")]
+
+
 @pytest.mark.parametrize("repair_clocks, starts", [(False, [33, 1_747_000_900]), (True, [1_747_000_000])])
 def test_faulty_clocks_are_repaired_only_on_request(spark, tmp_path, repair_clocks, starts):
     lines = [{"mac": "a", "time": time} for time in (33, 1_747_000_000_500, 1_747_000_900)]
