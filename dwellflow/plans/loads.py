@@ -7,6 +7,8 @@ ends up in exactly one of the table and its quarantine, and a rerun replaces bot
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from dwellflow.sources import schemas
 from dwellflow.sources.lines import (
     BLANK,
     MALFORMED,
+    OK,
     READING_LINES,
     SIGHTING_LINES,
     VISIT_LINES,
@@ -25,7 +28,7 @@ from dwellflow.sources.lines import (
     read_lines,
 )
 from dwellflow.sources.outputs import Outputs
-from dwellflow.sources.scratch import materialize_measured
+from dwellflow.sources.scratch import ScratchFolder, materialize, materialize_measured
 
 logger = logging.getLogger(__name__)
 
@@ -33,43 +36,44 @@ logger = logging.getLogger(__name__)
 def load_detection_log(lines: DataFrame, output: str) -> JobResult:
     """Write ``output/detections`` and its quarantine. Gives each line's members and ``status``."""
     outputs = Outputs(lines.sparkSession, output)
-    checked, rejected = _check(lines, SIGHTING_LINES, outputs, "detections_quarantine")
-    outputs.write_table("detections", checked.where(is_ok()).drop("status"))
-    return JobResult(checked, {"log": rejected})
+    with _checked(lines, SIGHTING_LINES, outputs, "detections_quarantine") as (checked, rejected):
+        table = outputs.write_table("detections", checked.where(is_ok()).drop("status"))
+        others = materialize(checked.where(~is_ok()))
+    return JobResult(table.withColumn("status", F.lit(OK)).unionByName(others), {"log": rejected})
 
 
 def load_visit_files(lines: DataFrame, output: str) -> JobResult:
     """Write ``output/visit_table`` and its quarantine. Gives an account of each file's lines."""
     outputs = Outputs(lines.sparkSession, output)
-    checked, rejected = _check(lines, VISIT_LINES, outputs, "visit_table_quarantine")
-    outputs.write_table("visit_table", checked.where(is_ok()).drop("status"))
     lacks_member = F.col("mac").isNull() | F.col("out_time").isNull() | F.col("stay_time").isNull()
-    account = checked.groupBy("file_name").agg(
-        F.count("*").alias("line_num"),
-        F.count_if(F.col("status").isin(BLANK, MALFORMED)).alias("malformed_num"),
-        F.count_if(F.col("status") == "bad_in_time").alias("no_time_num"),
-        F.count_if(is_ok()).alias("visit_num"),
-        F.count_if(is_ok() & lacks_member).alias("partial_num"),
-        F.min("in_time").alias("first_in"),
-        F.max("in_time").alias("last_in"),
-    )
-    return JobResult(account, {"visits": rejected})
+    with _checked(lines, VISIT_LINES, outputs, "visit_table_quarantine") as (checked, rejected):
+        outputs.write_table("visit_table", checked.where(is_ok()).drop("status"))
+        account = checked.groupBy("file_name").agg(
+            F.count("*").alias("line_num"),
+            F.count_if(F.col("status").isin(BLANK, MALFORMED)).alias("malformed_num"),
+            F.count_if(F.col("status") == "bad_in_time").alias("no_time_num"),
+            F.count_if(is_ok()).alias("visit_num"),
+            F.count_if(is_ok() & lacks_member).alias("partial_num"),
+            F.min("in_time").alias("first_in"),
+            F.max("in_time").alias("last_in"),
+        )
+        return JobResult(materialize(account), {"visits": rejected})
 
 
 def load_people_flow(lines: DataFrame, output: str) -> JobResult:
     """Write and give ``output/flow_lookup``, the least reading per time, and write its quarantine."""
     outputs = Outputs(lines.sparkSession, output)
-    checked, rejected = _check(lines, READING_LINES, outputs, "flow_lookup_quarantine")
-    lookup = (
-        checked.where(is_ok())
-        .groupBy("time")
-        .agg(
-            F.min("num").alias("num"),
-            F.count("*").alias("reading_num"),
-            (F.min("num") != F.max("num")).alias("conflicting"),
+    with _checked(lines, READING_LINES, outputs, "flow_lookup_quarantine") as (checked, rejected):
+        lookup = (
+            checked.where(is_ok())
+            .groupBy("time")
+            .agg(
+                F.min("num").alias("num"),
+                F.count("*").alias("reading_num"),
+                (F.min("num") != F.max("num")).alias("conflicting"),
+            )
         )
-    )
-    return JobResult(outputs.write_table("flow_lookup", lookup), {"people_flow": rejected})
+        return JobResult(outputs.write_table("flow_lookup", lookup), {"people_flow": rejected})
 
 
 def export_visits_json(visits: DataFrame, output: str) -> DataFrame:
@@ -80,10 +84,17 @@ def export_visits_json(visits: DataFrame, output: str) -> DataFrame:
     return lines.select(F.inline(F.array(F.from_json("line", schemas.VISIT))), "line")
 
 
-def _check(lines: DataFrame, line_format: LineFormat, outputs: Outputs, quarantine: str) -> tuple[DataFrame, int]:
-    """Parse the lines once and publish the rejected ones. Returns all lines without their text, and that number."""
+@contextmanager
+def _checked(
+    lines: DataFrame, line_format: LineFormat, outputs: Outputs, quarantine: str
+) -> Iterator[tuple[DataFrame, int]]:
+    """Parse the lines once and publish the rejected ones.
+
+    Gives all lines without their text, which last for the block, and the number rejected.
+    """
     parsed = line_format.parse(lines).withColumn("line", F.when(~is_ok(), F.col("line")))
-    checked, counts = materialize_measured(parsed, rejected=F.count_if(~is_ok()))
-    outputs.write_table(quarantine, checked.where(~is_ok()).select(*lines.columns, "status"))
-    logger.info("set %d lines aside in %s", counts["rejected"], outputs.path(quarantine))
-    return checked.drop("line"), counts["rejected"]
+    with ScratchFolder(lines.sparkSession, "lines") as scratch:
+        checked, counts = materialize_measured(parsed, scratch, rejected=F.count_if(~is_ok()))
+        outputs.write_table(quarantine, checked.where(~is_ok()).select(*lines.columns, "status"))
+        logger.info("set %d lines aside in %s", counts["rejected"], outputs.path(quarantine))
+        yield checked.drop("line"), counts["rejected"]

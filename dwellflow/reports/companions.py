@@ -22,7 +22,7 @@ from dwellflow.functions.columns import whole_quotient
 from dwellflow.operators.components import connected_components
 from dwellflow.operators.joins import as_lookup, join_back
 from dwellflow.operators.records import visit_intervals
-from dwellflow.sources.scratch import materialize
+from dwellflow.sources.scratch import ScratchFolder, materialize
 
 MIN_SHARED = 3
 
@@ -33,7 +33,8 @@ _RANKS_PER_CROWD_SIZE = 32
 
 def companion_pairs(visits: DataFrame, min_shared: int = MIN_SHARED) -> DataFrame:
     """(mac_a, mac_b, shared_num, a_num, b_num): each pair, the visits it shares and each one's visits."""
-    return _matches(_shared_visits(visits, min_shared))
+    with ScratchFolder(visits.sparkSession, "companions") as scratch:
+        return materialize(_matches(_shared_visits(visits, min_shared, scratch), scratch))
 
 
 def companion_groups(visits: DataFrame, min_shared: int = MIN_SHARED) -> DataFrame:
@@ -42,20 +43,8 @@ def companion_groups(visits: DataFrame, min_shared: int = MIN_SHARED) -> DataFra
     Devices whose shared visits are all the same, going by a 128-bit fingerprint, are linked to one
     delegate, and only delegates are paired. A large party thus costs one link per member.
     """
-    shared = _shared_visits(visits, min_shared)
-    fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), *_VISIT)) for seed in (1, 2)))
-    devices = (
-        shared.groupBy("mac", "needed")
-        .agg(fingerprint.alias("fingerprint"), F.count("*").alias("shared_num"))
-        .where(F.col("shared_num") >= F.col("needed"))
-    )
-    # The member that needs the fewest shared visits has every companion that the others have.
-    delegates = devices.groupBy("fingerprint").agg(F.min(F.struct("needed", "mac"))["mac"].alias("delegate"))
-    members = materialize(join_back(devices, delegates, "fingerprint").select("mac", "delegate"))
-    delegate_visits = shared.join(members.where(F.col("mac") == F.col("delegate")), "mac", "left_semi")
-    groups = connected_components(members.union(_matches(delegate_visits).select("mac_a", "mac_b")))
-    sizes = groups.groupBy("root").agg(F.count("*").alias("group_size"))
-    return join_back(groups, sizes, "root").select("node", "root", "group_size").toDF("mac", "group_mac", "group_size")
+    with ScratchFolder(visits.sparkSession, "companions") as scratch:
+        return materialize(_groups(_shared_visits(visits, min_shared, scratch), scratch))
 
 
 def daily_parties(visits: DataFrame) -> DataFrame:
@@ -79,7 +68,23 @@ def daily_parties(visits: DataFrame) -> DataFrame:
     )
 
 
-def _shared_visits(visits: DataFrame, min_shared: int) -> DataFrame:
+def _groups(shared: DataFrame, scratch: ScratchFolder) -> DataFrame:
+    fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), *_VISIT)) for seed in (1, 2)))
+    devices = (
+        shared.groupBy("mac", "needed")
+        .agg(fingerprint.alias("fingerprint"), F.count("*").alias("shared_num"))
+        .where(F.col("shared_num") >= F.col("needed"))
+    )
+    # The member that needs the fewest shared visits has every companion that the others have.
+    delegates = devices.groupBy("fingerprint").agg(F.min(F.struct("needed", "mac"))["mac"].alias("delegate"))
+    members = materialize(join_back(devices, delegates, "fingerprint").select("mac", "delegate"), scratch)
+    delegate_visits = shared.join(members.where(F.col("mac") == F.col("delegate")), "mac", "left_semi")
+    groups = connected_components(members.union(_matches(delegate_visits, scratch).select("mac_a", "mac_b")), scratch)
+    sizes = groups.groupBy("root").agg(F.count("*").alias("group_size"))
+    return join_back(groups, sizes, "root").select("node", "root", "group_size").toDF("mac", "group_mac", "group_size")
+
+
+def _shared_visits(visits: DataFrame, min_shared: int, scratch: ScratchFolder) -> DataFrame:
     """The visits made by more than one device, for the devices that have enough visits for a companion.
 
     ``crowd`` counts the visit's devices, ``visit_num`` all visits of the device, and ``needed`` how
@@ -87,17 +92,16 @@ def _shared_visits(visits: DataFrame, min_shared: int) -> DataFrame:
     """
     if min_shared < 2:
         raise ValueError(f"min_shared must be at least 2, got {min_shared}")
-    distinct = materialize(visit_intervals(visits).distinct())
+    distinct = materialize(visit_intervals(visits).distinct(), scratch)
     crowds = distinct.groupBy(*_VISIT).agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
     regulars = distinct.groupBy("mac").agg(F.count("*").alias("visit_num")).where(F.col("visit_num") >= min_shared)
     needed = F.greatest(F.lit(min_shared), whole_quotient(F.col("visit_num") + 1, 2))
-    return materialize(
-        distinct.join(materialize(crowds), _VISIT).join(materialize(regulars), "mac").withColumn("needed", needed)
-    )
+    shared = distinct.join(materialize(crowds, scratch), _VISIT).join(materialize(regulars, scratch), "mac")
+    return materialize(shared.withColumn("needed", needed), scratch)
 
 
-def _matches(shared: DataFrame) -> DataFrame:
-    keys = _match_keys(shared)
+def _matches(shared: DataFrame, scratch: ScratchFolder) -> DataFrame:
+    keys = _match_keys(shared, scratch)
     one = keys.toDF("key", "visits_in_key", "mac_a", "a_num", "a_needs")
     other = keys.toDF("key", "visits_in_key", "mac_b", "b_num", "b_needs")
     needed = F.greatest("a_needs", "b_needs")
@@ -120,12 +124,12 @@ def _matches(shared: DataFrame) -> DataFrame:
     )
 
 
-def _match_keys(shared: DataFrame) -> DataFrame:
+def _match_keys(shared: DataFrame, scratch: ScratchFolder) -> DataFrame:
     """(key, visits_in_key, mac, visit_num, needed), such that companions have keys for two visits in common."""
     tie_break = F.pmod(F.xxhash64(*_VISIT), F.lit(_RANKS_PER_CROWD_SIZE))
     ranked = shared.withColumn("rank", F.col("crowd") * _RANKS_PER_CROWD_SIZE + tie_break)
     limited = join_back(ranked, _rank_limits(ranked), "mac").where(F.col("rank") <= F.col("second_limit"))
-    seconds = materialize(limited).withColumn("visit", F.struct("rank", *_VISIT))
+    seconds = materialize(limited, scratch).withColumn("visit", F.struct("rank", *_VISIT))
     firsts = seconds.where(F.col("rank") <= F.col("first_limit")).select("mac", F.col("visit").alias("first"))
 
     def keyed(rows: DataFrame, *visits: str) -> DataFrame:
