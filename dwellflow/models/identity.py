@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from dwellflow.functions.addresses import standard_mac
 from dwellflow.functions.clock import day_start
 from dwellflow.functions.measures import stay_counters, stay_rates
-from dwellflow.models.rotation import link_rotating_addresses, with_linked_addresses
+from dwellflow.models.rotation import AMBIGUOUS, link_rotating_addresses, with_linked_addresses
 from dwellflow.operators.records import sightings
-from dwellflow.operators.tally import stack
+from dwellflow.operators.tally import tally
 from dwellflow.operators.visits import extract_visits_with_open
 from dwellflow.rules import STAY_LIMITS, VISIT_RULE, StayLimits, VisitRule
-from dwellflow.sources.scratch import materialize
+from dwellflow.sources.scratch import ScratchFolder, materialize
 
 
 def daily_resolved_visits(
@@ -22,7 +22,8 @@ def daily_resolved_visits(
     """Per UTC day, visits and stays by ``identity``: by 'address' as logged, and by 'device'.
 
     For the latter, the spellings of an address are unified and rotating addresses are linked before
-    extraction. Open visits count, since most devices come once.
+    extraction. Open visits count, since most devices come once. ``unresolved_num`` counts the addresses first
+    heard that day which may belong with another but could not be linked; each may make the visits one too many.
     """
 
     def daily(heard: DataFrame, identity: str) -> DataFrame:
@@ -32,7 +33,15 @@ def daily_resolved_visits(
             .agg(*stay_counters(limits))
         )
 
-    respelled = materialize(sightings(detections).select(F.coalesce(standard_mac("mac"), "mac").alias("mac"), "time"))
-    resolved = with_linked_addresses(respelled, link_rotating_addresses(respelled, rule=rule))
-    counters = stack(daily(detections, "address"), daily(resolved, "device"))
-    return counters.select("day_start", "identity", "visit_num", *stay_rates())
+    standard = sightings(detections).select(F.coalesce(standard_mac("mac"), "mac").alias("mac"), "time")
+    with ScratchFolder(detections.sparkSession, "identity") as scratch:
+        respelled = materialize(standard, scratch)
+        links = link_rotating_addresses(respelled, rule=rule)
+        unresolved = (
+            links.where(F.col("status") == AMBIGUOUS)
+            .groupBy(day_start("first_time").alias("day_start"), F.lit("device").alias("identity"))
+            .agg(F.count("*").alias("unresolved_num"))
+        )
+        by_device = daily(with_linked_addresses(respelled, links), "device")
+        counters = tally(["day_start", "identity"], daily(detections, "address"), by_device, unresolved)
+        return materialize(counters.select("day_start", "identity", "visit_num", *stay_rates(), "unresolved_num"))

@@ -2,134 +2,196 @@
 
 The log holds nothing but addresses and times, so the evidence is circumstantial: a private address
 falls silent just as its timer runs out, and a new one takes up the same pace of transmissions. Each
-possible handover is weighed against all its rivals, and against the phone having simply left. It is
-accepted only if it outweighs them all together, seen from the old address and from the new. In a
-throng, phones therefore stay unlinked rather than being linked at random. In a merely busy venue a
-good share of the links are still coincidences, so use them for counting and not to follow anyone.
+possible handover is weighed against the rate at which such addresses appear anyway in that hour, and then
+against all its rivals. The busier the venue, the fewer handovers stand out; the addresses concerned are
+reported as ambiguous, so that a count of devices comes with a count of what is unresolved.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dwellflow.functions.addresses import is_private_mac
-from dwellflow.functions.clock import MINUTE, floor_to
+from dwellflow.functions.clock import HOUR, MINUTE, cell_number, floor_to
 from dwellflow.operators.components import connected_components
-from dwellflow.operators.joins import as_lookup
+from dwellflow.operators.joins import as_lookup, join_back
+from dwellflow.operators.tally import stack
 from dwellflow.operators.visits import stay_length
 from dwellflow.reports.devices import device_directory
 from dwellflow.rules import VISIT_RULE, VisitRule
-from dwellflow.sources.scratch import materialize
+from dwellflow.sources.scratch import ScratchFolder, materialize
+
+LINKED, AMBIGUOUS, NO_CANDIDATE, LONG_LIVED = "linked", "ambiguous", "no_candidate", "long_lived"
+MIN_CONFIDENCE = 0.6
 
-SHORTEST_PERIOD, USUAL_PERIOD, LONGEST_PERIOD = 3 * MINUTE, 10 * MINUTE, 30 * MINUTE
+SHORTEST_PERIOD, USUAL_PERIOD, LONGEST_PERIOD = 3 * MINUTE, 10 * MINUTE, 2 * HOUR
 # A drop in lifetimes must be this many standard deviations to be taken for the period.
 _CLEAR_DROP = 3
 
-# Passers-by send a burst of a few seconds; an address must last this long to show a pace.
-_SHORTEST_LIFE = 30
-# Ends and beginnings are pooled in cells of this many seconds and of half a doubling of the pace.
-_TICK, _PACE_CLASSES_PER_DOUBLING = 5, 2
-# How far, in natural logarithms, one pause strays from the pace, and one address's pace from the next one's.
-_PAUSE_SPREAD, _PACE_SPREAD = 0.45, 0.3
-# The weight of "no handover", where a perfect match weighs 1.
-_NO_HANDOVER = 0.1
+# How far, in natural logarithms, one pause strays from a phone's pace, and that pace drifts between addresses.
+_PAUSE_SPREAD, _PACE_DRIFT = 0.4, 0.1
+# Log paces are rounded to a step well below their uncertainty, and blocked in bands of so many steps.
+_PACE_STEP, _STEPS_PER_BAND = 0.1, 10
+# The band of the addresses that were heard once. It is next to no other.
+_NO_PACE = -2
+# The odds that a phone whose address lasted the whole period is still there afterwards.
+_ODDS_OF_STAYING = 1.0
 
 
 def link_rotating_addresses(
-    detections: DataFrame, period: int | None = None, rule: VisitRule = VISIT_RULE
+    detections: DataFrame,
+    period: int | None = None,
+    rule: VisitRule = VISIT_RULE,
+    min_confidence: float = MIN_CONFIDENCE,
 ) -> DataFrame:
-    """One row per linked address: ``device_mac``, the first address of its chain, and the chain's visit.
+    """One row per private address: ``device_mac``, the first address of its chain, and the chain's visit.
 
-    ``period`` is the time after which phones change address. By default it is read off the log, or
-    taken to be ten minutes if the log is too small to tell.
+    ``status`` is "linked", "ambiguous" (it has possible handovers, but none reaches ``min_confidence``),
+    "no_candidate", or "long_lived" (it outlasts the period). ``confidence`` is that of its likeliest handover.
+    ``period`` is the time after which phones change address. Its ``period_source`` is "given", "detected" in
+    the log, or "assumed" to be ten minutes where the log shows none.
     """
-    life = F.try_subtract("last_time", "first_time")
-    short_lived = (
-        device_directory(detections)
-        .where(life.between(_SHORTEST_LIFE, max(period or 0, LONGEST_PERIOD) + MINUTE))
-        .select("mac", "first_time", "last_time", life.alias("life"), (life / (F.col("second_num") - 1)).alias("pace"))
-    )
-    addresses = materialize(short_lived).where(is_private_mac("mac"))
-    handovers = _handovers(addresses, period or _rotation_period(addresses), longest_pause=2 * rule.slot)
-    members = connected_components(handovers).select("node.*", F.col("root.mac").alias("device_mac"))
-    in_time = F.min("first_time")
-    stay_time = stay_length(F.max("last_time") - in_time, F.lit(rule.slot), F.lit(rule.back_off))
-    chains = members.groupBy("device_mac").agg(
-        F.count("*").alias("address_num"),
-        in_time.alias("in_time"),
-        (in_time + stay_time).alias("out_time"),
-        stay_time.alias("stay_time"),
-    )
-    return members.join(chains, "device_mac").select("mac", "first_time", "last_time", *chains.columns)
+    if not 0.5 < min_confidence <= 1:
+        raise ValueError(f"min_confidence must exceed 0.5, or an address could get two successors: {min_confidence}")
+    life = F.try_subtract("last_time", "first_time").alias("life")
+    directory = device_directory(detections).select("mac", "first_time", "last_time", "second_num", life)
+    with ScratchFolder(detections.sparkSession, "rotation") as scratch:
+        addresses = materialize(directory, scratch).where(is_private_mac("mac"))
+        period, source = (period, "given") if period else _rotation_period(addresses)
+        ends, beginnings = _ends_and_beginnings(addresses, period, 2 * rule.slot)
+        handovers = _weighed_handovers(ends, beginnings, period, 2 * rule.slot, scratch)
+        accepted = handovers.where(F.col("confidence") >= min_confidence).select("old_address", "new_address")
+        chains = connected_components(accepted, scratch).select("node.mac", F.col("root.mac").alias("device_mac"))
+        status = (
+            F.when(F.col("device_mac").isNotNull(), LINKED)
+            .when(F.col("confidence").isNotNull(), AMBIGUOUS)
+            .when(F.col("life") <= period, NO_CANDIDATE)
+            .otherwise(LONG_LIVED)
+        )
+        members = (
+            addresses.join(chains, "mac", "left")
+            .join(_best_confidence(ends, beginnings, handovers), "mac", "left")
+            .withColumns({"status": status, "device_mac": F.coalesce("device_mac", "mac")})
+        )
+        linked = _with_chain_visits(members, rule)
+        return materialize(linked.withColumns({"period": F.lit(period), "period_source": F.lit(source)}))
 
 
 def with_linked_addresses(detections: DataFrame, links: DataFrame) -> DataFrame:
     """The detections with each linked address replaced by its ``device_mac``, for any other report."""
-    linked = detections.join(as_lookup(links.select("mac", "device_mac")), "mac", "left")
+    replacements = links.where(F.col("mac") != F.col("device_mac")).select("mac", "device_mac")
+    linked = detections.join(as_lookup(replacements), "mac", "left")
     return linked.withColumn("mac", F.coalesce("device_mac", "mac")).select(*detections.columns)
 
 
-def _rotation_period(addresses: DataFrame) -> int:
+def _rotation_period(addresses: DataFrame) -> tuple[int, str]:
     """The whole minute at which the number of addresses by lifetime drops most clearly, if it does at all."""
-    by_minute = dict(addresses.groupBy(floor_to("life", MINUTE)).count().collect())
+    lifetimes = addresses.where(F.col("life") < LONGEST_PERIOD + MINUTE).groupBy(floor_to("life", MINUTE))
+    by_minute = dict(lifetimes.count().collect())
 
     def drop_at(period: int) -> float:
         before, after = by_minute.get(period - MINUTE, 0), by_minute.get(period, 0)
         return (before - after) / (before + after + 1) ** 0.5
 
     clearest = max(range(SHORTEST_PERIOD, LONGEST_PERIOD + 1, MINUTE), key=drop_at)
-    return clearest if drop_at(clearest) >= _CLEAR_DROP else USUAL_PERIOD
+    return (clearest, "detected") if drop_at(clearest) >= _CLEAR_DROP else (USUAL_PERIOD, "assumed")
 
 
-def _handovers(addresses: DataFrame, period: int, longest_pause: int) -> DataFrame:
-    """(old, new): the accepted handovers, each address as a (first_time, mac, last_time) struct."""
+def _ends_and_beginnings(addresses: DataFrame, period: int, longest_pause: int) -> tuple[DataFrame, DataFrame]:
+    """The addresses that may have a successor, and those that may be one, each with all that its weight depends on.
+
+    That is the second of its end or beginning, its pace (null if it was heard once) and about how many pauses
+    the pace is the mean of. Addresses that agree in these are weighed together, once.
+    """
+    pauses = F.col("second_num") - 1
+    pace = F.try_divide("life", pauses)
+    pace_step = F.round(F.log(pace) / _PACE_STEP).cast("int").alias("pace_step")
+    about_pauses = F.least(2 ** F.floor(F.log2(pauses)), F.lit(16)).alias("pauses")
+
+    def described(rows: DataFrame, time: str, side: str) -> DataFrame:
+        traits = F.struct(F.col(time).alias("time"), pace_step, about_pauses)
+        return rows.select(F.struct("first_time", "mac").alias("address"), traits.alias(side))
+
     young = addresses.where(F.col("life") <= period)
-    timed_out = young.where(F.col("life") + F.least(2 * F.col("pace"), F.lit(longest_pause)) >= period)
-    ends, beginnings = _cells(timed_out, "last_time", "old"), _cells(young, "first_time", "new")
-    rivals = materialize(_weighed_cell_pairs(ends, beginnings, longest_pause))
-    pause = F.col("new.first_time") - F.col("old.last_time")
-    return (
-        _clear_favourites(rivals, "old", "new")
-        .join(_clear_favourites(rivals, "new", "old"), ["old", "new"])
-        .where(pause.between(1, longest_pause))
-    )
+    timed_out = young.where((pauses > 0) & (F.col("life") + F.least(2 * pace, F.lit(longest_pause)) >= period))
+    return described(timed_out, "last_time", "old"), described(young, "first_time", "new")
 
 
-def _cells(addresses: DataFrame, time: str, side: str) -> DataFrame:
-    """Addresses pooled by time and pace, which bounds the pairs to weigh however large the crowd is."""
-    pace_class = F.round(F.log2("pace") * _PACE_CLASSES_PER_DOUBLING).cast("int")
-    return addresses.groupBy(floor_to(time, _TICK).alias(f"{side}_tick"), pace_class.alias(f"{side}_class")).agg(
-        F.count("*").alias(f"{side}_num"),
-        F.avg(F.log("pace")).alias(f"{side}_log_pace"),
-        F.min(F.struct("first_time", "mac", "last_time")).alias(side),
-    )
+def _weighed_handovers(
+    ends: DataFrame, beginnings: DataFrame, period: int, longest_pause: int, scratch: ScratchFolder
+) -> DataFrame:
+    """Each possible handover from ``old`` to ``new`` traits, with the ``confidence`` that it took place.
 
+    The join is blocked by time and pace. However large the crowd, a second holds no more than a few hundred
+    distinct traits, so the pairs of each are bounded without any address being left out.
+    """
 
-def _weighed_cell_pairs(ends: DataFrame, beginnings: DataFrame, longest_pause: int) -> DataFrame:
-    block, pace_class = floor_to("old_tick", longest_pause), F.col("old_class")
-    probes = ends.withColumn("block", F.explode(F.array(block, block + longest_pause))).withColumn(
-        "new_class", F.explode(F.sequence(pace_class - 2, pace_class + 2))
-    )
-    targets = beginnings.withColumn("block", floor_to("new_tick", longest_pause))
-    pause = F.col("new_tick") - F.col("old_tick")
-    old_pace, new_pace = F.col("old_log_pace"), F.col("new_log_pace")
-    pause_misfit = (F.log(F.greatest(pause, F.lit(_TICK / 2))) - (old_pace + new_pace) / 2) / _PAUSE_SPREAD
-    pace_misfit = (old_pace - new_pace) / _PACE_SPREAD
-    return (
-        probes.join(targets, ["block", "new_class"])
-        .where(pause.between(0, longest_pause) & (F.least("old_num", "new_num") == 1))
-        .select("old", "old_num", "new", "new_num", F.exp(-(pause_misfit**2 + pace_misfit**2) / 2).alias("weight"))
+    def pooled(rows: DataFrame, side: str) -> DataFrame:
+        alike = rows.groupBy(side).agg(F.count("*").alias(f"{side}_num"), F.min("address").alias(f"{side}_address"))
+        band = F.coalesce(cell_number(f"{side}.pace_step", _STEPS_PER_BAND), F.lit(_NO_PACE))
+        return alike.withColumns({"block": cell_number(f"{side}.time", longest_pause), "band": band})
+
+    block, band, pause = F.col("block"), F.col("band"), F.col("new.time") - F.col("old.time")
+    seeking = (
+        pooled(ends, "old")
+        .withColumn("block", F.explode(F.array(block, block + 1)))
+        .withColumn("band", F.explode(F.array(band - 1, band, band + 1, F.lit(_NO_PACE))))
     )
+    pairs = seeking.join(_with_chance_rate(pooled(beginnings, "new")), ["block", "band"])
+    odds = _ODDS_OF_STAYING * _likelihood(pause, period) / F.col("chance_rate")
+    weighed = materialize(pairs.where(pause.between(1, longest_pause)).withColumn("odds", odds), scratch)
+
+    rivalled = weighed
+    for side, other in (("old", "new"), ("new", "old")):
+        all_odds = F.sum(F.col("odds") * F.col(f"{other}_num")).alias(f"{side}_odds")
+        rivalled = join_back(rivalled, weighed.groupBy(side).agg(all_odds), side)
+    confidence = F.col("odds") / (1 + F.col("old_odds") + F.col("new_odds") - F.col("odds"))
+    handovers = rivalled.select("old", "new", "old_address", "new_address", confidence.alias("confidence"))
+    return materialize(handovers, scratch)
+
+
+def _with_chance_rate(beginnings: DataFrame) -> DataFrame:
+    """Add how often such addresses begin in that hour: per second, and per unit of log pace if they have a pace."""
+    kind = F.struct(cell_number("new.time", HOUR), "band")
+    by_kind = beginnings.withColumn("kind", kind)
+    width = F.when(F.col("kind.band") == _NO_PACE, 1).otherwise(_PACE_STEP * _STEPS_PER_BAND)
+    rates = by_kind.groupBy("kind").agg((F.sum("new_num") / HOUR / width).alias("chance_rate"))
+    return join_back(by_kind, rates, "kind").drop("kind")
+
+
+def _likelihood(pause: Column, period: int) -> Column:
+    """The density of the new address's traits if it is the old one's successor."""
+
+    def normal(deviation: Column, variance: Column) -> Column:
+        return F.exp(-(deviation**2) / (2 * variance)) / F.sqrt(2 * math.pi * variance)
 
+    old_pace, new_pace = (F.col(f"{side}.pace_step") * _PACE_STEP for side in ("old", "new"))
+    old_variance, new_variance = (_PAUSE_SPREAD**2 / F.col(f"{side}.pauses") for side in ("old", "new"))
+    of_pause = normal(F.log(pause) - old_pace, _PAUSE_SPREAD**2 + old_variance) / pause
+    of_pace = normal(new_pace - old_pace, _PACE_DRIFT**2 + old_variance + new_variance)
+    # A successor is heard only once if the phone leaves within one more pause.
+    return of_pause * F.coalesce(of_pace, F.exp(old_pace) / period)
 
-def _clear_favourites(rivals: DataFrame, side: str, other: str) -> DataFrame:
-    """For each address alone in its cell, the partner that has more than half of all the weight."""
-    all_weight = F.sum(F.col("weight") * F.col(f"{other}_num"))
-    return (
-        rivals.where(F.col(f"{side}_num") == 1)
-        .groupBy(side)
-        .agg(F.max(F.struct("weight", other)).alias("best"), all_weight.alias("all"))
-        .where(2 * F.col("best.weight") > F.col("all") + _NO_HANDOVER)
-        .select(side, f"best.{other}")
+
+def _best_confidence(ends: DataFrame, beginnings: DataFrame, handovers: DataFrame) -> DataFrame:
+    best = F.max("confidence").alias("confidence")
+    sides = ((ends, "old"), (beginnings, "new"))
+    both = stack(*(join_back(rows, handovers.groupBy(side).agg(best), side) for rows, side in sides))
+    return both.groupBy("address.mac").agg(best)
+
+
+def _with_chain_visits(members: DataFrame, rule: VisitRule) -> DataFrame:
+    in_time = F.min("first_time")
+    heard_for = F.try_subtract(F.max("last_time"), in_time)
+    stay_time = stay_length(heard_for, F.lit(rule.slot), F.lit(rule.back_off))
+    chains = members.groupBy("device_mac").agg(
+        F.count("*").alias("address_num"),
+        in_time.alias("in_time"),
+        F.try_add(in_time, stay_time).alias("out_time"),
+        stay_time.alias("stay_time"),
     )
+    joined = members.join(chains, "device_mac")
+    return joined.select("mac", "first_time", "last_time", *chains.columns, "status", "confidence")

@@ -8,12 +8,11 @@ from random import Random
 
 import pytest
 
+from dwellflow.functions.clock import DAY, HOUR
 from dwellflow.models.identity import daily_resolved_visits
-from dwellflow.models.rotation import link_rotating_addresses
+from dwellflow.models.rotation import MIN_CONFIDENCE, link_rotating_addresses
 from tests.support import rows
 
-DAY = 86400
-
 
 def address(phone: int, turn: int, first_pair: str = "02") -> str:
     return f"{first_pair}:00:00:{phone // 256:02x}:{phone % 256:02x}:{turn:02x}"
@@ -49,9 +48,24 @@ def test_in_a_quiet_venue_most_handovers_are_found_and_few_are_wrong(frames, per
     assert len(found - true) <= 0.05 * len(found)
 
 
-def test_in_a_throng_phones_stay_unlinked_rather_than_being_linked_at_random(frames):
-    heard, true = crowd(3000, 1800, 600)
-    assert len(found_handovers(link_rotating_addresses(frames.detections(heard))) - true) <= 0.02 * len(true)
+@pytest.mark.parametrize(
+    "phones, span, least_precision, least_recall",
+    [(1000, 12 * HOUR, 0.95, 0.18), (6000, 7 * HOUR, MIN_CONFIDENCE, 0.003)],
+    ids=["ten_times_as_busy", "a_hundred_times_as_busy"],
+)
+def test_in_a_crowd_links_keep_their_precision_and_the_rest_is_ambiguous(
+    frames, phones, span, least_precision, least_recall
+):
+    heard, true = crowd(phones, span, 600)
+    links = link_rotating_addresses(frames.detections(heard))
+    found, statuses = found_handovers(links), rows(links.select("mac", "status"))
+    assert len(found & true) >= least_recall * len(true)
+    assert len(found & true) >= least_precision * len(found)
+    assert len(found - true) <= 0.02 * len(true)
+    assert [mac for mac, _ in statuses] == sorted({mac for mac, _ in heard})
+    noticed = {mac for mac, status in statuses if status in ("linked", "ambiguous")}
+    assert sum(noticed >= set(handover) for handover in true) >= 0.95 * len(true)
+    assert rows(links.select("period", "period_source").distinct()) == [(600, "detected")]
 
 
 @pytest.fixture
@@ -61,19 +75,37 @@ def one_long_stay() -> list[tuple]:
 
 def test_a_chain_is_named_after_its_first_address_and_makes_one_visit(frames, one_long_stay):
     factory_made = [(address(2, elapsed // 600, "00"), DAY + elapsed) for elapsed in range(0, 1500, 30)]
-    visit = (address(1, 0), 3, 119, 1739, 1620)
-    assert rows(link_rotating_addresses(frames.detections(one_long_stay + factory_made), period=600)) == [
+    visit = (address(1, 0), 3, 119, 1739, 1620, "linked", 600, "given")
+    links = link_rotating_addresses(frames.detections(one_long_stay + factory_made), period=600)
+    assert rows(links.where("confidence > 0.95").drop("confidence")) == [
         (address(1, 0), 119, 689, *visit),
         (address(1, 1), 719, 1289, *visit),
         (address(1, 2), 1319, 1589, *visit),
     ]
 
 
+def test_every_private_address_gets_a_status(frames):
+    def timed_out(start: int) -> range:
+        return range(start, start + 600, 30)
+
+    expected = [
+        *[(timed_out(0), "linked"), ([600], "linked")],
+        *[(timed_out(DAY), "ambiguous"), (timed_out(DAY + 600), "ambiguous"), (timed_out(DAY + 600), "ambiguous")],
+        *[([2 * DAY, 2 * DAY + 3], "no_candidate"), ([3 * DAY, 4 * DAY], "long_lived")],
+    ]
+    heard = frames.detections((address(0, turn), time) for turn, (times, _) in enumerate(expected) for time in times)
+    links = link_rotating_addresses(heard).select("mac", "status", "period_source")
+    assert rows(links) == [(address(0, turn), status, "assumed") for turn, (_, status) in enumerate(expected)]
+    assert rows(daily_resolved_visits(heard).where("unresolved_num > 0").select("day_start", "unresolved_num")) == [
+        (DAY, 3)
+    ]
+
+
 def test_resolved_visits_count_a_respelled_and_rotating_phone_once(frames, one_long_stay):
     heard = [(mac.replace(":", "-") if time < 200 else mac, time) for mac, time in one_long_stay]
     assert rows(daily_resolved_visits(frames.detections(heard))) == [
-        (0, "address", 4, 0.25, 0.0, 450.0),
-        (0, "device", 1, 0.0, 1.0, 1620.0),
+        (0, "address", 4, 0.25, 0.0, 450.0, 0),
+        (0, "device", 1, 0.0, 1.0, 1620.0, 0),
     ]
 
 
