@@ -2,82 +2,57 @@
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import partial
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwellflow.sources.scratch import ScratchFolder, materialize_measured
 
-# The functions that run in tasks travel with them, so that executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 STARTING_STAYS = (180, 600, 1200)
 MIN_LOG_SPREAD = 0.3
 _SCHEMA = "component int, weight double, typical_stay double, log_spread double"
 
 
-def stay_mixture(
-    visits: DataFrame,
-    starting_stays: Sequence[int] = STARTING_STAYS,
-    iterations: int = 30,
-    small_histogram: int = 100_000,
-) -> DataFrame:
+def stay_mixture(visits: DataFrame, starting_stays: Sequence[int] = STARTING_STAYS, iterations: int = 30) -> DataFrame:
     """Each component's ``weight``, median stay and spread after expectation-maximisation.
 
-    One pass reduces the visits to an exact histogram of stay lengths, and the iterations run on that.
-    A histogram of up to ``small_histogram`` rows is fetched; a larger one stays distributed, and each
-    iteration is then a Spark aggregate.
+    One pass reduces the visits to an exact histogram of stay lengths, and each iteration is one aggregate over that.
     """
     spark = visits.sparkSession
     counts = visits.where(F.col("stay_time") > 0).groupBy("stay_time").count()
+    spreads = np.ones(len(starting_stays))
+    weights, means = spreads / len(spreads), np.log(starting_stays)
     with ScratchFolder(spark, "histogram") as scratch:
         histogram, size = materialize_measured(counts, scratch, length=F.count("*"))
         if not size["length"]:
             return spark.createDataFrame([], _SCHEMA)
-        if size["length"] <= small_histogram:
-            moments = partial(_moments, histogram.toArrow())
-        else:
-            moments = partial(_distributed_moments, histogram)
-        weights, means, spreads = _fit(moments, starting_stays, iterations)
+        for _ in range(iterations):
+            mass, offsets, squares = _moments(histogram, weights, means, spreads)
+            divisor = np.where(mass > 0, mass, 1)
+            shift = offsets / divisor
+            variance = np.maximum(squares / divisor - shift**2, MIN_LOG_SPREAD**2)
+            weights, means, spreads = mass / mass.sum(), means + shift, np.sqrt(variance)
     components = np.arange(1, len(weights) + 1, dtype=np.int32)
     fitted = {"component": components, "weight": weights, "typical_stay": np.exp(means), "log_spread": spreads}
     return spark.createDataFrame(pa.table(fitted), _SCHEMA)
 
 
-def _fit(moments: Callable[[np.ndarray], np.ndarray], starting_stays: Sequence[int], iterations: int) -> np.ndarray:
-    """The mixture as rows of weights, means and standard deviations, with a column per component."""
-    ones = np.ones(len(starting_stays))
-    mixture = np.array([ones / ones.size, np.log(starting_stays), ones])
-    for _ in range(iterations):
-        mass, offsets, squares = moments(mixture)
-        divisor = np.where(mass > 0, mass, 1)
-        shift = offsets / divisor
-        variance = np.maximum(squares / divisor - shift**2, MIN_LOG_SPREAD**2)
-        mixture = np.array([mass / mass.sum(), mixture[1] + shift, np.sqrt(variance)])
-    return mixture
-
-
-def _moments(histogram: pa.Table | pa.RecordBatch, mixture: np.ndarray) -> np.ndarray:
+def _moments(histogram: DataFrame, weights: np.ndarray, means: np.ndarray, spreads: np.ndarray) -> np.ndarray:
     """Per component, its share of the visits and their first and second moments about its mean."""
-    weights, means, spreads = mixture
-    offsets = np.log(histogram["stay_time"].to_numpy())[:, None] - means
-    with np.errstate(divide="ignore"):
-        log_density = np.log(weights / spreads) - (offsets / spreads) ** 2 / 2
-    density = np.exp(log_density - log_density.max(axis=1, keepdims=True))
-    shares = density * (histogram["count"].to_numpy() / density.sum(axis=1))[:, None]
-    return np.array([(shares * offsets**power).sum(axis=0) for power in range(3)])
-
-
-def _distributed_moments(histogram: DataFrame, mixture: np.ndarray) -> np.ndarray:
-    def per_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch({"position": np.arange(mixture.size), "value": _moments(batch, mixture).ravel()})
-
-    sums = histogram.mapInArrow(per_batch, "position long, value double").groupBy("position").sum("value")
-    return np.array([value for _, value in sorted(sums.collect())]).reshape(mixture.shape)
+    offsets = [F.log("stay_time") - mean for mean in means.tolist()]
+    # The logarithm of a weight of 0 is null, and so is the share of that component.
+    log_densities = {
+        f"log_density_{number}": F.log(F.lit(weight / spread)) - (offset / spread) ** 2 / 2
+        for number, (offset, weight, spread) in enumerate(zip(offsets, weights.tolist(), spreads.tolist()))
+    }
+    densities = [F.zeroifnull(F.exp(F.col(name) - F.greatest(*log_densities, name))) for name in log_densities]
+    weighed = histogram.withColumns(log_densities).withColumn("scale", F.col("count") / sum(densities))
+    sums = (
+        F.sum(density * F.col("scale") * offset**power)
+        for power in range(3)
+        for density, offset in zip(densities, offsets)
+    )
+    return np.reshape(weighed.agg(*sums).first(), (3, -1))

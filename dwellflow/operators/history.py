@@ -1,61 +1,38 @@
 """Each device's rows in time order, with the history of a busy device spread over many tasks.
 
-An ordinary device's rows take a single shuffle and stay together. A *busy* device, such as fixed
-equipment that is heard day and night, is first reduced to one row per second by an aggregate that
-combines before the shuffle, and is then cut into blocks of a day.
+Rows are first reduced to one per device and second, by an aggregate that combines before the shuffle,
+and are then cut into blocks of a day. Fixed equipment that is heard day and night takes the same path as a phone.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from dwellflow.functions.clock import DAY
 from dwellflow.functions.columns import whole_quotient
-from dwellflow.operators.records import with_values
 from dwellflow.operators.running import Aggregate, Running, across_blocks
-from dwellflow.operators.tally import stack
-
-BUSY_ROWS_SETTING = "spark.dwellflow.busyDeviceRows"
-DEFAULT_BUSY_ROWS = 50_000
-MAX_NAMED_DEVICES = 1000
 
 
 def device_history(rows: DataFrame, time: str, **merges: Aggregate) -> DataFrame:
-    """(mac, block, time, ...): one row per device and second, partitioned by ``mac`` and ``block``.
+    """(mac, block, time, ...): one row per device and second.
 
     ``merges`` names the other columns to keep, each with the aggregate that merges the rows of one
-    second. It may be applied in stages, as sum, min and max can. ``block`` is null for a device that
-    is not busy. No ``mac`` or ``time`` of ``rows`` may be null.
+    second. No ``mac`` or ``time`` of ``rows`` may be null.
     """
-    merged = [merge(name).alias(name) for name, merge in merges.items()]
-    rows, busy = rows.select("mac", time, *merges), is_busy(rows)
-    in_blocks = rows.where(busy).groupBy("mac", time).agg(*merged).withColumn("block", block_of(time))
-    return stack(rows.where(~busy), in_blocks).repartition("mac", "block").groupBy("mac", "block", time).agg(*merged)
+    seconds = rows.groupBy("mac", time).agg(*(merge(name).alias(name) for name, merge in merges.items()))
+    return seconds.select("mac", block_of(time).alias("block"), time, *merges)
 
 
 def with_earlier(history: DataFrame, time: str, **measures: Running) -> DataFrame:
     """Add to a ``device_history`` a column per measure, taken over the device's earlier rows."""
-    return across_blocks(history, with_values(history, "block"), ["mac"], time, measures)
+    return across_blocks(history, ["mac"], time, measures)
 
 
 def with_later(history: DataFrame, time: str, **measures: Running) -> DataFrame:
     """Add to a ``device_history`` a column per measure, taken over the device's later rows."""
-    return across_blocks(history, with_values(history, "block"), ["mac"], time, measures, descending=True)
+    return across_blocks(history, ["mac"], time, measures, descending=True)
 
 
 def block_of(time: str) -> Column:
-    """The block in which a busy device's ``time`` lies."""
+    """The block in which ``time`` lies."""
     return whole_quotient(time, DAY)
-
-
-def is_busy(rows: DataFrame) -> Column:
-    """A condition on ``mac`` that holds for all devices with too many ``rows`` for one task. Runs one aggregate.
-
-    The devices are named in the condition, so that it reaches the scan. If they are too many to name,
-    it holds for every device, which is slower but gives the same results.
-    """
-    limit = int(rows.sparkSession.conf.get(BUSY_ROWS_SETTING, str(DEFAULT_BUSY_ROWS)))
-    busy = rows.groupBy("mac").count().where(F.col("count") > limit)
-    macs = [row.mac for row in busy.orderBy("mac").take(MAX_NAMED_DEVICES + 1)]
-    return F.col("mac").isin(macs) if len(macs) <= MAX_NAMED_DEVICES else F.lit(True)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from dwellflow.functions.clock import DAY, day_start
 from dwellflow.operators.history import block_of, device_history, with_earlier
 from dwellflow.operators.running import Running, with_preceding
-from dwellflow.operators.tally import stack
 
 
 def with_earlier_reach(intervals: DataFrame) -> DataFrame:
@@ -25,12 +24,11 @@ def merge_intervals(intervals: DataFrame) -> DataFrame:
     opens_chain = F.col("reach").isNull() | (F.col("in_time") > F.col("reach"))
     marked = with_earlier_reach(intervals).withColumn("chain_start", F.when(opens_chain, F.col("in_time")))
     pieces = _join_chains(marked, "block")
-    # Of a busy device's pieces, only a block's first and last can belong to a longer chain. These meet
+    # Of a device's pieces, only a block's first and last can belong to a longer chain. These meet
     # in one lane; all other pieces are complete and keep to the lane of their block.
     block = F.col("block")
     is_complete = F.col("chain_start").isNotNull() & (block_of("out_time") == block)
-    lanes = pieces.where(block.isNotNull()).withColumn("lane", F.when(is_complete, block))
-    chains = stack(pieces.where(block.isNull()), _join_chains(lanes, "lane"))
+    chains = _join_chains(pieces.withColumn("lane", F.when(is_complete, block)), "lane")
     return chains.select("mac", "in_time", "out_time", "row_count")
 
 

@@ -57,21 +57,13 @@ def with_preceding(
     window holds more than ``block_size`` values of the order on either side of zero.
     """
     blocked = rows.withColumn("block", whole_quotient(order, block_size))
-    return across_blocks(blocked, blocked, keys, order, measures, descending).drop("block")
+    return across_blocks(blocked, keys, order, measures, descending).drop("block")
 
 
 def across_blocks(
-    rows: DataFrame,
-    cut_rows: DataFrame,
-    keys: Sequence[str],
-    order: str,
-    measures: Mapping[str, Running],
-    descending: bool = False,
+    rows: DataFrame, keys: Sequence[str], order: str, measures: Mapping[str, Running], descending: bool = False
 ) -> DataFrame:
-    """``with_preceding`` for ``rows`` that already have a ``block``, which rises with ``order``.
-
-    ``cut_rows`` are those of them whose key may have several blocks. The others need no carry.
-    """
+    """``with_preceding`` for ``rows`` that already have a ``block``, which rises with ``order``."""
 
     def before(partition: Sequence[str], position: str) -> WindowSpec:
         ordered = Window.partitionBy(*partition).orderBy(F.desc(position) if descending else position)
@@ -79,7 +71,7 @@ def across_blocks(
 
     block = [*keys, "block"]
     carries = (
-        cut_rows.groupBy(*block)
+        rows.groupBy(*block)
         .agg(*(measure.aggregate(measure.value).alias(name) for name, measure in measures.items()))
         .withColumns({name: measure.aggregate(name).over(before(keys, "block")) for name, measure in measures.items()})
         .dropna("all", subset=list(measures))

@@ -20,6 +20,7 @@ from dwellflow.operators.running import Running, with_preceding
 from dwellflow.operators.tally import stack, tally
 from dwellflow.operators.visits import VISIT_COLUMNS
 from dwellflow.rules import VISIT_RULE, VisitRule
+from dwellflow.sources.scratch import materialize
 
 VISIT_FAULTS = ("null", "mismatch", "odd_stay", "overlap")
 
@@ -35,27 +36,22 @@ def schema_profile(sources: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def delivery_quality(detections: DataFrame, allowed_lateness: int = ALLOWED_LATENESS) -> DataFrame:
-    """Per delivery, its rows and how many are incomplete, fresh, repeated and late."""
-    heard = sightings(detections)
-    rows = detections.groupBy("batch_no").agg(
-        F.count("*").alias("row_count"),
-        F.count_if(F.col("mac").isNull() | F.col("time").isNull()).alias("null_num"),
-    )
-    fresh = (
-        heard.groupBy("mac", "time")
-        .agg(F.min("batch_no").alias("batch_no"))
-        .groupBy("batch_no")
-        .agg(F.count("*").alias("fresh_num"))
-    )
-    late = (
-        heard.groupBy("batch_no", "time")
-        .agg(F.count("*").alias("late_num"))
-        .join(delivery_marks(heard), "batch_no")
-        .where(is_late(allowed_lateness))
-        .select("batch_no", "late_num")
+    """Per delivery, its rows and how many are incomplete, fresh, repeated and late.
+
+    One scan finds the fresh rows. All else comes from one more, which counts each delivery's rows by second.
+    """
+    time = F.when(F.col("mac").isNotNull(), F.col("time")).alias("time")
+    seconds = materialize(detections.groupBy("batch_no", time).agg(F.count("*").alias("row_count")))
+    rows = seconds.join(as_lookup(delivery_marks(seconds)), "batch_no").select(
+        "batch_no",
+        "row_count",
+        F.when(F.col("time").isNull(), F.col("row_count")).alias("null_num"),
+        F.when(is_late(allowed_lateness), F.col("row_count")).alias("late_num"),
     )
+    firsts = sightings(detections).groupBy("mac", "time").agg(F.min("batch_no").alias("batch_no"))
+    fresh = firsts.select("batch_no", F.lit(1).alias("fresh_num"))
     repeat_num = F.col("row_count") - F.col("null_num") - F.col("fresh_num")
-    return tally(["batch_no"], rows, fresh, late).select(
+    return tally(["batch_no"], rows, fresh).select(
         "batch_no", "row_count", "null_num", "fresh_num", repeat_num.alias("repeat_num"), "late_num"
     )
 

@@ -162,11 +162,10 @@ def mixture_by_hand(stays: list[int]) -> list[tuple]:
     return [(number, weight, math.exp(normal.mean), normal.stdev) for number, (weight, normal) in enumerate(parts, 1)]
 
 
-@pytest.mark.parametrize("small_histogram", [100_000, 0], ids=["fetched", "distributed"])
-def test_the_mixture_matches_a_fit_value_by_value(frames, small_histogram):
+def test_the_mixture_matches_a_fit_value_by_value(frames):
     random = Random(0)
     stays = [-60, 0, 400_000] + [int(random.lognormvariate(random.choice([4.5, 6, 8]), 0.5)) for _ in range(400)]
-    fitted = stay_mixture(frames.visits((None, 0, stay) for stay in stays), small_histogram=small_histogram)
+    fitted = stay_mixture(frames.visits((None, 0, stay) for stay in stays))
     assert rows(fitted) == [pytest.approx(row) for row in mixture_by_hand(stays)]
 
 

@@ -13,7 +13,6 @@ from dwellflow.operators.components import connected_components
 from dwellflow.operators.intervals import merge_intervals, presence_steps
 from dwellflow.operators.presence import bucket_masks, devices_per_bucket
 from dwellflow.operators.running import Running, with_preceding
-from dwellflow.session import session_settings
 from tests.support import rows
 
 DAY = 86400
@@ -35,23 +34,12 @@ def test_running_aggregates_carry_across_blocks(frames, descending):
     assert rows(actual) == [(key, at, value, *by_hand(key, at)) for key, at, value in data]
 
 
-@pytest.fixture(params=[0, 50, 1000], ids=["all_busy", "some_busy", "none_busy"])
-def any_busy_limit(request, spark):
-    with session_settings(spark, {history.BUSY_ROWS_SETTING: str(request.param)}):
-        yield
-
-
-@pytest.mark.parametrize("nameable, cut_devices", [(5, {"busy", "beacon"}), (1, {"busy", "beacon", "quiet"})])
-def test_busy_histories_are_cut_into_days_and_all_are_if_too_many_are_busy(
-    spark, frames, monkeypatch, nameable, cut_devices
-):
-    monkeypatch.setattr(history, "MAX_NAMED_DEVICES", nameable)
+def test_histories_are_cut_into_days_and_carry_across_them(frames):
     times = {"busy": [-DAY, 5, 5, 5, DAY, 9 * DAY], "beacon": [1, 1, 1, 1], "quiet": [1, 1, 2 * DAY]}
     table = frames.of([(mac, time, 1) for mac in times for time in times[mac]], "mac string, time long, num long")
-    with session_settings(spark, {history.BUSY_ROWS_SETTING: "3"}):
-        seconds = history.device_history(table, "time", num=F.sum)
+    seconds = history.device_history(table, "time", num=F.sum)
     assert rows(history.with_later(seconds, "time", later=Running.sum("num"))) == [
-        (mac, time // DAY if mac in cut_devices else None, time, own.count(time), sum(other > time for other in own))
+        (mac, time // DAY, time, own.count(time), sum(other > time for other in own))
         for mac, own in sorted(times.items())
         for time in sorted(set(own))
     ]
@@ -81,7 +69,7 @@ def intervals() -> list[tuple]:
     return [(mac, start, start + unit * random.choice([1] * 20 + [2, 2, 3, 4, 9, 70])) for mac, start in starts]
 
 
-def test_merged_intervals(frames, intervals, any_busy_limit):
+def test_merged_intervals(frames, intervals):
     expected = []
     for mac, start, end in sorted(intervals):
         if expected and expected[-1][0] == mac and start <= expected[-1][2]:
@@ -92,12 +80,12 @@ def test_merged_intervals(frames, intervals, any_busy_limit):
     assert rows(merge_intervals(frames.of(intervals, INTERVAL))) == expected
 
 
-def test_an_open_ended_interval_absorbs_all_later_ones(frames, any_busy_limit):
+def test_an_open_ended_interval_absorbs_all_later_ones(frames):
     data = [("a", 5, 2**63 - 1), ("a", 10**9, 10**9 + 1), ("a", 10**12, 10**12 + 1), ("a", 0, 4)]
     assert rows(merge_intervals(frames.of(data, INTERVAL))) == [("a", 0, 4, 1), ("a", 5, 2**63 - 1, 3)]
 
 
-def test_presence_counts_each_device_once_and_is_cut_at_midnight(frames, intervals, any_busy_limit):
+def test_presence_counts_each_device_once_and_is_cut_at_midnight(frames, intervals):
     present = Counter(time for _, time in {(mac, t) for mac, start, end in intervals for t in range(start, end, 3600)})
     steps = rows(presence_steps(frames.of(intervals, INTERVAL)))
     assert [(t, count) for since, until, count in steps for t in range(since, until, 3600)] == sorted(present.items())

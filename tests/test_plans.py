@@ -5,11 +5,11 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from dwellflow.operators.history import BUSY_ROWS_SETTING
 from dwellflow.operators.joins import as_lookup, join_back
-from dwellflow.queries import files, footfall, sightings
+from dwellflow.queries import files, footfall, health, sightings
 from dwellflow.session import session_settings
 from dwellflow.sources.archive import read_table
 from dwellflow.sources.lines import SIGHTING_LINES, is_ok
@@ -33,11 +33,21 @@ def test_a_bucketed_report_is_one_shuffle_and_no_join(spark, small_archive):
     assert "ReadSchema: struct<in_time:bigint,stay_time:bigint>" in plan
 
 
-def test_histories_take_one_shuffle_unless_a_device_is_busy(spark, small_archive):
-    assert shuffle_keys(plan_of(sightings.remaining_detections(spark, small_archive))) == ["mac, block"]
-    with session_settings(spark, {BUSY_ROWS_SETTING: "500"}):
-        plan = plan_of(sightings.remaining_detections(spark, small_archive))
-    assert "mac, time" in shuffle_keys(plan) and "Broadcast" not in plan
+def test_histories_are_thinned_to_seconds_and_then_cut_into_days(spark, small_archive):
+    plan = plan_of(sightings.remaining_detections(spark, small_archive))
+    assert shuffle_keys(plan)[:2] == ["mac, block", "mac, time"] and "Broadcast" not in plan
+
+
+def test_delivery_quality_scans_the_sightings_twice(spark, small_archive, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(writer: DataFrameWriter, path: str) -> None:
+        plans.append(plan_of(writer._df, "formatted"))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    plans.append(plan_of(health.delivery_quality(spark, small_archive), "formatted"))
+    assert "".join(plans).count("detections.parquet") == 2
 
 
 def test_filters_on_parsed_lines_do_not_parse_them_again(spark, small_archive):
