@@ -80,7 +80,7 @@ def plan_batches(lengths: DataFrame, batching: Batching = Batching(), seed: int
         F.shiftright(shuffled, 64 - block_bits).alias("block"),
         F.struct(shuffled, *sequences.columns).alias("order"),
     )
-    numbered = across_blocks(ordered, ordered, ["bucket"], "order", {"place": Running.sum(F.lit(1))})
+    numbered = across_blocks(ordered, ["bucket"], "order", {"place": Running.sum(F.lit(1))})
     bucket = F.get(buckets, "bucket")
     return numbered.select(
         *sequences.columns,
