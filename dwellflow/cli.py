@@ -19,14 +19,14 @@ from pyspark.sql.types import StructType
 
 from dwellflow.functions.clock import DAY, FIVE_MINUTES, MINUTE
 from dwellflow.operators.lateness import ALLOWED_LATENESS
-from dwellflow.plans import chain, incremental, jobs, loads
+from dwellflow.plans import chain, derived, incremental, jobs, loads
 from dwellflow.queries import archive_queries
 from dwellflow.reports.views import register_archive_views
 from dwellflow.rules import STAY_LIMITS, VISIT_RULE, StayLimits, VisitRule
 from dwellflow.session import build_session
 from dwellflow.sources.lines import READING_LINES, SIGHTING_LINES, VISIT_LINES, LineFormat, read_lines
 from dwellflow.sources.outputs import Outputs
-from dwellflow.sources.schemas import DELIVERED_SIGHTING, DELIVERED_VISIT, READING, VISIT
+from dwellflow.sources.schemas import DELIVERED_FRAME, DELIVERED_SIGHTING, DELIVERED_VISIT, READING, VISIT
 from dwellflow.sources.store import Store
 from dwellflow.streaming import boards, ingest, new_returning, people_flow, visits
 from dwellflow.streaming.runner import AVAILABLE_NOW, read_landing
@@ -97,6 +97,11 @@ _TRIGGER = Option(
     {"--every": {"help": "keep running at this interval, such as '1 minute', instead of stopping when caught up"}},
     lambda given: {"processingTime": given.every} if given.every else AVAILABLE_NOW,
 )
+_WHOLE = Option(
+    "land_whole",
+    {"--land-whole": {"action": "store_true", "help": "each delivery lands all at once, so none need be held back"}},
+    lambda given: given.land_whole,
+)
 
 
 def _file_job(job: Callable[..., jobs.JobResult], spark: SparkSession, *locations: str, **options: Any) -> Summary:
@@ -114,6 +119,11 @@ def _export(spark: SparkSession, table: str, output: str) -> Summary:
     return {"written": Outputs(spark, output).path(jobs.VISITS)}
 
 
+def _zone_dwell(spark: SparkSession, table: str, output: str, **options: Any) -> Summary:
+    derived.zone_dwell_job(spark.read.schema(DELIVERED_FRAME).parquet(table), output, **options)
+    return {"written": Outputs(spark, output).path(derived.ZONE_DWELL)}
+
+
 def _update(
     job: Callable[..., jobs.JobResult], schema: StructType, spark: SparkSession, table: str, store: str, **options: Any
 ) -> Summary:
@@ -216,6 +226,9 @@ COMMANDS = {
         ["people_flow", "output"],
     ),
     "export-visits": Command("write a Parquet table of visits as JSON lines", _export, ["table", "output"]),
+    "zone-dwell": Command(
+        "write the stops in each zone and their daily report", _zone_dwell, ["probe_sightings", "output"], [_RULE]
+    ),
     "upsert-visits": Command(
         "apply new deliveries of visits to the table of current visits",
         partial(_update, incremental.upsert_visits, DELIVERED_VISIT),
@@ -238,13 +251,13 @@ COMMANDS = {
         "extract visits from a stream of sightings",
         partial(_stream, visits.start_visits, [DELIVERED_SIGHTING]),
         ["detections", "store"],
-        [_RULE, _LATENESS, _TRIGGER],
+        [_RULE, _LATENESS, _TRIGGER, _WHOLE],
     ),
     "stream-people-flow": Command(
         "count the devices heard per minute in a stream of sightings",
         partial(_stream, people_flow.start_people_flow, [DELIVERED_SIGHTING]),
         ["detections", "store"],
-        [_LATENESS, _TRIGGER],
+        [_LATENESS, _TRIGGER, _WHOLE],
     ),
     "stream-bounce-rate": Command(
         "keep the bounce report current from a stream of visits",
@@ -268,12 +281,15 @@ COMMANDS = {
         "announce each day's devices as new or returning",
         partial(_stream, new_returning.start_new_returning, [DELIVERED_VISIT]),
         ["visits", "store"],
-        [_TRIGGER],
+        [_TRIGGER, _WHOLE],
     ),
     "drain-visits": Command("close stream-visits for good", partial(_drain, visits.drain_visits), ["store"]),
     "drain-people-flow": Command(
         "close stream-people-flow for good", partial(_drain, people_flow.drain_people_flow), ["store"]
     ),
+    "drain-new-returning": Command(
+        "close stream-new-returning for good", partial(_drain, new_returning.drain_new_returning), ["store"]
+    ),
     "status": Command("show a store's settings and progress, and the paths that may be expired", _status, ["store"]),
     "query": Command("run a named query on an archive and write it as Parquet", _query, ["name", "archive", "output"]),
     "sql": Command("answer SQL over the views data, visit and people_flow", _sql, ["statement", "archive", "output"]),

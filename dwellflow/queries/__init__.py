@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dwellflow.queries import customers, estimates, files, footfall, health, replays, sightings
+from dwellflow.queries import customers, estimates, files, floor, footfall, health, replays, sightings
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -20,7 +20,7 @@ def archive_queries() -> dict[str, Query]:
     """The queries of all modules of this package, by name."""
     return {
         name: function
-        for module in (replays, files, customers, sightings, footfall, health, estimates)
+        for module in (replays, files, floor, customers, sightings, footfall, health, estimates)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

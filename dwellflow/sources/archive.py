@@ -10,6 +10,7 @@ TABLE_SCHEMAS = {
     "detections": schemas.DELIVERED_SIGHTING,
     "visits": schemas.DELIVERED_VISIT,
     "people_flow": schemas.READING,
+    "probe_sightings": schemas.DELIVERED_FRAME,
     "detection_lines": schemas.ARCHIVED_LINE,
     "visit_lines": schemas.ARCHIVED_LINE,
     "flow_lines": schemas.ARCHIVED_LINE,

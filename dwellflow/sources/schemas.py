@@ -21,4 +21,7 @@ PROBE_SIGHTING = _schema("time", "rssi", text=("mac", "probe"))
 DELIVERED_SIGHTING = _schema("time", "batch_no", text=("mac",))
 DELIVERED_VISIT = _schema("in_time", "out_time", "stay_time", "batch_no", text=("mac",))
 
+# A radio frame as one probe heard it, with the sender's frame counter and the kind of its radio.
+DELIVERED_FRAME = _schema("time", "rssi", "seq", "batch_no", text=("mac", "probe", "fingerprint"))
+
 ARCHIVED_LINE = _schema("line_id", text=("file_name", "line"))

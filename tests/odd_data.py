@@ -47,6 +47,7 @@ def tables(seed: int) -> dict[str, list[tuple]]:
         "detection_lines": _lines(random, detections(random), ("mac", "time"), ["a.log", "b.log"]),
         "visit_lines": _lines(random, logged_visits, visit_members, ["a.txt", "_b c%+:.txt", "a.txt.bak", "D.TXT"]),
         "flow_lines": _lines(random, people_flow(random, logged_visits), ("time", "num"), ["flow.json"]),
+        "probe_sightings": probe_sightings(random),
     }
 
 
@@ -62,6 +63,15 @@ def detections(random: Random) -> list[tuple]:
     return _delivered(random, heard, period=DAY)
 
 
+def probe_sightings(random: Random) -> list[tuple]:
+    probes, signals = ["door", "Door", "till", "café", "", "￮", "😀", None], [-60, -50, -50, None]
+    return [
+        (mac, probe, "radio", time, random.choice(signals), 0, batch_no)
+        for mac, time, batch_no in detections(random)
+        for probe in random.choices(probes, k=random.randint(1, 3))
+    ]
+
+
 def visits(random: Random) -> list[tuple]:
     made = []
     for _ in range(220):

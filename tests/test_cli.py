@@ -13,6 +13,7 @@ TABLES = {
     "detections": [("a", 0, 1), ("a", 200, 1), ("a", 5000, 1)],
     "visits": [("a", 0, 60, 60, 1), (None, 5, 65, 60, 1)],
     "people_flow": [(0, 4)],
+    "probe_sightings": [("a", "door", "radio", 5, -50, 0, 1)],
 }
 # Each command with its inputs and the summary that it prints.
 RUNS = {
@@ -33,7 +34,7 @@ RUNS = {
     "stream-bounce-rate": (["visits.parquet"], {"epoch": 0}),
     "stream-come-in-rate": (["visits.parquet", "people_flow.parquet"], {"epoch": 0}),
     "stream-arrivals-departures": (["visits.parquet"], {"epoch": 0}),
-    "stream-new-returning": (["visits.parquet"], {"epoch": 0}),
+    "stream-new-returning": (["visits.parquet"], {"epoch": 0, "first_open_delivery": 1}),
 }
 
 
@@ -65,7 +66,8 @@ def test_job_commands_report_what_they_did(run, inputs, tmp_path, command):
 
 @pytest.mark.parametrize("job", ["visits", "people-flow"])
 def test_sighting_streams_can_be_drained(run, inputs, tmp_path, job):
-    assert run(f"stream-{job}", inputs / "detections.parquet", tmp_path, "--allowed-lateness", 9)["late_rows"] == 0
+    options = ("--allowed-lateness", 9, "--land-whole")
+    assert run(f"stream-{job}", inputs / "detections.parquet", tmp_path, *options)["late_rows"] == 0
     assert run(f"drain-{job}", tmp_path)["drained"]
     assert run("status", tmp_path)["settings"]["allowed_lateness"] == 9
 
@@ -84,6 +86,11 @@ def test_the_rules_can_be_changed(run, inputs, tmp_path):
     assert published_lines(tmp_path / "visits") == [{"mac": "a", "in_time": 0, "out_time": 450, "stay_time": 450}]
 
 
+def test_the_zone_report(run, inputs, tmp_path):
+    run("zone-dwell", inputs / "probe_sightings.parquet", tmp_path, "--slot", 300)
+    assert [(line["zone"], line["dwell_time"]) for line in published_lines(tmp_path / "zone_dwell")] == [("door", 150)]
+
+
 def test_export_query_and_sql(spark, run, inputs, tmp_path):
     run("export-visits", inputs / "visits.parquet", tmp_path)
     assert len(published_lines(tmp_path / "visits")) == 2
