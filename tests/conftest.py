@@ -35,13 +35,20 @@ def frames(spark: SparkSession) -> Frames:
 
 
 @pytest.fixture(scope="session")
-def small_archive() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def data_folder() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01")
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def medium_archive() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def small_archive(data_folder: str) -> str:
+    return os.path.join(data_folder, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_archive(data_folder: str) -> str:
+    return os.path.join(data_folder, "sf0.01")
 
 
 @pytest.fixture(scope="session")
