@@ -12,11 +12,13 @@ import numpy as np
 import pyarrow as pa
 from tokenizers.pre_tokenizers import ByteLevel
 
-from dwellflow.llm.batches import code_points, offsets_of
+from dwellflow.llm.batches import chunks, code_points, offsets_of
 
 # A letter, a number and another sign. A character's kind is the place of the one that it forms a run with.
 _SAMPLES = "a1!"
 _LETTER, _WHITE_SPACE, _NOT_MET = 0, len(_SAMPLES), len(_SAMPLES) + 1
+# Cutting takes several numbers for every character, so it is done on less text at once than what follows it.
+_CUT_BYTES = 512 * 1024
 
 
 class PreTokenizer:
@@ -31,6 +33,9 @@ class PreTokenizer:
         self._kinds = np.empty(0, np.uint8)
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
+        return pa.concat_arrays([self._split(chunk) for chunk in chunks(texts, _CUT_BYTES)])
+
+    def _split(self, texts: pa.Array) -> pa.ListArray:
         strings = texts.to_pylist()
         joined, bounds = "".join(strings), offsets_of(np.array([len(text) for text in strings]))
         starts = np.flatnonzero(self._cuts(joined, bounds))
