@@ -1,7 +1,8 @@
 """Preparing a text corpus for training language models: filtering, cleaning, scoring and batching.
 
 Documents are rows with a ``doc_id`` and a ``text``. Where an operator adds a column that its input
-already has, the new one replaces it; no other column of the input has any effect.
+already has, the new one replaces it; no other column of the input has any effect, whatever its name.
+An empty table gives an empty result with the usual columns.
 """
 
 import sys

@@ -49,7 +49,7 @@ class CausalAttention:
         return cls({name: value.astype(np.float32) for name, value in weights.items()}, stride)
 
     def probabilities(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """The probability of each of the ``stride`` target classes per window, from embedding rows (windows, window)."""
+        """The probabilities of each window's ``stride`` target classes, from embedding rows (windows, window)."""
         odds, prior = self._forward(contexts).odds, np.exp(self.weights["bias"])
         return odds.take(_cells_of(targets)) * prior.take(targets) / (prior @ odds)
 

@@ -30,11 +30,12 @@ def unescape(text: Column) -> Column:
 
 
 def expand_replies(turns: DataFrame, reply_role: str = "assistant", keep_unanswered: bool = False) -> DataFrame:
-    """(conv_id, n_turns, text, loss_start, loss_end, is_whole) for every reply in ``turns`` (conv_id, turn, role, text).
+    """(conv_id, n_turns, text, loss_start, loss_end, is_whole) per reply in ``turns`` (conv_id, turn, role, text).
 
-    ``text`` is the conversation's first ``n_turns`` turns, of which the reply is the last; ``is_whole`` tells that no more
-    follow. The loss covers the reply's text and nothing else, as code points from 0 with the end exclusive. With
-    ``keep_unanswered``, a conversation that does not end in a reply gets one more example: all of it, with an empty loss.
+    ``text`` is the conversation's first ``n_turns`` turns, of which the reply is the last; ``is_whole`` tells that
+    no more follow. The loss covers the reply's text and nothing else, as code points from 0 with the end exclusive.
+    With ``keep_unanswered``, a conversation that does not end in a reply gets one more example: all of it, with
+    an empty loss. Other columns are ignored, and an empty table gives no examples.
 
     Turns are ordered by ``turn``, nulls last, and then by role and text; repeated rows are separate turns. A null role
     or text is empty, and the rows without a ``conv_id`` are one conversation. Nothing is truncated, so a conversation

@@ -54,7 +54,8 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, winnowing: Winnowi
     exclusive), ``item_ids`` (ascending) and ``contaminated``.
 
     Every row is kept and judged by its own whole text, also where ids are null or repeated. A null text has no
-    words. Repeated items count once; one without an id hits words but is not listed. An empty benchmark hits nothing.
+    words. Repeated items count once; one without an id hits words but is not listed. An empty benchmark hits nothing,
+    and no documents give no rows. Other columns pass through, unless a new one has their name and replaces them.
     """
     identity = document_identity()
     with ScratchFolder(docs.sparkSession, "winnowing") as scratch:

@@ -35,7 +35,7 @@ class Architecture:
     """The size of the model. The defaults let one core learn from or score a few million tokens a second.
 
     Windows of ``window`` tokens advance by ``stride``, so a token is predicted from at least ``window - stride + 1``.
-    The commonest pieces each have one of the ``embedding_rows`` of ``width`` numbers; the others share a quarter of them.
+    The commonest pieces each have one of the ``embedding_rows`` of ``width`` numbers; the rest share the last quarter.
     """
 
     width: int = 8
@@ -125,7 +125,9 @@ def score_documents(
 
     ``score`` is the log10 probability of all the text's subword ids and its end; a null or empty text has just the
     end. Rows with null or repeated ids are scored, and learnt from, like any others. Without training texts all
-    pieces are equally likely. The weights, and so the scores, depend slightly on how ``docs`` is partitioned.
+    pieces are equally likely. Other columns are ignored, and an empty table gives no rows.
+
+    The weights, and so the scores, depend slightly on how ``docs`` is partitioned.
     """
     identity = document_identity()
     with ScratchFolder(docs.sparkSession, "language-model") as scratch:

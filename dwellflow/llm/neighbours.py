@@ -5,7 +5,7 @@ vectors look like. Every block searches every shard, and the best of each query'
 
 Both sides are rows (vec_id, embedding) with integer ids. Rows take no part if they lack an id, or if their vector is
 null, empty or zero or has a null or non-finite component. Of rows with one id, the greatest vector counts.
-Vectors are only compared with those of the same length.
+Vectors are only compared with those of the same length. Other columns are ignored, and either side may be empty.
 """
 
 from __future__ import annotations

@@ -63,8 +63,9 @@ def plan_batches(lengths: DataFrame, batching: Batching = Batching(), seed: int
     n_tokens, bucket, padded_length, batch_id, slot). Batches are numbered from 0 without gaps, bucket after bucket,
     and filled in an order that depends on the ids and the ``seed`` alone.
 
-    No row is lost: a length that is null or not positive gives one empty sequence in the first bucket, and rows with null
-    or repeated ids are placed like any others. ``lengths`` is read three times, so store it if it is costly.
+    No row is lost: a length that is null or not positive gives one empty sequence in the first bucket, and rows with
+    null or repeated ids are placed like any others. Other columns are ignored, and an empty table gives no
+    batches. ``lengths`` is read three times, so store it if it is costly.
     """
     sequences = _sequences(lengths, batching.max_length)
     needed = F.greatest("n_tokens", F.lit(1))

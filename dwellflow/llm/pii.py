@@ -53,7 +53,8 @@ def find_personal_data(docs: DataFrame, tagger: SpanTagger) -> DataFrame:
     """Add the ``spans`` (kind, start, end, is_certain) of each row's whole text, in code points and ordered by start.
 
     Certain spans of different kinds may overlap each other; those that the tagger adds overlap nothing. A null or
-    empty text has no spans. Nothing but the text matters, so repeated rows get the same spans.
+    empty text has no spans. Nothing but the text matters, so repeated rows get the same spans. Other columns
+    pass through, but one named ``spans`` is replaced. An empty table gives no rows.
     """
 
     def spans_of(texts: pa.Array) -> pa.Array:

@@ -124,6 +124,7 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = QUALI
     """Add the ``score`` of each row's whole text, from 0 to 1, and ``predicted``: 1 from ``threshold`` on, else 0.
 
     Nothing but the text affects a score, so repeated texts score alike. A null text is scored as the empty one.
+    Other columns pass through, unless they have one of the two names. An empty table gives no rows.
     """
     scored = docs.withColumn("score", model.probability(whole_text()))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -51,7 +51,8 @@ def language_model_scores(spark: SparkSession, corpus: str) -> DataFrame:
     identity = {name: F.col(name) for name in document_identity()}
     scores = language_model.score_documents(docs, ~held_out, Subwords(tokenizer_file(SUBWORD_RANKS)))
     both = attach(unigram_scores(docs, docs.where(~held_out)), scores.dropDuplicates(list(identity)), identity)
-    return both.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    counts = ("n_tokens", "n_known", "train_tokens")
+    return both.select("doc_id", held_out.alias("held_out"), *counts, "base_score", "score")
 
 
 def document_token_counts(spark: SparkSession, corpus: str) -> DataFrame:
@@ -62,8 +63,8 @@ def document_token_counts(spark: SparkSession, corpus: str) -> DataFrame:
 
 def quality_model(spark: SparkSession, corpus: str) -> quality.QualityModel:
     """The classifier for the corpus's ``quality`` labels, with a fifth of them held out."""
-    labels = read_table(spark, corpus, "labels").where(~is_held_out(QUALITY_FOLDS))
-    return quality.train_classifier(read_table(spark, corpus, "documents"), labels.withColumn("label", F.col("quality")))
+    labels = read_table(spark, corpus, "labels").withColumn("label", F.col("quality"))
+    return quality.train_classifier(read_table(spark, corpus, "documents"), labels.where(~is_held_out(QUALITY_FOLDS)))
 
 
 def quality_scores(spark: SparkSession, corpus: str) -> DataFrame:

@@ -90,7 +90,7 @@ class Tokens:
     def _features(
         self, first: np.ndarray, last: np.ndarray, outline: np.ndarray, shape: np.ndarray, counts: np.ndarray
     ) -> np.ndarray:
-        """A span's ``outline`` is the kinds of its tokens and the spaces between; its ``shape`` adds the digits' counts."""
+        """A span's ``outline`` is its tokens' kinds and the spaces between; its ``shape`` adds the counts of digits."""
         kind, after_space = self.kind, self.after_space
         digits, beyond_byte, spaces, words, at_signs, dots = counts
         digits, spaces = digits.clip(max=24), spaces - after_space[first]

@@ -65,6 +65,7 @@ def near_duplicate_groups(docs: DataFrame, nearness: Nearness = Nearness()) -> D
     A component is the documents that are near each other, directly or through others; its id is the
     least ``doc_id`` in it, or null if none has one. Null and blank texts have the fingerprint 0 and so form a
     component. Texts of any length count whole. Repeated rows each get a row and count towards the size.
+    Other columns are ignored, and an empty table gives no rows.
     """
     with ScratchFolder(docs.sparkSession, "simhash") as scratch:
         members = _members(docs, nearness, scratch)

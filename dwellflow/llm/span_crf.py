@@ -19,6 +19,8 @@ from dwellflow.llm.pii_patterns import Span
 from dwellflow.llm.segments import FEATURE_BITS, Tokens
 
 Example = tuple[str, Sequence[Span]]
+# The last token, the first token, the number of the kind, and the score.
+Entity = tuple[int, int, int, float]
 
 _BATCH_EXAMPLES = 64
 _LEARNING_RATE = 0.2
@@ -65,8 +67,8 @@ class SpanTagger:
         found: list[list[Span]] = [[] for _ in texts]
         for last, first, kind, _ in best_segmentation(useful, self.weights["transition"].tolist()):
             text = tokens.text_of(first)
-            origin = tokens.origins[text]
-            found[text].append(Span(self.kinds[kind], int(tokens.start[first] - origin), int(tokens.end[last] - origin)))
+            start, end = (int(place - tokens.origins[text]) for place in (tokens.start[first], tokens.end[last]))
+            found[text].append(Span(self.kinds[kind], start, end))
         return found
 
     def scores(self, features: np.ndarray) -> np.ndarray:
@@ -74,11 +76,8 @@ class SpanTagger:
         return sum(self.weights["feature"].take(column, axis=0) for column in features.T)
 
 
-Entity = tuple[int, int, int, float]
-
-
 def best_segmentation(entities: Sequence[Entity], transitions: Sequence[Sequence[float]]) -> list[Entity]:
-    """The non-overlapping entities (last token, first token, kind, score) of the highest total, in order."""
+    """The non-overlapping entities of the highest total, in order."""
     entities = sorted(entities)
     lasts = [entity[0] for entity in entities]
     # As (total, entity before): the best segmentation that ends with each entity, and the best of the first n.
@@ -128,7 +127,8 @@ class Lattice:
         scores[self._cells] = entity_scores
         log_totals, segments, transitions = _expectations(scores, np.pad(weights["transition"], (1, 0)))
 
-        true_score = (entity_scores * self._true_entities).sum() + (weights["transition"] * self._true_transitions).sum()
+        true_score = (entity_scores * self._true_entities).sum()
+        true_score += (weights["transition"] * self._true_transitions).sum()
         errors = np.repeat(segments[self._cells] - self._true_entities, self._features.shape[1], axis=0)
         by_feature = [np.bincount(self._features.ravel(), error, len(weights["feature"])) for error in errors.T]
         gradients = {"feature": np.array(by_feature).T, "transition": transitions[1:, 1:] - self._true_transitions}
@@ -163,4 +163,5 @@ def _expectations(scores: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarr
 
 def _places(spans: Sequence[Sequence[Span]]) -> np.ndarray:
     """The text, start and end of all spans of some texts."""
-    return np.array([(text, span.start, span.end) for text, own in enumerate(spans) for span in own], int).reshape(-1, 3).T
+    places = [(text, span.start, span.end) for text, own in enumerate(spans) for span in own]
+    return np.array(places, int).reshape(-1, 3).T

@@ -49,4 +49,5 @@ class Subwords:
         which = encoded.indices.to_numpy()
         lengths = np.diff(starts, append=len(ids))[which]
         text_ends = offsets_of(lengths)[words.offsets.to_numpy()[1:-1]]
-        return pa.array([own.tobytes() for own in np.split(ids[ranges(starts[which], lengths)], text_ends)], pa.binary())
+        by_text = np.split(ids[ranges(starts[which], lengths)], text_ends)
+        return pa.array([own.tobytes() for own in by_text], pa.binary())

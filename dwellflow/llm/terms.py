@@ -88,7 +88,8 @@ def _partial_sums(terms: pa.ListArray, common: pa.Table) -> pa.StructArray:
     def by_text(amounts: np.ndarray) -> np.ndarray:
         return np.bincount(text, np.where(is_rare, 0, amounts), len(terms)).astype(np.float64)
 
-    rare = pa.StructArray.from_arrays([encoded.dictionary.take(term[is_rare]), frequency[is_rare]], ["term", "frequency"])
+    rare_terms = encoded.dictionary.take(term[is_rare])
+    rare = pa.StructArray.from_arrays([rare_terms, frequency[is_rare]], ["term", "frequency"])
     columns = {
         "n_terms": n_terms,
         "n_found": by_text(frequency).astype(np.int64),

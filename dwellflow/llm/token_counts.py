@@ -26,7 +26,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | Path, common_bytes: int
 
     ``tokenizer_path`` is a byte-level BPE tokenizer in the JSON format of the ``tokenizers`` library, and the count
     is the one that library gives: nothing is added, truncated or padded, and a special string in a text is one token.
-    A null text is empty. ``common_bytes`` bounds what is sent to every task, and does not affect the result.
+    A null text is empty, and a long one counts whole. Other columns are ignored, and an empty table gives no rows.
+    ``common_bytes`` bounds what is sent to every task, and does not affect the result.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     split = PreTokenizer(_special_strings(json.loads(definition)))

@@ -54,7 +54,8 @@ def judge_captures(captures: DataFrame, entries: DataFrame, block_unlisted: bool
     compared in lower case, paths exactly; scheme, user, port, query and fragment do not matter.
 
     Every row is kept, repeated ones too. A capture is unlisted, and has nulls for the interval, if no rule
-    held, if the list is empty, or if it lacks a URL or a time.
+    held, if the list is empty, or if it lacks a URL or a time. Other columns pass through, unless they have
+    the name of a new one, which replaces them. No captures give no rows.
     """
     with ScratchFolder(captures.sparkSession, "url-filter") as scratch:
         intervals, longest = materialize_measured(

@@ -39,7 +39,9 @@ def is_valid(kind: str, match: str) -> bool:
     digits = [int(digit) for digit in re.findall("[0-9]", match)]
     if kind == "ip":
         return max(map(int, match.split("."))) <= 255
-    return {"email": True, "card": 14 <= len(digits) <= 19 and passes_luhn(digits), "phone": 10 <= len(digits) <= 15}[kind]
+    if kind == "card":
+        return 14 <= len(digits) <= 19 and passes_luhn(digits)
+    return kind == "email" or 10 <= len(digits) <= 15
 
 
 def total_of(chosen: list[tuple], transitions: np.ndarray) -> float:

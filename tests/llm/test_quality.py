@@ -51,7 +51,8 @@ def test_held_out_labels_are_never_learnt(spark, tmp_path, fitted_to):
     ids = range(12)
     tables = {"documents": [(number, str(number)) for number in ids], "labels": [(number, 1) for number in ids]}
     queries.quality_model(spark, write_corpus(tmp_path, tables))
-    assert {int(text) for text, _ in fitted_to} == {number for number in ids if zlib.crc32(b"%d" % number) % 5} != {*ids}
+    learnable = {number for number in ids if zlib.crc32(str(number).encode()) % 5}
+    assert {int(text) for text, _ in fitted_to} == learnable != set(ids)
 
 
 def test_unusable_labels_are_ignored_and_copies_count_once(frames, fitted_to):

@@ -17,7 +17,11 @@ from tests.support import in_order, rows
 
 SPECIAL = "<|endoftext|>"
 # Whatever the rules for cutting turn on: kinds of white space, contractions, marks, and letters new to Unicode.
-FRAGMENTS = [*" \n\t\r\x1c\x85  ᠎'stA1²!_é中́😀\U00010570\U00016d43", "  ", "ll", "re", "<|", SPECIAL]
+FRAGMENTS = [
+    *" \n\t\r\x1c\x85\xa0 ᠎",
+    *"'stA1²!_é中́😀\U00010570\U00016d43",
+    *("  ", "ll", "re", "<|", SPECIAL),
+]
 
 
 @pytest.fixture(scope="module")
