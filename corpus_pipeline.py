@@ -9,7 +9,6 @@ from __future__ import annotations
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dwellflow.llm import decontamination, packing, pii, quality, simhash
 from dwellflow.llm.corpus import read_table, tokenizer_file
@@ -17,7 +16,7 @@ from dwellflow.llm.queries import TOKENIZER, quality_model
 from dwellflow.llm.token_counts import count_tokens
 from dwellflow.session import build_session
 from dwellflow.sources.outputs import Outputs
-from dwellflow.sources.scratch import ScratchFolder
+from dwellflow.sources.scratch import ScratchFolder, materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,10 +65,13 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to the ``documents`` of the corpus in ``sf_dir``, and return the batches.
 
-    Each stage's result is written as Parquet under its name in ``output``, by default a scratch folder, and
-    the next stage reads it from there. The texts that the batches refer to are those under ``pii``.
+    Each stage's result is written as Parquet under its name in ``output``, and the next stage reads it from
+    there. The texts that the batches refer to are those under ``pii``. Without ``output``, only the batches are kept.
     """
-    outputs = Outputs(spark, output or ScratchFolder(spark, "corpus").uri)
+    if output is None:
+        with ScratchFolder(spark, "corpus") as scratch:
+            return materialize(run(spark, sf_dir, scratch.uri))
+    outputs = Outputs(spark, output)
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = outputs.write_table(name, stage(spark, docs, sf_dir))
