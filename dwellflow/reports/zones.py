@@ -81,7 +81,8 @@ def _extended(completed: DataFrame, stops: DataFrame, keys: list[str]) -> DataFr
     at = F.col("completed_at")
     is_first_later = (F.col("start") > at) & (F.col("last_here").isNull() | (F.col("last_here") <= at))
     route = F.concat("route", F.array("zone")).alias("route")
-    return completed.join(stops, keys).where(is_first_later).select(*_VISIT, route, F.col("start").alias("completed_at"))
+    extended = completed.join(stops, keys).where(is_first_later)
+    return extended.select(*_VISIT, route, F.col("start").alias("completed_at"))
 
 
 def _counted(completed: DataFrame) -> DataFrame:
