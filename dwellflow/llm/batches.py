@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from dwellflow.session import session_settings
+
 # Splitting a text takes ten to twenty times its size, so a task never works on much more than this at once.
 CHUNK_BYTES = 8 * 1024 * 1024
 
@@ -23,6 +26,18 @@ def chunks(values: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.Arra
     cuts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // chunk_bytes)) + 1
     for start, end in pairwise([0, *cuts, len(values)]):
         yield values[start:end]
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give freed memory back. Workers are reused, and would otherwise each keep the most that any step has needed."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
+def chunk_sized_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, Spark sends workers one chunk at a time. Both sides hold several copies of a batch."""
+    return session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(CHUNK_BYTES)})
 
 
 def by_chunk(

@@ -8,14 +8,14 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from dwellflow.llm.batches import chunk_sized_batches
 from dwellflow.llm.pretokens import PreTokenizer
 from dwellflow.llm.terms import COMMON_TERM_BYTES, count_terms, sum_term_values
 from dwellflow.sources.scratch import ScratchFolder, materialize
@@ -32,8 +32,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | Path, common_bytes: int
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     split = PreTokenizer(_special_strings(json.loads(definition)))
     texts = docs.select("doc_id", F.zeroifnull(F.octet_length("text")).cast("long").alias("n_bytes"), "text")
-    with ScratchFolder(docs.sparkSession, "token-counts") as scratch:
-        pieces = materialize(count_terms(texts, split).withColumn("value", _pieces(F.col("term"), definition)), scratch)
+    with ScratchFolder(docs.sparkSession, "token-counts") as scratch, chunk_sized_batches(docs.sparkSession):
+        pieces = _with_piece_counts(count_terms(texts, split), Tokenizer.from_str(definition), scratch)
         sums = sum_term_values(texts, split, pieces, scratch, common_bytes)
         return materialize(sums.select("doc_id", "n_bytes", F.col("total").cast("long").alias("n_tokens")))
 
@@ -48,15 +48,18 @@ def _special_strings(definition: dict) -> list[str]:
     return [token["content"] for token in added]
 
 
-def _pieces(term: Column, definition: str) -> Column:
-    def count_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+def _with_piece_counts(terms: DataFrame, tokenizer: Tokenizer, scratch: ScratchFolder) -> DataFrame:
+    """Store the ``terms`` with their number of pieces as ``value``. Each worker loads the tokenizer once."""
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    shared = terms.sparkSession.sparkContext.broadcast(tokenizer)
+
+    def count_pieces(batch: pa.Array) -> pa.Array:
         # A task has one core, but the library would start a thread for each core of the machine.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        for terms in batches:
-            encodings = tokenizer.encode_batch_fast(terms.to_numpy(False).tolist(), add_special_tokens=False)
-            yield pa.array(list(map(len, encodings)), pa.int32())
-
-    return F.arrow_udf(count_pieces, "int")(term)
+        encodings = shared.value.encode_batch_fast(batch.to_numpy(False).tolist(), add_special_tokens=False)
+        return pa.array(list(map(len, encodings)), pa.int32())
+
+    counted = materialize(terms.withColumn("value", F.arrow_udf(count_pieces, "int")("term")), scratch)
+    shared.destroy()
+    return counted
