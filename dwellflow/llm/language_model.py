@@ -3,7 +3,7 @@
 Texts are turned into subword ids once. Every training token is then counted and learnt from: each task trains
 a copy of the model on its partition, and the copies are averaged (McDonald, Hall and Mann, 2010). The
 network predicts a piece's class, and the corpus's counts give its probability within that class (Goodman, 2001),
-so the cost of a token does not depend on the size of the vocabulary.
+so the cost of a token does not depend on the size of the vocabulary. The classes are learnt from the corpus too.
 """
 
 from __future__ import annotations
@@ -23,10 +23,12 @@ from dwellflow.llm.adam import Adam
 from dwellflow.llm.attention import CausalAttention
 from dwellflow.llm.batches import by_chunk, chunks, offsets_of, ranges
 from dwellflow.llm.corpus import document_identity, whole_text
+from dwellflow.llm.piece_classes import groups_by_rank, predictable_classes
 from dwellflow.llm.subwords import Subwords
 from dwellflow.sources.scratch import ScratchFolder, materialize
 
 _WINDOWS_SCORED_AT_ONCE = 512
+_PAIRS_COUNTED_AT_ONCE = 65_536
 _SMOOTHING = 0.1
 
 
@@ -36,6 +38,7 @@ class Architecture:
 
     Windows of ``window`` tokens advance by ``stride``, so a token is predicted from at least ``window - stride + 1``.
     The commonest pieces each have one of the ``embedding_rows`` of ``width`` numbers; the rest share the last quarter.
+    The commonest ``classed_pieces`` are put into ``classes`` by how often they follow the commonest ``context_pieces``.
     """
 
     width: int = 8
@@ -43,10 +46,14 @@ class Architecture:
     stride: int = 12
     classes: int = 32
     embedding_rows: int = 4096
+    classed_pieces: int = 2048
+    context_pieces: int = 128
 
     def __post_init__(self) -> None:
-        if not 1 <= self.stride <= self.window or self.classes < 3 or self.embedding_rows < 4:
-            raise ValueError(f"the stride must fit the window, with 3 classes and 4 embedding rows at least: {self}")
+        if not 1 <= self.stride <= self.window or self.classes < 3:
+            raise ValueError(f"the stride must fit the window, and there must be 3 classes at least: {self}")
+        if min(self.embedding_rows, self.classed_pieces, self.context_pieces) < 4:
+            raise ValueError(f"there must be 4 embedding rows, classed pieces and context pieces at least: {self}")
 
 
 class _Phase(NamedTuple):
@@ -160,7 +167,7 @@ def train_model(
     encoded: DataFrame, subwords: Subwords, architecture: Architecture = Architecture(), epochs: int = 1
 ) -> LanguageModel:
     """Train on all rows (ids, phase) of ``encoded``, which is best stored partitioned by its ``training_phase``."""
-    model = _untrained(_count_pieces(encoded, subwords) + _SMOOTHING, subwords, architecture)
+    model = _untrained(encoded, subwords, architecture)
     for number, phase in list(enumerate(_PHASES)) * epochs:
         model = _train_copies(model, encoded.where(F.col("phase") == number), phase)
     return model
@@ -175,6 +182,23 @@ def _count_pieces(encoded: DataFrame, subwords: Subwords) -> np.ndarray:
     return _sum_over_partitions(encoded, counts, size)
 
 
+def _count_pairs(encoded: DataFrame, subwords: Subwords, group_of: np.ndarray, context_of: np.ndarray) -> np.ndarray:
+    """How often a piece of each group follows one of each context. A text's first piece follows an end."""
+    id_type, end = subwords.id_type, subwords.end
+    groups, contexts = int(group_of.max()) + 1, int(context_of.max()) + 1
+
+    def counts(partition: Iterable[pa.Array]) -> np.ndarray:
+        pairs, first_cell_of = np.zeros(groups * contexts), group_of * contexts
+        for texts in partition:
+            ids = np.insert(_ids(texts, id_type), 0, end)
+            for start in range(0, len(ids), _PAIRS_COUNTED_AT_ONCE):
+                run = ids[start : start + _PAIRS_COUNTED_AT_ONCE + 1]
+                np.add.at(pairs, first_cell_of.take(run[1:]) + context_of.take(run[:-1]), 1.0)
+        return pairs
+
+    return _sum_over_partitions(encoded, counts, groups * contexts).reshape(groups, contexts)
+
+
 def _train_copies(model: LanguageModel, encoded: DataFrame, phase: _Phase) -> LanguageModel:
     """The average of a copy trained on each partition, weighted by the tokens that it has seen."""
 
@@ -204,22 +228,16 @@ def _sum_over_partitions(
     return np.bincount(sums[0].to_numpy(), sums[1].to_numpy(), size)
 
 
-def _untrained(counts: np.ndarray, subwords: Subwords, architecture: Architecture) -> LanguageModel:
-    """A model that gives each piece its share of ``counts``.
-
-    The end is a class of its own. Pieces that begin a word and pieces that continue one are each sorted by their
-    counts, and cut into classes that occur about equally often.
-    """
-    commonest = np.argsort(-counts, kind="stable")
-    rank, rows = np.argsort(commonest), architecture.embedding_rows
+def _untrained(encoded: DataFrame, subwords: Subwords, architecture: Architecture) -> LanguageModel:
+    """A model with the classes that suit ``encoded``, which gives each piece its share of all pieces there."""
+    counts = _count_pieces(encoded, subwords) + _SMOOTHING
+    rank, rows = np.argsort(np.argsort(-counts, kind="stable")), architecture.embedding_rows
     row_of = np.where(rank < rows, rank, rows - 1 - rank % (rows // 4))
 
-    class_of, per_kind = np.zeros(subwords.size, np.intp), (architecture.classes - 1) // 2
-    for begins_word, first_class, classes in ((True, 1, per_kind), (False, 1 + per_kind, architecture.classes // 2)):
-        members = commonest[(subwords.begins_word[commonest] == begins_word) & (commonest != subwords.end)]
-        preceding = (np.cumsum(counts[members]) - counts[members]) / counts[members].sum()
-        class_of[members] = first_class + np.minimum(preceding * classes, classes - 1).astype(np.intp)
-    class_of = np.unique(class_of, return_inverse=True)[1]
+    group_of = groups_by_rank(rank, subwords.begins_word, architecture.classed_pieces)
+    context_of = groups_by_rank(rank, subwords.begins_word, architecture.context_pieces)
+    class_of_group = predictable_classes(_count_pairs(encoded, subwords, group_of, context_of), architecture.classes)
+    class_of = np.unique(class_of_group[group_of], return_inverse=True)[1]
 
     totals = np.bincount(class_of, counts)
     shape = (rows, architecture.width, architecture.window, architecture.stride)

@@ -93,6 +93,15 @@ def test_the_model_learns_to_look_further_back_than_one_token(model, subwords):
     assert 1 < guesses_per_line < 1.5
 
 
+def test_even_a_few_classes_keep_apart_the_pieces_that_fill_different_places(frames, subwords):
+    encoded = subwords.encode(pa.array([rhyme(seed) for seed in range(1000)]))
+    table = frames.of([(ids,) for ids in encoded.to_pylist()], "ids binary").withColumn("phase", F.lit(0))
+    class_of = train_model(table, subwords, Architecture(classes=3)).class_of
+    words = subwords.encode(pa.array([" ".join([*ANIMALS, "and", "then"])]))[0].as_py()
+    *animals, first_link, second_link, _ = class_of[np.frombuffer(words, subwords.id_type)]
+    assert not set(animals) & {first_link, second_link}
+
+
 def test_the_query_on_odd_rows(spark, tmp_path):
     docs = [(number, prose(number)) for number in range(60)] + ODD_DOCS
     held_out = {doc_id for doc_id, _ in docs if doc_id is not None and zlib.crc32(str(doc_id).encode()) % 10 == 0}
