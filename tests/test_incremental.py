@@ -28,6 +28,15 @@ def test_extraction_follows_each_delivery(frames, tmp_path, rule):
         assert rows(stored) == finished_by_hand(so_far, rule.slot, rule.back_off)
 
 
+def test_extraction_follows_every_single_delivery_of_the_archive(spark, small_archive, tmp_path):
+    detections = spark.read.parquet(f"{small_archive}/detections.parquet")
+    heard = rows(detections.select("mac", "time", "batch_no"))
+    for number in sorted({row[2] for row in heard}):
+        delivery = detections.where(F.col("batch_no") == number)
+        stored = incremental.incremental_visit_extraction(delivery, str(tmp_path)).rows
+        assert rows(stored) == finished_by_hand([row for row in heard if row[2] <= number])
+
+
 def test_late_sightings_shift_join_and_reopen_visits_across_midnights(frames, tmp_path):
     deliveries = [
         [("shifted", time) for time in range(DAY - 900, 3 * DAY, 170)] + [("joined", DAY - 100), ("joined", DAY + 140)],

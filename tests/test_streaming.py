@@ -117,6 +117,16 @@ def test_visits_are_appended_once_no_admissible_sighting_can_change_them(spark,
         emitted_after(5, a=[20_000])
 
 
+def test_a_device_has_one_parked_row_however_often_it_returns(spark, tmp_path):
+    feed, store = Feed(spark, tmp_path, "detections"), str(tmp_path / "store")
+    for day in range(20):
+        feed.land([("abc"[day % 3], day * DAY, day)])
+        visits.start_visits(feed.stream, store, land_whole=True).awaitTermination()
+    parked = Store(spark, store).read(visits.PARKED)
+    assert rows(parked.select("mac", "in_time")) == [("a", 18 * DAY), ("c", 17 * DAY)]
+    assert Store(spark, store).read(visits.VISITS).count() == 17
+
+
 def test_a_sighting_is_not_late_because_of_its_own_delivery(spark, tmp_path):
     feed, store = Feed(spark, tmp_path, "detections"), str(tmp_path / "store")
     for part in ([("x", 50_000, 1)], [("a", 1000, 1), ("a", 5000, 1)]):
