@@ -30,7 +30,7 @@ def chunks(values: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.Arra
 
 
 def release_memory() -> None:
-    """Give freed memory back. Workers are reused, and would otherwise each keep the most that any step has needed."""
+    """Give freed memory back. A process would otherwise keep the most that any of its steps has needed."""
     for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
         pool.release_unused()
 

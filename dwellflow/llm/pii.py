@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dwellflow.llm.batches import by_chunk
+from dwellflow.llm.batches import by_chunk, release_memory
 from dwellflow.llm.corpus import unused_name, whole_text
 from dwellflow.llm.pii_formats import format_examples
 from dwellflow.llm.pii_patterns import Span, certain_spans
@@ -46,7 +46,9 @@ def train_tagger(docs: DataFrame, max_passages: int = 500, format_passages: int
     texts = docs.select(whole_text().alias("text")).where(F.col("text").rlike(_ANCHOR))
     found = texts.mapInArrow(passages, "text string, kind string, start long, end long").distinct()
     sample = found.orderBy(F.xxhash64("text"), *found.columns).limit(max_passages).collect()
-    return SpanTagger.fit(format_examples(format_passages) + [(text, [Span(*span)]) for text, *span in sample])
+    tagger = SpanTagger.fit(format_examples(format_passages) + [(text, [Span(*span)]) for text, *span in sample])
+    release_memory()
+    return tagger
 
 
 def find_personal_data(docs: DataFrame, tagger: SpanTagger) -> DataFrame:

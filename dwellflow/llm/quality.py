@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
-from dwellflow.llm.batches import by_chunk, code_points
+from dwellflow.llm.batches import by_chunk, code_points, release_memory
 from dwellflow.llm.corpus import whole_text
 
 QUALITY_THRESHOLD = 0.3
@@ -117,7 +117,10 @@ def train_classifier(docs: DataFrame, labels: DataFrame, training: Training = Tr
     picked = [row for row, size in zip(first, accumulate(row["size"] for row in first)) if size <= training.max_bytes]
     sample = texts.join(F.broadcast(docs.sparkSession.createDataFrame(picked, labelled.schema)), "text_hash")
     examples = sorted(sample.select("text", "label").distinct().collect())
-    return QualityModel.fit([text for text, _ in examples], [label for _, label in examples], training)
+    model = QualityModel.fit([text for text, _ in examples], [label for _, label in examples], training)
+    del examples
+    release_memory()
+    return model
 
 
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = QUALITY_THRESHOLD) -> DataFrame:
