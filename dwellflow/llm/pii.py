@@ -3,6 +3,8 @@
 Patterns with checks give the spans that are certain. A semi-Markov conditional random field segments the rest
 of the text and adds what they miss, such as national telephone numbers, cards with a mistyped digit, and values
 that stand so close together that a pattern takes them for one. Both run inside the scan, without a shuffle.
+
+Digits that fail the check are a card only if they are grouped or announced as one, so order numbers and ids stay.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 
 from dwellflow.llm.batches import by_chunk, release_memory
 from dwellflow.llm.corpus import unused_name, whole_text
-from dwellflow.llm.pii_formats import format_examples
+from dwellflow.llm.pii_formats import format_examples, with_counterexample
 from dwellflow.llm.pii_patterns import Span, certain_spans
 from dwellflow.llm.span_crf import Example, SpanTagger
 
@@ -46,7 +48,8 @@ def train_tagger(docs: DataFrame, max_passages: int = 500, format_passages: int
     texts = docs.select(whole_text().alias("text")).where(F.col("text").rlike(_ANCHOR))
     found = texts.mapInArrow(passages, "text string, kind string, start long, end long").distinct()
     sample = found.orderBy(F.xxhash64("text"), *found.columns).limit(max_passages).collect()
-    tagger = SpanTagger.fit(format_examples(format_passages) + [(text, [Span(*span)]) for text, *span in sample])
+    from_corpus = [example for text, *span in sample for example in with_counterexample(text, Span(*span))]
+    tagger = SpanTagger.fit(format_examples(format_passages) + from_corpus)
     release_memory()
     return tagger
 

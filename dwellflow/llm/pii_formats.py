@@ -2,6 +2,7 @@
 
 Matches of the patterns cannot teach the tagger what the patterns miss, nor what to leave alone. These formats
 do. In them ``#`` is a digit, ``B`` a number up to 255, ``H`` a hexadecimal digit and ``W`` a word, all random.
+A final ``C`` is the check digit that a card number would have there, and ``X`` is any other digit.
 """
 
 from __future__ import annotations
@@ -10,19 +11,16 @@ import random
 import re
 import string
 
-from dwellflow.llm.pii_patterns import Span
+from dwellflow.llm.pii_patterns import CARD_DIGITS, Span, certain_spans, passes_luhn
 from dwellflow.llm.span_crf import Example
 
 PERSONAL_FORMATS = {
     "email": ("W@W.W", "W.W@W.W", "W_W@W.W.W", "W##@W.W", "W.##@W#.W.W", "W @ W.W", "W.W @ W.W", "W @ W . W"),
     "ip": ("B.B.B.B", "B.B.B.B", "B.#.#.B", "B[.]B[.]B[.]B", "B.B.B[.]B"),
     "card": (
-        "################",
-        "###############",
-        "#### #### #### ####",
-        "####-####-####-####",
-        "####.####.####.####",
-        "#### ###### #####",
+        *("C".rjust(digits, "#") for digits in CARD_DIGITS),
+        *("#### #### #### ###C", "####-####-####-###C", "####.####.####.###C", "#### ###### ####C"),
+        *("#### #### #### ###X", "####-####-####-###X", "#### ###### ####X"),
     ),
     "phone": (
         "+# (###) ###-####",
@@ -40,6 +38,7 @@ PERSONAL_FORMATS = {
 }
 HARMLESS_FORMATS = (
     *("#" * digits for digits in (*range(1, 14), 20, 24, 32)),
+    *("X".rjust(digits, "#") for digits in CARD_DIGITS),
     *("#.#", "##.##", "#.##############", "#.#.#", "v#.##.#", "##.#.####.###", "#.#.#.#.#", "#,###", "###,###,###"),
     *("####-##-##", "##/##/####", "##.##.####", "##:##", "##:##:##", "####-##-## ##:##:##", "####-####", "(####)"),
     *("$##.##", "##%", "+##", "-#.#", "+#.#%", "##-##", "###-###", "[##]", "978-#-###-#####-#", "##.####, -##.####"),
@@ -47,9 +46,15 @@ HARMLESS_FORMATS = (
     *("W#", "W####", "W_######", "W-##", "#W", "@W", "W @ ##", "W @ W", "W@W", "H" * 8, "H" * 32, "H" * 40),
     "HHHHHHHH-HHHH-HHHH-HHHH-HHHHHHHHHHHH",
 )
-# Words after which, and only after which, these bare digits are a telephone number.
-PHONE_CUES = ("tel", "Tel.", "Tel:", "phone", "Phone:", "call", "mobile", "Fax:")
-BARE_PHONE_FORMATS = ("##########", "###########", "### ### ####", "##### ######")
+# Words after which, and only after which, bare digits are a telephone number or a mistyped card number.
+CUES = {
+    "phone": ("tel", "Tel.", "Tel:", "phone", "Phone:", "call", "mobile", "Fax:"),
+    "card": ("card", "Card:", "Visa", "Mastercard"),
+}
+BARE_FORMATS = {
+    "phone": ("##########", "###########", "### ### ####", "##### ######"),
+    "card": ("###############X",),
+}
 _OPENINGS = ("", "W ", "W W ", "W, ", "W. ", "W: ", "W\n", "W (", 'W "', "W = ", "W!! ", "W | ")
 _CLOSINGS = ("", " W", " W W", ".", ". W", ", W", "\nW", ") W", '" W', "; W", "!! W", "? W", " | W", "* W")
 
@@ -65,17 +70,36 @@ def format_examples(count: int, seed: int = 0) -> list[Example]:
     }
 
     def written(formats: tuple[str, ...]) -> str:
-        return re.sub("[#BHW]", lambda match: fillers[match[0]](), draw.choice(formats))
+        filled = re.sub("[#BHW]", lambda match: fillers[match[0]](), draw.choice(formats))
+        if not filled.endswith(("C", "X")):
+            return filled
+        digits = [int(character) for character in filled if character.isdigit()]
+        endings = [last for last in range(10) if passes_luhn([*digits, last]) == filled.endswith("C")]
+        return f"{filled[:-1]}{draw.choice(endings)}"
 
     def example() -> Example:
         text, spans = written(_OPENINGS), []
         for separator in draw.choices([("",), ("", " "), ("", ", ")], [8, 2, 1])[0]:
             kind, text = draw.choice([*PERSONAL_FORMATS, *[None] * 5]), text + separator
             formats = PERSONAL_FORMATS.get(kind, HARMLESS_FORMATS)
-            if kind in ("phone", None) and draw.random() < 0.2:
-                text, formats = text + (f"{draw.choice(PHONE_CUES)} " if kind else ""), BARE_PHONE_FORMATS
+            if kind in (*CUES, None) and draw.random() < 0.2:
+                text += f"{draw.choice(CUES[kind])} " if kind else ""
+                formats = BARE_FORMATS[kind or draw.choice([*CUES])]
             start, text = len(text), text + written(formats)
             spans += [Span(kind, start, len(text))] if kind else []
         return text + written(_CLOSINGS), spans
 
     return [example() for _ in range(count)]
+
+
+def with_counterexample(text: str, span: Span) -> list[Example]:
+    """A passage with one span, and if no cue announces its number, the same words around a harmless one.
+
+    From matches alone the tagger would learn to take any common word before them for a cue.
+    """
+    before, after = text[: span.start], text[span.end :]
+    if span.kind not in CUES or any(cue.lower() in before.lower() for cue in CUES[span.kind]):
+        return [(text, [span])]
+    *digits, last = re.findall("[0-9]", text[span.start : span.end])
+    harmless = f"{before}{''.join(digits)}{(int(last) + 1) % 10}{after}"
+    return [(text, [span]), (harmless, certain_spans(harmless)[:1])]

@@ -7,6 +7,8 @@ from typing import NamedTuple
 
 import regex
 
+CARD_DIGITS = range(14, 20)
+
 
 class Span(NamedTuple):
     """A stretch of a text, in code points from 0 with the end exclusive."""
@@ -32,7 +34,7 @@ def _is_ip(match: str) -> bool:
 
 def _is_card(match: str) -> bool:
     digits = _digits(match)
-    return 14 <= len(digits) <= 19 and passes_luhn(digits)
+    return len(digits) in CARD_DIGITS and passes_luhn(digits)
 
 
 def _is_phone(match: str) -> bool:

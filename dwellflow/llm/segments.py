@@ -12,6 +12,7 @@ from typing import NamedTuple
 import numpy as np
 
 from dwellflow.llm.batches import code_points, offsets_of, ranges
+from dwellflow.llm.pii_patterns import CARD_DIGITS
 
 FEATURE_BITS = 16
 # An odd number near 2^64 over the golden ratio. Multiplying by it spreads a value over the high bits.
@@ -56,6 +57,12 @@ class Tokens:
         leading = sum((codes.take(self.start + k, mode="clip") - ord("0")) * 10 ** (2 - k) for k in range(3))
         self.exceeds_byte = (self.digits > 3) | ((self.digits == 3) & (leading > 255))
 
+        # Running sums of all digits as the Luhn check weighs them, with those at even and at odd places doubled.
+        values = codes[kinds == _DIGITS] - ord("0")
+        doubled, parity = sum(np.divmod(2 * values, 10)), np.arange(len(values)) % 2
+        self._luhn_sums = np.stack([offsets_of(np.where(parity == which, doubled, values)) for which in (0, 1)])
+        self._digits_before = offsets_of(self.digits)
+
     def covering(self, text: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The first and last tokens that overlap spans of the texts."""
         origin = self.origins[text]
@@ -65,6 +72,12 @@ class Tokens:
         """The texts that tokens belong to."""
         return np.searchsorted(self.origins, self.start[token], side="right") - 1
 
+    def is_card_number(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """Whether the digits of segments, whatever stands between them, are as many as a card's and pass its check."""
+        start, end = self._digits_before[first], self._digits_before[last + 1]
+        checksum = self._luhn_sums[end % 2, end] - self._luhn_sums[end % 2, start]
+        return np.isin(end - start, CARD_DIGITS) & (checksum % 10 == 0)
+
     def candidates(self, max_tokens: int, excluded: np.ndarray) -> Iterator[Candidates]:
         """All candidates without any of the ``excluded`` tokens, in order and a bounded number at a time."""
         barred = self.kind == _LINE_END
@@ -95,12 +108,15 @@ class Tokens:
         digits, beyond_byte, spaces, words, at_signs, dots = counts
         digits, spaces = digits.clip(max=24), spaces - after_space[first]
         word_before = np.where(kind[first - 1] == _LETTERS, self.word[first - 1], self.word[first - 2])
+        is_card_number = self.is_card_number(first, last)
         features = (
             (digits * 0,),
             (shape,),
             (outline,),
             (outline, digits),
             (outline, beyond_byte > 0),
+            (outline, is_card_number),
+            (shape, is_card_number),
             (digits, words > 0, at_signs),
             (digits, words > 0, kind[first], kind[last]),
             (words.clip(max=3), at_signs, spaces > 0),

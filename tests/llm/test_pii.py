@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from dwellflow.llm import pii, queries
-from dwellflow.llm.pii_formats import format_examples
+from dwellflow.llm.pii_formats import format_examples, with_counterexample
 from dwellflow.llm.pii_patterns import Span, certain_spans, passes_luhn
 from dwellflow.llm.segments import FEATURE_BITS, Tokens
 from dwellflow.llm.span_crf import Lattice, SpanTagger, best_segmentation
@@ -67,6 +67,17 @@ def test_certain_spans_are_those_of_the_plain_patterns(text):
     assert certain_spans(text) == sorted(expected, key=lambda span: span[1])
 
 
+@settings(deadline=None)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=1, max_size=3))
+def test_segments_are_checked_as_single_card_numbers_are(texts):
+    tokens = Tokens(texts)
+    ((first, last, _),) = tokens.candidates(8, np.empty(0, int))
+    owners = tokens.text_of(first)
+    places = zip(owners, tokens.start[first] - tokens.origins[owners], tokens.end[last] - tokens.origins[owners])
+    expected = [is_valid("card", texts[owner][start:end]) for owner, start, end in places]
+    assert tokens.is_card_number(first, last).tolist() == expected
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_decoding_finds_the_best_of_all_segmentations(seed):
     draw, transitions = random.Random(seed), np.random.default_rng(seed).normal(0, 2, (2, 2))
@@ -99,11 +110,26 @@ def test_unseen_examples_are_tagged_exactly(tagger):
     assert np.mean([found == true for found, true in zip(tagger.tag(texts, [[]] * 1500), spans)]) >= 0.98
 
 
+def test_a_bare_long_number_is_a_card_only_with_the_right_check_digit(tagger):
+    draw = random.Random(0)
+    numbers = [str(draw.randrange(10 ** (digits - 1), 10**digits)) for digits in range(14, 20) for _ in range(100)]
+    found = tagger.tag([f"it was {number} or so" for number in numbers], [[]] * len(numbers))
+    assert [bool(spans) for spans in found] == [is_valid("card", number) for number in numbers]
+
+
+def test_only_a_number_without_a_cue_gets_a_counterexample():
+    card, email = Span("card", 5, 21), Span("email", 5, 10)
+    assert with_counterexample(f"then {CARD}.", card) == [(f"then {CARD}.", [card]), ("then 4111111111111112.", [])]
+    assert with_counterexample(f"VISA {CARD}.", card) == [(f"VISA {CARD}.", [card])]
+    assert with_counterexample("then a@b.c", email) == [("then a@b.c", [email])]
+
+
 def test_redaction_catches_what_patterns_miss_and_leaves_the_rest(frames, tagger):
     changed = {
         "😀 mail jo.7@post.example, or 10.0.0.1.": "😀 mail [EMAIL], or [IP].",
         "ring (020) 555-0199 or tel 0205550199 now": "ring [PHONE] or tel [PHONE] now",
         "mistyped 4111 1111 1111 1112 here": "mistyped [CARD] here",
+        "by card 4111111111111112 today": "by card [CARD] today",
         f"two {CARD} {CARD} cards": "two [CARD] [CARD] cards",
         "both +1 (826) 555-0181 192.0.2.204 together": "both [PHONE] [IP] together",
         f"overlap {CARD}@post.example end": "overlap [EMAIL] end",
@@ -112,6 +138,7 @@ def test_redaction_catches_what_patterns_miss_and_leaves_the_rest(frames, tagger
     harmless = [
         "Licensed under version 2.0. See 3.1.4, pages 12-19 (2021).",
         "On 2024-03-17 at 10:42:07 we sold 1,250,000 for $19.99, up 15%; id 1710672127.",
+        "your order 4111111111111112 has left",
         'commit "9f2c4e7a1b0d3856c7e9a2f4b6d8013579ace246" by @someone',
         "",
         None,
