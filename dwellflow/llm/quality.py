@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -113,8 +112,9 @@ def train_classifier(docs: DataFrame, labels: DataFrame, training: Training = Tr
         .where(F.col("size") <= training.max_bytes // 10)
         .select("text_hash", "label", "size")
     )
-    first = labelled.distinct().orderBy("text_hash", "label").limit(training.max_examples).collect()
-    picked = [row for row, size in zip(first, accumulate(row["size"] for row in first)) if size <= training.max_bytes]
+    first = labelled.distinct().orderBy("text_hash", "label").limit(training.max_examples).toArrow()
+    # Spark reads an Arrow table itself. For a list of rows it would start a second set of Python workers and keep them.
+    picked = first.filter(first["size"].to_numpy().cumsum() <= training.max_bytes)
     sample = texts.join(F.broadcast(docs.sparkSession.createDataFrame(picked, labelled.schema)), "text_hash")
     examples = sorted(sample.select("text", "label").distinct().collect())
     model = QualityModel.fit([text for text, _ in examples], [label for _, label in examples], training)
