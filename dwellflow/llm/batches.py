@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import AbstractContextManager
 from itertools import pairwise
 
@@ -16,6 +16,8 @@ from dwellflow.session import session_settings
 
 # Splitting a text takes ten to twenty times its size, so a task never works on much more than this at once.
 CHUNK_BYTES = 8 * 1024 * 1024
+# An executor builds Arrow batches outside its heap. It reuses small buffers, but large ones leave gaps that it keeps.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", str(960 * 1024)
 
 
 def chunks(values: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.Array]:
@@ -26,7 +28,21 @@ def chunks(values: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.Arra
     cuts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // chunk_bytes)) + 1
     for start, end in pairwise([0, *cuts, len(values)]):
         yield values[start:end]
-    release_memory()
+
+
+def rechunked(batches: Iterable[pa.Array], chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.Array]:
+    """The values of all ``batches`` in order, bounded as ``chunks`` are: large batches are cut and small ones joined."""
+    held, size = [], 0
+    for part in (part for batch in batches for part in chunks(batch, chunk_bytes)):
+        if held and size + part.nbytes > chunk_bytes:
+            chunk, held, size = pa.concat_arrays(held), [], 0
+            yield chunk
+            release_memory()
+        held.append(part)
+        size += part.nbytes
+    if held:
+        yield pa.concat_arrays(held)
+        release_memory()
 
 
 def release_memory() -> None:
@@ -35,18 +51,23 @@ def release_memory() -> None:
         pool.release_unused()
 
 
-def chunk_sized_batches(spark: SparkSession) -> AbstractContextManager[None]:
-    """Within the block, Spark sends workers one chunk at a time. Both sides hold several copies of a batch."""
-    return session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(CHUNK_BYTES)})
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, Spark sends workers their texts about a megabyte at a time. That affects memory only."""
+    return session_settings(spark, {_BATCH_SETTING: _BATCH_BYTES})
+
+
+def keep_batches_small(spark: SparkSession) -> None:
+    """``small_batches`` from now on, for a result that the caller will compute later."""
+    spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
 def by_chunk(
     function: Callable[[pa.Array], pa.Array], values: Column, result_type: str, chunk_bytes: int = CHUNK_BYTES
 ) -> Column:
-    """The column that ``function`` makes of the ``chunks`` of ``values``, one result for each value."""
+    """The column that ``function`` makes of the ``rechunked`` ``values``, one result for each value."""
 
-    def apply(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(chunk) for chunk in chunks(batch, chunk_bytes)])
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return map(function, rechunked(batches, chunk_bytes))
 
     return F.arrow_udf(apply, result_type)(values)
 

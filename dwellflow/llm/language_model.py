@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from dwellflow.llm.adam import Adam
 from dwellflow.llm.attention import CausalAttention
-from dwellflow.llm.batches import by_chunk, chunk_sized_batches, chunks, offsets_of, ranges
+from dwellflow.llm.batches import by_chunk, offsets_of, ranges, rechunked, small_batches
 from dwellflow.llm.corpus import document_identity, whole_text
 from dwellflow.llm.piece_classes import groups_by_rank, predictable_classes
 from dwellflow.llm.subwords import Subwords
@@ -137,7 +137,7 @@ def score_documents(
     The weights, and so the scores, depend slightly on how ``docs`` is partitioned.
     """
     identity = document_identity()
-    with ScratchFolder(docs.sparkSession, "language-model") as scratch, chunk_sized_batches(docs.sparkSession):
+    with ScratchFolder(docs.sparkSession, "language-model") as scratch, small_batches(docs.sparkSession):
         phase = F.when(is_training, training_phase(identity["text_hash"]))
         encoded = docs.select(*identity.values(), encode(whole_text(), subwords), phase).toDF(*identity, "ids", "phase")
         table = (scratch / "encoded").uri
@@ -220,7 +220,7 @@ def _sum_over_partitions(
     """Add up a vector made from each partition's ``ids``. The executors add, so only the ``size`` sums are fetched."""
 
     def entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vector = vector_of(texts for batch in batches for texts in chunks(batch["ids"]))
+        vector = vector_of(rechunked(batch["ids"] for batch in batches))
         places = np.flatnonzero(vector)
         yield pa.record_batch({"place": places, "value": vector[places]})
 

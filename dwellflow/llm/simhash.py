@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from dwellflow.llm.batches import by_chunk
+from dwellflow.llm.batches import by_chunk, small_batches
 from dwellflow.llm.corpus import document_identity, matching, not_matching, whole_text
 from dwellflow.llm.golay import fuzzy_keys
 from dwellflow.operators.components import connected_components
@@ -132,7 +132,8 @@ def _members(docs: DataFrame, nearness: Nearness, scratch: ScratchFolder) -> Dat
         return pa.array([fingerprint_of(text, nearness.shingle_words) for text in texts.to_pylist()], pa.int64())
 
     fingerprint = by_chunk(fingerprints, whole_text().cast("binary"), "long")
-    rows = materialize(docs.select(*identity.values(), fingerprint).toDF(*identity, "fingerprint"), scratch)
+    with small_batches(docs.sparkSession):
+        rows = materialize(docs.select(*identity.values(), fingerprint).toDF(*identity, "fingerprint"), scratch)
     roots = connected_components(link_fingerprints(rows, nearness, scratch), scratch).toDF("fingerprint", "root")
     rooted = rows.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     components = rooted.groupBy("root").agg(

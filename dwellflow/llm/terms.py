@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dwellflow.llm.batches import by_chunk, chunks, offsets_of
+from dwellflow.llm.batches import by_chunk, offsets_of, rechunked
 from dwellflow.llm.corpus import whole_text
 from dwellflow.sources.scratch import ScratchFolder, materialize
 
@@ -31,9 +31,8 @@ def count_terms(docs: DataFrame, split: Splitter) -> DataFrame:
     """(term, count) for every distinct term of the texts of ``docs``."""
 
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for texts in chunks(batch.column(0)):
-                yield pa.record_batch(split(texts).flatten().value_counts().flatten(), ["term", "count"])
+        for texts in rechunked(batch.column(0) for batch in batches):
+            yield pa.record_batch(split(texts).flatten().value_counts().flatten(), ["term", "count"])
 
     partial = docs.select(whole_text()).mapInArrow(counted, "term string, count long")
     return partial.groupBy("term").agg(F.sum("count").alias("count"))

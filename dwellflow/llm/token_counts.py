@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from dwellflow.llm.batches import chunk_sized_batches
+from dwellflow.llm.batches import small_batches
 from dwellflow.llm.pretokens import PreTokenizer
 from dwellflow.llm.terms import COMMON_TERM_BYTES, count_terms, sum_term_values
 from dwellflow.sources.scratch import ScratchFolder, materialize
@@ -32,7 +32,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | Path, common_bytes: int
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     split = PreTokenizer(_special_strings(json.loads(definition)))
     texts = docs.select("doc_id", F.zeroifnull(F.octet_length("text")).cast("long").alias("n_bytes"), "text")
-    with ScratchFolder(docs.sparkSession, "token-counts") as scratch, chunk_sized_batches(docs.sparkSession):
+    with ScratchFolder(docs.sparkSession, "token-counts") as scratch, small_batches(docs.sparkSession):
         pieces = _with_piece_counts(count_terms(texts, split), Tokenizer.from_str(definition), scratch)
         sums = sum_term_values(texts, split, pieces, scratch, common_bytes)
         return materialize(sums.select("doc_id", "n_bytes", F.col("total").cast("long").alias("n_tokens")))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwellflow.functions.columns import total
-from dwellflow.llm.batches import chunk_sized_batches
+from dwellflow.llm.batches import small_batches
 from dwellflow.llm.corpus import document_identity
 from dwellflow.llm.subwords import split_words
 from dwellflow.llm.terms import COMMON_TERM_BYTES, count_terms, sum_term_values
@@ -29,7 +29,7 @@ def unigram_scores(
     texts = docs.select(*identity.values(), "text").toDF(*identity, "text")
     # A token's value is how much it scores above an unknown one.
     counts = count_terms(training, split_words).withColumn("value", F.log10(1 + F.col("count") / smoothing))
-    with ScratchFolder(docs.sparkSession, "unigram") as scratch, chunk_sized_batches(docs.sparkSession):
+    with ScratchFolder(docs.sparkSession, "unigram") as scratch, small_batches(docs.sparkSession):
         counts, size = materialize_measured(counts, scratch, tokens=total("count"), distinct=F.count("*"))
         unknown = math.log10(smoothing / (size["tokens"] + smoothing * (size["distinct"] + 1)))
         scores = sum_term_values(texts, split_words, counts, scratch, common_bytes).select(

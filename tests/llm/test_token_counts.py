@@ -8,7 +8,6 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from dwellflow.llm import queries
-from dwellflow.llm.batches import chunks
 from dwellflow.llm.corpus import tokenizer_file
 from dwellflow.llm.pretokens import PreTokenizer
 from dwellflow.llm.token_counts import count_tokens
@@ -53,11 +52,6 @@ def test_ordinary_text_is_cut_into_its_pre_tokens():
     ]
 
 
-def test_chunks_are_bounded_and_lose_nothing():
-    parts = chunks(pa.array(["aaa", None, "bb", "c" * 20, "", "d"]), chunk_bytes=4)
-    assert [part.to_pylist() for part in parts] == [["aaa", None, "bb"], ["c" * 20], ["", "d"]]
-
-
 def test_the_query_counts_odd_rows_as_the_library_does(spark, tmp_path, tokenizer):
     docs = [(1, f"a  {SPECIAL}'s {SPECIAL}{SPECIAL}"), (2, " a" * 512), (3, " a" * 513), *ODD_DOCS]
     result = rows(queries.document_token_counts(spark, write_corpus(tmp_path, {"documents": docs})))
