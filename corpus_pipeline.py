@@ -2,6 +2,8 @@
 
 Each stage takes (spark, docs, corpus) and works on all that the one before kept. All but the last return the
 columns that they were given. Run it with ``spark-submit corpus_pipeline.py CORPUS OUTPUT``.
+
+A stage that is called on its own may leave the session's Arrow batches smaller; ``run`` puts that setting back.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from dwellflow.llm import decontamination, packing, pii, quality, simhash
+from dwellflow.llm.batches import keep_batches_small, small_batches
 from dwellflow.llm.corpus import read_table, tokenizer_file
 from dwellflow.llm.queries import TOKENIZER, quality_model
 from dwellflow.llm.token_counts import count_tokens
@@ -24,6 +27,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A null text is judged as the empty one. If the corpus has no labels, every document stays.
     """
+    keep_batches_small(spark)
     return quality.drop_low_quality(docs, quality_model(spark, sf_dir))
 
 
@@ -45,6 +49,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Every document stays, and one without personal data, or with a null text, stays exactly as it is.
     """
+    keep_batches_small(spark)
     return pii.redact_personal_data(docs, pii.train_tagger(docs), length_column="n_chars")
 
 
@@ -73,8 +78,9 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
             return materialize(run(spark, sf_dir, scratch.uri))
     outputs = Outputs(spark, output)
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = outputs.write_table(name, stage(spark, docs, sf_dir))
+    with small_batches(spark):
+        for name, stage in STAGES:
+            docs = outputs.write_table(name, stage(spark, docs, sf_dir))
     return docs
 
 
