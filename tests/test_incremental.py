@@ -37,6 +37,16 @@ def test_extraction_follows_every_single_delivery_of_the_archive(spark, small_ar
         assert rows(stored) == finished_by_hand([row for row in heard if row[2] <= number])
 
 
+def test_the_daily_report_follows_every_single_delivery_of_the_archive(spark, small_archive, tmp_path_factory):
+    visits, store = spark.read.parquet(f"{small_archive}/visits.parquet"), str(tmp_path_factory.mktemp("store"))
+    delivered = rows(visits.select("mac", "in_time", "out_time", "stay_time", "batch_no"))
+    for number in sorted({row[-1] for row in delivered}):
+        report = incremental.incremental_daily_kpis(visits.where(F.col("batch_no") == number), store).rows
+        so_far = {"visits": [row for row in delivered if row[-1] <= number]}
+        archive = write_archive(tmp_path_factory.mktemp("archive"), so_far)
+        assert_matches_sql(report.columns, rows(report), archive, replays_sql.INCREMENTAL_DAILY_KPIS)
+
+
 def test_late_sightings_shift_join_and_reopen_visits_across_midnights(frames, tmp_path):
     deliveries = [
         [("shifted", time) for time in range(DAY - 900, 3 * DAY, 170)] + [("joined", DAY - 100), ("joined", DAY + 140)],
