@@ -1,4 +1,4 @@
-"""Approximate nearest neighbours by inner product, from one vantage-point tree per shard.
+"""Nearest neighbours by inner product, exact by default, from one vantage-point tree per shard.
 
 Rows are dealt to shards and queries to blocks by a hash of their ids, so no task's share depends on what the
 vectors look like. Every block searches every shard, and the best of each query's results are kept.
@@ -64,13 +64,17 @@ def build_index(embeddings: DataFrame, shard_rows: int = 8192, leaf_size: int =
 
 
 def search(
-    index: Index, queries: DataFrame, count: int = 20, relaxation: float = 2.0, block_rows: int = 2048
+    index: Index, queries: DataFrame, count: int = 20, relaxation: float = 1.0, block_rows: int = 2048
 ) -> DataFrame:
     """(query_id, rank, vec_id, score) for each query's ``count`` nearest rows found, other than the one with its id.
 
-    ``score`` is the exact inner product in double precision, and ties go to the smaller ``vec_id``. A ``relaxation``
-    of 1 gives the true nearest rows; with a greater one the search is shorter, and a row found is at most so many
-    times as far on the tree's sphere as the true one. A query gets fewer rows, or none, if the index has too few.
+    ``score`` is the exact inner product in double precision, and ties go to the smaller ``vec_id``. A query gets
+    fewer rows, or none, if the index has too few.
+
+    A ``relaxation`` of 1 gives the true nearest rows. With a greater one the search is shorter, and a row found is at
+    most so many times as far on the tree's sphere as the true one. That does not bound the recall: one long vector
+    puts all others of its shard about equally far from every query, and most true neighbours there are then skipped.
+    Measure ``recall`` on the data at hand before relaxing.
     """
     if count < 1 or relaxation < 1:
         raise ValueError(f"count and relaxation must be at least 1, not {count} and {relaxation}")

@@ -11,7 +11,7 @@ from dwellflow.llm import queries
 from dwellflow.llm.corpus import read_table
 from dwellflow.llm.neighbours import build_index, recall, search
 from dwellflow.llm.vantage_tree import TreeSearch, build_tree
-from tests.llm.support import with_extras
+from tests.llm.support import with_extras, write_corpus
 from tests.support import rows
 
 VECTORS = "vec_id long, embedding array<double>"
@@ -79,3 +79,15 @@ def test_the_query_recalls_what_brute_force_finds(spark, frames, medium_archive)
     found = queries.nearest_embeddings(spark, medium_archive)
     assert recall(found, frames.of(exact, found.schema)) >= 0.95
     assert recall(frames.of(exact[::2], found.schema), frames.of(exact, found.schema)) == 0.5
+
+
+@pytest.mark.parametrize("spread, stretch", [(0, 3), (0, 10), (0.5, 1), (1, 1)])
+def test_the_query_is_exact_with_one_long_vector_or_log_normal_lengths(spark, tmp_path, spread, stretch):
+    # The embeddings are made up for the test.
+    draw = np.random.default_rng(2)
+    matrix = draw.normal(size=(1000, 64))
+    matrix *= draw.lognormal(sigma=spread, size=(1000, 1)) / np.linalg.norm(matrix, axis=1, keepdims=True)
+    matrix[1] *= stretch
+    vectors = dict(enumerate(matrix.astype(np.float32).tolist()))
+    found = queries.nearest_embeddings(spark, write_corpus(tmp_path, {"embeddings": vectors.items()}))
+    assert rows(found) == nearest_by_hand(vectors, list(vectors)[::20], 20)
