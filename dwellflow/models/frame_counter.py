@@ -3,7 +3,8 @@
 A handover is plausible if a new address of the same kind goes on counting soon after an old one fell silent, and
 that is far likelier of one phone than of a stranger, given how many such addresses begin in that hour. It is accepted
 if, for both addresses, no other plausible one is nearer in time or in count. This needs no rotation period, so it
-also follows phones that change address with every frame, and it holds up in crowds where times alone do not.
+also follows phones that change address with every frame, and it holds up in crowds of many kinds, where times alone
+do not. In a crowd of one kind, strangers' counters match by chance, so most addresses are left ambiguous.
 """
 
 from __future__ import annotations
@@ -52,16 +53,21 @@ def link_by_frame_counter(frames: DataFrame, handover: Handover = Handover()) ->
 
     ``device_mac`` is the first address of its chain, and ``next_mac`` its successor, with the ``confidence`` in that.
     ``status`` is "linked", "no_candidate" or "ambiguous": it has plausible handovers but none is nearest, or it began
-    in such a crowd that a usual one would not be plausible. Repeated rows count once, and rows without a time not at
-    all. An address that was never heard with a counter, or never with a fingerprint, has no candidate.
+    in such a crowd that a usual one would not be plausible, or its successor may have. Repeated rows count once, and
+    rows without a time not at all. An address that was never heard with a counter, or never with a fingerprint, has
+    no candidate.
     """
     with ScratchFolder(frames.sparkSession, "frame-counter") as scratch:
         addresses = materialize(_with_crowd(materialize(_addresses(frames), scratch)), scratch)
         plausible = materialize(_plausible_handovers(addresses, handover), scratch)
         accepted = materialize(_nearest(plausible, "old", "new").intersect(_nearest(plausible, "new", "old")), scratch)
         chains = connected_components(accepted.select("old", "new"), scratch)
-        contenders = plausible.select(F.explode(F.array("old.mac", "new.mac")).alias("mac")).distinct()
         is_crowded = handover.confidence(handover.usual_pause, handover.usual_step) < handover.min_confidence
+        contenders = (
+            plausible.select(F.explode(F.array("old.mac", "new.mac")).alias("mac"))
+            .union(_ending_among(addresses, addresses.where(is_crowded), handover))
+            .distinct()
+        )
         status = F.when(F.isnotnull("device_mac"), LINKED).when(F.col("contends") | is_crowded, AMBIGUOUS)
         return materialize(
             addresses.join(chains.select("node.mac", F.col("root.mac").alias("device_mac")), "mac", "left")
@@ -98,10 +104,23 @@ def _addresses(frames: DataFrame) -> DataFrame:
 
 
 def _with_crowd(addresses: DataFrame) -> DataFrame:
-    """Add how many addresses with the same fingerprint begin in the same hour."""
+    """Add the fingerprint and the hour in which an address begins (``kind``), and how many share them (``crowd``)."""
     is_usable = F.isnotnull("fingerprint") & F.isnotnull("first")
-    kinds = addresses.withColumn("kind", F.when(is_usable, F.struct("fingerprint", cell_number("first.time", HOUR))))
-    return join_back(kinds, kinds.groupBy("kind").agg(F.count("*").alias("crowd")), "kind", "left").drop("kind")
+    kinds = addresses.withColumn("kind", F.when(is_usable, _kind(cell_number("first.time", HOUR))))
+    return join_back(kinds, kinds.groupBy("kind").agg(F.count("*").alias("crowd")), "kind", "left")
+
+
+def _kind(hour: Column) -> Column:
+    return F.struct("fingerprint", hour.alias("hour"))
+
+
+def _ending_among(addresses: DataFrame, others: DataFrame, handover: Handover) -> DataFrame:
+    """The ``mac`` of the ``addresses`` whose successor could begin in the same hour as ``others`` of their kind."""
+    hour = cell_number("last.time", HOUR)
+    further_hours = cell_number(F.pmod("last.time", F.lit(HOUR)) + handover.longest_pause, HOUR)
+    ends = addresses.withColumn("hour", F.explode(F.sequence(hour, hour + further_hours)))
+    kinds = ends.select("mac", _kind(F.col("hour")).alias("kind"))
+    return join_back(kinds, others.select("kind").distinct(), "kind").select("mac")
 
 
 def _plausible_handovers(addresses: DataFrame, handover: Handover) -> DataFrame:

@@ -17,11 +17,12 @@ def address(number: int) -> str:
     return (b"\x02" + number.to_bytes(5, "big")).hex(":")
 
 
-def crowd(phones: int, kinds: int) -> tuple[list[tuple], set[tuple[str, str]]]:
+def crowd(phones: int, kinds: int, third_alike: bool = False) -> tuple[list[tuple], set[tuple[str, str]]]:
     """The frames of phones that arrive within one hour, and their true handovers."""
     draw, numbers, heard, handovers = Random(phones), count(), [], set()
-    for _ in range(phones):
+    for phone in range(phones):
         time, seq, kind = draw.randrange(3600), draw.randrange(4096), f"kind {int(kinds * draw.random() ** 2)}"
+        kind = "alike" if third_alike and phone % 3 == 0 else kind
         chain = [address(next(numbers)) for _ in range(draw.randint(1, 6))]
         handovers.update(pairwise(chain))
         for mac in chain:
@@ -71,6 +72,38 @@ def test_a_throng_of_one_kind_is_reported_as_ambiguous(frames):
     assert rows(link_by_frame_counter(frames.of(heard, FRAMES)).groupBy("status").count()) == [("ambiguous", 20_000)]
 
 
+def test_both_ends_of_a_handover_lost_in_a_crowd_are_ambiguous(frames):
+    # By (addresses that begin in the second hour, end of one from the first hour, pause, step).
+    cases = {
+        (120, 3700, 120, 16): ("linked", "linked"),
+        (121, 3700, 120, 16): ("ambiguous", "ambiguous"),
+        (1700, 3700, 0, 1): ("linked", "linked"),
+        (1701, 3700, 0, 1): ("ambiguous", "ambiguous"),
+        (121, 2700, 900, 1): ("ambiguous", "ambiguous"),
+        (121, 2699, 901, 1): ("no_candidate", "ambiguous"),
+    }
+    macs, heard, ends = map(address, count()), [], {}
+    for case in cases:
+        (size, end, pause, step), kind = case, str(case)
+        old, new = ends[case] = next(macs), next(macs)
+        heard += [(old, 2000, 90, kind), (old, end, 100, kind), (new, end + pause, 100 + step, kind)]
+        heard += [(next(macs), 7000, 2000, kind) for _ in range(size - 1)]
+    status = dict(rows(link_by_frame_counter(frames.of(heard, FRAMES)).select("mac", "status")))
+    assert {case: (status[old], status[new]) for case, (old, new) in ends.items()} == cases
+
+
+@pytest.mark.parametrize("phones", [1000, 10_000])
+def test_a_kind_with_a_third_of_the_phones_is_linked_or_ambiguous(frames, phones, record_property):
+    heard, handovers = crowd(phones, kinds=2000, third_alike=True)
+    links = rows(link_by_frame_counter(frames.of(heard, FRAMES)).select("mac", "next_mac", "fingerprint", "status"))
+    assert [mac for mac, *_ in links] == sorted({frame[0] for frame in heard})
+    assert {status for *_, kind, status in links if kind == "alike"} <= {"linked", "ambiguous"}
+    found = {link[:2] for link in links if link[1]}
+    right = len(found & handovers)
+    record_property("precision_and_recall", (right / len(found), right / len(handovers)))
+    assert right >= 0.99 * len(found)
+
+
 def test_no_frames_and_bad_settings(frames):
     assert link_by_frame_counter(frames.of([], FRAMES)).isEmpty()
     with pytest.raises(ValueError, match="divide"):
