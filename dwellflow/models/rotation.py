@@ -22,7 +22,7 @@ from dwellflow.operators.tally import stack
 from dwellflow.operators.visits import stay_length
 from dwellflow.reports.devices import device_directory
 from dwellflow.rules import VISIT_RULE, VisitRule
-from dwellflow.sources.scratch import ScratchFolder, materialize
+from dwellflow.sources.scratch import ScratchFolder, materialize, sparing_disk
 
 LINKED, AMBIGUOUS, NO_CANDIDATE, LONG_LIVED = "linked", "ambiguous", "no_candidate", "long_lived"
 MIN_CONFIDENCE = 0.6
@@ -40,6 +40,9 @@ _NO_PACE = -2
 # The odds that a phone whose address lasted the whole period is still there afterwards.
 _ODDS_OF_STAYING = 1.0
 
+# All that the weight of a handover depends on, on either side of it.
+_TRAITS = ["is_end", "time", "pace_step", "pauses"]
+
 
 def link_rotating_addresses(
     detections: DataFrame,
@@ -56,28 +59,30 @@ def link_rotating_addresses(
     """
     if not 0.5 < min_confidence <= 1:
         raise ValueError(f"min_confidence must exceed 0.5, or an address could get two successors: {min_confidence}")
-    life = F.try_subtract("last_time", "first_time").alias("life")
-    directory = device_directory(detections).select("mac", "first_time", "last_time", "second_num", life)
-    with ScratchFolder(detections.sparkSession, "rotation") as scratch:
-        addresses = materialize(directory, scratch).where(is_private_mac("mac"))
+    spark, longest_pause = detections.sparkSession, 2 * rule.slot
+    directory = device_directory(detections).select("mac", "first_time", "last_time", "second_num")
+    with sparing_disk(spark), ScratchFolder(spark, "rotation") as scratch:
+        addresses = materialize(directory.where(is_private_mac("mac")), scratch)
         period, source = (period, "given") if period else _rotation_period(addresses)
-        ends, beginnings = _ends_and_beginnings(addresses, period, 2 * rule.slot)
-        handovers = _weighed_handovers(ends, beginnings, period, 2 * rule.slot, scratch)
-        accepted = handovers.where(F.col("confidence") >= min_confidence).select("old_address", "new_address")
-        chains = connected_components(accepted, scratch).select("node.mac", F.col("root.mac").alias("device_mac"))
-        status = (
-            F.when(F.col("device_mac").isNotNull(), LINKED)
-            .when(F.col("confidence").isNotNull(), AMBIGUOUS)
-            .when(F.col("life") <= period, NO_CANDIDATE)
-            .otherwise(LONG_LIVED)
-        )
-        members = (
-            addresses.join(chains, "mac", "left")
-            .join(_best_confidence(ends, beginnings, handovers), "mac", "left")
-            .withColumns({"status": status, "device_mac": F.coalesce("device_mac", "mac")})
+        is_young, is_timed_out = _is_young(period), _is_timed_out(period, longest_pause)
+        ends = _with_traits(addresses.where(is_timed_out), is_end=True)
+        sides = stack(ends, _with_traits(addresses.where(is_young), is_end=False))
+        likeliest = _likeliest_handovers(sides, period, longest_pause, min_confidence, scratch)
+        young = stack(_with_confidence(ends, likeliest, "as_old"), addresses.where(is_young & ~is_timed_out))
+        weighed = _with_confidence(_with_traits(young, is_end=False), likeliest, "as_new")
+        members = materialize(
+            stack(weighed, addresses.where(~is_young))
+            .select("mac", "first_time", "last_time", F.greatest("as_old", "as_new").alias("confidence"))
+            .join(as_lookup(_chains(sides, likeliest, scratch), scratch), "mac", "left")
         )
-        linked = _with_chain_visits(members, rule)
-        return materialize(linked.withColumns({"period": F.lit(period), "period_source": F.lit(source)}))
+    status = (
+        F.when(F.col("chain_mac").isNotNull(), LINKED)
+        .when(F.col("confidence").isNotNull(), AMBIGUOUS)
+        .when(is_young, NO_CANDIDATE)
+        .otherwise(LONG_LIVED)
+    )
+    linked = members.select("mac", "first_time", "last_time", *_chain_visit(rule), status.alias("status"), "confidence")
+    return linked.withColumns({"period": F.lit(period), "period_source": F.lit(source)})
 
 
 def with_linked_addresses(detections: DataFrame, links: DataFrame) -> DataFrame:
@@ -89,7 +94,7 @@ def with_linked_addresses(detections: DataFrame, links: DataFrame) -> DataFrame:
 
 def _rotation_period(addresses: DataFrame) -> tuple[int, str]:
     """The whole minute at which the number of addresses by lifetime drops most clearly, if it does at all."""
-    lifetimes = addresses.where(F.col("life") < LONGEST_PERIOD + MINUTE).groupBy(floor_to("life", MINUTE))
+    lifetimes = addresses.where(_life() < LONGEST_PERIOD + MINUTE).groupBy(floor_to(_life(), MINUTE))
     by_minute = dict(lifetimes.count().collect())
 
     def drop_at(period: int) -> float:
@@ -100,66 +105,105 @@ def _rotation_period(addresses: DataFrame) -> tuple[int, str]:
     return (clearest, "detected") if drop_at(clearest) >= _CLEAR_DROP else (USUAL_PERIOD, "assumed")
 
 
-def _ends_and_beginnings(addresses: DataFrame, period: int, longest_pause: int) -> tuple[DataFrame, DataFrame]:
-    """The addresses that may have a successor, and those that may be one, each with all that its weight depends on.
+def _life() -> Column:
+    return F.try_subtract("last_time", "first_time")
 
-    That is the second of its end or beginning, its pace (null if it was heard once) and about how many pauses
-    the pace is the mean of. Addresses that agree in these are weighed together, once.
-    """
-    pauses = F.col("second_num") - 1
-    pace = F.try_divide("life", pauses)
-    pace_step = F.round(F.log(pace) / _PACE_STEP).cast("int").alias("pace_step")
-    about_pauses = F.least(2 ** F.floor(F.log2(pauses)), F.lit(16)).alias("pauses")
 
-    def described(rows: DataFrame, time: str, side: str) -> DataFrame:
-        traits = F.struct(F.col(time).alias("time"), pace_step, about_pauses)
-        return rows.select(F.struct("first_time", "mac").alias("address"), traits.alias(side))
+def _pace() -> Column:
+    """The mean pause of an address; null if it was heard once."""
+    return F.try_divide(_life(), F.col("second_num") - 1)
+
+
+def _is_young(period: int) -> Column:
+    """Whether an address may be a successor: it does not outlast the period."""
+    return F.coalesce(_life() <= period, F.lit(False))
+
 
-    young = addresses.where(F.col("life") <= period)
-    timed_out = young.where((pauses > 0) & (F.col("life") + F.least(2 * pace, F.lit(longest_pause)) >= period))
-    return described(timed_out, "last_time", "old"), described(young, "first_time", "new")
+def _is_timed_out(period: int, longest_pause: int) -> Column:
+    """Whether an address may have a successor: it fell silent as the period ran out."""
+    lasts_out = _life() + F.least(2 * _pace(), F.lit(longest_pause)) >= period
+    return _is_young(period) & (F.col("second_num") > 1) & lasts_out
 
 
-def _weighed_handovers(
-    ends: DataFrame, beginnings: DataFrame, period: int, longest_pause: int, scratch: ScratchFolder
+def _with_traits(addresses: DataFrame, is_end: bool) -> DataFrame:
+    """Add the second of each address's end or beginning, its pace and about how many pauses that is the mean of."""
+    pauses = F.col("second_num") - 1
+    pace_step = F.round(F.log(_pace()) / _PACE_STEP).cast("int")
+    about_pauses = F.least(2 ** F.floor(F.log2(pauses)), F.lit(16)).cast("int")
+    return addresses.withColumns(
+        {
+            "is_end": F.lit(is_end),
+            "time": F.col("last_time" if is_end else "first_time"),
+            "pace_step": F.when(pauses > 0, pace_step).otherwise(_NO_PACE * _STEPS_PER_BAND),
+            "pauses": F.when(pauses > 0, about_pauses).otherwise(0),
+        }
+    )
+
+
+def _likeliest_handovers(
+    sides: DataFrame, period: int, longest_pause: int, min_confidence: float, scratch: ScratchFolder
 ) -> DataFrame:
-    """Each possible handover from ``old`` to ``new`` traits, with the ``confidence`` that it took place.
+    """The traits that have a possible handover, each with the ``confidence`` that its likeliest one took place.
 
-    The join is blocked by time and pace. However large the crowd, a second holds no more than a few hundred
-    distinct traits, so the pairs of each are bounded without any address being left out.
+    If that reaches ``min_confidence``, its two sides get the same ``handover`` number. Addresses that agree in their
+    traits are weighed together, once, as a pool. In a crowd the possible handovers outnumber the sightings, so they are
+    never stored or shuffled: they are formed once to add up the odds of all rivals, and again to find the best.
     """
+    alike = sides.groupBy(*_TRAITS).agg(F.count("*").alias("num"))
+    pools = materialize(alike.withColumn("pool", F.monotonically_increasing_id()), scratch)
+    rated = _with_chance_rate(pools.withColumn("band", cell_number("pace_step", _STEPS_PER_BAND)), scratch)
+
+    odds = F.col("odds")
+    shares = _possible_handovers(rated, period, longest_pause).select(
+        "old_pool", "new_pool", (odds * F.col("new.num")).alias("of_old"), (odds * F.col("old.num")).alias("of_new")
+    )
+    all_odds = F.when(F.col("old_pool").isNotNull(), F.sum("of_old")).otherwise(F.sum("of_new"))
+    rivalled = materialize(rated.join(_by_pool(shares, all_odds=all_odds), "pool"), scratch)
+
+    confidence = odds / (1 + F.col("old.all_odds") + F.col("new.all_odds") - odds)
+    handovers = _possible_handovers(rivalled, period, longest_pause)
+    best = _by_pool(
+        handovers.select("old_pool", "new_pool", confidence.alias("confidence"), F.col("old.pool").alias("handover")),
+        confidence=F.max("confidence"),
+        handover=F.max(F.when(F.col("confidence") >= min_confidence, F.col("handover"))),
+    )
+    return materialize(pools.join(best, "pool").select(*_TRAITS, "confidence", "handover"), scratch)
 
-    def pooled(rows: DataFrame, side: str) -> DataFrame:
-        alike = rows.groupBy(side).agg(F.count("*").alias(f"{side}_num"), F.min("address").alias(f"{side}_address"))
-        band = F.coalesce(cell_number(f"{side}.pace_step", _STEPS_PER_BAND), F.lit(_NO_PACE))
-        return alike.withColumns({"block": cell_number(f"{side}.time", longest_pause), "band": band})
 
+def _possible_handovers(pools: DataFrame, period: int, longest_pause: int) -> DataFrame:
+    """Each pair of an ``old`` pool of ends and a ``new`` one of beginnings, with its ``odds`` against chance.
+
+    The join is blocked by time and pace. However large the crowd, a second holds no more than a few hundred
+    distinct traits, so the pairs of each are bounded without any address being left out.
+    """
+    blocked = pools.withColumn("block", cell_number("time", longest_pause))
     block, band, pause = F.col("block"), F.col("band"), F.col("new.time") - F.col("old.time")
     seeking = (
-        pooled(ends, "old")
+        blocked.where("is_end")
         .withColumn("block", F.explode(F.array(block, block + 1)))
         .withColumn("band", F.explode(F.array(band - 1, band, band + 1, F.lit(_NO_PACE))))
     )
-    pairs = seeking.join(_with_chance_rate(pooled(beginnings, "new")), ["block", "band"])
-    odds = _ODDS_OF_STAYING * _likelihood(pause, period) / F.col("chance_rate")
-    weighed = materialize(pairs.where(pause.between(1, longest_pause)).withColumn("odds", odds), scratch)
+    # Spark would judge a broadcast of the ends by their size before they are multiplied.
+    pairs = seeking.hint("merge").alias("old").join(blocked.where("not is_end").alias("new"), ["block", "band"])
+    odds = _ODDS_OF_STAYING * _likelihood(pause, period) / F.col("new.chance_rate")
+    return pairs.where(pause.between(1, longest_pause)).select(
+        "*", F.col("old.pool").alias("old_pool"), F.col("new.pool").alias("new_pool"), odds.alias("odds")
+    )
 
-    rivalled = weighed
-    for side, other in (("old", "new"), ("new", "old")):
-        all_odds = F.sum(F.col("odds") * F.col(f"{other}_num")).alias(f"{side}_odds")
-        rivalled = join_back(rivalled, weighed.groupBy(side).agg(all_odds), side)
-    confidence = F.col("odds") / (1 + F.col("old_odds") + F.col("new_odds") - F.col("odds"))
-    handovers = rivalled.select("old", "new", "old_address", "new_address", confidence.alias("confidence"))
-    return materialize(handovers, scratch)
 
+def _by_pool(handovers: DataFrame, **measures: Column) -> DataFrame:
+    """Aggregate the handovers of each ``pool``, on both of their sides in one pass."""
+    both_sides = handovers.groupingSets([["old_pool"], ["new_pool"]], "old_pool", "new_pool")
+    measured = both_sides.agg(*(measure.alias(name) for name, measure in measures.items()))
+    return measured.select(F.coalesce("old_pool", "new_pool").alias("pool"), *measures)
 
-def _with_chance_rate(beginnings: DataFrame) -> DataFrame:
+
+def _with_chance_rate(pools: DataFrame, scratch: ScratchFolder) -> DataFrame:
     """Add how often such addresses begin in that hour: per second, and per unit of log pace if they have a pace."""
-    kind = F.struct(cell_number("new.time", HOUR), "band")
-    by_kind = beginnings.withColumn("kind", kind)
-    width = F.when(F.col("kind.band") == _NO_PACE, 1).otherwise(_PACE_STEP * _STEPS_PER_BAND)
-    rates = by_kind.groupBy("kind").agg((F.sum("new_num") / HOUR / width).alias("chance_rate"))
-    return join_back(by_kind, rates, "kind").drop("kind")
+    by_hour = pools.withColumn("hour", cell_number("time", HOUR))
+    width = F.when(F.col("band") == _NO_PACE, 1).otherwise(_PACE_STEP * _STEPS_PER_BAND)
+    rates = by_hour.where("not is_end").groupBy("hour", "band").agg((F.sum("num") / HOUR / width).alias("chance_rate"))
+    return by_hour.join(as_lookup(rates, scratch), ["hour", "band"], "left").drop("hour")
 
 
 def _likelihood(pause: Column, period: int) -> Column:
@@ -169,29 +213,45 @@ def _likelihood(pause: Column, period: int) -> Column:
         return F.exp(-(deviation**2) / (2 * variance)) / F.sqrt(2 * math.pi * variance)
 
     old_pace, new_pace = (F.col(f"{side}.pace_step") * _PACE_STEP for side in ("old", "new"))
-    old_variance, new_variance = (_PAUSE_SPREAD**2 / F.col(f"{side}.pauses") for side in ("old", "new"))
+    old_variance, new_variance = (F.try_divide(F.lit(_PAUSE_SPREAD**2), f"{side}.pauses") for side in ("old", "new"))
     of_pause = normal(F.log(pause) - old_pace, _PAUSE_SPREAD**2 + old_variance) / pause
     of_pace = normal(new_pace - old_pace, _PACE_DRIFT**2 + old_variance + new_variance)
     # A successor is heard only once if the phone leaves within one more pause.
     return of_pause * F.coalesce(of_pace, F.exp(old_pace) / period)
 
 
-def _best_confidence(ends: DataFrame, beginnings: DataFrame, handovers: DataFrame) -> DataFrame:
-    best = F.max("confidence").alias("confidence")
-    sides = ((ends, "old"), (beginnings, "new"))
-    both = stack(*(join_back(rows, handovers.groupBy(side).agg(best), side) for rows, side in sides))
-    return both.groupBy("address.mac").agg(best)
+def _with_confidence(sides: DataFrame, likeliest: DataFrame, name: str) -> DataFrame:
+    """Exchange the traits for the confidence of their likeliest handover, under this ``name``."""
+    return sides.join(likeliest.select(*_TRAITS, F.col("confidence").alias(name)), _TRAITS, "left").drop(*_TRAITS)
+
 
+def _chains(sides: DataFrame, likeliest: DataFrame, scratch: ScratchFolder) -> DataFrame:
+    """Each linked ``mac`` with its chain's first address, length, and first and last time.
 
-def _with_chain_visits(members: DataFrame, rule: VisitRule) -> DataFrame:
-    in_time = F.min("first_time")
-    heard_for = F.try_subtract(F.max("last_time"), in_time)
+    Addresses that share their traits rival each other, so an accepted handover has just one on either side.
+    """
+    accepted = as_lookup(likeliest.where(F.col("handover").isNotNull()).drop("confidence"), scratch)
+    address = F.struct("first_time", "mac", "last_time")
+    by_handover = sides.join(accepted, _TRAITS).groupBy("handover")
+    links = by_handover.agg(F.min(address).alias("old"), F.max(address).alias("new")).drop("handover")
+    members = connected_components(links, scratch).select("node.*", F.col("root.mac").alias("chain_mac"))
+    chains = members.groupBy("chain_mac").agg(
+        F.count("*").alias("chain_length"),
+        F.min("first_time").alias("chain_first_time"),
+        F.max("last_time").alias("chain_last_time"),
+    )
+    return join_back(members.select("mac", "chain_mac"), chains, "chain_mac")
+
+
+def _chain_visit(rule: VisitRule) -> list[Column]:
+    """The device and visit of an address's chain. An address without links is a chain of its own."""
+    in_time = F.coalesce("chain_first_time", "first_time")
+    heard_for = F.try_subtract(F.coalesce("chain_last_time", "last_time"), in_time)
     stay_time = stay_length(heard_for, F.lit(rule.slot), F.lit(rule.back_off))
-    chains = members.groupBy("device_mac").agg(
-        F.count("*").alias("address_num"),
+    return [
+        F.coalesce("chain_mac", "mac").alias("device_mac"),
+        F.coalesce("chain_length", F.lit(1)).alias("address_num"),
         in_time.alias("in_time"),
         F.try_add(in_time, stay_time).alias("out_time"),
         stay_time.alias("stay_time"),
-    )
-    joined = members.join(chains, "device_mac")
-    return joined.select("mac", "first_time", "last_time", *chains.columns, "status", "confidence")
+    ]

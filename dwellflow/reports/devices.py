@@ -11,8 +11,9 @@ from dwellflow.functions.measures import count_distinct_small
 from dwellflow.operators.histogram import length_distribution
 from dwellflow.operators.history import device_history, with_later
 from dwellflow.operators.joins import join_back
-from dwellflow.operators.records import sightings, with_values
+from dwellflow.operators.records import packed_sightings, sightings, with_values
 from dwellflow.operators.running import Running
+from dwellflow.operators.time_packs import SUMMARY_SCHEMA, summarise_devices
 from dwellflow.sources.scratch import materialize
 
 
@@ -23,17 +24,8 @@ def device_timeline(detections: DataFrame) -> DataFrame:
 
 def device_directory(detections: DataFrame) -> DataFrame:
     """Every device with its first and last sighting and how often it was heard."""
-    return (
-        _device_days(detections)
-        .groupBy("mac")
-        .agg(
-            F.min(F.element_at("times", 1)).alias("first_time"),
-            F.max(F.element_at("times", -1)).alias("last_time"),
-            F.sum("sighting_num").alias("sighting_num"),
-            F.sum(F.size("times")).alias("second_num"),
-        )
-        .withColumn("once_seen", F.col("first_time") == F.col("last_time"))
-    )
+    devices = packed_sightings(detections).mapInArrow(summarise_devices, SUMMARY_SCHEMA)
+    return devices.withColumn("once_seen", F.col("first_time") == F.col("last_time"))
 
 
 def next_detection(detections: DataFrame) -> DataFrame:

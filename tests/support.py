@@ -8,12 +8,13 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -145,3 +146,17 @@ def visits_by_hand(heard: Iterable[Sequence], slot: int = 120, back_off: int = 6
 
 def finished_by_hand(heard: Iterable[Sequence], slot: int = 120, back_off: int = 60) -> list[tuple]:
     return [visit[:4] for visit in visits_by_hand(heard, slot, back_off) if not visit[5]]
+
+
+@contextmanager
+def stored_row_counts() -> Iterator[list[int]]:
+    """The number of rows in each Parquet table that is written during the block."""
+    counts, write = [], DataFrameWriter.parquet
+
+    def counted(writer: DataFrameWriter, path: str) -> None:
+        write(writer, path)
+        counts.append(pq.read_table(urlparse(path).path).num_rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", counted)
+        yield counts

@@ -11,7 +11,7 @@ import pytest
 from dwellflow.functions.clock import DAY, HOUR
 from dwellflow.models.identity import daily_resolved_visits
 from dwellflow.models.rotation import MIN_CONFIDENCE, link_rotating_addresses
-from tests.support import rows
+from tests.support import rows, stored_row_counts
 
 
 def address(phone: int, turn: int, first_pair: str = "02") -> str:
@@ -111,3 +111,18 @@ def test_resolved_visits_count_a_respelled_and_rotating_phone_once(frames, one_l
 
 def test_an_empty_log_has_no_chains(frames):
     assert rows(daily_resolved_visits(frames.detections([]))) == []
+
+
+def test_linking_in_a_crowd_stores_rows_per_address_and_not_per_possible_handover(frames):
+    heard, _ = crowd(600, HOUR, 600)
+    address_num = len({mac for mac, _ in heard})
+    with stored_row_counts() as stored:
+        links = link_rotating_addresses(frames.detections(heard))
+    assert links.count() == address_num
+    assert max(stored) <= 2 * address_num
+
+
+def test_linking_leaves_the_settings_of_the_session_as_they_were(spark, frames, one_long_stay):
+    before = spark.conf.getAll
+    link_rotating_addresses(frames.detections(one_long_stay))
+    assert spark.conf.getAll == before
