@@ -13,7 +13,7 @@ from dwellflow.operators.records import sightings
 from dwellflow.operators.tally import tally
 from dwellflow.operators.visits import extract_visits_with_open
 from dwellflow.rules import STAY_LIMITS, VISIT_RULE, StayLimits, VisitRule
-from dwellflow.sources.scratch import ScratchFolder, materialize
+from dwellflow.sources.scratch import ScratchFolder, materialize, sparing_disk
 
 
 def daily_resolved_visits(
@@ -33,15 +33,17 @@ def daily_resolved_visits(
             .agg(*stay_counters(limits))
         )
 
-    standard = sightings(detections).select(F.coalesce(standard_mac("mac"), "mac").alias("mac"), "time")
-    with ScratchFolder(detections.sparkSession, "identity") as scratch:
-        respelled = materialize(standard, scratch)
+    spark = detections.sparkSession
+    respelled = sightings(detections).select(F.coalesce(standard_mac("mac"), "mac").alias("mac"), "time")
+    with sparing_disk(spark), ScratchFolder(spark, "identity") as scratch:
         links = link_rotating_addresses(respelled, rule=rule)
         unresolved = (
             links.where(F.col("status") == AMBIGUOUS)
             .groupBy(day_start("first_time").alias("day_start"), F.lit("device").alias("identity"))
             .agg(F.count("*").alias("unresolved_num"))
         )
-        by_device = daily(with_linked_addresses(respelled, links), "device")
-        counters = tally(["day_start", "identity"], daily(detections, "address"), by_device, unresolved)
+        # One extraction after the other, so that the log's shuffle files are on disk only once.
+        by_address = materialize(daily(detections, "address"), scratch)
+        by_device = materialize(daily(with_linked_addresses(respelled, links), "device"), scratch)
+        counters = tally(["day_start", "identity"], by_address, by_device, unresolved)
         return materialize(counters.select("day_start", "identity", "visit_num", *stay_rates(), "unresolved_num"))

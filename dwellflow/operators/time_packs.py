@@ -15,6 +15,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 
+from dwellflow.operators.slot_fold import fold_spans
+
 # This module travels with the tasks, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -51,6 +53,11 @@ def summarise_devices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBa
     return _combined(map(_page_summaries, _whole_pages(batches)), _add_summaries)
 
 
+def fold_packs(batches: Iterable[pa.RecordBatch], slot: int) -> Iterator[pa.RecordBatch]:
+    """One span per visit, open ones included, from packs sorted by (mac, page)."""
+    return fold_spans((_unbroken_spans(packs, slot) for packs in _whole_pages(batches)), [slot], keep_open=True)
+
+
 def _whole_pages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One pack per device and page, from packs sorted by (mac, page)."""
     return _combined(_in_slices(batches), _unite_packs)
@@ -84,6 +91,20 @@ def _unite_packs(packs: pa.RecordBatch) -> pa.RecordBatch:
     )
 
 
+def _unbroken_spans(packs: pa.RecordBatch, slot: int) -> pa.RecordBatch:
+    """Each pack's stretches without a gap of more than a slot, as no shorter one ends a visit."""
+    row, time = _unpacked(packs)
+    starts, ends = _runs(_changes(row) | (np.diff(time, prepend=time[0]) > slot))
+    return pa.record_batch(
+        {
+            "mac": packs["mac"].take(row[starts]),
+            "first_time": time[starts],
+            "last_time": time[ends],
+            "second_num": ends - starts + 1,
+        }
+    )
+
+
 def _page_summaries(packs: pa.RecordBatch) -> pa.RecordBatch:
     row, time = _unpacked(packs)
     starts, ends = _runs(_changes(row))

@@ -7,7 +7,8 @@ The work is done on *spans*: (mac, first_time, last_time) rows whose two times a
 to the same visit. Sightings are first reduced to one span per device and slot-long cell of the
 clock, by an aggregate that combines before the shuffle and spreads a busy device over all tasks.
 However many rows a device has, at most one span per cell is left of it, and these are
-streamed through the fold rather than collected.
+streamed through the fold rather than collected. Where distinct seconds are counted as well, the
+times themselves are shuffled, tightly packed, and become spans on their way into the fold.
 """
 
 from __future__ import annotations
@@ -18,10 +19,10 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dwellflow.functions.clock import MINUTE, cell_number
-from dwellflow.functions.measures import count_distinct_small
-from dwellflow.operators.records import sightings
+from dwellflow.functions.clock import cell_number
+from dwellflow.operators.records import packed_sightings, sightings
 from dwellflow.operators.slot_fold import FOLDED_SCHEMA, SPAN_COLUMNS, fold_spans
+from dwellflow.operators.time_packs import fold_packs
 from dwellflow.rules import VISIT_RULE, VisitRule
 
 VISIT_COLUMNS = ["mac", "in_time", "out_time", "stay_time"]
@@ -40,26 +41,20 @@ def extract_visits_with_open(
     A device that was only ever heard at one instant is taken to have passed by, not visited, unless
     ``drop_once_seen`` is false.
     """
-    spans = heard_spans(detections, min(rule.slot, MINUTE), count_seconds=True)
-    visits = visits_from_spans(spans, rule, keep_open=True)
+    folded = packed_sightings(detections).mapInArrow(partial(fold_packs, slot=rule.slot), FOLDED_SCHEMA)
+    visits = _as_visits(folded, [rule])
     if drop_once_seen:
         visits = visits.where(~F.col("once_seen"))
     return visits.select(*VISIT_COLUMNS, "second_num", "is_open")
 
 
-def heard_spans(detections: DataFrame, cell: int, count_seconds: bool = False) -> DataFrame:
+def heard_spans(detections: DataFrame, cell: int) -> DataFrame:
     """The first and last sighting of each device in each ``cell`` seconds of the clock.
 
-    These serve any rule whose slot is at least ``cell``. ``count_seconds`` adds ``second_num``, the
-    number of distinct times, and needs cells of at most a minute.
+    These serve any rule whose slot is at least ``cell``.
     """
-    measures = [F.min("time").alias("first_time"), F.max("time").alias("last_time")]
-    if count_seconds:
-        if cell > MINUTE:
-            raise ValueError(f"seconds can only be counted in cells of up to {MINUTE}, got {cell}")
-        measures.append(count_distinct_small(F.pmod("time", F.lit(cell))).alias("second_num"))
     cells = sightings(detections).groupBy("mac", cell_number("time", cell).alias("cell"))
-    return cells.agg(*measures).drop("cell")
+    return cells.agg(F.min("time").alias("first_time"), F.max("time").alias("last_time")).drop("cell")
 
 
 def visit_spans(visits: DataFrame, rule: VisitRule) -> DataFrame:
@@ -101,6 +96,11 @@ def visits_from_spans(
         .select(*SPAN_COLUMNS)
         .mapInArrow(partial(fold_spans, slots=slots, keep_open=keep_open), FOLDED_SCHEMA)
     )
+    return _as_visits(folded, rules).drop(*uncounted)
+
+
+def _as_visits(folded: DataFrame, rules: Sequence[VisitRule]) -> DataFrame:
+    slots = [rule.slot for rule in rules]
     in_time, slot = F.col("first_time"), F.col("slot_size")
     back_off = F.map_from_arrays(F.lit(slots), F.lit([rule.back_off for rule in rules]))[slot]
     heard_for = F.col("last_time") - in_time
@@ -116,4 +116,4 @@ def visits_from_spans(
         "is_open",
         (F.col("is_first") & F.col("is_open") & (heard_for == 0)).alias("once_seen"),
         "second_num",
-    ).drop(*uncounted)
+    )

@@ -126,3 +126,10 @@ def test_linking_leaves_the_settings_of_the_session_as_they_were(spark, frames,
     before = spark.conf.getAll
     link_rotating_addresses(frames.detections(one_long_stay))
     assert spark.conf.getAll == before
+
+
+def test_resolved_visits_store_no_copy_of_the_log(frames, one_long_stay):
+    with stored_row_counts() as stored:
+        resolved = daily_resolved_visits(frames.detections(one_long_stay))
+    assert rows(resolved.select("identity", "visit_num")) == [("address", 3), ("device", 1)]
+    assert max(stored) <= 2 * len({mac for mac, _ in one_long_stay})

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from dwellflow.operators import time_packs
 from dwellflow.operators.records import packed_sightings
+from dwellflow.operators.slot_fold import fold_spans
+from dwellflow.operators.visits import extract_visits_with_open
 from dwellflow.reports.devices import device_directory
-from tests.support import rows
+from tests.support import plan_of, rows
 
 
 @pytest.fixture
@@ -48,3 +50,18 @@ def test_a_device_that_floods_the_log_is_shuffled_as_two_bytes_a_second(spark):
     packs = packed_sightings(flood).select("page", F.octet_length("seconds"))
     assert rows(packs) == [(0, 2 * 65_536), (1, 2 * 34_464)]
     assert rows(device_directory(flood)) == [("beacon", 0, 99_999, 300_000, 100_000, False)]
+
+
+@pytest.mark.parametrize("slot", [1, 4, 120, 100_000])
+def test_visits_from_packs_are_those_from_single_seconds(times, sorted_packs, slot):
+    seconds = [
+        {"mac": mac, "first_time": time, "last_time": time, "second_num": 1}
+        for mac, instants in sorted(times.items())
+        for time in sorted(set(instants))
+    ]
+    expected = pa.Table.from_batches(fold_spans(pa.Table.from_pylist(seconds).to_batches(), [slot], keep_open=True))
+    assert pa.Table.from_batches(time_packs.fold_packs(sorted_packs, slot)).to_pylist() == expected.to_pylist()
+
+
+def test_extraction_with_open_visits_shuffles_the_log_once(frames):
+    assert plan_of(extract_visits_with_open(frames.heard(phone=[0, 60, 900]))).count("Exchange") == 1
