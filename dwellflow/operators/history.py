Shuffle ordinary devices' sightings once in remaining_detections

Symptom: remaining_detections wrote 390 MB of shuffle and read 543 MB for 45 MB of sightings.
Evidence: all 9 million sightings were shuffled by second (153 MB) and again by day (134 MB), and the daily totals reread the first shuffle and wrote 73 MB more.
Fix: daily totals are counted from the log, and only devices with over 86,400 rows in a day are still merged by second first; they are listed as at most 256 hash buckets, and no table is broadcast.
Effect: at 1 GB of input CPU 1054 -> 614 s, shuffle 4.75 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 1.35 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 772 -> 671 MB; at 6 GB of input CPU 4663 -> 2464 s, shuffle 31.47 -> 8.93 GB, spill 0.00 -> 0.00 GB, read 2.71 -> 8.12 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 772 -> 503 MB; with hot keys, at 1 GB of input CPU 780 -> 620 s, shuffle 4.09 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 1.30 GB, longest task 17 -> 23 s, peak JVM execution memory of a task 705 -> 671 MB.

@@ -2,15 +2,21 @@
 
 Rows are first reduced to one per device and second, by an aggregate that combines before the shuffle,
 and are then cut into blocks of a day. Fixed equipment that is heard day and night takes the same path as a phone.
+Where rows are only counted, the days' counts tell which devices need that first step, and the others skip its shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from dwellflow.functions.clock import DAY
 from dwellflow.functions.columns import whole_quotient
 from dwellflow.operators.running import Aggregate, Running, across_blocks
+from dwellflow.operators.tally import stack
+
+# Devices that flood the log are listed by hash bucket, so that the list stays this short however many there are.
+_DEVICE_BUCKETS = 256
 
 
 def device_history(rows: DataFrame, time: str, **merges: Aggregate) -> DataFrame:
@@ -23,14 +29,39 @@ def device_history(rows: DataFrame, time: str, **merges: Aggregate) -> DataFrame
     return seconds.select("mac", block_of(time).alias("block"), time, *merges)
 
 
+def counted_history(rows: DataFrame, time: str, count: str) -> tuple[DataFrame, DataFrame]:
+    """A ``device_history`` with the ``count`` of each second's rows, and its totals: (mac, block, count).
+
+    A block with no more rows than a day has seconds is small enough as it is. Its rows are shuffled once,
+    and merged in the order that ``with_later`` needs anyway.
+    """
+    rows = rows.select("mac", block_of(time).alias("block"), time, F.lit(1).alias(count))
+    totals = rows.groupBy("mac", "block").agg(F.sum(count).alias(count))
+    bucket = F.pmod(F.xxhash64("mac"), F.lit(_DEVICE_BUCKETS))
+    flooded_buckets = totals.where(F.col(count) > DAY).agg(F.collect_set(bucket)).scalar()
+    # From a test that could be null, Spark would infer a filter on the totals, and then compute them twice.
+    floods = F.array_contains(flooded_buckets, bucket).eqNullSafe(True)
+
+    latest_first = Window.partitionBy("mac", "block").orderBy(F.desc(time))
+    same_second = latest_first.rangeBetween(Window.currentRow, Window.currentRow)
+    is_repeat = F.col(time).eqNullSafe(F.lag(time).over(latest_first))
+    history = (
+        stack(device_history(rows.where(floods), time, **{count: F.sum}), rows.where(~floods))
+        .withColumns({count: F.sum(count).over(same_second), "is_repeat": is_repeat})
+        .where(~F.col("is_repeat"))
+        .drop("is_repeat")
+    )
+    return history, totals
+
+
 def with_earlier(history: DataFrame, time: str, **measures: Running) -> DataFrame:
     """Add to a ``device_history`` a column per measure, taken over the device's earlier rows."""
     return across_blocks(history, ["mac"], time, measures)
 
 
-def with_later(history: DataFrame, time: str, **measures: Running) -> DataFrame:
+def with_later(history: DataFrame, time: str, totals: DataFrame | None = None, **measures: Running) -> DataFrame:
     """Add to a ``device_history`` a column per measure, taken over the device's later rows."""
-    return across_blocks(history, ["mac"], time, measures, descending=True)
+    return across_blocks(history, ["mac"], time, measures, descending=True, totals=totals)
 
 
 def block_of(time: str) -> Column:

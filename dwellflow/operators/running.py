@@ -61,21 +61,30 @@ def with_preceding(
 
 
 def across_blocks(
-    rows: DataFrame, keys: Sequence[str], order: str, measures: Mapping[str, Running], descending: bool = False
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    measures: Mapping[str, Running],
+    descending: bool = False,
+    totals: DataFrame | None = None,
 ) -> DataFrame:
-    """``with_preceding`` for ``rows`` that already have a ``block``, which rises with ``order``."""
+    """``with_preceding`` for ``rows`` that already have a ``block``, which rises with ``order``.
+
+    ``totals``, with one row per block that holds its values already aggregated, spare ``rows`` a second evaluation.
+    """
 
     def before(partition: Sequence[str], position: str) -> WindowSpec:
         ordered = Window.partitionBy(*partition).orderBy(F.desc(position) if descending else position)
         return ordered.rowsBetween(Window.unboundedPreceding, -1)
 
     block = [*keys, "block"]
-    carries = (
-        rows.groupBy(*block)
-        .agg(*(measure.aggregate(measure.value).alias(name) for name, measure in measures.items()))
-        .withColumns({name: measure.aggregate(name).over(before(keys, "block")) for name, measure in measures.items()})
-        .dropna("all", subset=list(measures))
-    )
+    if totals is None:
+        aggregates = (measure.aggregate(measure.value).alias(name) for name, measure in measures.items())
+        summaries = rows.groupBy(*block).agg(*aggregates)
+    else:
+        summaries = totals.select(*block, *(measure.value.alias(name) for name, measure in measures.items()))
+    carried = {name: measure.aggregate(name).over(before(keys, "block")) for name, measure in measures.items()}
+    carries = summaries.withColumns(carried).dropna("all", subset=list(measures))
     results = (
         measure.combine(F.col(name), measure.aggregate(measure.value).over(before(block, order))).alias(name)
         for name, measure in measures.items()

@@ -9,7 +9,7 @@ from dwellflow.functions.addresses import device_draw, standard_mac
 from dwellflow.functions.clock import day_start, hour_of_day
 from dwellflow.functions.measures import count_distinct_small
 from dwellflow.operators.histogram import length_distribution
-from dwellflow.operators.history import device_history, with_later
+from dwellflow.operators.history import counted_history, with_later
 from dwellflow.operators.joins import join_back
 from dwellflow.operators.records import packed_sightings, sightings, with_values
 from dwellflow.operators.running import Running
@@ -52,8 +52,8 @@ def sighting_gaps(detections: DataFrame) -> DataFrame:
 
 def remaining_detections(detections: DataFrame) -> DataFrame:
     """For each distinct sighting, its rows and the device's rows at strictly later times."""
-    seconds = device_history(sightings(detections).withColumn("sighting_num", F.lit(1)), "time", sighting_num=F.sum)
-    return with_later(seconds, "time", later_num=Running.sum("sighting_num")).drop("block")
+    seconds, days = counted_history(sightings(detections), "time", "sighting_num")
+    return with_later(seconds, "time", days, later_num=Running.sum("sighting_num")).drop("block")
 
 
 def resident_devices(detections: DataFrame, min_hours: int = 5, min_days: int = 5) -> DataFrame:

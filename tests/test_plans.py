@@ -8,12 +8,14 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from dwellflow.functions.clock import DAY
 from dwellflow.operators.joins import as_lookup, join_back
 from dwellflow.queries import files, footfall, health, sightings
+from dwellflow.reports.devices import remaining_detections
 from dwellflow.session import session_settings
 from dwellflow.sources.archive import read_table
 from dwellflow.sources.lines import SIGHTING_LINES, is_ok
-from tests.support import plan_of
+from tests.support import plan_of, rows
 
 
 def shuffle_keys(plan: str) -> list[str]:
@@ -38,6 +40,23 @@ def test_histories_are_thinned_to_seconds_and_then_cut_into_days(spark, small_ar
     assert shuffle_keys(plan)[:2] == ["mac, block", "mac, time"] and "Broadcast" not in plan
 
 
+@pytest.mark.parametrize("repeats, is_thinned", [(DAY, False), (DAY + 1, True)])
+def test_only_a_device_that_floods_a_day_is_shuffled_by_second(spark, frames, repeats, is_thinned):
+    beacon = spark.range(repeats).select(F.lit("beacon").alias("mac"), (F.col("id") % 2).alias("time"))
+    odd = [("beacon", DAY), ("", -DAY), ("", 5), ("", 5), ("", 2**62), (None, 5), ("", None)]
+    remaining = remaining_detections(beacon.union(frames.detections(odd)))
+    assert rows(remaining) == [
+        ("", -DAY, 1, 3),
+        ("", 5, 2, 1),
+        ("", 2**62, 1, 0),
+        ("beacon", 0, repeats - DAY // 2, DAY // 2 + 1),
+        ("beacon", 1, DAY // 2, 1),
+        ("beacon", DAY, 1, 0),
+    ]
+    executed = plan_of(remaining).partition("\n+- == Initial Plan ==")[0]
+    assert ("mac, time" in shuffle_keys(executed)) == is_thinned
+
+
 def test_delivery_quality_scans_the_sightings_twice(spark, small_archive, monkeypatch):
     plans, write = [], DataFrameWriter.parquet
 
